@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.graphs import cut_and_count, find_roots
-from rollcall.operators.ordering import Ordering, Reach, lowest, sample_slices, total
+from rollcall.operators.ordering import Ordering, Reach, Slices, lowest, total
 from rollcall.session import cut_lineage
 
 _SUMMARY = ("n_nodes", "weight", "deepest")
@@ -124,7 +124,7 @@ def _summed_around_loops(summaries: DataFrame, loops: DataFrame) -> DataFrame:
         "nearer": lowest(seen_from_root, Reach.BEFORE),
         "further": lowest(seen_from_root, Reach.AFTER),
     }
-    ordering = Ordering(["root"], ["distance"], sample_slices(loops, "distance"))
+    ordering = Ordering(["root"], ["distance"], Slices.sample(loops, "distance"))
     deepest = F.least(seen_from_root, "further", _deeper(F.col("nearer"), F.col("lap")))
     return (
         ordering.running(summaries.join(loops, "node"), measures)

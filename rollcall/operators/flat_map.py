@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import Ordering, Reach, nearest, total
+from rollcall.operators.ordering import Ordering, Reach, Slices, nearest, total
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def distinct_children(changes: DataFrame, expansion: Expansion) -> DataFrame:
 
 
 def retracting_flat_map(
-    changes: DataFrame, expansion: Expansion, slices: Column | None = None
+    changes: DataFrame, expansion: Expansion, slices: Slices | None = None
 ) -> DataFrame:
     """The children's changelog.
 
@@ -101,7 +101,7 @@ def retracting_flat_map(
 
 
 def child_outcomes(
-    changes: DataFrame, expansion: Expansion, slices: Column | None = None
+    changes: DataFrame, expansion: Expansion, slices: Slices | None = None
 ) -> DataFrame:
     """A cheaper changelog whose last change per child is that of :func:`retracting_flat_map`.
 
@@ -122,7 +122,7 @@ def child_outcomes(
 
 
 def compare_child_sets(
-    changes: DataFrame, expansion: Expansion, slices: Column | None = None
+    changes: DataFrame, expansion: Expansion, slices: Slices | None = None
 ) -> DataFrame:
     """Compare each parent record with the one before, at ``previous_seq``.
 
@@ -137,7 +137,7 @@ def compare_child_sets(
 
 
 def association_changes(
-    changes: DataFrame, expansion: Expansion, slices: Column | None = None, repeat: bool = True
+    changes: DataFrame, expansion: Expansion, slices: Slices | None = None, repeat: bool = True
 ) -> DataFrame:
     """The changelog of (``parent``, ``child``) pairs, so that a parent deletes only its own.
 
@@ -148,7 +148,7 @@ def association_changes(
 
 
 def association_intervals(
-    changes: DataFrame, expansion: Expansion, slices: Column | None = None
+    changes: DataFrame, expansion: Expansion, slices: Slices | None = None
 ) -> DataFrame:
     """One row per unbroken run of a parent's records that all name a child.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import Ordering, Reach, total
+from rollcall.operators.ordering import Ordering, Reach, Slices, total
 from rollcall.operators.tables import latest
 from rollcall.session import cut_lineage
 
@@ -46,7 +46,7 @@ class Fold:
         return F.when(new.isNull(), without).otherwise(self.add(without, new))
 
 
-def fold_changes(deltas: DataFrame, fold: Fold, slices: Column | None = None) -> DataFrame:
+def fold_changes(deltas: DataFrame, fold: Fold, slices: Slices | None = None) -> DataFrame:
     """Replace each delta's ``value`` by its group's aggregate after that delta."""
     ordering = Ordering.of_changes(deltas, slices)
     parts = deltas.withColumn("value", fold.of_delta()).drop("old", "replaces")
@@ -60,7 +60,7 @@ def fold_changes(deltas: DataFrame, fold: Fold, slices: Column | None = None) ->
 
 
 def fold_onto(
-    aggregates: DataFrame, deltas: DataFrame, fold: Fold, slices: Column | None = None
+    aggregates: DataFrame, deltas: DataFrame, fold: Fold, slices: Slices | None = None
 ) -> DataFrame:
     """Continue a table of ``aggregates`` with further deltas. Returns ``key`` and ``value``."""
     aggregates = aggregates.select("key", "value")

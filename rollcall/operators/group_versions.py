@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import POSITION, Ordering, Reach, total
+from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, total
 from rollcall.operators.ranges import explode_range
 
 _VERSIONS_PER_BLOCK = 32
@@ -23,7 +23,7 @@ _BLOCKS_PER_SHIPMENT = 16
 
 def group_versions(
     deltas: DataFrame,
-    slices: Column | None = None,
+    slices: Slices | None = None,
     *,
     member_order: Sequence[str] = POSITION,
     once_per: Sequence[str] = (),
@@ -31,7 +31,7 @@ def group_versions(
 ) -> DataFrame:
     """The groups' changelog: the whole member list after each delta, or a tombstone if empty.
 
-    ``version`` counts a group's rows from 1. The result is range-partitioned by key and version.
+    ``version`` counts a group's rows from 1. The result is sorted by key and version.
 
     :param member_order: delta columns that order a list; by default the latest update is last.
     :param once_per: delta columns; of a group's deltas that agree in them, only the last is
@@ -44,6 +44,7 @@ def group_versions(
     blocks = _blocks(stays, by_range=not skip_unchanged)
     if skip_unchanged:
         blocks = _without_unchanged(blocks, ordering.slices)
+    blocks = blocks.sortWithinPartitions("key", "block")
     versions = blocks.select("*", F.posexplode("stamps").alias("index", "stamp"))
     versions = versions.withColumn("value", _members_at(F.col("stamp.version")))
     return versions.select(
@@ -125,7 +126,7 @@ def _blocks(stays: DataFrame, by_range: bool) -> DataFrame:
     )
 
 
-def _without_unchanged(blocks: DataFrame, slices: Column) -> DataFrame:
+def _without_unchanged(blocks: DataFrame, slices: Slices) -> DataFrame:
     def differs(stamp: Column) -> Column:
         return _members_at(stamp["version"]) != _members_at(stamp["version"] - 1)
 

@@ -13,15 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import (
-    POSITION,
-    Ordering,
-    Reach,
-    highest,
-    nearest,
-    sample_slices,
-    total,
-)
+from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, highest, nearest, total
 from rollcall.session import cut_lineage
 
 GroupOf = Callable[[Column], Column]
@@ -100,7 +92,7 @@ def collect_pages(members: DataFrame, page_size: int) -> DataFrame:
     if page_size < 1:
         raise ValueError(f"a page holds at least one member, not {page_size}")
     members = cut_lineage(members.select("key", "member", "value"))
-    ordering = Ordering(["key"], ["member"], sample_slices(members, "key", "member"))
+    ordering = Ordering(["key"], ["member"], Slices.sample(members, "key", "member"))
     page = F.sort_array(F.collect_list(F.struct("member", "value")))
     return (
         ordering.numbered(members, "place")
@@ -109,7 +101,7 @@ def collect_pages(members: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def emptied_groups(deltas: DataFrame, slices: Column | None = None) -> DataFrame:
+def emptied_groups(deltas: DataFrame, slices: Slices | None = None) -> DataFrame:
     """The deltas that take a group's last member. ``revived_seq`` is when it next gets one."""
     arrival = F.when(F.col("value").isNotNull(), F.col("seq"))
     measures = {"_size": total(size_change()), "revived_seq": nearest(arrival, Reach.AFTER)}
@@ -117,7 +109,7 @@ def emptied_groups(deltas: DataFrame, slices: Column | None = None) -> DataFrame
     return counted.where(F.col("_size") == 0).drop("_size")
 
 
-def with_group_time(deltas: DataFrame, slices: Column | None = None) -> DataFrame:
+def with_group_time(deltas: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Raise each delta's ``ts`` to the greatest one since its group was last empty."""
     timed = Ordering.of_changes(deltas, slices).running(
         deltas,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import POSITION, Ordering, Reach, nearest, total
+from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, nearest, total
 from rollcall.operators.ranges import explode_range
 from rollcall.session import cut_lineage
 
@@ -37,7 +37,7 @@ def table_join(left: DataFrame, right: DataFrame, joiner: Joiner) -> DataFrame:
     )
 
 
-def interleave(left: DataFrame, right: DataFrame, slices: Column | None = None) -> DataFrame:
+def interleave(left: DataFrame, right: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Every change of two changelogs, with the state of both tables around it.
 
     ``from_left`` tells whose change it is. ``left`` and ``right`` are each table's current record
@@ -56,7 +56,7 @@ def interleave(left: DataFrame, right: DataFrame, slices: Column | None = None)
 
 
 def table_join_changes(
-    left: DataFrame, right: DataFrame, joiner: Joiner, slices: Column | None = None
+    left: DataFrame, right: DataFrame, joiner: Joiner, slices: Slices | None = None
 ) -> DataFrame:
     """The changelog of :func:`table_join`.
 
@@ -79,7 +79,7 @@ def table_join_changes(
 
 
 def enrich(
-    changes: DataFrame, lookup: DataFrame, joiner: Joiner, slices: Column | None = None
+    changes: DataFrame, lookup: DataFrame, joiner: Joiner, slices: Slices | None = None
 ) -> DataFrame:
     """Join each change with the value its key had in ``lookup`` at that position, or null.
 
@@ -115,7 +115,7 @@ def foreign_key_join_changes(
     referring: DataFrame,
     foreign_key: ForeignKey,
     joiner: Joiner,
-    slices: Column | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """The changelog of :func:`foreign_key_join`, with ``from_left`` for a referenced change.
 
@@ -154,7 +154,7 @@ def foreign_key_join_changes(
     )
 
 
-def _fan_out(of_targets: DataFrame, of_referrers: DataFrame, slices: Column) -> DataFrame:
+def _fan_out(of_targets: DataFrame, of_referrers: DataFrame, slices: Slices) -> DataFrame:
     """Pair each change of a target with the referring rows that are live at its position.
 
     A target's changes are numbered, so a referring row lives through a range of numbers. Joining

@@ -5,8 +5,7 @@
 slice then meet in a window over the whole key, to exchange what lies beyond their slice. No task
 sees more of a key than one slice, or two rows per slice.
 
-``slices`` is any column expression that never decreases along the order. It changes how the work
-is spread and never the result.
+Slices change how the work is spread and never the result.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +21,10 @@ from pyspark.sql.types import ArrayType
 
 POSITION = ("seq", "sub")
 
+MAX_UNSLICED_ROWS = "spark.rollcall.maxUnslicedRows"
+"""The setting for how many input rows one task may be left with if they all share a key."""
+
+_DEFAULT_MAX_UNSLICED_ROWS = 200_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 16
@@ -29,20 +32,42 @@ _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 _LANE = "_lane"
 _EDGE = "_edge"
+_IS_ROW = "_is_row"
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def sample_slices(rows: DataFrame, *order: str) -> Column:
-    """Slices of about equal size, learned from a sample of the ``order`` columns of ``rows``.
+@dataclass(frozen=True)
+class Slices:
+    """A division of an order. ``index`` is any expression that never decreases along it.
 
-    This reads ``rows`` right away, so pass the cheapest frame with the right distribution, such
-    as the unparsed input. The sample's size follows the shuffle partitions, not the data.
+    Without an index there is a single slice, and every window is a plain one.
     """
+
+    index: Column | None = None
+
+    @classmethod
+    def sample(cls, rows: DataFrame, *order: str) -> Slices:
+        """Slices of about equal size, learned from a sample of the ``order`` columns of ``rows``.
+
+        This reads ``rows`` right away, so pass the cheapest frame with the right distribution,
+        such as the unparsed input. The sample's size follows the shuffle partitions, not the data.
+        """
+        return cls(_sampled_index(rows, rows.count(), order))
+
+    @classmethod
+    def sample_if_large(cls, rows: DataFrame, *order: str) -> Slices:
+        """Like :meth:`sample`, but spares a small input, such as a micro-batch, the extra shuffles."""
+        limit = rows.sparkSession.conf.get(MAX_UNSLICED_ROWS, str(_DEFAULT_MAX_UNSLICED_ROWS))
+        n_rows = rows.count()
+        return cls(_sampled_index(rows, n_rows, order) if n_rows > int(limit) else None)
+
+
+def _sampled_index(rows: DataFrame, n_rows: int, order: Sequence[str]) -> Column:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     positions = rows.select(position.alias("position"))
-    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(n_rows, 1))
     sample = F.sort_array(F.collect_list("position"))
     spaced = F.filter(sample, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     encoded, n_cuts = (
@@ -74,17 +99,20 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate along a key's order that can be put together from its parts."""
+    """An aggregate along a key's order. ``combine`` joins its results for near and for far rows."""
 
     value: Column
     reach: Reach
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
 
+    def result(self, name: str, window: WindowSpec, far: Column | None = None) -> Column:
+        return self.combine(self.aggregate(name).over(window), F.lit(None) if far is None else far)
+
 
 def total(value: Column, reach: Reach = Reach.SO_FAR) -> Measure:
     """The sum of the values; 0 if there are none."""
-    return Measure(value, reach, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Measure(value, reach, F.sum, _sum_of_given)
 
 
 def highest(value: Column, reach: Reach = Reach.SO_FAR) -> Measure:
@@ -100,42 +128,48 @@ def nearest(value: Column, reach: Reach) -> Measure:
     return Measure(value, reach, _last_given, F.coalesce)
 
 
+def _sum_of_given(near: Column, far: Column) -> Column:
+    return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+
+
 def _last_given(name: str) -> Column:
     return F.last(name, ignorenulls=True)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """The rows of each ``key``, ascending by ``order``, which must be unique within a key."""
+    """The rows of each ``key``, ascending by the ``order`` columns, which are never null.
+
+    Rows of one key that tie in the order stand in no defined order.
+    """
 
     key: Sequence[str]
     order: Sequence[str]
-    slices: Column
+    slices: Slices
 
     @classmethod
     def of_changes(
-        cls, changes: DataFrame, slices: Column | None, key: Sequence[str] = ("key",)
+        cls, changes: DataFrame, slices: Slices | None, key: Sequence[str] = ("key",)
     ) -> Ordering:
         """A changelog's order. Without ``slices``, they are sampled from ``changes``."""
-        return cls(key, POSITION, sample_slices(changes, "seq") if slices is None else slices)
+        return cls(key, POSITION, slices or Slices.sample_if_large(changes, "seq"))
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add the ``values`` of the key's previous row, like ``lag``. Two shuffles."""
+        """Add the ``values`` of the key's previous row, like ``lag``. Two shuffles if sliced."""
         return self._neighbour(rows, values, 1)
 
     def following(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add the ``values`` of the key's next row, like ``lead``. Two shuffles."""
+        """Add the ``values`` of the key's next row, like ``lead``. Two shuffles if sliced."""
         return self._neighbour(rows, values, -1)
 
     def running(self, rows: DataFrame, *steps: Mapping[str, Measure]) -> DataFrame:
         """Add a column per measure. A later step may use the columns of an earlier one.
 
-        ``rows`` is computed once. It is shuffled once, and twice more for each step.
+        ``rows`` is computed once. It is shuffled once and, if sliced, twice more for each step.
         """
-        rows = rows.withColumn(_SLICE, self.slices)
-        for measures in steps:
-            rows = self._measure(rows, measures)
-        return rows.drop(_SLICE)
+        if self.slices.index is None:
+            return reduce(self._measure_whole, steps, rows)
+        return reduce(self._measure_sliced, steps, self._sliced(rows)).drop(_SLICE)
 
     def running_in_two_passes(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Like :meth:`running`, for sums and extremes that reach to one side.
@@ -145,63 +179,71 @@ class Ordering:
         """
         if any(m.reach is Reach.WHOLE or m.aggregate is _last_given for m in measures.values()):
             raise ValueError("two passes serve only sums and extremes that reach to one side")
-        values = {name: measure.value for name, measure in measures.items()}
-        rows = rows.withColumns({**values, _SLICE: self.slices, "_is_row": F.lit(True)})
+        if self.slices.index is None:
+            return self._measure_whole(rows, measures)
+        rows = self._sliced(_with_values(rows, measures)).withColumn(_IS_ROW, F.lit(True))
         summaries, carried, results = [], {}, {}
         for name, measure in measures.items():
             aggregate, reach = measure.aggregate(name), measure.reach
             summaries.append(aggregate.alias(name))
             carried[name] = aggregate.over(_window(self.key, [_SLICE], _other_slices(reach)))
-            results[name] = aggregate.over(_window([*self.key, _SLICE], self.order, reach))
+            results[name] = measure.result(name, _window([*self.key, _SLICE], self.order, reach))
         # What the other slices contribute joins each slice as one more row, which sorts first.
         carry = rows.groupBy(*self.key, _SLICE).agg(*summaries).withColumns(carried)
-        finished = {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
-        return (
-            rows.unionByName(carry, allowMissingColumns=True)
-            .withColumns(results)
-            .where("_is_row")
-            .withColumns(finished)
-            .drop(_SLICE, "_is_row")
-        )
+        measured = rows.unionByName(carry, allowMissingColumns=True).withColumns(results)
+        return measured.where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 0 without gaps, in two passes."""
         return self.running_in_two_passes(rows, {name: total(F.lit(1), Reach.BEFORE)})
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self.slices.index)
+
     def _neighbour(self, rows: DataFrame, values: Mapping[str, Column], offset: int) -> DataFrame:
+        """A slice's first and last row meet those of the other slices to find their neighbours."""
+
+        def neighbours(*within: str) -> dict[str, Column]:
+            window = Window.partitionBy(*self.key, *within).orderBy(*self.order)
+            return {name: F.lag(value, offset).over(window) for name, value in values.items()}
+
+        if self.slices.index is None:
+            return rows.withColumns(neighbours())
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
-        in_lane = Window.partitionBy(*self.key, _LANE).orderBy(*self.order)
         at_edge = F.lag(F.lit(True), offset).over(in_slice).isNull()
         at_far_edge = F.lag(F.lit(True), -offset).over(in_slice).isNull()
-        within = {name: F.lag(value, offset).over(in_slice) for name, value in values.items()}
-        across = {
-            name: F.when(F.col(_EDGE), F.lag(value, offset).over(in_lane)).otherwise(F.col(name))
-            for name, value in values.items()
+        completed = {
+            name: F.when(F.col(_EDGE), beyond).otherwise(F.col(name))
+            for name, beyond in neighbours(_LANE).items()
         }
         return (
-            rows.withColumn(_SLICE, self.slices)
-            .withColumns({**within, _EDGE: at_edge, _LANE: _lane(at_edge | at_far_edge)})
-            .withColumns(across)
+            self._sliced(rows)
+            .withColumns({**neighbours(_SLICE), _EDGE: at_edge, _LANE: _lane(at_edge | at_far_edge)})
+            .withColumns(completed)
             .drop(_SLICE, _LANE, _EDGE)
         )
 
-    def _measure(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    def _measure_whole(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        in_key = partial(_window, self.key, self.order)
+        results = {name: m.result(name, in_key(m.reach)) for name, m in measures.items()}
+        return _with_values(rows, measures).withColumns(results)
+
+    def _measure_sliced(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """A slice's first row takes the slice's summary along and returns with the others'."""
         in_slice = partial(_window, [*self.key, _SLICE], self.order)
         in_lane = partial(_window, [*self.key, _LANE], [_SLICE])
         summaries, carried, results = {}, {}, {}
         for name, measure in measures.items():
             carry, aggregate, reach = f"_carry_{name}", measure.aggregate, measure.reach
-            whole_slice = in_slice(reach).rowsBetween(*_ALL_ROWS)
-            summaries[carry] = aggregate(name).over(whole_slice)
-            carried[carry] = aggregate(carry).over(in_lane(_other_slices(reach)))
+            summaries[carry] = aggregate(name).over(in_slice(reach).rowsBetween(*_ALL_ROWS))
+            carried[carry] = measure.result(carry, in_lane(_other_slices(reach)))
             far = F.first(carry).over(in_slice(Reach.WHOLE))
-            near = aggregate(name).over(in_slice(reach))
-            results[name] = far if reach is Reach.WHOLE else measure.combine(near, far)
+            is_whole = reach is Reach.WHOLE
+            results[name] = far if is_whole else measure.result(name, in_slice(reach), far)
         is_first = F.col(_EDGE)
         on_first_row = {carry: F.when(is_first, F.col(carry)) for carry in summaries}
         return (
-            rows.withColumns({name: measure.value for name, measure in measures.items()})
+            _with_values(rows, measures)
             .withColumns({**summaries, _EDGE: F.row_number().over(in_slice(Reach.SO_FAR)) == 1})
             .withColumns({**on_first_row, _LANE: _lane(is_first)})
             .withColumns(carried)
@@ -210,6 +252,10 @@ class Ordering:
         )
 
 
+def _with_values(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.value for name, measure in measures.items()})
+
+
 def _lane(meets_other_slices: Column) -> Column:
     """Rows that speak for their slice share the null lane; the rest stay with their slice."""
     return F.when(~meets_other_slices, F.col(_SLICE))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import Ordering, Reach, sample_slices, total
+from rollcall.operators.ordering import Ordering, Reach, Slices, total
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
@@ -16,7 +16,7 @@ def lower_median(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     rows = rows.where(F.col(column).isNotNull())
     counts = rows.groupBy(*key, column).agg(F.count("*").alias("_n"))
     n, below, above = F.col("_n"), F.col("_below"), F.col("_above")
-    ranked = Ordering(key, [column], sample_slices(rows, column)).running_in_two_passes(
+    ranked = Ordering(key, [column], Slices.sample(rows, column)).running_in_two_passes(
         counts, {"_below": total(n, Reach.BEFORE), "_above": total(n, Reach.AFTER)}
     )
     middle = quotient(below + n + above + 1, 2)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import POSITION, Ordering, highest
+from rollcall.operators.ordering import POSITION, Ordering, Slices, highest
 
 
 def latest(
@@ -29,13 +29,13 @@ def to_table(changes: DataFrame) -> DataFrame:
     return live(latest(changes))
 
 
-def with_previous(changes: DataFrame, slices: Column | None = None) -> DataFrame:
+def with_previous(changes: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Add ``previous``: the ``value``, ``seq`` and ``sub`` of the change that each one replaces."""
     ordering = Ordering.of_changes(changes, slices)
     return ordering.previous(changes, previous=F.struct("value", *POSITION))
 
 
-def with_steady_clock(changes: DataFrame, slices: Column | None = None) -> DataFrame:
+def with_steady_clock(changes: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Raise each ``ts`` to its key's greatest so far, so that time never reorders a key."""
     return Ordering.of_changes(changes, slices).running(changes, {"ts": highest(F.col("ts"))})
 

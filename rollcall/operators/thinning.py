@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import interval_start
-from rollcall.operators.ordering import POSITION, Ordering
+from rollcall.operators.ordering import POSITION, Ordering, Slices
 
 
 def conflate(changes: DataFrame, interval: timedelta) -> DataFrame:
@@ -24,7 +24,7 @@ def conflate(changes: DataFrame, interval: timedelta) -> DataFrame:
     )
 
 
-def drop_unchanged(changes: DataFrame, slices: Column | None = None) -> DataFrame:
+def drop_unchanged(changes: DataFrame, slices: Slices | None = None) -> DataFrame:
     """The changes that alter their key's value. Deleting an absent key alters nothing."""
     compared = Ordering.of_changes(changes, slices).previous(changes, _old=F.col("value"))
     return compared.where(~F.col("value").eqNullSafe(F.col("_old"))).drop("_old")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import logical_key, schema_id
-from rollcall.operators.ordering import Ordering, highest, sample_slices
+from rollcall.operators.ordering import Ordering, Slices, highest
 from rollcall.operators.tables import latest
 from rollcall.session import cut_lineage, scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
@@ -142,13 +142,13 @@ def drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partition_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repeatable sequence for all records that follows producer time but keeps offset order."""
     log = Catalog(spark, data_dir).broker_log()
-    in_partition = Ordering(PARTITION, ["log_offset"], sample_slices(log, "log_offset"))
+    in_partition = Ordering(PARTITION, ["log_offset"], Slices.sample(log, "log_offset"))
     timed = in_partition.running_in_two_passes(
         broker.distinct_records(log, "ts"), {"ordered_ts": highest(F.col("ts"))}
     )
     timed = cut_lineage(timed.drop("ts"))
     merged_order = ("ordered_ts", *ADDRESS)
-    merged = Ordering([], merged_order, sample_slices(timed, *merged_order))
+    merged = Ordering([], merged_order, Slices.sample(timed, *merged_order))
     return merged.numbered(timed, "global_seq")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import Payload
 from rollcall.operators.grouping import collect_members
-from rollcall.operators.ordering import Ordering, sample_slices
+from rollcall.operators.ordering import Ordering, Slices
 from rollcall.plans.user_groups import exclusive_members, write_groups_table
 from rollcall.session import cut_lineage, scratch_dir
 from rollcall.sinks.batches import BatchFolder
@@ -91,7 +91,7 @@ def _load(
     earlier = topics.read(_LOADED_SCHEMA).where(F.col("batch") < load_id)
     (first_seq,) = earlier.agg(F.zeroifnull(F.max("seq") + 1)).first()
 
-    ordering = Ordering(numbered_per, _LINE_ORDER, sample_slices(lines, *_LINE_ORDER))
+    ordering = Ordering(numbered_per, _LINE_ORDER, Slices.sample(lines, *_LINE_ORDER))
     accepted = ordering.numbered(lines.where(reason.isNull()), "load_position")
     changes = accepted.withColumns({"key": _key(), "ts": F.current_timestamp()})
     seq = F.col("load_position") + first_seq

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import Ordering, Reach, lowest, sample_slices, total
+from rollcall.operators.ordering import Ordering, Reach, Slices, lowest, total
 from rollcall.operators.tables import latest
 from rollcall.sources import broker
 from rollcall.sources.broker import PARTITION
@@ -33,7 +33,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         "oldest_unread_at": lowest(F.col("appended_at"), Reach.AFTER),
     }
     return (
-        Ordering(PARTITION, ["log_offset", "is_record"], sample_slices(log, "log_offset"))
+        Ordering(PARTITION, ["log_offset", "is_record"], Slices.sample(log, "log_offset"))
         .running_in_two_passes(merged, unread)
         .where(~F.col("is_record"))
         .select(*_READER, "next_offset", *unread)
@@ -51,7 +51,7 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
         commits.select("*", _on_both_axes(F.unix_micros("committed_at") + 1, _first_unread())),
         broker.distinct_records(log, "appended_at").select(*PARTITION, record_points),
     )
-    slices = sample_slices(log.select(record_points), "point")
+    slices = Slices.sample(log.select(record_points), "point")
     is_time, n_below = F.col("axis") == 0, F.col("n_below")
     return (
         Ordering([*PARTITION, "axis"], ["point", "is_record"], slices)

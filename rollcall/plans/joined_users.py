@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.payloads import encode
 from rollcall.operators import joins
 from rollcall.operators.flat_map import ENTRIES, association_changes, distinct_children
+from rollcall.operators.ordering import Slices
 from rollcall.operators.tables import tables_as_of
 from rollcall.plans.memberships import pair_columns
 from rollcall.sources.catalog import Catalog
@@ -32,7 +33,7 @@ def listed_users(users: Topic, lists: Topic) -> DataFrame:
 
 
 def listed_user_changes(
-    users: DataFrame, lists: DataFrame, slices: Column, *, repeat: bool
+    users: DataFrame, lists: DataFrame, slices: Slices, *, repeat: bool
 ) -> DataFrame:
     """The changelog of :func:`listed_users`. ``repeat`` re-emits the members a list keeps."""
     pairs = association_changes(lists, ENTRIES, slices, repeat)

@@ -1,20 +1,17 @@
-"""The results of :mod:`rollcall.plans.streams` in DuckDB SQL, where no batch job has the same."""
+"""The results of :mod:`rollcall.plans.streams` in DuckDB SQL."""
 
 from rollcall.plans.archive_sql import DROP_REDELIVERED
 from rollcall.plans.changelogs_sql import conflated
-from rollcall.plans.common_sql import (
-    BROKER,
-    TOPICS,
-    floored,
-    live,
-    members_json,
-    topics,
-    user_json,
-)
+from rollcall.plans.common_sql import BROKER, TOPICS, floored, live, members_json, topics, user_json
 from rollcall.plans.joined_users_sql import TABLE_JOIN_CHANGES
 from rollcall.plans.member_groups_sql import COLLECT_GROUP_CHANGES
+from rollcall.plans.memberships_sql import LISTS_TO_MEMBERSHIP
 from rollcall.plans.races_sql import TIMED_MENTIONS
-from rollcall.plans.user_groups_sql import USER_GROUPS, exclusive_groups
+from rollcall.plans.user_groups_sql import USER_GROUPS, USER_GROUPS_COMPOSITE, exclusive_groups
+
+USER_GROUPS_STREAM = USER_GROUPS
+USER_GROUPS_COMPOSITE_STREAM = USER_GROUPS_COMPOSITE
+STREAM_LISTS_TO_MEMBERSHIP = LISTS_TO_MEMBERSHIP
 
 USER_GROUPS_UNORDERED_STREAM = f"""{TOPICS}
 SELECT group_id, count(*) AS n_members,

@@ -12,7 +12,7 @@ from rollcall.functions.payloads import byte_size
 from rollcall.functions.times import DAY, micros
 from rollcall.operators.flat_map import ENTRIES, distinct_children, retracting_flat_map
 from rollcall.operators.joins import interleave
-from rollcall.operators.ordering import Ordering, Reach, highest, sample_slices
+from rollcall.operators.ordering import Ordering, Reach, Slices, highest
 from rollcall.operators.tables import latest
 from rollcall.plans.memberships import USERS_BY_ID
 from rollcall.session import cut_lineage
@@ -32,7 +32,7 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _all_records(spark, data_dir)
     measures = {"newest_ts": highest(F.col("ts")), "last_seq": highest(F.col("seq"), Reach.WHOLE)}
     return (
-        Ordering(_TOPIC_KEY, ["seq"], sample_slices(records, "seq"))
+        Ordering(_TOPIC_KEY, ["seq"], Slices.sample_if_large(records, "seq"))
         .running(_keyed(records), measures)
         .where(F.col("ts") < F.col("newest_ts"))
         .select(

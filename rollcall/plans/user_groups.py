@@ -36,7 +36,7 @@ from rollcall.plans.joined_users import listed_user_changes, listed_users
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sinks.quarantine import set_aside
-from rollcall.sinks.topics import as_records, in_key_order
+from rollcall.sinks.topics import as_records
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic
 from rollcall.users import (
@@ -154,7 +154,7 @@ def run_changes(
     if "window_start" in versions.columns:
         details.append(F.col("window_start"))
     records = as_records(versions, json_array(F.col("value")), *details, seq=F.col("version"))
-    return ReplacedFolder(spark, f"{output_dir}/{GROUPS_TOPIC}").replace(in_key_order(records))
+    return ReplacedFolder(spark, f"{output_dir}/{GROUPS_TOPIC}").replace(records)
 
 
 def user_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

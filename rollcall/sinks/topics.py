@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import partition_of
-from rollcall.operators.ordering import Ordering, sample_slices
+from rollcall.operators.ordering import Ordering, Slices
 from rollcall.session import empty_frame
 from rollcall.sinks.batches import BatchFolder, Schema
 from rollcall.sources.topics import RECORD_SCHEMA
@@ -32,15 +32,11 @@ def as_records(
     )
 
 
-def in_key_order(records: DataFrame) -> DataFrame:
-    return records.sortWithinPartitions("msg_key", "seq")
-
-
 class TopicFolder(BatchFolder):
     """A topic in which ``seq`` orders each key's records. Every file is sorted that way."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        return super().append(in_key_order(rows), batch_id)
+        return super().append(rows.sortWithinPartitions("msg_key", "seq"), batch_id)
 
     def read(self, schema: Schema | None = RECORD_SCHEMA) -> DataFrame:
         return super().read(schema)
@@ -64,7 +60,7 @@ class PartitionedTopic(BatchFolder):
         self._check_partition_count()
         partition = partition_of(F.col("msg_key"), F.col("seq"), self.partitions)
         records = rows.select("seq", partition.alias("partition_no"), "ts", "msg_key", "msg_value")
-        ordering = Ordering(["partition_no"], ["seq"], sample_slices(records, "seq"))
+        ordering = Ordering(["partition_no"], ["seq"], Slices.sample(records, "seq"))
         ends = self.read().groupBy("partition_no").agg(F.count("*").alias("end"))
         numbered = (
             ordering.numbered(records, "log_offset")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import TEXT, Payload
 from rollcall.operators import tables
-from rollcall.operators.ordering import sample_slices
+from rollcall.operators.ordering import Slices
 from rollcall.sources.files import read_parquet
 
 RECORD_SCHEMA = "seq bigint, partition_no int, ts timestamp, msg_key string, msg_value string"
 """``seq`` is the order of arrival, ``ts`` the producer's clock, and a null value a tombstone."""
 
+_VERDICT = "_is_malformed"
+
 
 class MalformedPayloadError(ValueError):
     """A job in strict mode met a payload that does not fit its topic's format."""
@@ -42,6 +44,10 @@ class Topic:
         """The accepted records as text, for jobs that need only know whether a key is live."""
         return Topic(self.accepted())
 
+    def checked(self) -> Topic:
+        """The topic with each payload's verdict in a column, so that a cached copy checks once."""
+        return Topic(self.records.withColumn(_VERDICT, self._is_malformed()), self.payload)
+
     def accepted(self) -> DataFrame:
         """The records that have a key and are tombstones or well formed, unchanged."""
         return self.records.where(F.col("msg_key").isNotNull() & ~self._is_malformed())
@@ -50,7 +56,8 @@ class Topic:
         """All other records, with the ``reason``."""
         keyless = F.col("msg_key").isNull()
         reason = F.when(keyless, "null_key").otherwise(self.payload.misfit(F.col("msg_value")))
-        return self.records.where(keyless | self._is_malformed()).withColumn("reason", reason)
+        rejected = self.records.where(keyless | self._is_malformed()).drop(_VERDICT)
+        return rejected.withColumn("reason", reason)
 
     def require_well_formed(self) -> None:
         """Raise :class:`MalformedPayloadError` if any payload is malformed."""
@@ -79,12 +86,14 @@ class Topic:
         last = tables.latest(self.accepted(), ["msg_key"], ["seq"])
         return self._typed(last.where(F.col("msg_value").isNotNull()))
 
-    def slices(self, *others: Topic) -> Column:
+    def slices(self, *others: Topic) -> Slices:
         """Slices of the order of this topic and any ``others``, sampled without parsing."""
         positions = (topic.records.select("seq") for topic in (self, *others))
-        return sample_slices(reduce(DataFrame.union, positions), "seq")
+        return Slices.sample_if_large(reduce(DataFrame.union, positions), "seq")
 
     def _is_malformed(self) -> Column:
+        if _VERDICT in self.records.columns:
+            return F.col(_VERDICT)
         return F.col("msg_value").isNotNull() & ~self.payload.fits(F.col("msg_value"))
 
     def _typed(self, records: DataFrame, *extra: str) -> DataFrame:

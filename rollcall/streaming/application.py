@@ -88,7 +88,7 @@ class Application:
             set_aside(new, quarantine, strict=self.strict, batch_id=batch.output_id)
             process(batch, *new.values())
 
-        records = stack({name: topic.records for name, topic in topics.items()})
+        records = stack({name: topic.checked().records for name, topic in topics.items()})
         return self.start(records, validate_and_process, [output, quarantine])
 
     def _trigger(self) -> dict[str, object]:

@@ -29,6 +29,9 @@ from rollcall.streaming.application import Application
 from rollcall.streaming.stages import GROUP_AND_MEMBER
 from rollcall.streaming.state import Batch
 
+Forward = Callable[[DataFrame], None]
+"""Takes each batch of published records on to another system, at least once."""
+
 
 def changes_topic(spark: SparkSession, output_dir: str, name: str = "changes") -> TopicFolder:
     return TopicFolder(spark, f"{output_dir}/{name}")
@@ -44,13 +47,16 @@ def start_publishing(
     records_of: Callable[..., DataFrame],
     output_dir: str,
     name: str = "changes",
+    forward: Forward | None = None,
 ) -> StreamingQuery:
     """Append to a topic the records that ``records_of`` makes of the batch and the new input."""
     spark = next(iter(topics.values())).records.sparkSession
     output = changes_topic(spark, output_dir, name)
 
     def publish(batch: Batch, *new: Topic) -> None:
-        output.append(records_of(batch, *new), batch.output_id)
+        published = output.append(records_of(batch, *new), batch.output_id)
+        if forward:
+            forward(published)
 
     return app.start_on_topics(topics, publish, output, _quarantine(spark, output_dir))
 

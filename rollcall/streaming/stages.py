@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import grouping, joins
 from rollcall.operators.flat_map import Expansion, distinct_children
 from rollcall.operators.folding import Fold, fold_onto
-from rollcall.operators.ordering import POSITION
+from rollcall.operators.ordering import POSITION, Slices
 from rollcall.operators.tables import latest, live
 from rollcall.streaming.state import Batch, State
 
@@ -103,7 +103,7 @@ def folded(
     changes: DataFrame,
     group_of: grouping.GroupOf,
     fold: Fold,
-    slices: Column | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Apply members' net changes to their groups' aggregates, and return those that change.
 

@@ -22,7 +22,7 @@ from rollcall.session import cut_lineage
 from rollcall.sources.topics import Topic
 from rollcall.streaming import stages
 from rollcall.streaming.application import Application
-from rollcall.streaming.operators import net_records, start_publishing
+from rollcall.streaming.operators import Forward, net_records, start_publishing
 from rollcall.streaming.state import Batch
 from rollcall.users import (
     GROUPS_TOPIC,
@@ -89,7 +89,12 @@ def start(
 
 
 def start_on(
-    lists: Topic, users: Topic, output_dir: str, app: Application, step: Step = exclusive_step
+    lists: Topic,
+    users: Topic,
+    output_dir: str,
+    app: Application,
+    step: Step = exclusive_step,
+    forward: Forward | None = None,
 ) -> StreamingQuery:
     """Append each changed group, once per commit interval, to ``user-groups`` in ``output_dir``.
 
@@ -100,7 +105,7 @@ def start_on(
         return net_records(step(batch, new_lists, new_users), batch, member_count())
 
     topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
-    return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC)
+    return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC, forward)
 
 
 def _groups_from_outcomes(

@@ -25,6 +25,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def in_order(changes: DataFrame) -> list[tuple]:
+    """A changelog's keys and values, by position and then by key."""
+    rows = changes.orderBy("seq", "sub", "key").select("key", "value").toArrow().to_pylist()
+    return [(row["key"], row["value"]) for row in rows]
+
+
 def assert_rows(frame: DataFrame, expected, *columns: str) -> None:
     _assert_equal(rows_of(frame, *columns), sorted(expected, key=_sort_key))
 
