@@ -84,7 +84,8 @@ def _merge_prefixes(parts: DataFrame, fold: Fold) -> DataFrame:
     in_block = Window.partitionBy("key", "_block").orderBy(place)
     parts = parts.withColumn("_block", quotient(place, _FAN_IN))
     parts = parts.withColumn("value", F.collect_list("value").over(in_block))
-    parts = cut_lineage(parts.withColumn("value", F.aggregate("value", fold.initial, fold.merge)))
+    so_far = F.aggregate("value", fold.initial, lambda earlier, later: fold.merge(earlier, later))
+    parts = cut_lineage(parts.withColumn("value", so_far))
     full_blocks = parts.where(place % _FAN_IN == _FAN_IN - 1)
     if full_blocks.isEmpty():
         return parts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import Ordering
+from rollcall.operators.ordering import Ordering, Slices
 
 LINE_SCHEMA = "file_name string, line_no bigint, topic string, line_text string"
 
@@ -22,6 +22,6 @@ def read_lines(spark: SparkSession, folder: str, topic: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    numbered = Ordering(["file_name"], ["place"], F.col("split")).numbered(lines, "index")
+    numbered = Ordering(["file_name"], ["place"], Slices(F.col("split"))).numbered(lines, "index")
     line_no = (F.col("index") + 1).alias("line_no")
     return numbered.select("file_name", line_no, F.lit(topic).alias("topic"), "line_text")

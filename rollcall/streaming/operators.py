@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import AtomicType
 
 from rollcall.functions.payloads import encode
 from rollcall.operators import joins, thinning
@@ -96,7 +97,7 @@ def start_drop_unchanged(app: Application, topic: Topic, output_dir: str) -> Str
     """Pass on, as they are, the records that alter their key's decoded value."""
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
-        history = stages.with_history(batch, "values", new.changes("msg_value"))
+        (history,) = stages.with_history(batch, values=new.changes("msg_value"))
         changes = thinning.drop_unchanged(history, new.slices()).where("is_new")
         return as_records(changes, F.col("msg_value"))
 
@@ -112,7 +113,7 @@ def start_flat_map(
     """
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
-        history = stages.with_history(batch, "parents", new.changes())
+        (history,) = stages.with_history(batch, parents=new.changes())
         changes = retracting_flat_map(history, expansion, new.slices()).where("is_new")
         return as_records(changes, F.when(F.col("value").isNotNull(), text), "sub")
 
@@ -125,12 +126,8 @@ def start_table_join(
     """Publish every change of the primary-key join. A key's order must hold across both topics."""
 
     def records_of(batch: Batch, new_left: Topic, new_right: Topic) -> DataFrame:
-        changes = joins.table_join_changes(
-            stages.with_history(batch, "left", new_left.changes()),
-            stages.with_history(batch, "right", new_right.changes()),
-            joiner,
-            new_left.slices(new_right),
-        )
+        sides = stages.with_history(batch, left=new_left.changes(), right=new_right.changes())
+        changes = joins.table_join_changes(*sides, joiner, new_left.slices(new_right))
         return as_records(changes.where("is_new"), encode(F.col("value")), "from_left")
 
     return start_publishing(app, {"left": left, "right": right}, records_of, output_dir)
@@ -171,9 +168,10 @@ def start_collect_groups(
     """
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
-        history = with_previous(stages.with_history(batch, "records", new.changes()), new.slices())
+        (history,) = stages.with_history(batch, records=new.changes())
+        changes = with_previous(history, new.slices()).where("is_new")
         ranked = F.when(F.col("value").isNotNull(), F.struct("value", *POSITION))
-        deltas = regroup(history.where("is_new"), group_of).select(
+        deltas = regroup(changes, group_of).select(
             *GROUP_AND_MEMBER, ranked.alias("value"), *POSITION, "ts"
         )
         members = batch.state("members", deltas, GROUP_AND_MEMBER)
@@ -196,7 +194,11 @@ def start_fold(
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         member = F.when(F.col("value").isNotNull(), F.struct("key", "value"))
         changes = new.latest().withColumn("value", member)
-        return net_records(stages.folded(batch, "fold", changes, group_of, fold), batch)
+        aggregates = stages.folded(batch, "fold", changes, group_of, fold)
+        if isinstance(aggregates.schema["value"].dataType, AtomicType):
+            # Spark writes a lone number or text as JSON only by way of a variant.
+            aggregates = aggregates.withColumn("value", F.col("value").cast("variant"))
+        return net_records(aggregates, batch)
 
     return start_publishing(app, {"input": topic}, records_of, output_dir)
 

@@ -7,6 +7,7 @@ key and batch, which is what keeps a burst of updates from multiplying downstrea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,21 @@ from rollcall.streaming.state import Batch, State
 GROUP_AND_MEMBER = ("key", "member")
 
 
-def with_history(batch: Batch, name: str, changes: DataFrame) -> DataFrame:
-    """``changes``, marked ``is_new``, together with the last earlier change of each of their keys.
+def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
+    """Each named changelog, marked ``is_new``, after its last earlier change of every touched key.
 
-    An operator that looks no further back than one change can then run as it does in a batch job.
+    A key is touched if any of the changelogs has it. An operator that looks no further back than
+    one change can then run as it does in a batch job.
     """
-    state = batch.state(name, changes, order=POSITION)
-    earlier = state.before(state.save(latest(changes)).select("key"))
-    new = changes.withColumn("is_new", F.lit(True))
-    return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    states = [batch.state(name, changes, order=POSITION) for name, changes in changelogs.items()]
+    pairs = list(zip(states, changelogs.values()))
+    touched = reduce(DataFrame.union, [state.save(latest(new)).select("key") for state, new in pairs])
+    return [
+        new.withColumn("is_new", F.lit(True)).unionByName(
+            state.before(touched).withColumn("is_new", F.lit(False))
+        )
+        for state, new in pairs
+    ]
 
 
 def joined_rows(

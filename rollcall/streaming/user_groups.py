@@ -43,8 +43,8 @@ _PRODUCER_ORDER = ("ts", "parent", *POSITION)
 
 def exclusive_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     """A user is in one group at most, and ``seq`` orders the records of both topics."""
-    history = stages.with_history(batch, "lists", lists.changes()).drop("is_new")
-    outcomes = child_outcomes(history, ENTRIES, lists.slices())
+    (history,) = stages.with_history(batch, lists=lists.changes())
+    outcomes = child_outcomes(history.drop("is_new"), ENTRIES, lists.slices())
     return _groups_from_outcomes(batch, users, outcomes, POSITION, POSITION)
 
 

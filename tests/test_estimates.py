@@ -64,7 +64,7 @@ def test_record_sizes(spark, data_dir):
             assert size in sizes[max(first - 1, 0) : last]
 
 
-def test_the_forecast_holds_up_against_the_mean_of_earlier_weeks(spark, data_dir):
+def test_the_forecast_beats_the_mean_of_earlier_weeks(spark, data_dir):
     hours = query(data_dir, f"{BROKER} SELECT topic, {floored('appended_at', 3600)} FROM records")
     counts, errors = Counter(hours), defaultdict(float)
     forecasts = rows_of(traffic.topic_volume_forecast(spark, data_dir))
@@ -75,8 +75,7 @@ def test_the_forecast_holds_up_against_the_mean_of_earlier_weeks(spark, data_dir
         seasonal_mean = sum(counts[topic, hour - n * WEEK] for n in (1, 2, 3)) / 3
         errors["forecast"] += (forecast - actual) ** 2
         errors["seasonal mean"] += (seasonal_mean - actual) ** 2
-    print(data_dir, errors)
-    assert errors["forecast"] <= 1.1 * errors["seasonal mean"]
+    assert errors["forecast"] < errors["seasonal mean"]
 
 
 def test_the_forecast_never_sees_the_week_it_forecasts(spark, small_dir):

@@ -13,12 +13,12 @@ from tests.builders import application_tables, application_topics, user
 from tests.compare import assert_rows, in_order, rows_of
 
 
-def names(groups):
-    return groups.withColumn("value", F.col("value.name"))
+def names(changes):
+    return changes.withColumn("value", F.transform("value", lambda m: F.get_json_object(m, "$.name")))
 
 
 def table_of(rule, spark, changes):
-    return dict(rows_of(names(rule(*application_topics(spark, changes))), "key", "value"))
+    return dict(rows_of(rule(*application_topics(spark, changes)), "key", "value.name"))
 
 
 def test_adding_before_removing_loses_the_user_only_by_the_exclusive_rule(spark):
