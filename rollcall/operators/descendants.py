@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.graphs import cut_and_count, find_roots
+from rollcall.operators.graphs import find_roots
 from rollcall.operators.ordering import Ordering, Reach, Slices, lowest, total
-from rollcall.session import cut_lineage
+from rollcall.session import cut_and_count, cut_lineage
 
 _SUMMARY = ("n_nodes", "weight", "deepest")
 
@@ -44,8 +44,7 @@ def summarise_descendants(nodes: DataFrame) -> DataFrame:
     nesting, n_nested = cut_and_count(
         chosen.join(zones.withColumnRenamed("node", "parent"), "parent").select(
             "node", F.col("root").alias("parent"), (F.col("distance") + 1).alias("length")
-        ),
-        F.lit(True),
+        )
     )
     summaries = _merged(members)
     if n_nested:
@@ -83,7 +82,7 @@ def _summed_up_trees(summaries: DataFrame, links: DataFrame) -> DataFrame:
             F.col("beyond").alias("parent"),
             (F.col("length") + F.col("further")).alias("length"),
         )
-        links, n_links = cut_and_count(doubled, F.lit(True))
+        links, n_links = cut_and_count(doubled)
         if not n_links:
             return summaries
 
@@ -93,7 +92,7 @@ def _loops(links: DataFrame) -> DataFrame | None:
     roots = find_roots(links.withColumn("label", F.col("node")))
     endless = links.join(roots.where(F.col("distance").isNull()), "node", "left_semi")
     jumps, n_endless = cut_and_count(
-        endless.select("node", "parent", F.col("node").alias("lowest")), F.lit(True)
+        endless.select("node", "parent", F.col("node").alias("lowest"))
     )
     if not n_endless:
         return None

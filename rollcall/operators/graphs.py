@@ -9,10 +9,11 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.session import cut_lineage
+from rollcall.operators.lookups import look_up
+from rollcall.session import cut_and_count, cut_lineage
 
 _FEW_OPEN = 1 / 8
 
@@ -31,16 +32,18 @@ def find_roots(links: DataFrame) -> DataFrame:
     )
     is_open = F.col("parent").isNotNull()
     paths, n_open = cut_and_count(paths, is_open)
-    finished, n_linked = [], n_open
+    finished, reachable, n_at_last_pruning = [], paths.limit(0), n_open
     while n_open:
-        known = reduce(DataFrame.unionByName, finished, paths)
-        finished.append(paths.where(~is_open))
         open_paths = paths.where(is_open)
-        if n_open < n_linked * _FEW_OPEN:
+        finished.append(paths.where(~is_open))
+        reachable = reachable.unionByName(finished[-1])
+        if n_open < n_at_last_pruning * _FEW_OPEN:
+            # A finished path that no open one points to now will never be pointed to again.
             wanted = open_paths.select(F.col("parent").alias("node")).distinct()
-            known = known.join(wanted, "node", "left_semi")
-        n_before = n_open
-        paths, n_open = cut_and_count(_extended(open_paths, known), is_open)
+            reachable = cut_lineage(reachable.join(wanted, "node", "left_semi"))
+            n_at_last_pruning = n_open
+        extended, n_before = _extended(open_paths, reachable.unionByName(open_paths)), n_open
+        paths, n_open = cut_and_count(extended, is_open)
         if n_open == n_before:
             # The shortest open chain that has an end always reaches it, so only loops are left.
             break
@@ -55,31 +58,29 @@ def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
     fields = ("parent", "length", "label", "distance")
     onward = known.select(F.col("node").alias("parent"), F.struct(*fields).alias("onward"))
     found = F.col("onward").isNotNull()
+    further = F.zeroifnull(F.col("length") + F.col("onward.distance"))
     return paths.join(onward, "parent", "left").select(
         "node",
         "onward.parent",
         "onward.length",
         F.when(found, F.col("onward.label")).otherwise(F.col("label")).alias("label"),
-        (F.col("distance") + F.zeroifnull(F.col("length") + F.col("onward.distance"))).alias(
-            "distance"
-        ),
+        (F.col("distance") + further).alias("distance"),
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge from ``a`` to ``b`` a ``component``, named by one of its nodes.
 
-    In each pass every node merges into the neighbour with the lowest hash, which shrinks any
-    graph by a constant share (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    In each pass every node follows its neighbours with the lowest hash for a few steps and merges
+    into the node it reaches, which shrinks any graph by a constant share (after Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
-    is_link = F.col("a") != F.col("b")
     edges = cut_lineage(edges.select("a", "b"))
     merges = []
     for seed in count():
-        merges.append(cut_lineage(_lowest_neighbours(edges, seed)))
-        edges, n_links = cut_and_count(_relabelled(edges, merges[-1]).where(is_link), is_link)
-        if not n_links:
+        merges.append(cut_lineage(_doubled(_doubled(_lowest_neighbours(edges, seed)))))
+        edges, n_edges = cut_and_count(_relabelled(edges, merges[-1]))
+        if not n_edges:
             break
     components = merges.pop()
     for earlier in reversed(merges):
@@ -99,15 +100,17 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
 
 
-def _relabelled(edges: DataFrame, components: DataFrame) -> DataFrame:
-    joined = edges.join(components.toDF("a", "from"), "a").join(components.toDF("b", "to"), "b")
-    return joined.select(
-        F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")
-    ).distinct()
+def _doubled(steps: DataFrame) -> DataFrame:
+    onward = steps.toDF("component", "beyond")
+    return look_up(steps, onward, ["component"]).select("node", F.col("beyond").alias("component"))
 
 
-def cut_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Write ``rows`` to the shared folder, counting on the way those that meet ``condition``."""
-    observation = Observation()
-    written = cut_lineage(rows.observe(observation, F.count_if(condition).alias("n")))
-    return written, observation.get["n"]
+def _relabelled(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """The distinct edges between different components."""
+    return (
+        edges.join(components.toDF("a", "from"), "a")
+        .join(components.toDF("b", "to"), "b")
+        .where(F.col("from") != F.col("to"))
+        .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
+        .distinct()
+    )

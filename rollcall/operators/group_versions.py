@@ -9,11 +9,13 @@ group spreads over the cluster, and the finished lists, by far the largest data,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, total
 from rollcall.operators.ranges import explode_range
 
@@ -21,6 +23,18 @@ _VERSIONS_PER_BLOCK = 32
 _BLOCKS_PER_SHIPMENT = 16
 
 
+@dataclass(frozen=True)
+class Continuation:
+    """Where groups stand before their deltas.
+
+    ``members`` are the deltas that brought in the current members, and ``versions`` gives each
+    ``key`` the number of its earlier versions as ``value``.
+    """
+
+    members: DataFrame
+    versions: DataFrame
+
+
 def group_versions(
     deltas: DataFrame,
     slices: Slices | None = None,
@@ -28,22 +42,33 @@ def group_versions(
     member_order: Sequence[str] = POSITION,
     once_per: Sequence[str] = (),
     skip_unchanged: bool = False,
+    continuing: Continuation | None = None,
 ) -> DataFrame:
     """The groups' changelog: the whole member list after each delta, or a tombstone if empty.
 
-    ``version`` counts a group's rows from 1. The result is sorted by key and version.
+    ``version`` counts a group's rows from 1. Unless it continues an earlier state, the result is
+    sorted by key and version.
 
     :param member_order: delta columns that order a list; by default the latest update is last.
     :param once_per: delta columns; of a group's deltas that agree in them, only the last is
         published. The result keeps these columns.
     :param skip_unchanged: leave out versions whose list equals the one before.
+    :param continuing: the state to start from; by default, groups start empty.
     """
     ordering = Ordering.of_changes(deltas, slices)
     stamp = list(dict.fromkeys([*POSITION, "ts", *once_per]))
-    stays = _stays(_numbered(deltas, ordering, once_per), member_order, stamp)
+    deltas = _marked_for_publishing(deltas, ordering.slices, once_per)
+    if continuing:
+        standing = continuing.members.withColumn("is_published", F.lit(False))
+        deltas = deltas.unionByName(standing, allowMissingColumns=True)
+    stays = _stays(_numbered(deltas, ordering), member_order, stamp)
     blocks = _blocks(stays, by_range=not skip_unchanged)
     if skip_unchanged:
         blocks = _without_unchanged(blocks, ordering.slices)
+    if continuing:
+        blocks = look_up(blocks, continuing.versions.toDF("key", "earlier"), ["key"], "left")
+        so_far = F.col("versions_before") + F.zeroifnull("earlier")
+        blocks = blocks.withColumn("versions_before", so_far)
     blocks = blocks.sortWithinPartitions("key", "block")
     versions = blocks.select("*", F.posexplode("stamps").alias("index", "stamp"))
     versions = versions.withColumn("value", _members_at(F.col("stamp.version")))
@@ -55,14 +80,17 @@ def group_versions(
     )
 
 
-def _numbered(deltas: DataFrame, ordering: Ordering, once_per: Sequence[str]) -> DataFrame:
+def _marked_for_publishing(deltas: DataFrame, slices: Slices, once_per: Sequence[str]) -> DataFrame:
+    if not once_per:
+        return deltas.withColumn("is_published", F.lit(True))
+    # The deltas of a single input record are too few to need slicing.
+    rivals = Ordering(["key", *once_per], POSITION, Slices() if "seq" in once_per else slices)
+    followed = rivals.following(deltas, successor=F.col("seq"))
+    return followed.withColumn("is_published", F.col("successor").isNull())
+
+
+def _numbered(deltas: DataFrame, ordering: Ordering) -> DataFrame:
     """Give each delta the first ``version`` that shows its effect."""
-    is_published = F.lit(True)
-    if once_per:
-        rivals = Ordering(["key", *once_per], POSITION, ordering.slices)
-        deltas = rivals.following(deltas, _successor=F.col("seq"))
-        is_published = F.col("_successor").isNull()
-    deltas = deltas.withColumn("is_published", is_published)
     counted = F.col("is_published").cast("int")
     measures = {"version": total(counted, Reach.BEFORE), "n_versions": total(counted, Reach.WHOLE)}
     return ordering.running(deltas, measures).withColumn("version", F.col("version") + 1)
@@ -130,8 +158,16 @@ def _without_unchanged(blocks: DataFrame, slices: Slices) -> DataFrame:
     def differs(stamp: Column) -> Column:
         return _members_at(stamp["version"]) != _members_at(stamp["version"] - 1)
 
+    def marks(version: str) -> Column:
+        return F.transform("stays", lambda stay: F.xxhash64(stay[version], stay["value"]))
+
+    # Lists are compared only in a block where a value leaves and enters at once, or where some
+    # version has nobody leave or enter.
+    swaps = F.arrays_overlap(marks("since"), marks("until"))
+    idle = F.array_except("stamps.version", F.concat("stays.since", "stays.until"))
+    changed = F.when(swaps | (F.size(idle) > 0), F.filter("stamps", differs))
     blocks = blocks.where(F.size("stamps") > 0).withColumns(
-        {"seq": F.get("stamps", 0)["seq"], "stamps": F.filter("stamps", differs)}
+        {"seq": F.get("stamps", 0)["seq"], "stamps": F.coalesce(changed, "stamps")}
     )
     measures = {"versions_before": total(F.size("stamps"), Reach.BEFORE)}
     renumbered = Ordering(["key"], ["block"], slices).running(blocks, measures)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, nearest, total
 from rollcall.operators.ranges import explode_range
 from rollcall.session import cut_lineage
@@ -97,13 +98,10 @@ def enrich(
 def foreign_key_join(
     referenced: DataFrame, referring: DataFrame, foreign_key: ForeignKey, joiner: Joiner
 ) -> DataFrame:
-    """Join each referring row to the one row it refers to. Keeps its key; adds ``referenced_seq``.
-
-    A row that many refer to is spread out by Spark's adaptive skew join.
-    """
+    """Join each referring row, under its own key, to its target. Adds ``referenced_seq``."""
     left = _packed(referenced, "left").withColumnRenamed("key", "_target")
     right = _packed(referring, "right").withColumn("_target", foreign_key(F.col("key")))
-    return right.join(left, "_target").select(
+    return look_up(right, left, ["_target"]).select(
         "key",
         joiner(F.col("left.value"), F.col("right.value")).alias("value"),
         F.col("left.seq").alias("referenced_seq"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.ordering import POSITION, Ordering, Slices, highest
+from rollcall.session import cut_lineage
 
 
 def latest(
@@ -58,8 +59,9 @@ def diff_versions(snapshots: DataFrame) -> DataFrame:
     ``snapshots`` and the result hold ``version``, ``key`` and ``value``. Each row counts as the
     new state of its own version and the old state of the next, so all versions take one shuffle.
     """
-    versions = snapshots.select("version").distinct()
-    steps = versions.withColumn("next_version", F.lead("version").over(Window.orderBy("version")))
+    # One row per version. Once it is written, Spark sees how small it is and broadcasts it.
+    next_version = F.lead("version").over(Window.orderBy("version")).alias("next_version")
+    steps = cut_lineage(snapshots.select("version").distinct().select("version", next_version))
     is_new = F.col("compared_at") == F.col("version")
     return (
         live(snapshots)

@@ -14,10 +14,10 @@ from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sinks.topics import PartitionedTopic, TopicFolder, as_records
 from rollcall.sources.catalog import Catalog
-from rollcall.sources.topics import RECORD_SCHEMA
+from rollcall.sources.topics import RECORD_SCHEMA, Topic
 from rollcall.users import USER_TYPE
 
-AS_RECORD = {"key": "msg_key", "value": "msg_value"}
+_AS_RECORD = {"key": "msg_key", "value": "msg_value"}
 
 _VERSIONED_SCHEMA = f"{RECORD_SCHEMA}, version date"
 
@@ -34,7 +34,7 @@ def split_tombstones(spark: SparkSession, data_dir: str, output_dir: str | None
 def to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record of every user that is not deleted, unparsed."""
     users = Catalog(spark, data_dir).topic("user_records").unparsed()
-    return users.table().select("key", "seq", "ts", "value").withColumnsRenamed(AS_RECORD)
+    return users.table().select("key", "seq", "ts", "value").withColumnsRenamed(_AS_RECORD)
 
 
 def conflate_changes(spark: SparkSession, data_dir: str, interval: timedelta = SECOND) -> DataFrame:
@@ -43,7 +43,7 @@ def conflate_changes(spark: SparkSession, data_dir: str, interval: timedelta = S
     return (
         thinning.conflate(users.changes(), interval)
         .select("key", "window_start", "seq", "value", "n_merged")
-        .withColumnsRenamed(AS_RECORD)
+        .withColumnsRenamed(_AS_RECORD)
     )
 
 
@@ -77,22 +77,22 @@ def publish_versions(snapshots: DataFrame, topic: TopicFolder) -> None:
     the topic holds, so earlier snapshots may be left out, and passing them again adds nothing.
     """
     day = F.unix_date(F.col("version"))
-    pending = snapshots.select("version", "key", encode(F.col("value")).alias("value"))
+    snapshots = snapshots.select("version", "key", "value")
     # A batch is numbered by the day of its newest version, which is how the topic remembers it.
     published_day = max(topic.batch_ids(), default=None)
-    (newest_day,) = pending.agg(F.max(day)).first()
+    (newest_day,) = snapshots.agg(F.max(day)).first()
     if newest_day is None or (published_day is not None and newest_day <= published_day):
         return
     if published_day is None:
-        changes = tables.diff_versions(pending)
+        changes = tables.diff_versions(snapshots)
     else:
-        published = tables.latest(topic.read(), ["msg_key"], ["seq"]).select(
-            F.date_from_unix_date(F.lit(published_day)), "msg_key", "msg_value"
-        )
+        value = F.from_json("value", snapshots.schema["value"].dataType)
+        version = F.date_from_unix_date(F.lit(published_day))
+        published = Topic(topic.read()).table().select(version, "key", value)
         is_new = day > published_day
-        changes = tables.diff_versions(pending.where(is_new).union(published)).where(is_new)
+        changes = tables.diff_versions(snapshots.where(is_new).union(published)).where(is_new)
     dated = changes.withColumn("ts", F.timestamp_micros(day.cast("bigint") * micros(DAY)))
-    topic.append(as_records(dated, F.col("value"), "version", seq=day), newest_day)
+    topic.append(as_records(dated, encode(F.col("value")), "version", seq=day), newest_day)
 
 
 def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

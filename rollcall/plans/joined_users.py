@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.payloads import encode
 from rollcall.operators import joins
 from rollcall.operators.flat_map import ENTRIES, association_changes, distinct_children
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import Slices
 from rollcall.operators.tables import tables_as_of
 from rollcall.plans.memberships import pair_columns
@@ -102,10 +103,8 @@ def user_groups_as_of(
         for name in ("user_lists", "user_records")
     )
     names = users.select("as_of", "key", "value.name")
-    return (
-        distinct_children(lists, ENTRIES)
-        .join(names, ["as_of", "key"])
-        .select("as_of", F.col("parent").alias("group_id"), F.col("key").alias("user_id"), "name")
+    return look_up(distinct_children(lists, ENTRIES), names, ["as_of", "key"]).select(
+        "as_of", F.col("parent").alias("group_id"), F.col("key").alias("user_id"), "name"
     )
 
 

@@ -6,7 +6,10 @@ member, above all who has been dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import unicodedata
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import encode
@@ -77,6 +80,30 @@ def flat_map_custom(
     )
 
 
+def flat_map_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of a search index over names that disregards case, accents and letter width.
+
+    Spark has no Unicode normalisation, so the expansion is a Python function.
+    """
+
+    def search_terms(user_id: str, user: Row) -> Iterable[tuple[str, str]]:
+        spellings = {}
+        for word in (user["name"] or "").split():
+            letters = unicodedata.normalize("NFKD", word).casefold()
+            term = "".join(letter for letter in letters if not unicodedata.combining(letter))
+            spellings.setdefault(term, word)
+        return spellings.items()
+
+    users = Catalog(spark, data_dir).topic("user_records")
+    expansion = Expansion.from_python(search_terms, key_type="string", value_type="string")
+    return expand.retracting_flat_map(users.changes(), expansion, users.slices()).select(
+        "seq",
+        F.col("key").alias("term"),
+        F.col("parent").alias("user_id"),
+        F.col("value.value").alias("spelling"),
+    )
+
+
 def removed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that each version of a list drops, with the version that last named them."""
     lists = Catalog(spark, data_dir).topic("user_lists")

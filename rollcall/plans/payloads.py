@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rollcall.functions.payloads import encode
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
-from rollcall.sinks.quarantine import set_aside
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic, stack
 from rollcall.users import USER_TYPE
@@ -19,16 +18,19 @@ JSON_TOPICS = ("user_records", "user_lists", "member_records", "group_rosters")
 
 
 def validate(topics: Mapping[str, Topic], output_dir: str, *, strict: bool = False) -> DataFrame:
-    """Split topics into ``passed``, with a folder each, and ``quarantine``, which is returned.
+    """Write every raw record to ``outcome=passed`` or ``outcome=quarantine``, by topic.
 
-    Both keep the raw records, and a rerun replaces both. ``strict`` fails on a malformed payload.
+    Returns the quarantine. A rerun replaces both at once. ``strict`` fails on a malformed payload.
     """
-    passed = stack({name: topic.accepted() for name, topic in topics.items()})
-    spark = passed.sparkSession
-    rejected = set_aside(topics, ReplacedFolder(spark, f"{output_dir}/quarantine"), strict=strict)
-    by_topic = passed.write.partitionBy("source_table")
-    ReplacedFolder(spark, f"{output_dir}/passed").publish(by_topic.parquet)
-    return rejected
+    if strict:
+        for topic in topics.values():
+            topic.require_well_formed()
+    records = stack({name: topic.with_reason() for name, topic in topics.items()})
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantine")
+    records, spark = records.withColumn("outcome", outcome), records.sparkSession
+    by_outcome = records.write.partitionBy("outcome", "source_table")
+    written = ReplacedFolder(spark, output_dir).publish(by_outcome.parquet)
+    return spark.read.schema(records.schema).parquet(written.path).where("outcome = 'quarantine'")
 
 
 def validate_payloads(

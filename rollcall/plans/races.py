@@ -16,6 +16,7 @@ from rollcall.operators.flat_map import (
     distinct_children,
 )
 from rollcall.operators.graphs import connected_components
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION, Ordering, Reach, nearest, total
 from rollcall.operators.tables import diff_tables, latest, with_steady_clock
 from rollcall.plans.memberships import pair_columns
@@ -83,7 +84,7 @@ def lost_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     live_users = data.topic("user_records").undecoded().table()
     last_word = latest(as_mapping(child_outcomes(lists.changes(), ENTRIES, lists.slices())))
     return (
-        listed.join(last_word.join(live_users, "key", "left_semi"), "key")
+        look_up(listed, last_word.join(live_users, "key", "left_semi"), ["key"])
         .where(~F.col("value").eqNullSafe(F.col("group_id")))
         .select(
             "group_id",
@@ -120,10 +121,11 @@ def entangled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A cluster is free of races only if all its groups lie in one partition.
     """
     lists = Catalog(spark, data_dir).topic("user_lists")
-    listed = cut_lineage(distinct_children(lists.changes(), ENTRIES).select("key", "parent").distinct())
+    entries = distinct_children(lists.changes(), ENTRIES)
+    listed = cut_lineage(entries.select("key", "parent").distinct())
     # Linking a user's groups to one of them connects them as well as linking each to each would.
     hubs = listed.groupBy("key").agg(F.min("parent").alias("a"))
-    edges = listed.withColumnRenamed("parent", "b").join(hubs, "key")
+    edges = look_up(listed.withColumnRenamed("parent", "b"), hubs, ["key"])
     components = connected_components(edges.where(F.col("a") != F.col("b")))
     placements = cut_lineage(
         lists.accepted()
@@ -138,7 +140,7 @@ def entangled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("partition_no").alias("n_partitions"),
     )
     groups = placements.select(F.col("node").alias("group_id"), "component").distinct()
-    return groups.join(clusters, "component").drop("component")
+    return look_up(groups, clusters, ["component"]).drop("component")
 
 
 def _mentions(lists: Topic) -> tuple[DataFrame, Ordering]:

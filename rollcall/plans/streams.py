@@ -16,7 +16,7 @@ from rollcall.operators.grouping import member_count
 from rollcall.operators.tables import latest
 from rollcall.plans.joined_users import source_table
 from rollcall.plans.member_groups import count_and_total
-from rollcall.plans.user_groups import group_rows, locations
+from rollcall.plans.user_groups import change_rows, group_rows, locations
 from rollcall.session import scratch_dir
 from rollcall.sinks.topics import TopicSet
 from rollcall.sources.broker import ADDRESS, LOG_SCHEMA
@@ -49,6 +49,19 @@ def user_groups_composite_stream(
     return _published_groups(spark, data_dir, output_dir, user_groups.composite_step)
 
 
+def user_groups_changes_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every member list that the continuous application publishes when it collapses nothing."""
+    data = Catalog(spark, data_dir)
+    app, output_dir = _catching_up(spark, output_dir)
+    lists = data.topic("user_lists", streaming=True)
+    users = data.topic("user_records", streaming=True)
+    user_groups.start_uncollapsed(lists, users, output_dir, app).awaitTermination()
+    records = _published(spark, output_dir, "n_members bigint, input_seq bigint", name=GROUPS_TOPIC)
+    return change_rows(records, F.col("seq").alias("version"))
+
+
 def user_groups_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

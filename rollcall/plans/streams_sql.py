@@ -7,9 +7,15 @@ from rollcall.plans.joined_users_sql import TABLE_JOIN_CHANGES
 from rollcall.plans.member_groups_sql import COLLECT_GROUP_CHANGES
 from rollcall.plans.memberships_sql import LISTS_TO_MEMBERSHIP
 from rollcall.plans.races_sql import TIMED_MENTIONS
-from rollcall.plans.user_groups_sql import USER_GROUPS, USER_GROUPS_COMPOSITE, exclusive_groups
+from rollcall.plans.user_groups_sql import (
+    USER_GROUPS,
+    USER_GROUPS_CHANGES,
+    USER_GROUPS_COMPOSITE,
+    exclusive_groups,
+)
 
 USER_GROUPS_STREAM = USER_GROUPS
+USER_GROUPS_CHANGES_STREAM = USER_GROUPS_CHANGES
 USER_GROUPS_COMPOSITE_STREAM = USER_GROUPS_COMPOSITE
 STREAM_LISTS_TO_MEMBERSHIP = LISTS_TO_MEMBERSHIP
 

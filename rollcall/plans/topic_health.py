@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import byte_size
-from rollcall.functions.times import DAY, micros
+from rollcall.functions.times import DAY, HOUR, SECOND, interval_start, micros
 from rollcall.operators.flat_map import ENTRIES, distinct_children, retracting_flat_map
 from rollcall.operators.joins import interleave
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import Ordering, Reach, Slices, highest
 from rollcall.operators.tables import latest
 from rollcall.plans.memberships import USERS_BY_ID
@@ -22,6 +24,7 @@ from rollcall.users import as_mapping
 
 HOT_SHARE = 0.01
 GROWTH_HORIZON = timedelta(days=30)
+CANDIDATE_INTERVALS = (SECOND, 30 * SECOND, HOUR)
 
 _TOPIC_KEY = ("source_table", "msg_key")
 _TOPIC_PARTITION = ["source_table", "partition_no"]
@@ -127,12 +130,9 @@ def record_growth_forecast(
     is_tombstone = F.col("msg_value").isNull()
     deletes = rosters.records.where(is_tombstone).groupBy("msg_key")
     deletes = deletes.agg(F.max("seq").alias("deleted_seq"))
-    points = (
-        rosters.accepted()
-        .where(~is_tombstone)
-        .select("msg_key", "seq", "ts", byte_size("msg_key", "msg_value").alias("bytes"))
-        .join(deletes, "msg_key", "left")
-        .where(F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq")))
+    sizes = rosters.accepted().withColumn("bytes", byte_size("msg_key", "msg_value"))
+    points = look_up(sizes.where(~is_tombstone), deletes, ["msg_key"], "left").where(
+        F.col("deleted_seq").isNull() | (F.col("seq") > F.col("deleted_seq"))
     )
     time = F.unix_micros("ts")
     day = time / micros(DAY)
@@ -187,6 +187,37 @@ def update_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def commit_interval_savings(
+    spark: SparkSession, data_dir: str, intervals: Sequence[timedelta] = CANDIDATE_INTERVALS
+) -> DataFrame:
+    """Per topic and candidate commit interval, the records and bytes that conflation would leave."""
+    windows = (
+        F.struct(
+            F.lit(interval.total_seconds()).alias("interval_seconds"),
+            interval_start(F.col("ts"), interval).alias("window_start"),
+        )
+        for interval in sorted(set(intervals))
+    )
+    return (
+        _keyed(_all_records(spark, data_dir))
+        .withColumn("bytes", byte_size("msg_key", "msg_value"))
+        .select("*", F.inline(F.array(*windows)))
+        .groupBy(*_TOPIC_KEY, "interval_seconds", "window_start")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("bytes").alias("log_bytes"),
+            F.max_by("bytes", "seq").alias("kept_bytes"),
+        )
+        .groupBy("source_table", "interval_seconds")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.count("*").alias("n_kept"),
+            F.sum("log_bytes").alias("log_bytes"),
+            F.sum("kept_bytes").alias("kept_bytes"),
+        )
+    )
+
+
 def _emitted(stage: str, group: Column) -> Column:
     return F.struct(F.lit(stage).alias("stage"), group.alias("group_id"))
 

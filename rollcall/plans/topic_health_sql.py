@@ -1,6 +1,6 @@
 """The exact results of :mod:`rollcall.plans.topic_health` in DuckDB SQL."""
 
-from rollcall.plans.common_sql import ALL_RECORDS, TOPICS, live
+from rollcall.plans.common_sql import ALL_RECORDS, TOPICS, floored, live
 from rollcall.plans.user_groups_sql import STEP_BY_STEP
 
 LATE_RECORDS = f"""
@@ -59,3 +59,17 @@ LEFT JOIN (
     GROUP BY parent) USING (group_id)
 LEFT JOIN (SELECT group_id, count(*) AS published FROM touches GROUP BY group_id) USING (group_id)
 """
+
+COMMIT_INTERVAL_SAVINGS = " UNION ALL ".join(
+    f"""
+SELECT source_table, {seconds}::DOUBLE AS interval_seconds, count(*) AS n_records,
+       count(*) FILTER (is_kept) AS n_kept, sum(bytes)::BIGINT AS log_bytes,
+       (sum(bytes) FILTER (is_kept))::BIGINT AS kept_bytes
+FROM (
+    SELECT *, strlen(concat(msg_key, msg_value)) AS bytes, seq = max(seq) OVER w AS is_kept
+    FROM ({ALL_RECORDS}) WHERE msg_key IS NOT NULL
+    WINDOW w AS (PARTITION BY source_table, msg_key, {floored("ts", seconds)}))
+GROUP BY source_table
+"""
+    for seconds in (1, 30, 3600)
+)

@@ -24,7 +24,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.payloads import encode, json_array
+from rollcall.functions.payloads import encode
 from rollcall.functions.times import SECOND, interval_start
 from rollcall.operators.flat_map import ENTRIES, child_outcomes, retracting_flat_map
 from rollcall.operators.group_versions import group_versions
@@ -36,7 +36,7 @@ from rollcall.plans.joined_users import listed_user_changes, listed_users
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sinks.quarantine import set_aside
-from rollcall.sinks.topics import as_records
+from rollcall.sinks.topics import version_records
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic
 from rollcall.users import (
@@ -145,15 +145,10 @@ def run_changes(
 ) -> DataFrame:
     """Replay both topics into the topic of group changes, which a rerun replaces.
 
-    A record's ``seq`` is its group's version and ``input_seq`` that of the record behind it. Read
-    in the order of their names, the files hold each group's records in order.
+    Read in the order of their names, the files hold each group's records in order.
     """
     lists, users = _validated_inputs(spark, lists_path, users_path, output_dir, strict)
-    versions = rule(lists, users)
-    details = [member_count(), F.col("seq").alias("input_seq")]
-    if "window_start" in versions.columns:
-        details.append(F.col("window_start"))
-    records = as_records(versions, json_array(F.col("value")), *details, seq=F.col("version"))
+    records = version_records(rule(lists, users))
     return ReplacedFolder(spark, f"{output_dir}/{GROUPS_TOPIC}").replace(records)
 
 
@@ -174,7 +169,7 @@ def user_groups_changes(
 ) -> DataFrame:
     """Every intermediate member list and group tombstone, by the exclusive rule."""
     records = run_changes(spark, *locations(spark, data_dir, output_dir), exclusive_changes)
-    return _change_rows(records, F.col("seq").alias("version"))
+    return change_rows(records, F.col("seq").alias("version"))
 
 
 def user_groups_conflated(
@@ -183,7 +178,7 @@ def user_groups_conflated(
     """The exclusive rule's changes, at most one per group and commit interval."""
     rule = partial(exclusive_changes, interval=interval)
     records = run_changes(spark, *locations(spark, data_dir, output_dir), rule)
-    return _change_rows(records, F.col("window_start"))
+    return change_rows(records, F.col("window_start"))
 
 
 def user_groups_composite_changes(
@@ -191,7 +186,7 @@ def user_groups_composite_changes(
 ) -> DataFrame:
     """Every real change of a group's content, by the composite rule."""
     records = run_changes(spark, *locations(spark, data_dir, output_dir), composite_changes)
-    return _change_rows(records, F.col("seq").alias("version"))
+    return change_rows(records, F.col("seq").alias("version"))
 
 
 def locations(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, str, str]:
@@ -211,7 +206,8 @@ def group_rows(records: DataFrame, *details: Column) -> DataFrame:
     )
 
 
-def _change_rows(records: DataFrame, occasion: Column) -> DataFrame:
+def change_rows(records: DataFrame, occasion: Column) -> DataFrame:
+    """Published group versions as a report, with the ``seq`` of the input record behind each."""
     return group_rows(records, occasion, F.col("input_seq").alias("seq"))
 
 

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -42,6 +43,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def cut_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`cut_lineage`, counting on the way all rows or those that meet ``condition``."""
+    observation = Observation()
+    counter = F.count("*") if condition is None else F.count_if(condition)
+    written = cut_lineage(rows.observe(observation, counter.alias("n")))
+    return written, observation.get["n"]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)

@@ -6,13 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rollcall.operators.lookups import look_up
 from rollcall.operators.tables import latest, live
 from rollcall.sinks.batches import BatchFolder
 from rollcall.storage import Location
 
+MAX_PUSHED_KEYS = 256
+
 _BATCH = "batch_id"
+_CONDENSED = "condensed-"
 _FAN_IN = 8
 
 
@@ -21,7 +25,8 @@ class KeyedTable(BatchFolder):
 
     A batch writes only its own changes, and a reader takes each key's last row: by the ``order``
     columns if there are any, then by batch. Every eighth batch condenses the last eight, every
-    64th the last 64 and so on, so that a reader opens few folders.
+    64th the last 64 and so on, so that a reader opens few folders. Condensed rows are sorted by
+    key, which lets Parquet skip most of them when a few keys are looked up.
     """
 
     def __init__(
@@ -37,7 +42,8 @@ class KeyedTable(BatchFolder):
 
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply at most one change per key, and return the changes as they were stored."""
-        stored = self.append(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        rows = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        stored = self.append(rows.sortWithinPartitions(self.key), batch_id)
         self._condense(batch_id + 1, stored.schema)
         return stored.drop(_BATCH)
 
@@ -50,14 +56,33 @@ class KeyedTable(BatchFolder):
     ) -> DataFrame:
         """Each key's last row before a batch, tombstones included.
 
-        ``matching`` holds some or all key columns and selects the rows that agree with one of its.
+        ``matching`` holds the first or all key columns and selects the rows that agree with it.
         """
-        stored_schema = schema and StructType([*schema, StructField(_BATCH, LongType())])
-        rows = self._read(self._folders(0, batch_id), stored_schema)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+        folders = self._folders(0, batch_id)
+        rows = self._read(folders, schema and StructType([*schema, StructField(_BATCH, LongType())]))
+        if folders and matching is not None:
+            rows = self._matching(rows, matching.distinct())
         return latest(rows, self.key, self._order).drop(_BATCH)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch needs any more."""
+        end = self.next_batch_id()
+        needed = {*self._folders(0, end), *self._folders(0, end - 1), self.batch(end - 1)}
+        condensed = (self.location / name for name in self.location.names(_CONDENSED))
+        folders = [*map(self.batch, self.batch_ids()), *condensed]
+        return [folder.path for folder in folders if folder not in needed]
+
+    def _matching(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """Few text keys become a filter that reaches the files; any others are joined."""
+        first = self.key[0]
+        if rows.schema[first].dataType == StringType():
+            wanted = [row[first] for row in matching.take(MAX_PUSHED_KEYS + 1)]
+            if len(wanted) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(first).isin(wanted))
+                if matching.columns == [first]:
+                    return rows
+        return look_up(rows, matching, matching.columns, "left_semi").select(rows.columns)
+
     def _folders(self, start: int, end: int) -> list[Location]:
         """The fewest folders that hold the batches from ``start`` to just before ``end``."""
         folders = []
@@ -76,7 +101,7 @@ class KeyedTable(BatchFolder):
         span = _condensed_span(end)
         if span > 1:
             rows = latest(self._read(self._folders(end - span, end), schema), self.key, self._order)
-            self.location.publish(_condensed_name(end), rows.write.parquet)
+            self.location.publish(_condensed_name(end), rows.orderBy(self.key).write.parquet)
 
 
 def _condensed_span(end: int) -> int:
@@ -88,4 +113,4 @@ def _condensed_span(end: int) -> int:
 
 
 def _condensed_name(end: int) -> str:
-    return f"condensed-{end - _condensed_span(end)}-{end - 1}"
+    return f"{_CONDENSED}{end - _condensed_span(end)}-{end - 1}"

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import partition_of
-from rollcall.operators.ordering import Ordering, Slices
+from rollcall.functions.payloads import json_array
+from rollcall.operators.grouping import member_count
+from rollcall.operators.ordering import POSITION, Ordering, Slices
 from rollcall.session import empty_frame
 from rollcall.sinks.batches import BatchFolder, Schema
 from rollcall.sources.topics import RECORD_SCHEMA
@@ -32,6 +34,16 @@ def as_records(
     )
 
 
+def version_records(versions: DataFrame) -> DataFrame:
+    """Versions of groups, whose members are encoded already, as topic records.
+
+    A record's ``seq`` is its group's version, and ``input_seq`` that of the record behind it.
+    """
+    others = versions.drop("key", "value", "version", *POSITION, "ts").columns
+    details = [member_count(), F.col("seq").alias("input_seq"), *others]
+    return as_records(versions, json_array(F.col("value")), *details, seq=F.col("version"))
+
+
 class TopicFolder(BatchFolder):
     """A topic in which ``seq`` orders each key's records. Every file is sorted that way."""
 
@@ -61,19 +73,22 @@ class PartitionedTopic(BatchFolder):
         partition = partition_of(F.col("msg_key"), F.col("seq"), self.partitions)
         records = rows.select("seq", partition.alias("partition_no"), "ts", "msg_key", "msg_value")
         ordering = Ordering(["partition_no"], ["seq"], Slices.sample(records, "seq"))
-        ends = self.read().groupBy("partition_no").agg(F.count("*").alias("end"))
-        numbered = (
+        offset = F.lit(self._end_offsets())[F.col("partition_no")] + F.col("log_offset")
+        logs = (
             ordering.numbered(records, "log_offset")
-            .join(ends, "partition_no", "left")
-            .select(*records.columns, (F.col("log_offset") + F.zeroifnull("end")).alias("log_offset"))
+            .withColumns({"log_offset": offset, "log": F.col("partition_no")})
+            .orderBy("log", "log_offset")
         )
-        logs = numbered.withColumn("log", F.col("partition_no")).orderBy("log", "log_offset")
         written = self.publish(logs.write.partitionBy("log").parquet, batch_id)
         return self._read([written], self.SCHEMA)
 
     def read(self, schema: Schema | None = SCHEMA) -> DataFrame:
         return super().read(schema)
 
+    def _end_offsets(self) -> list[int]:
+        lengths = dict(self.read().groupBy("partition_no").count().take(self.partitions))
+        return [lengths.get(partition, 0) for partition in range(self.partitions)]
+
     def _check_partition_count(self) -> None:
         """Another count would move keys to other partitions and break their order."""
         created_with = self.location.remember("partitions", self.partitions)

@@ -54,10 +54,14 @@ class Topic:
 
     def rejected(self) -> DataFrame:
         """All other records, with the ``reason``."""
-        keyless = F.col("msg_key").isNull()
-        reason = F.when(keyless, "null_key").otherwise(self.payload.misfit(F.col("msg_value")))
-        rejected = self.records.where(keyless | self._is_malformed()).drop(_VERDICT)
-        return rejected.withColumn("reason", reason)
+        rejected = self.records.where(F.col("msg_key").isNull() | self._is_malformed())
+        return Topic(rejected, self.payload).with_reason()
+
+    def with_reason(self) -> DataFrame:
+        """Every record with the ``reason`` to reject it, which is null if there is none."""
+        misfit = F.when(self._is_malformed(), self.payload.misfit(F.col("msg_value")))
+        reason = F.when(F.col("msg_key").isNull(), "null_key").otherwise(misfit)
+        return self.records.withColumn("reason", reason).drop(_VERDICT)
 
     def require_well_formed(self) -> None:
         """Raise :class:`MalformedPayloadError` if any payload is malformed."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import SECOND, duration
 from rollcall.sinks.batches import BatchFolder
+from rollcall.sinks.keyed_table import MAX_PUSHED_KEYS
 from rollcall.sinks.quarantine import set_aside
 from rollcall.sinks.topics import TopicSet
 from rollcall.sources.topics import Topic, stack
@@ -20,11 +21,13 @@ from rollcall.storage import Location
 from rollcall.streaming.state import Batch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+_STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Up to this many keys, Parquet checks each one against its page index, not just their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
 }
 
 
@@ -67,7 +70,7 @@ class Application:
 
         writer = stream.writeStream.foreachBatch(process_once).outputMode("update")
         writer = writer.option("checkpointLocation", (home / "checkpoint").path)
-        with _defaults(spark, _STATE_ON_DISK):
+        with _defaults(spark, _STREAM_DEFAULTS):
             return writer.trigger(**self._trigger()).start()
 
     def start_on_topics(

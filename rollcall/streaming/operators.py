@@ -147,10 +147,9 @@ def start_foreign_key_join(
     """
 
     def records_of(batch: Batch, new_referenced: Topic, new_parents: Topic) -> DataFrame:
-        touched, joined = stages.joined_children(
+        changes = stages.children_join(
             batch, "join", new_referenced.latest(), new_parents.latest(), expansion, joiner
         )
-        changes = batch.state("joined", joined, GROUP_AND_MEMBER).refresh(touched, joined)
         keys = {"parent": F.col("key"), "key": encode(F.array(*GROUP_AND_MEMBER))}
         child = F.col("member").alias("child")
         return net_records(changes.withColumns(keys), batch, "parent", child)
@@ -170,14 +169,9 @@ def start_collect_groups(
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         (history,) = stages.with_history(batch, records=new.changes())
         changes = with_previous(history, new.slices()).where("is_new")
-        ranked = F.when(F.col("value").isNotNull(), F.struct("value", *POSITION))
-        deltas = regroup(changes, group_of).select(
-            *GROUP_AND_MEMBER, ranked.alias("value"), *POSITION, "ts"
-        )
-        members = batch.state("members", deltas, GROUP_AND_MEMBER)
-        saved = members.save(latest(deltas, GROUP_AND_MEMBER))
-        touched = saved.groupBy("key").agg(F.max("seq").alias("seq"), F.max("ts").alias("ts"))
-        groups = stages.changed_groups(members, touched, POSITION)
+        deltas = latest(regroup(changes.drop("is_new"), group_of), GROUP_AND_MEMBER)
+        last_touch = (F.max(column).alias(column) for column in ("seq", "ts"))
+        groups = stages.collected(batch, "members", deltas, POSITION, *last_touch)
         return as_records(groups, encode(F.col("value")), member_count())
 
     return start_publishing(app, {"input": topic}, records_of, output_dir)

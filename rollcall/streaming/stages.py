@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from rollcall.operators import grouping, joins
 from rollcall.operators.flat_map import Expansion, distinct_children
 from rollcall.operators.folding import Fold, fold_onto
+from rollcall.operators.group_versions import Continuation, group_versions
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION, Slices
-from rollcall.operators.tables import latest, live
-from rollcall.streaming.state import Batch, State
+from rollcall.operators.tables import diff_tables, latest, live
+from rollcall.streaming.state import Batch
 
 GROUP_AND_MEMBER = ("key", "member")
 
+_STAY = ("value", *POSITION, "ts")
+
 
 def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
     """Each named changelog, marked ``is_new``, after its last earlier change of every touched key.
@@ -39,78 +43,98 @@ def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
     ]
 
 
-def joined_rows(
+def table_join(
     batch: Batch,
     name: str,
     left: DataFrame,
     right: DataFrame,
     joiner: joins.Joiner,
     right_order: Sequence[str] = POSITION,
-) -> tuple[DataFrame, DataFrame]:
-    """Apply net changes to two tables. Returns the keys they touch, and those keys' joined rows."""
-    left_table = batch.state(f"{name}-left", left, order=POSITION)
-    right_table = batch.state(f"{name}-right", right, order=right_order)
-    touched = left_table.save(left).select("key").union(right_table.save(right).select("key"))
-    joined = joins.table_join(left_table.current(touched), right_table.current(touched), joiner)
-    return touched, joined
+) -> DataFrame:
+    """From the net changes of two tables to those of their join, with ``previous``."""
+    left_state = batch.state(f"{name}-left", left, order=POSITION)
+    right_state = batch.state(f"{name}-right", right, order=right_order)
+    touched = left_state.save(left).select("key").union(right_state.save(right).select("key"))
+    states = (left_state, right_state)
+    before = joins.table_join(*(live(state.before(touched)) for state in states), joiner)
+    after = joins.table_join(*(state.current(touched) for state in states), joiner)
+    return after.join(_as_previous(before), "key", "full")
 
 
-def joined_children(
+def children_join(
     batch: Batch,
     name: str,
     referenced: DataFrame,
     parents: DataFrame,
     expansion: Expansion,
     joiner: joins.Joiner,
-) -> tuple[DataFrame, DataFrame]:
-    """Apply net changes to a foreign-key join of the parents' children with a referenced table.
+) -> DataFrame:
+    """From net changes to those of the join of each parent's children with the rows they refer to.
 
-    Returns the pairs of parent (``key``) and child (``member``) that the changes touch, and those
-    pairs' joined rows. ``joiner`` takes the referenced value and the parent's key.
+    The result is keyed by parent (``key``) and child (``member``). ``joiner`` takes the referenced
+    value and the parent's key.
     """
-    listed = distinct_children(parents, expansion).select(
-        F.col("parent").alias("key"), F.col("key").alias("member"), F.lit(True).alias("value")
-    )
-    pairs = batch.state(f"{name}-pairs", listed, GROUP_AND_MEMBER)
+    relisted = _relisted_children(batch, f"{name}-parents", parents, expansion)
+    pairs = batch.state(f"{name}-pairs", relisted, key=["member", "key"])
     targets = batch.state(f"{name}-referenced", referenced, order=POSITION)
-    relisted = pairs.refresh(parents.select("key"), listed)
-    retargeted = pairs.before(targets.save(referenced).select(F.col("key").alias("member")))
-    touched = relisted.select(*GROUP_AND_MEMBER).union(live(retargeted).select(*GROUP_AND_MEMBER))
-    values = targets.current(touched.select(F.col("member").alias("key")))
-    joined = (
-        pairs.current(touched)
-        .join(values.select("key", "value").toDF("member", "target"), "member")
-        .select(*GROUP_AND_MEMBER, joiner(F.col("target"), F.col("key")).alias("value"))
+    relisted = pairs.save(relisted)
+    retargeted = targets.save(referenced).select(F.col("key").alias("member"))
+
+    is_listed = F.col("value").isNotNull()
+    touched = (
+        relisted.withColumn("was_listed", ~is_listed)
+        .unionByName(live(pairs.before(retargeted)).withColumn("was_listed", F.lit(True)))
+        .groupBy(*GROUP_AND_MEMBER)
+        .agg(F.bool_and("was_listed").alias("was_listed"), F.bool_and(is_listed).alias("is_listed"))
+    )
+    children = relisted.select("member").union(retargeted).toDF("key")
+    old = targets.before(children).select("key", "value").toDF("member", "old")
+    new = targets.current(children).select("key", "value").toDF("member", "new")
+
+    def joined(listed: str, target: str) -> Column:
+        return F.when(F.col(listed) & F.col(target).isNotNull(), joiner(F.col(target), F.col("key")))
+
+    return (
+        look_up(touched, old.join(new, "member", "full"), ["member"])
+        .where(~joined("was_listed", "old").eqNullSafe(joined("is_listed", "new")))
+        .select(*GROUP_AND_MEMBER, joined("is_listed", "new").alias("value"))
     )
-    return touched, joined
 
 
-def changed_groups(members: State, touched: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each ``touched`` group its member list as ``value``, or a tombstone if it is empty.
+def collected(
+    batch: Batch, name: str, deltas: DataFrame, order: Sequence[str], *summaries: Column
+) -> DataFrame:
+    """From net deltas to the member list of each group they touch; a tombstone if it is empty.
 
-    A row of ``members`` has a struct of the member's ``value`` and of anything else ``order`` needs.
+    ``summaries`` are further aggregates over a group's deltas.
     """
-    current = members.current(touched.select("key")).select(*GROUP_AND_MEMBER, "value.*")
-    return touched.join(grouping.collect_members(current, order), "key", "left")
+    deltas = deltas.drop("old", "replaces", "leg")
+    members = batch.state(name, deltas, GROUP_AND_MEMBER)
+    saved = members.save(deltas)
+    touched = saved.groupBy("key").agg(F.count("*").alias("n_deltas"), *summaries)
+    lists = grouping.collect_members(members.current(saved.select("key")), order)
+    return touched.join(lists, "key", "left")
 
 
-def regrouped(
-    batch: Batch, name: str, scope: DataFrame, members: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Make ``members`` the only ones within ``scope``. Returns the net changes of their groups."""
-    ranks = [column for column in order if column not in GROUP_AND_MEMBER]
-    rows = members.select(*GROUP_AND_MEMBER, F.struct("value", *ranks).alias("value"))
-    state = batch.state(name, rows, GROUP_AND_MEMBER)
-    return changed_groups(state, state.refresh(scope, rows).select("key").distinct(), order)
+def versioned(batch: Batch, name: str, deltas: DataFrame, slices: Slices) -> DataFrame:
+    """From all deltas to every version of their groups, continuing those of earlier batches."""
+    deltas = batch.keep(f"{name}-deltas", deltas.select(*GROUP_AND_MEMBER, *_STAY, "replaces"))
+    touched = deltas.select("key")
+    net_deltas = latest(deltas.drop("replaces"), GROUP_AND_MEMBER)
+    members = batch.state(f"{name}-members", net_deltas, GROUP_AND_MEMBER)
+    members.save(net_deltas)
+
+    new_versions = deltas.groupBy("key").agg(F.count("*").alias("value"))
+    counts = batch.state(f"{name}-versions", new_versions)
+    earlier = counts.before(touched)
+    counts.save(earlier.union(new_versions).groupBy("key").agg(F.sum("value").alias("value")))
+
+    standing = live(members.before(touched))
+    return group_versions(deltas, slices, continuing=Continuation(standing, earlier))
 
 
 def folded(
-    batch: Batch,
-    name: str,
-    changes: DataFrame,
-    group_of: grouping.GroupOf,
-    fold: Fold,
-    slices: Slices | None = None,
+    batch: Batch, name: str, changes: DataFrame, group_of: grouping.GroupOf, fold: Fold
 ) -> DataFrame:
     """Apply members' net changes to their groups' aggregates, and return those that change.
 
@@ -119,8 +143,7 @@ def folded(
     """
     members = batch.state(f"{name}-members", changes, order=POSITION)
     changes = members.save(changes)
-    earlier = members.before(changes.select("key"))
-    earlier = earlier.select("key", F.struct("value", *POSITION).alias("previous"))
+    earlier = _as_previous(members.before(changes.select("key")))
     deltas = grouping.regroup(changes.join(earlier, "key", "left"), group_of)
     sizes = deltas.select("key", grouping.size_change().cast("bigint").alias("size"))
 
@@ -131,6 +154,25 @@ def folded(
     touched = sizes.select("key")
     before = live(groups.before(touched)).select("key", "value.*")
     sizes = sizes.union(before.select("key", "size")).groupBy("key").agg(F.sum("size").alias("size"))
-    after = fold_onto(before, deltas, fold, slices).join(sizes.where(F.col("size") > 0), "key")
+    after = fold_onto(before, deltas, fold).join(sizes.where(F.col("size") > 0), "key")
     changed = groups.refresh(touched, after.select("key", entry(F.col("value"))))
     return changed.select("key", "value.value")
+
+
+def _relisted_children(
+    batch: Batch, name: str, parents: DataFrame, expansion: Expansion
+) -> DataFrame:
+    """The pairs of parent and child that appear, with a true value, or disappear."""
+
+    def pairs_of(table: DataFrame) -> DataFrame:
+        pairs = distinct_children(table, expansion).select("parent", "key", F.lit(True))
+        return pairs.toDF(*GROUP_AND_MEMBER, "value")
+
+    state = batch.state(name, parents, order=POSITION)
+    touched = state.save(parents).select("key")
+    before, after = pairs_of(state.before(touched)), pairs_of(state.current(touched))
+    return diff_tables(before, after, GROUP_AND_MEMBER).drop("old")
+
+
+def _as_previous(table: DataFrame) -> DataFrame:
+    return table.select("key", F.struct("value", *POSITION).alias("previous"))

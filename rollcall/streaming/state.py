@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.operators.tables import change_kind, diff_tables, live
+from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.keyed_table import KeyedTable
 
 
@@ -18,7 +19,7 @@ class State:
     """A keyed table as one batch sees it. Nothing in it ever expires.
 
     A batch that is run again finds the same earlier state and saves nothing twice. ``matching``
-    and ``scope`` are frames of some or all key columns.
+    and ``scope`` are frames of the first or all key columns, and should be cheap to compute.
     """
 
     table: KeyedTable
@@ -61,3 +62,7 @@ class Batch:
         """
         table = KeyedTable(like.sparkSession, f"{self.state_dir}/{name}", key, order)
         return State(table, like.schema, self.number)
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write an intermediate result that the batch reads several times, and read it back."""
+        return BatchFolder(rows.sparkSession, f"{self.state_dir}/{name}").append(rows, self.number)

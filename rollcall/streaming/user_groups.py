@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.flat_map import ENTRIES, child_outcomes
-from rollcall.operators.grouping import member_count, rekey
+from rollcall.functions.payloads import encode
+from rollcall.operators.flat_map import ENTRIES, child_outcomes, retracting_flat_map
+from rollcall.operators.grouping import map_members, member_count, regroup
+from rollcall.operators.joins import table_join_changes
 from rollcall.operators.ordering import POSITION
 from rollcall.operators.tables import latest, with_steady_clock
-from rollcall.session import cut_lineage
+from rollcall.sinks.topics import version_records
 from rollcall.sources.topics import Topic
 from rollcall.streaming import stages
 from rollcall.streaming.application import Application
@@ -59,18 +61,16 @@ def unordered_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     changes, slices = lists.changes(), lists.slices()
     state = batch.state("lists", changes, order=POSITION)
     history = changes.unionByName(state.before(changes.select("key")))
-    history = cut_lineage(with_steady_clock(history, slices))
-    state.save(latest(history))
-    outcomes = child_outcomes(history, ENTRIES, slices)
+    last_list = (F.max_by(column, "seq").alias(column) for column in ("value", *POSITION))
+    state.save(history.groupBy("key").agg(*last_list, F.max("ts").alias("ts")))
+    outcomes = child_outcomes(with_steady_clock(history, slices), ENTRIES, slices)
     return _groups_from_outcomes(batch, users, outcomes, _PRODUCER_ORDER, _BY_USER_KEY)
 
 
 def composite_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     """A user is in every group whose current list names them."""
-    touched, members = stages.joined_children(
-        batch, "join", users.latest(), lists.latest(), ENTRIES, in_group
-    )
-    return stages.regrouped(batch, "members", touched, members, _BY_USER_KEY)
+    deltas = stages.children_join(batch, "join", users.latest(), lists.latest(), ENTRIES, in_group)
+    return stages.collected(batch, "members", deltas, _BY_USER_KEY)
 
 
 def start(
@@ -108,6 +108,27 @@ def start_on(
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC, forward)
 
 
+def start_uncollapsed(lists: Topic, users: Topic, output_dir: str, app: Application) -> StreamingQuery:
+    """Publish every intermediate member list by the exclusive rule, as for debugging a race.
+
+    A record's ``seq`` is its group's version. Intermediate lists do depend on the order across
+    keys, so here each micro-batch must continue both topics in ``seq`` order.
+    """
+
+    def records_of(batch: Batch, new_lists: Topic, new_users: Topic) -> DataFrame:
+        slices = new_users.slices(new_lists)
+        (history,) = stages.with_history(batch, lists=new_lists.changes())
+        entries = retracting_flat_map(history, ENTRIES, slices).where("is_new").drop("is_new")
+        mapping = batch.keep("mapping-changes", as_mapping(entries).drop("parent"))
+        sides = stages.with_history(batch, users=new_users.changes(), mapping=mapping)
+        joined = table_join_changes(*sides, in_group, slices).where("is_new")
+        deltas = map_members(regroup(joined, group_of), encode)
+        return version_records(stages.versioned(batch, "groups", deltas, slices))
+
+    topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
+    return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC)
+
+
 def _groups_from_outcomes(
     batch: Batch,
     users: Topic,
@@ -116,6 +137,5 @@ def _groups_from_outcomes(
     member_order: Sequence[str],
 ) -> DataFrame:
     mapping = latest(as_mapping(outcomes), order=list_order)
-    touched, joined = stages.joined_rows(batch, "join", users.latest(), mapping, in_group, list_order)
-    scope = touched.select(F.col("key").alias("member"))
-    return stages.regrouped(batch, "members", scope, rekey(joined, group_of), member_order)
+    joined = stages.table_join(batch, "join", users.latest(), mapping, in_group, list_order)
+    return stages.collected(batch, "members", regroup(joined, group_of), member_order)

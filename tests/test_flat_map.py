@@ -9,9 +9,11 @@ from rollcall.operators.flat_map import (
     retracting_flat_map,
 )
 from rollcall.operators.tables import latest, to_table
+from rollcall.plans.memberships import flat_map_udtf
 from rollcall.sources.catalog import Catalog
 from rollcall.users import as_mapping
-from tests.builders import at, changelog
+from tests import awkward_data
+from tests.builders import at, changelog, records
 from tests.compare import assert_rows, in_order, rows_of
 
 
@@ -61,6 +63,14 @@ def test_a_python_function_can_expand(spark):
     ]
 
 
+def test_the_search_index_follows_renames(spark, tmp_path):
+    names = ["Zoé  ＺＯＥ\tStrauß", "zoe", None]
+    users = records([*(("u", {"name": name}) for name in names), ("u", None), (None, {"name": "x"})])
+    index = flat_map_udtf(spark, awkward_data.write({"user_records": users}, tmp_path))
+    expected = [(0, "zoe", "Zoé"), (0, "strauss", "Strauß"), (1, "zoe", "zoe")]
+    assert_rows(index, [*expected, (1, "strauss", None), (2, "zoe", None)], "seq", "term", "spelling")
+
+
 def test_outcomes_end_as_the_full_changelog_does(spark, awkward_dir):
     lists = Catalog(spark, awkward_dir).topic("user_lists").changes()
     full, cheap = retracting_flat_map(lists, ENTRIES), child_outcomes(lists, ENTRIES)

@@ -22,11 +22,12 @@ def test_on_sample_tables(spark, configure, small_dir, job):
     assert_matches_sql(job(spark, small_dir), sql_of(job), small_dir)
 
 
-def test_only_jobs_with_an_open_result_lack_sql():
+def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
     assert {job.__name__ for job in JOBS if not sql_of(job)} == {
         "approx_distinct_keys",
         "approx_hot_keys",
         "approx_record_sizes",
+        "flat_map_udtf",
         "topic_volume_forecast",
         "write_changelog",
     }

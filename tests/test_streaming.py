@@ -58,6 +58,7 @@ def shuffled(name, rows):
         (streams.stream_lists_to_membership, with_keys_lagging),
         (streams.stream_drop_unchanged, with_keys_lagging),
         (streams.stream_fold_changes, with_keys_lagging),
+        (streams.user_groups_changes_stream, in_arrival_order),
         (streams.stream_collect_groups, in_arrival_order),
         (streams.stream_table_join, in_arrival_order),
         (streams.stream_drop_redelivered, in_arrival_order),
