@@ -120,9 +120,10 @@ def foreign_key_join_changes(
     A referring change is passed on if its target is live. A referenced change, even a repeated
     delete, reaches every live row that refers to it.
     """
+    target = foreign_key(F.col("key"))
     merged = _stacked(
         referenced.select(F.col("key").alias("target"), "value", *POSITION, "ts"),
-        referring.select(foreign_key(F.col("key")).alias("target"), "key", "value", *POSITION, "ts"),
+        referring.select(target.alias("target"), "key", "value", *POSITION, "ts"),
     )
     from_left = F.col("from_left")
     by_target = Ordering.of_changes(merged, slices, ["target"])

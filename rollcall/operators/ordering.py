@@ -56,7 +56,7 @@ class Slices:
 
     @classmethod
     def sample_if_large(cls, rows: DataFrame, *order: str) -> Slices:
-        """Like :meth:`sample`, but spares a small input, such as a micro-batch, the extra shuffles."""
+        """Like :meth:`sample`, but a small input, such as a micro-batch, stays in one slice."""
         limit = rows.sparkSession.conf.get(MAX_UNSLICED_ROWS, str(_DEFAULT_MAX_UNSLICED_ROWS))
         n_rows = rows.count()
         return cls(_sampled_index(rows, n_rows, order) if n_rows > int(limit) else None)
@@ -212,13 +212,14 @@ class Ordering:
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
         at_edge = F.lag(F.lit(True), offset).over(in_slice).isNull()
         at_far_edge = F.lag(F.lit(True), -offset).over(in_slice).isNull()
+        roles = {_EDGE: at_edge, _LANE: _lane(at_edge | at_far_edge)}
         completed = {
             name: F.when(F.col(_EDGE), beyond).otherwise(F.col(name))
             for name, beyond in neighbours(_LANE).items()
         }
         return (
             self._sliced(rows)
-            .withColumns({**neighbours(_SLICE), _EDGE: at_edge, _LANE: _lane(at_edge | at_far_edge)})
+            .withColumns({**neighbours(_SLICE), **roles})
             .withColumns(completed)
             .drop(_SLICE, _LANE, _EDGE)
         )

@@ -97,7 +97,9 @@ def read_changelog(
     return as_changelog(Catalog(spark, data_dir).broker_log(topics=topics, streaming=streaming))
 
 
-def read_table(spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None
+) -> DataFrame:
     """Each topic as a latest-value table, also where a key has changed partition."""
     candidates = last_per_partition(Catalog(spark, data_dir).broker_log(topics=topics))
     return (

@@ -22,7 +22,9 @@ _AS_RECORD = {"key": "msg_key", "value": "msg_value"}
 _VERSIONED_SCHEMA = f"{RECORD_SCHEMA}, version date"
 
 
-def split_tombstones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_tombstones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Route every user record, unparsed, to the folder ``op=upsert`` or ``op=delete``."""
     op = F.when(F.col("msg_value").isNull(), "delete").otherwise("upsert")
     routed = Catalog(spark, data_dir).topic("user_records").records.withColumn("op", op)

@@ -89,14 +89,15 @@ def foreign_key_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of that join. A user record reaches all groups that list the user."""
     data = Catalog(spark, data_dir)
     users, lists = data.topic("user_records"), data.topic("user_lists")
-    changes = listed_user_changes(users.changes(), lists.changes(), users.slices(lists), repeat=True)
+    slices = users.slices(lists)
+    changes = listed_user_changes(users.changes(), lists.changes(), slices, repeat=True)
     return changes.select(source_table("user_lists"), "seq", *pair_columns(), _user_json())
 
 
 def user_groups_as_of(
     spark: SparkSession, data_dir: str, instants: Sequence[datetime] = REPORTING_INSTANTS
 ) -> DataFrame:
-    """Who was in which list, under which name, going by the records produced before each instant."""
+    """Who was in which list, under which name, by the records produced before each instant."""
     data = Catalog(spark, data_dir)
     lists, users = (
         tables_as_of(data.topic(name).changes(), F.lit(sorted(set(instants))))
@@ -109,13 +110,14 @@ def user_groups_as_of(
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that the join drops: listed but ``unknown`` or ``deleted``, or live but ``unlisted``."""
+    """Ids that the join drops: listed but ``unknown`` or ``deleted``, or live but ``unlisted``."""
     data = Catalog(spark, data_dir)
     listed = distinct_children(data.topic("user_lists").table(), ENTRIES)
     listed = listed.groupBy("key").agg(F.count("*").alias("n_groups"))
     users = data.topic("user_records").undecoded().latest()
     is_listed, is_live = F.col("n_groups").isNotNull(), F.col("value").isNotNull()
-    problem = F.when(is_live, "unlisted").when(F.col("seq").isNull(), "unknown").otherwise("deleted")
+    was_seen = F.col("seq").isNotNull()
+    problem = F.when(is_live, "unlisted").when(was_seen, "deleted").otherwise("unknown")
     return (
         listed.join(users, "key", "full")
         .where(is_listed != is_live)

@@ -1,4 +1,4 @@
-"""Following records from topic to topic by their origins, to see where they multiply or get lost."""
+"""Following records from topic to topic by origin, to see where they multiply or get lost."""
 
 from __future__ import annotations
 

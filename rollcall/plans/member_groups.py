@@ -112,7 +112,8 @@ def publish_pages(members: DataFrame, topic: TopicFolder, page_size: int) -> Dat
     changes = pages.join(Topic(topic.read()).table().select("key"), "key", "full")
     changes = changes.withColumn("ts", F.current_timestamp())
     details = [name for name in pages.columns if name not in ("key", "value")]
-    return topic.append(as_records(changes, F.col("value"), *details, seq=F.lit(batch_id)), batch_id)
+    records = as_records(changes, F.col("value"), *details, seq=F.lit(batch_id))
+    return topic.append(records, batch_id)
 
 
 def assigned_groups_paged(

@@ -110,7 +110,9 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PARTITION, key)
         .agg(F.sum(n_records).alias("n_records"))
         .groupBy(*PARTITION)
-        .agg(F.sum(n_records).alias("n_records"), F.count(key).alias("n_keys"), busiest.alias("top"))
+        .agg(
+            F.sum(n_records).alias("n_records"), F.count(key).alias("n_keys"), busiest.alias("top")
+        )
         .select(
             *PARTITION,
             "n_records",

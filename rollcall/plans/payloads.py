@@ -68,8 +68,10 @@ def decode_record_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported user as canonical JSON; a closed account becomes a tombstone."""
     payload = encode(F.col("user_data").cast(USER_TYPE)).alias("msg_value")
-    return Catalog(spark, data_dir).user_snapshots().select("user_id", "taken_on", payload).distinct()
+    exports = Catalog(spark, data_dir).user_snapshots()
+    return exports.select("user_id", "taken_on", payload).distinct()
 
 
 def _decoded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Catalog(spark, data_dir).topic(name).decoded().select("seq", "msg_key", "status", "value")
+    records = Catalog(spark, data_dir).topic(name).decoded()
+    return records.select("seq", "msg_key", "status", "value")

@@ -28,7 +28,7 @@ from rollcall.users import as_mapping
 
 
 def ordering_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose mapping is fed from several partitions, and how often it switches between them."""
+    """Users whose mapping is fed from several partitions, and how often that source switches."""
     mentions, by_user = _mentions(Catalog(spark, data_dir).topic("user_lists"))
     partition = F.col("partition_no")
     return (
@@ -76,7 +76,7 @@ def race_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live users whom a current list names but who are not in its group, and the record to blame."""
+    """Live users who are missing from a group whose list names them, and the record to blame."""
     data = Catalog(spark, data_dir)
     lists = data.topic("user_lists")
     listed = distinct_children(lists.table(), ENTRIES)

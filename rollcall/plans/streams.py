@@ -161,7 +161,8 @@ def stream_fold_changes(
     query.awaitTermination()
     table = _live_records(_published(spark, output_dir))
     aggregate = F.from_json("msg_value", table.select(fold.initial).schema[0].dataType)
-    return table.select("msg_key", aggregate).toDF("group_id", "value").select("group_id", "value.*")
+    groups = table.select(F.col("msg_key").alias("group_id"), aggregate.alias("value"))
+    return groups.select("group_id", "value.*")
 
 
 def stream_conflate_changes(
@@ -196,7 +197,9 @@ def stream_drop_redelivered(
     return TopicSet(spark, topics_dir).read(LOG_SCHEMA).select(*ADDRESS, "appended_at", "msg_value")
 
 
-def stream_send_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_send_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored counts of each topic's traffic, in hour windows that start every quarter hour."""
     app, output_dir = _catching_up(spark, output_dir)
     log = Catalog(spark, data_dir).broker_log(streaming=True)
@@ -209,7 +212,9 @@ def _catching_up(spark: SparkSession, output_dir: str | None) -> tuple[Applicati
     return Application(f"{output_dir}/state", until_caught_up=True), output_dir
 
 
-def _published(spark: SparkSession, output_dir: str, *details: str, name: str = "changes") -> DataFrame:
+def _published(
+    spark: SparkSession, output_dir: str, *details: str, name: str = "changes"
+) -> DataFrame:
     topic = operators.changes_topic(spark, output_dir, name)
     return topic.read(", ".join([RECORD_SCHEMA, *details]))
 

@@ -157,7 +157,7 @@ def record_growth_forecast(
 
 
 def update_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group, the records that each stage of the exclusive rule emits for the lists that came in.
+    """Per group, the records that each stage of the exclusive rule emits for the lists it got.
 
     The published records are counted without building a single member list.
     """
@@ -190,7 +190,7 @@ def update_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_interval_savings(
     spark: SparkSession, data_dir: str, intervals: Sequence[timedelta] = CANDIDATE_INTERVALS
 ) -> DataFrame:
-    """Per topic and candidate commit interval, the records and bytes that conflation would leave."""
+    """Per topic and candidate commit interval, the records and bytes that conflation keeps."""
     windows = (
         F.struct(
             F.lit(interval.total_seconds()).alias("interval_seconds"),

@@ -55,7 +55,7 @@ Rule = Callable[[Topic, Topic], DataFrame]
 
 
 def current_mapping(lists: Topic) -> DataFrame:
-    """The table of each user's one group. It needs the lists' history, not just their last state."""
+    """The table of each user's one group. It needs the lists' history, not only their state."""
     return to_table(as_mapping(child_outcomes(lists.changes(), ENTRIES, lists.slices())))
 
 

@@ -59,7 +59,8 @@ class KeyedTable(BatchFolder):
         ``matching`` holds the first or all key columns and selects the rows that agree with it.
         """
         folders = self._folders(0, batch_id)
-        rows = self._read(folders, schema and StructType([*schema, StructField(_BATCH, LongType())]))
+        stored_schema = schema and StructType([*schema, StructField(_BATCH, LongType())])
+        rows = self._read(folders, stored_schema)
         if folders and matching is not None:
             rows = self._matching(rows, matching.distinct())
         return latest(rows, self.key, self._order).drop(_BATCH)

@@ -112,6 +112,6 @@ class Topic:
 
 
 def stack(parts: dict[str, DataFrame]) -> DataFrame:
-    """The union of frames from several topics, each row with its topic's name as ``source_table``."""
+    """The union of frames from several topics, with the topic's name as ``source_table``."""
     named = (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in parts.items())
     return reduce(DataFrame.unionByName, named)

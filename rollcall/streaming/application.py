@@ -26,6 +26,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Updates are published as they happen, so a batch without input would have nothing to say.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Up to this many keys, Parquet checks each one against its page index, not just their range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
 }
@@ -62,7 +64,7 @@ class Application:
         def process_once(rows: DataFrame, number: int) -> None:
             rows.persist()
             try:
-                # Spark commits its state only when every row is read, even if all writes are skipped.
+                # Spark commits its own state only if all rows are read, also in a repeated batch.
                 rows.count()
                 process(rows, Batch((home / "tables").path, number, first_output + number))
             finally:
@@ -80,7 +82,7 @@ class Application:
         output: BatchFolder,
         quarantine: BatchFolder,
     ) -> StreamingQuery:
-        """Call ``process`` with the batch and then each topic's new records, after validating them."""
+        """Validate each topic's new records, then call ``process`` with the batch and them."""
 
         def validate_and_process(rows: DataFrame, batch: Batch) -> None:
             source = F.col("source_table")

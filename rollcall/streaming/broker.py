@@ -1,4 +1,4 @@
-"""Streaming jobs on the records of a whole broker, which must arrive in order of ``appended_at``."""
+"""Streaming jobs on all records of a broker, which must arrive in order of ``appended_at``."""
 
 from __future__ import annotations
 

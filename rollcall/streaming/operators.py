@@ -63,7 +63,7 @@ def start_publishing(
 
 
 def net_records(changes: DataFrame, batch: Batch, *details: str | Column) -> DataFrame:
-    """A batch's net changes as JSON records. The batch's number orders them; it is their ``seq``."""
+    """A batch's net changes as JSON records, whose ``seq`` is the batch's number."""
     stamped = changes.withColumn("ts", F.current_timestamp())
     return as_records(stamped, encode(F.col("value")), *details, seq=F.lit(batch.output_id))
 

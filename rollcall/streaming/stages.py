@@ -34,7 +34,8 @@ def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
     """
     states = [batch.state(name, changes, order=POSITION) for name, changes in changelogs.items()]
     pairs = list(zip(states, changelogs.values()))
-    touched = reduce(DataFrame.union, [state.save(latest(new)).select("key") for state, new in pairs])
+    saved_keys = [state.save(latest(new)).select("key") for state, new in pairs]
+    touched = reduce(DataFrame.union, saved_keys)
     return [
         new.withColumn("is_new", F.lit(True)).unionByName(
             state.before(touched).withColumn("is_new", F.lit(False))
@@ -92,7 +93,8 @@ def children_join(
     new = targets.current(children).select("key", "value").toDF("member", "new")
 
     def joined(listed: str, target: str) -> Column:
-        return F.when(F.col(listed) & F.col(target).isNotNull(), joiner(F.col(target), F.col("key")))
+        is_joined = F.col(listed) & F.col(target).isNotNull()
+        return F.when(is_joined, joiner(F.col(target), F.col("key")))
 
     return (
         look_up(touched, old.join(new, "member", "full"), ["member"])
@@ -153,7 +155,8 @@ def folded(
     groups = batch.state(f"{name}-groups", sizes.select("key", entry(fold.initial)))
     touched = sizes.select("key")
     before = live(groups.before(touched)).select("key", "value.*")
-    sizes = sizes.union(before.select("key", "size")).groupBy("key").agg(F.sum("size").alias("size"))
+    sizes = sizes.union(before.select("key", "size"))
+    sizes = sizes.groupBy("key").agg(F.sum("size").alias("size"))
     after = fold_onto(before, deltas, fold).join(sizes.where(F.col("size") > 0), "key")
     changed = groups.refresh(touched, after.select("key", entry(F.col("value"))))
     return changed.select("key", "value.value")

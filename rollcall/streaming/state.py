@@ -39,7 +39,7 @@ class State:
         return self.table.merge(changes, self.batch_id)
 
     def refresh(self, scope: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the only live rows within ``scope``. Returns what changed, with its ``op``."""
+        """Make ``rows`` the only live rows within ``scope``. Returns the changes, with ``op``."""
         differences = diff_tables(live(self.before(scope)), rows, self.table.key)
         op = change_kind(F.col("old"), F.col("value"))
         return self.save(differences.withColumn("op", op).drop("old"))

@@ -108,7 +108,9 @@ def start_on(
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC, forward)
 
 
-def start_uncollapsed(lists: Topic, users: Topic, output_dir: str, app: Application) -> StreamingQuery:
+def start_uncollapsed(
+    lists: Topic, users: Topic, output_dir: str, app: Application
+) -> StreamingQuery:
     """Publish every intermediate member list by the exclusive rule, as for debugging a race.
 
     A record's ``seq`` is its group's version. Intermediate lists do depend on the order across

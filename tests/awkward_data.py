@@ -219,7 +219,8 @@ def _lines(rng: random.Random) -> list[tuple]:
 
 def _broker_log(rng: random.Random) -> list[tuple]:
     offsets = sorted(rng.randrange(-5, 200) for _ in range(500))
-    addresses = list(dict.fromkeys((rng.choice(TOPICS), rng.choice([0, 2, 10]), o) for o in offsets))
+    placed = ((rng.choice(TOPICS), rng.choice([0, 2, 10]), offset) for offset in offsets)
+    addresses = list(dict.fromkeys(placed))
     origins = [
         rng.choice(
             [(None, None, None), ("in", None, 3), ("gone", 0, 1), addresses[0]]

@@ -38,7 +38,8 @@ def test_distinct_keys(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    keys = query(data_dir, f"SELECT source_table, msg_key FROM ({ALL_RECORDS}) WHERE msg_key NOTNULL")
+    sql = f"SELECT source_table, msg_key FROM ({ALL_RECORDS}) WHERE msg_key NOTNULL"
+    keys = query(data_dir, sql)
     exact, totals = Counter(keys), Counter(table for table, _ in keys)
     reported = rows_of(topic_health.approx_hot_keys(spark, data_dir))
     assert {row[:2] for row in reported} >= {k for k, n in exact.items() if n >= totals[k[0]] / 100}
@@ -89,7 +90,8 @@ def test_a_weekly_peak_is_forecast_and_a_single_burst_is_not(spark):
     peak = FORECAST_START + timedelta(hours=50)
     times = [("weekly", peak - n * WEEK) for n in (1, 2, 3)] + [("burst", peak - WEEK)]
     rows = [(topic, 0, offset, time) for offset, (topic, time) in enumerate(times * 90)]
-    log = frame(spark, rows, "topic string, partition_no int, log_offset int, appended_at timestamp")
+    schema = "topic string, partition_no int, log_offset int, appended_at timestamp"
+    log = frame(spark, rows, schema)
     week = traffic.forecast_week(log, FORECAST_START).where(F.col("hour_start") == peak)
     forecasts = dict(rows_of(week, "topic", "forecast_records"))
     assert forecasts["weekly"] == pytest.approx(90)

@@ -65,10 +65,11 @@ def test_a_python_function_can_expand(spark):
 
 def test_the_search_index_follows_renames(spark, tmp_path):
     names = ["Zoé  ＺＯＥ\tStrauß", "zoe", None]
-    users = records([*(("u", {"name": name}) for name in names), ("u", None), (None, {"name": "x"})])
+    users = records([("u", {"name": name}) for name in names] + [("u", None), (None, "{}")])
     index = flat_map_udtf(spark, awkward_data.write({"user_records": users}, tmp_path))
     expected = [(0, "zoe", "Zoé"), (0, "strauss", "Strauß"), (1, "zoe", "zoe")]
-    assert_rows(index, [*expected, (1, "strauss", None), (2, "zoe", None)], "seq", "term", "spelling")
+    expected += [(1, "strauss", None), (2, "zoe", None)]
+    assert_rows(index, expected, "seq", "term", "spelling")
 
 
 def test_outcomes_end_as_the_full_changelog_does(spark, awkward_dir):

@@ -67,7 +67,8 @@ def test_a_compacted_archive_keeps_whole_records(spark, awkward_dir, tmp_path):
 
 def test_cleanup_tombstones_have_the_stale_records_raw_key(spark, awkward_dir, tmp_path):
     stale = partitions.stale_partition_copies(spark, awkward_dir, str(tmp_path))
-    log = Catalog(spark, awkward_dir).broker_log().distinct().join(stale, list(ADDRESS), "left_semi")
+    log = Catalog(spark, awkward_dir).broker_log().distinct()
+    log = log.join(stale, list(ADDRESS), "left_semi")
     place = ("topic", "partition_no", "key_bytes")
     expected = [(*row, None) for row in rows_of(log, *place)]
     assert expected

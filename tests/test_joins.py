@@ -52,7 +52,8 @@ def test_a_referenced_change_reaches_the_rows_that_refer_to_it_then(spark):
 
 def test_a_busy_target_is_joined_across_blocks(spark):
     targets = changelog(spark, {2 * n: ("t", str(n)) for n in range(1000)})
-    rows = changelog(spark, {-1: ("always>t", ""), 501: ("a while>t", ""), 1537: ("a while>t", None)})
+    lives = {-1: ("always>t", ""), 501: ("a while>t", ""), 1537: ("a while>t", None)}
+    rows = changelog(spark, lives)
     changes = in_order(joins.foreign_key_join_changes(targets, rows, target_of, F.concat))
     assert [v for key, v in changes if key == "always>t"] == [*map(str, range(1000))]
     assert [v for key, v in changes if key == "a while>t"] == [*map(str, range(250, 769)), None]

@@ -19,8 +19,9 @@ from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
 RANDOM = random.Random(0)
+KEYS = ["hot"] * 5 + ["a", "", None]
 ROWS = [
-    (RANDOM.choice(["hot"] * 5 + ["a", "", None]), place, RANDOM.choice([None, None, *range(-3, 4)]))
+    (RANDOM.choice(KEYS), place, RANDOM.choice([None, None, *range(-3, 4)]))
     for place in range(-40, 160)
 ] + [("alone", 0, None)]
 

@@ -94,7 +94,8 @@ def test_validation_keeps_every_record_raw_on_one_side(spark, tmp_path):
     users = topic(spark, [("a", " { } "), ("a", None), (None, "{}"), ("b", "{")], USER)
     for _ in range(2):
         rejected = validate({"users": users}, str(tmp_path))
-    passed = spark.read.parquet(f"{ReplacedFolder(spark, str(tmp_path)).current().path}/outcome=passed")
+    written = ReplacedFolder(spark, str(tmp_path)).current()
+    passed = spark.read.parquet(f"{written.path}/outcome=passed")
     assert_rows(passed, [(0, " { } "), (1, None)], "seq", "msg_value")
     assert_rows(rejected, [("{}", "null_key"), ("{", "not_json")], "msg_value", "reason")
 

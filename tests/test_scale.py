@@ -43,7 +43,7 @@ ORDERED_OPERATORS = {
     "drop_unchanged": drop_unchanged,
     "retracting_flat_map": lambda changes: flat_map.retracting_flat_map(as_lists(changes), ENTRIES),
     "table_join_changes": lambda changes: joins.table_join_changes(changes, changes, F.greatest),
-    "fold_changes": lambda changes: fold_changes(in_own_group(changes), count_and_total("n", F.abs)),
+    "fold_changes": lambda rows: fold_changes(in_own_group(rows), count_and_total("n", F.abs)),
     "group_versions": lambda changes: group_versions(in_own_group(changes)),
 }
 

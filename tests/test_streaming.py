@@ -148,7 +148,8 @@ def test_dying_again_and_again_loses_and_repeats_nothing(deployment, monkeypatch
             deployment.catch_up()
     deployment.deliver(("b", None))
     deployment.catch_up()
-    assert deployment.published() == [("g1", ["a", "b"]), ("g1", ["b"]), ("g2", ["a"]), ("g1", None)]
+    expected = [("g1", ["a", "b"]), ("g1", ["b"]), ("g2", ["a"]), ("g1", None)]
+    assert deployment.published() == expected
     quarantine = BatchFolder(deployment.spark, f"{deployment.folder}/quarantine").read()
     assert_rows(quarantine, [("[oops", "not_json")], "msg_value", "reason")
 
@@ -188,7 +189,8 @@ def test_a_fold_publishes_changes_and_tombstones_only(spark, tmp_path):
     app = Application(f"{tmp_path}/state", until_caught_up=True)
     deliveries = [{0: ("a", "g"), 1: ("b", "h"), 2: ("c", "h")}, {3: ("a", "g"), 4: ("b", None)}]
     for changes in [*deliveries, {5: ("c", "g")}]:
-        data_dir = awkward_data.write({"group_assignments": records(changes)}, tmp_path, min(changes))
+        tables = {"group_assignments": records(changes)}
+        data_dir = awkward_data.write(tables, tmp_path, part=min(changes))
         topic = Catalog(spark, data_dir).topic("group_assignments", streaming=True)
         query = operators.start_fold(app, topic, lambda member: member["value"], checksum, data_dir)
         query.awaitTermination()
@@ -204,10 +206,12 @@ def test_scheduled_runs_need_only_the_new_records(spark, tmp_path, monkeypatch):
         tables = application_tables(dict(enumerate(changes, first_seq)))
         folder = tmp_path / f"input-{first_seq}-{len(changes)}"
         data = Catalog(spark, awkward_data.write(tables, folder))
-        return rows_of(store.catch_up(data.topic("user_lists"), data.topic("user_records")), "key", "op")
+        changed = store.catch_up(data.topic("user_lists"), data.topic("user_records"))
+        return rows_of(changed, "key", "op")
 
     def table():
-        return {key: member_names(text) for key, text in rows_of(store.table.read(), "key", "value")}
+        groups = rows_of(store.table.read(), "key", "value")
+        return {key: member_names(text) for key, text in groups}
 
     run(0, user("a"), user("b"), user("c"), ("g1", ["a"]), ("g2", ["b"]), ("g3", ["c"]))
     moves = [("g1", []), ("g2", ["b", "a"]), ("g3", ["c"])]

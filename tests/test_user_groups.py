@@ -14,7 +14,8 @@ from tests.compare import assert_rows, in_order, rows_of
 
 
 def names(changes):
-    return changes.withColumn("value", F.transform("value", lambda m: F.get_json_object(m, "$.name")))
+    member_names = F.transform("value", lambda member: F.get_json_object(member, "$.name"))
+    return changes.withColumn("value", member_names)
 
 
 def table_of(rule, spark, changes):
@@ -44,13 +45,15 @@ def test_a_thousand_users_each_move_on_to_the_next_group(spark, rule):
 def test_renames_and_deletes_reach_the_group(spark):
     changes = [user("a"), user("b"), ("g", ["a", "b"]), user("a", "A"), ("b", None), ("a", None)]
     published = names(user_groups.exclusive_changes(*application_topics(spark, changes)))
-    assert [value for _, value in in_order(published)] == [["a"], ["a", "b"], ["b", "A"], ["A"], None]
+    lists = [value for _, value in in_order(published)]
+    assert lists == [["a"], ["a", "b"], ["b", "A"], ["A"], None]
 
 
 def test_one_move_republishes_both_groups_member_by_member_unless_conflated(spark):
     ids = [f"u{n}" for n in range(20)]
     final = [("g1", ids[1:10]), ("g2", ids[10:] + ids[:1])]
-    topics = application_topics(spark, [("g1", ids[:10]), ("g2", ids[10:]), *map(user, ids), *final])
+    initial = [("g1", ids[:10]), ("g2", ids[10:])]
+    topics = application_topics(spark, [*initial, *map(user, ids), *final])
     assert user_groups.exclusive_changes(*topics).count() == 20 + 10 + 11
     assert in_order(names(user_groups.exclusive_changes(*topics, timedelta(seconds=1)))) == final
 
