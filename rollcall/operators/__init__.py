@@ -15,5 +15,5 @@ A **changelog** has one row per change:
 A **table** has the same columns and one row per live key.
 
 Operators that follow a key through time take ``slices``, which lets them spread a hot key over
-many tasks; see :mod:`rollcall.operators.ordering`.
+many tasks; see :mod:`rollcall.operators.slices`.
 """

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.graphs import find_roots
-from rollcall.operators.ordering import Ordering, Reach, Slices, lowest, total
+from rollcall.operators.ordering import Ordering, Reach, lowest, total
+from rollcall.operators.slices import Slices
 from rollcall.session import cut_and_count, cut_lineage
 
 _SUMMARY = ("n_nodes", "weight", "deepest")

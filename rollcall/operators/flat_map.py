@@ -14,7 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import Ordering, Reach, Slices, nearest, total
+from rollcall.operators.ordering import Ordering, Reach, nearest, total
+from rollcall.operators.slices import Slices
 
 
 @dataclass(frozen=True)

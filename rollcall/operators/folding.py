@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import Ordering, Reach, Slices, total
+from rollcall.operators.ordering import Ordering, Reach, total
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import latest
 from rollcall.session import cut_lineage
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
 from rollcall.operators.lookups import look_up
-from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, total
+from rollcall.operators.ordering import POSITION, Ordering, Reach, total
 from rollcall.operators.ranges import explode_range
+from rollcall.operators.slices import Slices
 
 _VERSIONS_PER_BLOCK = 32
-_BLOCKS_PER_SHIPMENT = 16
 
 
 @dataclass(frozen=True)
@@ -128,24 +128,16 @@ def _blocks(stays: DataFrame, by_range: bool) -> DataFrame:
     """One row per block of versions, with their ``stamps`` and the ``stays`` they may list.
 
     A stay also goes to the block of the version that ends it, so that each version can be
-    compared with the one before. It travels once for a shipment of neighbouring blocks.
+    compared with the one before.
     """
     first, last = _block(F.col("since")), _block(F.col("until"))
-    shipped = explode_range(
-        stays,
-        "shipment",
-        quotient(first, _BLOCKS_PER_SHIPMENT),
-        quotient(last, _BLOCKS_PER_SHIPMENT),
-    )
-    spread = shipped.repartitionByRange if by_range else shipped.repartition
-    start = F.col("shipment") * _BLOCKS_PER_SHIPMENT
-    covered = F.sequence(F.greatest(first, start), F.least(last, start + _BLOCKS_PER_SHIPMENT - 1))
+    stays = explode_range(stays, "block", first, last)
+    spread = stays.repartitionByRange if by_range else stays.repartition
     stay = F.when(_is_ever_listed(), F.struct("rank", "since", "until", "value"))
     own_stamp = F.when(F.col("block") == first, F.col("stamp"))
     return (
-        spread("key", "shipment")
-        .withColumn("block", F.explode(covered))
-        .groupBy("key", "shipment", "block")
+        spread("key", "block")
+        .groupBy("key", "block")
         .agg(
             F.sort_array(F.collect_list(stay)).alias("stays"),
             F.sort_array(F.collect_list(own_stamp)).alias("stamps"),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, highest, nearest, total
+from rollcall.operators.ordering import POSITION, Ordering, Reach, highest, nearest, total
+from rollcall.operators.slices import Slices
 from rollcall.session import cut_lineage
 
 GroupOf = Callable[[Column], Column]

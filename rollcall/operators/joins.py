@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
 from rollcall.operators.lookups import look_up
-from rollcall.operators.ordering import POSITION, Ordering, Reach, Slices, nearest, total
+from rollcall.operators.ordering import POSITION, Ordering, Reach, nearest, total
 from rollcall.operators.ranges import explode_range
+from rollcall.operators.slices import Slices
 from rollcall.session import cut_lineage
 
 Joiner = Callable[[Column, Column], Column]

@@ -4,8 +4,6 @@
 *slices* of about equal size, and windows run per key and slice. Only one or two rows of each
 slice then meet in a window over the whole key, to exchange what lies beyond their slice. No task
 sees more of a key than one slice, or two rows per slice.
-
-Slices change how the work is spread and never the result.
 """
 
 from __future__ import annotations
@@ -17,17 +15,10 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-POSITION = ("seq", "sub")
 
-MAX_UNSLICED_ROWS = "spark.rollcall.maxUnslicedRows"
-"""The setting for how many input rows one task may be left with if they all share a key."""
+from rollcall.operators.slices import Slices
 
-_DEFAULT_MAX_UNSLICED_ROWS = 200_000
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 2**16
-_SAMPLES_PER_SLICE = 16
+POSITION = ("seq", "sub")
 
 _SLICE = "_slice"
 _LANE = "_lane"
@@ -36,58 +27,6 @@ _IS_ROW = "_is_row"
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
-class Slices:
-    """A division of an order. ``index`` is any expression that never decreases along it.
-
-    Without an index there is a single slice, and every window is a plain one.
-    """
-
-    index: Column | None = None
-
-    @classmethod
-    def sample(cls, rows: DataFrame, *order: str) -> Slices:
-        """Slices of about equal size, learned from a sample of the ``order`` columns of ``rows``.
-
-        This reads ``rows`` right away, so pass the cheapest frame with the right distribution,
-        such as the unparsed input. The sample's size follows the shuffle partitions, not the data.
-        """
-        return cls(_sampled_index(rows, rows.count(), order))
-
-    @classmethod
-    def sample_if_large(cls, rows: DataFrame, *order: str) -> Slices:
-        """Like :meth:`sample`, but a small input, such as a micro-batch, stays in one slice."""
-        limit = rows.sparkSession.conf.get(MAX_UNSLICED_ROWS, str(_DEFAULT_MAX_UNSLICED_ROWS))
-        n_rows = rows.count()
-        return cls(_sampled_index(rows, n_rows, order) if n_rows > int(limit) else None)
-
-
-def _sampled_index(rows: DataFrame, n_rows: int, order: Sequence[str]) -> Column:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(n_rows, 1))
-    sample = F.sort_array(F.collect_list("position"))
-    spaced = F.filter(sample, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    encoded, n_cuts = (
-        positions.sample(fraction, seed=0).agg(F.to_json(spaced), F.size(spaced)).first()
-    )
-    cuts = F.from_json(F.lit(encoded), ArrayType(positions.schema[0].dataType))
-    return _count_not_above(cuts, n_cuts, position)
-
-
-def _count_not_above(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """Binary search: how many of the ascending ``cuts`` are at most ``position``."""
-    strides = [2**power for power in reversed(range(max(n_cuts.bit_length(), 1)))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 class Reach(Enum):
     """Which rows of a key a measure covers, seen from the current row."""
 
@@ -152,7 +91,8 @@ class Ordering:
         cls, changes: DataFrame, slices: Slices | None, key: Sequence[str] = ("key",)
     ) -> Ordering:
         """A changelog's order. Without ``slices``, they are sampled from ``changes``."""
-        return cls(key, POSITION, slices or Slices.sample_if_large(changes, "seq"))
+        slices = slices or Slices.sample_if_large(changes, "seq", key=key).for_sampled_key()
+        return cls(key, POSITION, slices)
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the ``values`` of the key's previous row, like ``lag``. Two shuffles if sliced."""

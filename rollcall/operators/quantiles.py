@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import quotient
-from rollcall.operators.ordering import Ordering, Reach, Slices, total
+from rollcall.operators.ordering import Ordering, Reach, total
+from rollcall.operators.slices import Slices
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CHUNK = 2**16
+_CHUNK = 2**14
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """One row per number from ``first`` to ``last``, and none if ``last`` is lower.
 
-    The range is unrolled in chunks, so a long one is never held as a single array.
+    Ranges are cut into chunks, which are dealt out to tasks before they are unrolled. So a long
+    range is neither one array nor one task's work.
     """
     chunk_starts = F.when(first <= last, F.sequence(first, last, F.lit(_CHUNK)))
     chunk = F.sequence("_chunk", F.least(F.col("_chunk") + (_CHUNK - 1), last))
     return (
         rows.withColumn("_chunk", F.explode(chunk_starts))
+        .repartition("_chunk", *rows.columns)
         .withColumn(name, F.explode(chunk))
         .drop("_chunk")
     )

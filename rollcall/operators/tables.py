@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import POSITION, Ordering, Slices, highest
+from rollcall.operators.ordering import POSITION, Ordering, highest
+from rollcall.operators.slices import Slices
 from rollcall.session import cut_lineage
 
 

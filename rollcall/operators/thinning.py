@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import interval_start
-from rollcall.operators.ordering import POSITION, Ordering, Slices
+from rollcall.operators.ordering import POSITION, Ordering
+from rollcall.operators.slices import Slices
 
 
 def conflate(changes: DataFrame, interval: timedelta) -> DataFrame:

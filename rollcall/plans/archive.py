@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import logical_key, schema_id
-from rollcall.operators.ordering import Ordering, Slices, highest
+from rollcall.operators.ordering import Ordering, highest
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import latest
 from rollcall.session import cut_lineage, scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sinks.topics import read_by_topic
 from rollcall.sources import broker
-from rollcall.sources.broker import ADDRESS, DELIVERY_ORDER, PARTITION
+from rollcall.sources.broker import (
+    ADDRESS,
+    DELIVERY_ORDER,
+    LOGICAL_KEY,
+    NEWEST_PARTITION,
+    PARTITION,
+)
 from rollcall.sources.catalog import Catalog
 
 DEFAULT_DELETE_RETENTION_MS = 86_400_000
 
-LOGICAL_KEY = ("topic", "msg_key")
-NEWEST_PARTITION = ("appended_at", "partition_no")
-"""Offsets mean nothing across partitions, so a key's partitions compete by the broker's clock."""
-
 
 def as_changelog(log: DataFrame) -> DataFrame:
     """Raw broker records, as a batch or a stream, with text keys and tombstones marked.
@@ -44,11 +47,6 @@ def as_changelog(log: DataFrame) -> DataFrame:
     )
 
 
-def last_per_partition(log: DataFrame) -> DataFrame:
-    """The last record of each logical key in each partition that holds it."""
-    return latest(broker.keyed_records(log), [*LOGICAL_KEY, "partition_no"], ["log_offset"])
-
-
 def export(log: DataFrame, output_dir: str) -> DataFrame:
     """Replace the text dump in ``output_dir``, and return each record's ``line_text``.
 
@@ -101,7 +99,7 @@ def read_table(
     spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """Each topic as a latest-value table, also where a key has changed partition."""
-    candidates = last_per_partition(Catalog(spark, data_dir).broker_log(topics=topics))
+    candidates = broker.last_per_partition(Catalog(spark, data_dir).broker_log(topics=topics))
     return (
         latest(candidates, LOGICAL_KEY, NEWEST_PARTITION)
         .where(F.col("msg_value").isNotNull())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import Payload
 from rollcall.operators.grouping import collect_members
-from rollcall.operators.ordering import Ordering, Slices
+from rollcall.operators.ordering import Ordering
+from rollcall.operators.slices import Slices
 from rollcall.plans.user_groups import exclusive_members, write_groups_table
 from rollcall.session import cut_lineage, scratch_dir
 from rollcall.sinks.batches import BatchFolder

@@ -52,7 +52,7 @@ def conflate_changes(spark: SparkSession, data_dir: str, interval: timedelta = S
 def drop_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user records that change the decoded user. Another spelling of the JSON is no change."""
     users = Catalog(spark, data_dir).topic("user_records")
-    changes = thinning.drop_unchanged(users.changes("msg_value"), users.slices())
+    changes = thinning.drop_unchanged(users.changes("msg_value"), users.key_slices())
     return changes.select("seq", "ts", F.col("key").alias("msg_key"), "msg_value")
 
 

@@ -12,12 +12,11 @@ from rollcall.functions.payloads import encode
 from rollcall.operators import joins
 from rollcall.operators.flat_map import ENTRIES, association_changes, distinct_children
 from rollcall.operators.lookups import look_up
-from rollcall.operators.ordering import Slices
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import tables_as_of
-from rollcall.plans.memberships import pair_columns
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic
-from rollcall.users import as_associations, in_group, user_of
+from rollcall.users import as_associations, in_group, pair_columns, user_of
 
 REPORTING_INSTANTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (10, 17, 24))
 
@@ -37,7 +36,7 @@ def listed_user_changes(
     users: DataFrame, lists: DataFrame, slices: Slices, *, repeat: bool
 ) -> DataFrame:
     """The changelog of :func:`listed_users`. ``repeat`` re-emits the members a list keeps."""
-    pairs = association_changes(lists, ENTRIES, slices, repeat)
+    pairs = association_changes(lists, ENTRIES, slices.for_sampled_key(), repeat)
     pairs = pairs.withColumn("value", F.when(F.col("value"), F.col("key.parent")))
     return joins.foreign_key_join_changes(users, pairs, user_of, in_group, slices)
 
@@ -55,7 +54,7 @@ def table_join_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     users, assignments = data.topic("user_records"), data.topic("group_assignments")
     changes = joins.table_join_changes(
-        users.changes(), assignments.changes(), in_group, users.slices(assignments)
+        users.changes(), assignments.changes(), in_group, users.key_slices(assignments)
     )
     return changes.select(
         source_table("group_assignments"), "seq", F.col("key").alias("user_id"), _user_json(), "ts"
@@ -67,7 +66,7 @@ def enrich_value(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     users, assignments = data.topic("user_records"), data.topic("group_assignments")
     stamped = joins.enrich(
-        users.changes(), assignments.changes(), in_group, users.slices(assignments)
+        users.changes(), assignments.changes(), in_group, users.key_slices(assignments)
     )
     return stamped.select(
         "seq", F.col("key").alias("user_id"), F.col("looked_up").alias("group_id"), _user_json()

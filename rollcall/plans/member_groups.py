@@ -12,7 +12,7 @@ from rollcall.operators import folding, grouping
 from rollcall.operators.folding import Fold, Merge
 from rollcall.operators.group_versions import group_versions
 from rollcall.operators.grouping import member_count
-from rollcall.operators.ordering import Slices
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import with_previous
 from rollcall.plans.joined_users import assigned_users
 from rollcall.session import scratch_dir
@@ -155,7 +155,8 @@ def oversized_records(
 def _member_deltas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Slices]:
     members = Catalog(spark, data_dir).topic("member_records")
     slices = members.slices()
-    return grouping.regroup(with_previous(members.changes(), slices), group_of), slices
+    changes = with_previous(members.changes(), slices.for_sampled_key())
+    return grouping.regroup(changes, group_of), slices
 
 
 def _assigned_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rollcall.operators.flat_map import ENTRIES, Expansion
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sources.catalog import Catalog
-from rollcall.users import as_mapping
+from rollcall.users import USERS_BY_ID, as_mapping, pair_columns
 
 
 def _name_words(user_id: Column, user: Column) -> Column:
@@ -27,7 +27,6 @@ def _name_words(user_id: Column, user: Column) -> Column:
 
 
 NAME_WORDS = Expansion(_name_words)
-USERS_BY_ID = Expansion(lambda group_id, roster: roster, child_key=lambda user: user["id"])
 
 
 def flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def lists_to_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-to-group changelog: a list maps all its users, then unmaps those it dropped."""
     lists = Catalog(spark, data_dir).topic("user_lists")
-    changes = expand.retracting_flat_map(lists.changes(), ENTRIES, lists.slices())
+    changes = expand.retracting_flat_map(lists.changes(), ENTRIES, lists.key_slices())
     return _membership_rows(as_mapping(changes))
 
 
@@ -48,7 +47,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each deleted group, a delete for every entry of the list it last had."""
     lists = Catalog(spark, data_dir).topic("user_lists")
     parents = lists.changes().withColumn("is_deleted", F.col("value").isNull())
-    deletes = expand.retracting_flat_map(parents, ENTRIES, lists.slices()).where("is_deleted")
+    deletes = expand.retracting_flat_map(parents, ENTRIES, lists.key_slices()).where("is_deleted")
     return deletes.select(
         "seq", "sub", "ts", F.col("parent").alias("group_id"), F.col("key").alias("user_id")
     )
@@ -57,7 +56,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def stateful_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rosters as a changelog of their users, who are retracted when they disappear."""
     rosters = Catalog(spark, data_dir).topic("group_rosters")
-    return expand.retracting_flat_map(rosters.changes(), USERS_BY_ID, rosters.slices()).select(
+    return expand.retracting_flat_map(rosters.changes(), USERS_BY_ID, rosters.key_slices()).select(
         "seq",
         "sub",
         "ts",
@@ -71,7 +70,7 @@ def flat_map_custom(
 ) -> DataFrame:
     """The changelog of an index from words to users; by default, the words of their names."""
     users = Catalog(spark, data_dir).topic("user_records")
-    return expand.retracting_flat_map(users.changes(), expansion, users.slices()).select(
+    return expand.retracting_flat_map(users.changes(), expansion, users.key_slices()).select(
         "seq",
         F.col("key").alias("word"),
         F.col("parent").alias("user_id"),
@@ -96,7 +95,7 @@ def flat_map_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
 
     users = Catalog(spark, data_dir).topic("user_records")
     expansion = Expansion.from_python(search_terms, key_type="string", value_type="string")
-    return expand.retracting_flat_map(users.changes(), expansion, users.slices()).select(
+    return expand.retracting_flat_map(users.changes(), expansion, users.key_slices()).select(
         "seq",
         F.col("key").alias("term"),
         F.col("parent").alias("user_id"),
@@ -107,7 +106,7 @@ def flat_map_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that each version of a list drops, with the version that last named them."""
     lists = Catalog(spark, data_dir).topic("user_lists")
-    return expand.compare_child_sets(lists.changes(), ENTRIES, lists.slices()).select(
+    return expand.compare_child_sets(lists.changes(), ENTRIES, lists.key_slices()).select(
         "seq", F.explode("dropped").alias("user_id"), F.col("key").alias("group_id"), "previous_seq"
     )
 
@@ -115,7 +114,7 @@ def removed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships keyed by group and user, so that a list can remove only its own."""
     lists = Catalog(spark, data_dir).topic("user_lists")
-    changes = expand.association_changes(lists.changes(), ENTRIES, lists.slices())
+    changes = expand.association_changes(lists.changes(), ENTRIES, lists.key_slices())
     return changes.select(*pair_columns(), "seq", "ts", "op")
 
 
@@ -124,7 +123,7 @@ def membership_history(
 ) -> DataFrame:
     """Write and return a history table with one validity interval per stay of a user in a list."""
     lists = Catalog(spark, data_dir).topic("user_lists")
-    stays = expand.association_intervals(lists.changes(), ENTRIES, lists.slices()).select(
+    stays = expand.association_intervals(lists.changes(), ENTRIES, lists.key_slices()).select(
         *pair_columns(),
         F.col("seq").alias("from_seq"),
         F.col("ts").alias("from_ts"),
@@ -140,7 +139,7 @@ def daily_group_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = Catalog(spark, data_dir).topic("user_lists")
     joined, left, kept = F.size("added"), F.size("dropped"), F.size("kept")
     return (
-        expand.compare_child_sets(lists.changes(), ENTRIES, lists.slices())
+        expand.compare_child_sets(lists.changes(), ENTRIES, lists.key_slices())
         .groupBy(F.col("key").alias("group_id"), utc_day(F.col("ts")).alias("event_day"))
         .agg(
             F.count("*").alias("n_records"),
@@ -153,11 +152,6 @@ def daily_group_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pair_columns() -> list[Column]:
-    """The key of an association between a group and a user, as two columns."""
-    return [F.col("key.parent").alias("group_id"), F.col("key.child").alias("user_id")]
-
-
 def _membership_rows(mapping: DataFrame) -> DataFrame:
     return mapping.select(
         "seq", "sub", "ts", F.col("key").alias("user_id"), F.col("value").alias("group_id")

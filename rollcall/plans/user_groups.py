@@ -56,7 +56,7 @@ Rule = Callable[[Topic, Topic], DataFrame]
 
 def current_mapping(lists: Topic) -> DataFrame:
     """The table of each user's one group. It needs the lists' history, not only their state."""
-    return to_table(as_mapping(child_outcomes(lists.changes(), ENTRIES, lists.slices())))
+    return to_table(as_mapping(child_outcomes(lists.changes(), ENTRIES, lists.key_slices())))
 
 
 def exclusive_members(lists: Topic, users: Topic) -> DataFrame:
@@ -89,7 +89,7 @@ def exclusive_changes(lists: Topic, users: Topic, interval: timedelta | None = N
             changes.withColumn("window_start", interval_start(F.col("ts"), interval))
             for changes in (user_changes, list_changes)
         )
-    mapping = as_mapping(retracting_flat_map(list_changes, ENTRIES, slices))
+    mapping = as_mapping(retracting_flat_map(list_changes, ENTRIES, slices.for_sampled_key()))
     joined = table_join_changes(user_changes, mapping, in_group, slices)
     return group_versions(map_members(regroup(joined, group_of), encode), slices, once_per=once_per)
 
@@ -100,9 +100,12 @@ def composite_changes(lists: Topic, users: Topic) -> DataFrame:
     A group is published once per input record, and only if its content changes.
     """
     slices = users.slices(lists)
-    profiles = drop_unchanged(users.changes().withColumn("value", _without_group()), slices)
+    # The join overwrites the group, so a record that changes only that field changes nothing.
+    profiles = users.changes().withColumn("value", F.col("value").dropFields("group"))
+    profiles = drop_unchanged(profiles, slices.for_sampled_key())
     joined = listed_user_changes(profiles, lists.changes(), slices, repeat=False)
-    deltas = regroup(with_previous(joined, slices), group_of)
+    # A pair of group and user cannot be hot unless one of the two is.
+    deltas = regroup(with_previous(joined, slices.for_sampled_key()), group_of)
     return group_versions(
         map_members(deltas, encode),
         slices,
@@ -218,8 +221,3 @@ def _validated_inputs(
     quarantine = ReplacedFolder(spark, f"{output_dir}/quarantine")
     set_aside({LISTS_TOPIC: lists, USERS_TOPIC: users}, quarantine, strict=strict)
     return lists, users
-
-
-def _without_group() -> Column:
-    """The user without the one field that the join overwrites, so that it makes no change."""
-    return F.col("value").dropFields("group")

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.storage import Location
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -36,10 +38,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them back.
 
     A written table outlives any executor, lets each reader prune columns, and gives the
-    optimizer its true size for choosing joins.
+    optimizer its true size for choosing joins. It is removed when the application ends.
     """
     path = scratch_dir(rows.sparkSession, "step")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.keys import partition_of
 from rollcall.functions.payloads import json_array
 from rollcall.operators.grouping import member_count
-from rollcall.operators.ordering import POSITION, Ordering, Slices
+from rollcall.operators.ordering import POSITION, Ordering
+from rollcall.operators.slices import Slices
 from rollcall.session import empty_frame
 from rollcall.sinks.batches import BatchFolder, Schema
 from rollcall.sources.topics import RECORD_SCHEMA
@@ -118,7 +119,7 @@ class TopicSet:
             target = BatchFolder(self.spark, (self.location / name).path).batch(batch_id)
             if not target.exists():
                 (draft / name).move_to(target)
-        self._completed.batch(batch_id).make_folder()
+        draft.move_to(self._completed.batch(batch_id))
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all topics, each with its ``batch``. Filters on either skip folders."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import logical_key
+from rollcall.operators.tables import latest
 from rollcall.sources.files import read_parquet
 
 LOG_SCHEMA = (
@@ -30,6 +31,9 @@ ADDRESS = (*PARTITION, "log_offset")
 ORIGIN = ("origin_topic", "origin_partition", "origin_offset")
 """The address of the record whose processing wrote this one."""
 DELIVERY_ORDER = ("appended_at", "partition_no", "log_offset")
+LOGICAL_KEY = ("topic", "msg_key")
+NEWEST_PARTITION = ("appended_at", "partition_no")
+"""Offsets mean nothing across partitions, so a key's partitions compete by the broker's clock."""
 
 
 def read_log(
@@ -54,6 +58,11 @@ def keyed_records(log: DataFrame) -> DataFrame:
     return with_logical_key(log).where(F.col("msg_key").isNotNull())
 
 
+def last_per_partition(log: DataFrame) -> DataFrame:
+    """The last record of each logical key in each partition that holds it."""
+    return latest(keyed_records(log), [*LOGICAL_KEY, "partition_no"], ["log_offset"])
+
+
 def address() -> Column:
     return F.struct(*ADDRESS)
 

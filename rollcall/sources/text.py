@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import Ordering, Slices
+from rollcall.operators.ordering import Ordering
+from rollcall.operators.slices import Slices
 
 LINE_SCHEMA = "file_name string, line_no bigint, topic string, line_text string"
 

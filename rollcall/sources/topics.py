@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import TEXT, Payload
 from rollcall.operators import tables
-from rollcall.operators.ordering import Slices
+from rollcall.operators.slices import Slices
 from rollcall.sources.files import read_parquet
 
 RECORD_SCHEMA = "seq bigint, partition_no int, ts timestamp, msg_key string, msg_value string"
@@ -92,8 +92,12 @@ class Topic:
 
     def slices(self, *others: Topic) -> Slices:
         """Slices of the order of this topic and any ``others``, sampled without parsing."""
-        positions = (topic.records.select("seq") for topic in (self, *others))
-        return Slices.sample_if_large(reduce(DataFrame.union, positions), "seq")
+        records = (topic.records.select("msg_key", "seq") for topic in (self, *others))
+        return Slices.sample_if_large(reduce(DataFrame.union, records), "seq", key=["msg_key"])
+
+    def key_slices(self, *others: Topic) -> Slices:
+        """Slices for an operator that goes by the records' own key; none unless one is hot."""
+        return self.slices(*others).for_sampled_key()
 
     def _is_malformed(self) -> Column:
         if _VERDICT in self.records.columns:

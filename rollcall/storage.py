@@ -36,6 +36,11 @@ class Location:
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def remove_at_exit(self) -> None:
+        """For a folder that this run has made: remove it when the Spark application ends."""
+        files, path = self._resolve()
+        files.deleteOnExit(path)
+
     def move_to(self, target: Location) -> None:
         files, path = self._resolve()
         _, new_path = target._resolve()

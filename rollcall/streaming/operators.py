@@ -98,7 +98,7 @@ def start_drop_unchanged(app: Application, topic: Topic, output_dir: str) -> Str
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         (history,) = stages.with_history(batch, values=new.changes("msg_value"))
-        changes = thinning.drop_unchanged(history, new.slices()).where("is_new")
+        changes = thinning.drop_unchanged(history, new.key_slices()).where("is_new")
         return as_records(changes, F.col("msg_value"))
 
     return start_publishing(app, {"input": topic}, records_of, output_dir)
@@ -114,7 +114,7 @@ def start_flat_map(
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         (history,) = stages.with_history(batch, parents=new.changes())
-        changes = retracting_flat_map(history, expansion, new.slices()).where("is_new")
+        changes = retracting_flat_map(history, expansion, new.key_slices()).where("is_new")
         return as_records(changes, F.when(F.col("value").isNotNull(), text), "sub")
 
     return start_publishing(app, {"input": topic}, records_of, output_dir)
@@ -127,7 +127,7 @@ def start_table_join(
 
     def records_of(batch: Batch, new_left: Topic, new_right: Topic) -> DataFrame:
         sides = stages.with_history(batch, left=new_left.changes(), right=new_right.changes())
-        changes = joins.table_join_changes(*sides, joiner, new_left.slices(new_right))
+        changes = joins.table_join_changes(*sides, joiner, new_left.key_slices(new_right))
         return as_records(changes.where("is_new"), encode(F.col("value")), "from_left")
 
     return start_publishing(app, {"left": left, "right": right}, records_of, output_dir)
@@ -168,7 +168,7 @@ def start_collect_groups(
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         (history,) = stages.with_history(batch, records=new.changes())
-        changes = with_previous(history, new.slices()).where("is_new")
+        changes = with_previous(history, new.key_slices()).where("is_new")
         deltas = latest(regroup(changes.drop("is_new"), group_of), GROUP_AND_MEMBER)
         last_touch = (F.max(column).alias(column) for column in ("seq", "ts"))
         groups = stages.collected(batch, "members", deltas, POSITION, *last_touch)

@@ -17,7 +17,8 @@ from rollcall.operators.flat_map import Expansion, distinct_children
 from rollcall.operators.folding import Fold, fold_onto
 from rollcall.operators.group_versions import Continuation, group_versions
 from rollcall.operators.lookups import look_up
-from rollcall.operators.ordering import POSITION, Slices
+from rollcall.operators.ordering import POSITION
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import diff_tables, latest, live
 from rollcall.streaming.state import Batch
 

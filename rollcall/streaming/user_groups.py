@@ -46,7 +46,7 @@ _PRODUCER_ORDER = ("ts", "parent", *POSITION)
 def exclusive_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     """A user is in one group at most, and ``seq`` orders the records of both topics."""
     (history,) = stages.with_history(batch, lists=lists.changes())
-    outcomes = child_outcomes(history.drop("is_new"), ENTRIES, lists.slices())
+    outcomes = child_outcomes(history.drop("is_new"), ENTRIES, lists.key_slices())
     return _groups_from_outcomes(batch, users, outcomes, POSITION, POSITION)
 
 
@@ -58,7 +58,7 @@ def unordered_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     the records alone, so a partition that lags or a replay cannot change the result. With no
     shared arrival order to list members in, they stand ascending by user key.
     """
-    changes, slices = lists.changes(), lists.slices()
+    changes, slices = lists.changes(), lists.key_slices()
     state = batch.state("lists", changes, order=POSITION)
     history = changes.unionByName(state.before(changes.select("key")))
     last_list = (F.max_by(column, "seq").alias(column) for column in ("value", *POSITION))
@@ -120,8 +120,8 @@ def start_uncollapsed(
     def records_of(batch: Batch, new_lists: Topic, new_users: Topic) -> DataFrame:
         slices = new_users.slices(new_lists)
         (history,) = stages.with_history(batch, lists=new_lists.changes())
-        entries = retracting_flat_map(history, ENTRIES, slices).where("is_new").drop("is_new")
-        mapping = batch.keep("mapping-changes", as_mapping(entries).drop("parent"))
+        entries = retracting_flat_map(history, ENTRIES, slices.for_sampled_key()).where("is_new")
+        mapping = batch.keep("mapping-changes", as_mapping(entries).drop("parent", "is_new"))
         sides = stages.with_history(batch, users=new_users.changes(), mapping=mapping)
         joined = table_join_changes(*sides, in_group, slices).where("is_new")
         deltas = map_members(regroup(joined, group_of), encode)

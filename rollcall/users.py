@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rollcall.functions.payloads import Json
+from rollcall.operators.flat_map import Expansion
 
 # A user's JSON fields, in the order in which they are written.
 USER_TYPE = StructType([StructField(name, StringType()) for name in ("id", "name", "group")])
@@ -15,6 +16,8 @@ USER = Json(USER_TYPE)
 ID_LIST = Json(ArrayType(StringType(), containsNull=True))
 ROSTER = Json(ArrayType(USER_TYPE, containsNull=False))
 
+USERS_BY_ID = Expansion(lambda group_id, roster: roster, child_key=lambda user: user["id"])
+
 # The application's topic names.
 USERS_TOPIC = "users"
 LISTS_TOPIC = "user-lists"
@@ -43,3 +46,8 @@ def as_associations(entries: DataFrame) -> DataFrame:
 
 def user_of(pair: Column) -> Column:
     return pair["child"]
+
+
+def pair_columns() -> list[Column]:
+    """The key of an association between a group and a user, as two columns."""
+    return [F.col("key.parent").alias("group_id"), F.col("key.child").alias("user_id")]

@@ -47,8 +47,10 @@ def _sorted_rows(table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is None, str(value)) for value in row if not isinstance(value, float)]
+def _sort_key(row: tuple) -> tuple:
+    """Inexact values come last, so that their last digits cannot reorder the rows."""
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _assert_equal(actual: list[tuple], expected: list[tuple]) -> None:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from rollcall.operators.ordering import MAX_UNSLICED_ROWS
+from rollcall.operators.slices import MAX_UNSLICED_ROWS
 from rollcall.session import build_session
 from tests import awkward_data
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.audits.traffic import forecast_week
 from rollcall.plans import topic_health, traffic
 from rollcall.plans.common_sql import ALL_RECORDS, BROKER, floored, utc_day
 from rollcall.plans.traffic import FORECAST_START
@@ -82,7 +83,7 @@ def test_the_forecast_beats_the_mean_of_earlier_weeks(spark, data_dir):
 def test_the_forecast_never_sees_the_week_it_forecasts(spark, small_dir):
     log = Catalog(spark, small_dir).broker_log()
     past = log.where(F.col("appended_at") < FORECAST_START)
-    blind, sighted = (traffic.forecast_week(rows, FORECAST_START) for rows in (past, log))
+    blind, sighted = (forecast_week(rows, FORECAST_START) for rows in (past, log))
     assert_rows(blind.drop("actual_records"), rows_of(sighted.drop("actual_records")))
 
 
@@ -92,7 +93,7 @@ def test_a_weekly_peak_is_forecast_and_a_single_burst_is_not(spark):
     rows = [(topic, 0, offset, time) for offset, (topic, time) in enumerate(times * 90)]
     schema = "topic string, partition_no int, log_offset int, appended_at timestamp"
     log = frame(spark, rows, schema)
-    week = traffic.forecast_week(log, FORECAST_START).where(F.col("hour_start") == peak)
+    week = forecast_week(log, FORECAST_START).where(F.col("hour_start") == peak)
     forecasts = dict(rows_of(week, "topic", "forecast_records"))
     assert forecasts["weekly"] == pytest.approx(90)
     assert forecasts["burst"] < 3

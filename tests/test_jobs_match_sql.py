@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollcall.operators.ordering import MAX_UNSLICED_ROWS
+from rollcall.operators.slices import MAX_UNSLICED_ROWS
 from rollcall.plans import streams
 from tests.compare import assert_matches_sql
 from tests.jobs import EXACT_JOBS, JOBS, sql_of

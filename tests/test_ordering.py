@@ -3,18 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.ordering import (
-    MAX_UNSLICED_ROWS,
-    Ordering,
-    Reach,
-    Slices,
-    highest,
-    lowest,
-    nearest,
-    total,
-)
+from rollcall.operators.ordering import Ordering, Reach, highest, lowest, nearest, total
 from rollcall.operators.quantiles import lower_median
 from rollcall.operators.ranges import explode_range
+from rollcall.operators.slices import MAX_UNSLICED_ROWS, Slices
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
@@ -105,6 +97,14 @@ def test_only_large_inputs_need_slices(spark, configure):
     assert Slices.sample_if_large(spark.range(101), "id").index is not None
 
 
+@pytest.mark.parametrize(("n_keys", "is_sliced"), [(3, True), (1000, False)])
+def test_an_even_key_needs_no_slices(spark, n_keys, is_sliced):
+    rows = spark.range(10_000).withColumn("key", F.col("id") % n_keys)
+    slices = Slices.sample_if_large(rows, "id", key=["key"])
+    assert slices.index is not None
+    assert (slices.for_sampled_key().index is not None) == is_sliced
+
+
 def test_lower_median(rows):
     values = {row[0]: sorted(n for n in reached(row, Reach.WHOLE) if n is not None) for row in ROWS}
     expected = [(key, ns[(len(ns) - 1) // 2]) for key, ns in values.items() if ns]

@@ -82,9 +82,9 @@ def test_a_row_that_a_third_of_all_others_refer_to_is_split(skewed, configure, c
         (joined_users.table_join_changes, 3),
     ],
 )
-def test_number_of_shuffles(spark, configure, small_dir, capsys, job, shuffles):
+def test_number_of_shuffles_with_hot_keys(spark, configure, awkward_dir, capsys, job, shuffles):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert plan_of(job(spark, small_dir), capsys).count("Exchange") == shuffles
+    assert plan_of(job(spark, awkward_dir), capsys).count("Exchange") == shuffles
 
 
 @pytest.mark.parametrize("rule", [user_groups.exclusive_groups, user_groups.exclusive_changes])
