@@ -1,8 +1,8 @@
 """Single operators as streaming jobs, from input topics to an output folder.
 
 Each writes its result to ``changes`` or ``table`` under ``output_dir``, and the records it skips
-to ``quarantine``. Unless a job says otherwise, a micro-batch must hold no record older, by
-``seq``, than one of the same key in an earlier micro-batch.
+to ``quarantine``. Unless a job says otherwise, it expects each key's records in ``seq`` order
+across micro-batches, and ignores a record if an earlier micro-batch had the same or a newer one.
 """
 
 from __future__ import annotations

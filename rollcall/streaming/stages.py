@@ -1,7 +1,8 @@
 """Stateful steps that streaming and incremental jobs are put together from.
 
 Each takes the batch and a name for its state. Most work on *net changes*: at most one change per
-key and batch, which is what keeps a burst of updates from multiplying downstream.
+key and batch, which is what keeps a burst of updates from multiplying downstream. A change that
+is not newer than its key's saved one has been delivered twice or overtaken, and has no effect.
 """
 
 from __future__ import annotations
@@ -24,25 +25,25 @@ from rollcall.streaming.state import Batch
 
 GROUP_AND_MEMBER = ("key", "member")
 
-_STAY = ("value", *POSITION, "ts")
+_CHANGE = ("value", *POSITION, "ts")
 
 
 def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
-    """Each named changelog, marked ``is_new``, after its last earlier change of every touched key.
+    """Put each touched key's last earlier change in front of each named changelog.
 
-    A key is touched if any of the changelogs has it. An operator that looks no further back than
-    one change can then run as it does in a batch job.
+    An operator that looks no further back than one change can then run as it does in a batch job.
+    ``is_new`` marks the batch's own changes. A key is touched if any of the changelogs has it.
     """
     states = [batch.state(name, changes, order=POSITION) for name, changes in changelogs.items()]
     pairs = list(zip(states, changelogs.values()))
-    saved_keys = [state.save(latest(new)).select("key") for state, new in pairs]
+    saved_keys = [state.save(latest(changes)).select("key") for state, changes in pairs]
     touched = reduce(DataFrame.union, saved_keys)
-    return [
-        new.withColumn("is_new", F.lit(True)).unionByName(
-            state.before(touched).withColumn("is_new", F.lit(False))
-        )
-        for state, new in pairs
-    ]
+    histories = []
+    for state, changes in pairs:
+        earlier = state.before(touched)
+        new = _newer_than(earlier, changes).select(*changes.columns, F.lit(True).alias("is_new"))
+        histories.append(new.unionByName(earlier.withColumn("is_new", F.lit(False))))
+    return histories
 
 
 def table_join(
@@ -121,7 +122,7 @@ def collected(
 
 def versioned(batch: Batch, name: str, deltas: DataFrame, slices: Slices) -> DataFrame:
     """From all deltas to every version of their groups, continuing those of earlier batches."""
-    deltas = batch.keep(f"{name}-deltas", deltas.select(*GROUP_AND_MEMBER, *_STAY, "replaces"))
+    deltas = batch.keep(f"{name}-deltas", deltas.select(*GROUP_AND_MEMBER, *_CHANGE, "replaces"))
     touched = deltas.select("key")
     net_deltas = latest(deltas.drop("replaces"), GROUP_AND_MEMBER)
     members = batch.state(f"{name}-members", net_deltas, GROUP_AND_MEMBER)
@@ -146,8 +147,7 @@ def folded(
     """
     members = batch.state(f"{name}-members", changes, order=POSITION)
     changes = members.save(changes)
-    earlier = _as_previous(members.before(changes.select("key")))
-    deltas = grouping.regroup(changes.join(earlier, "key", "left"), group_of)
+    deltas = grouping.regroup(_newer_than(members.before(changes.select("key")), changes), group_of)
     sizes = deltas.select("key", grouping.size_change().cast("bigint").alias("size"))
 
     def entry(aggregate: Column) -> Column:
@@ -178,5 +178,12 @@ def _relisted_children(
     return diff_tables(before, after, GROUP_AND_MEMBER).drop("old")
 
 
+def _newer_than(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that lie beyond their key's ``earlier`` one, which is added as ``previous``."""
+    is_newer = F.struct(*POSITION) > F.struct("previous.seq", "previous.sub")
+    compared = look_up(changes, _as_previous(earlier), ["key"], "left")
+    return compared.where(F.col("previous").isNull() | is_newer)
+
+
 def _as_previous(table: DataFrame) -> DataFrame:
     return table.select("key", F.struct("value", *POSITION).alias("previous"))

@@ -48,7 +48,10 @@ def test_a_keyed_table_keeps_every_past_state_through_condensing(spark, tmp_path
     for batch_id in (1, 4, 7, 8, 11):
         assert dict(rows_of(table.rows_before(batch_id))) == states[batch_id]
     assert dict(rows_of(table.read())) == {key: v for key, v in states[-1].items() if v}
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded()}
+    assert len(in_use) == 3
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
 def test_a_partitioned_topic_holds_every_record_in_its_keys_partition(spark, medium_dir):

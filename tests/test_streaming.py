@@ -76,6 +76,24 @@ def test_restarting_after_each_delivery(spark, awkward_tables, awkward_dir, tmp_
     assert_matches_sql(result, sql_of(job), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_lists_to_membership,
+        streams.stream_collect_groups,
+        streams.stream_fold_changes,
+    ],
+)
+def test_delivering_old_records_again_changes_nothing(
+    spark, awkward_tables, awkward_dir, tmp_path, job
+):
+    everything = {name: awkward_tables[name] for name in TOPIC_PAYLOADS}
+    oldest = {name: in_arrival_order(name, rows)[0] for name, rows in everything.items()}
+    for part, tables in enumerate([everything, oldest]):
+        result = job(spark, awkward_data.write(tables, tmp_path / "in", part), f"{tmp_path}/out")
+    assert_matches_sql(result, sql_of(job), awkward_dir)
+
+
 class Deployment:
     """The application's input and output folders."""
 
