@@ -42,8 +42,7 @@ class KeyedTable(BatchFolder):
 
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply at most one change per key, and return the changes as they were stored."""
-        rows = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        stored = self.append(rows.sortWithinPartitions(self.key), batch_id)
+        stored = self.append(_of_batch(changes, batch_id).sortWithinPartitions(self.key), batch_id)
         self._condense(batch_id + 1, stored.schema)
         return stored.drop(_BATCH)
 
@@ -65,6 +64,11 @@ class KeyedTable(BatchFolder):
             rows = self._matching(rows, matching.distinct())
         return latest(rows, self.key, self._order).drop(_BATCH)
 
+    def overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """What merging ``changes`` makes of some of the table's ``rows``."""
+        both = _of_batch(rows, 0).unionByName(_of_batch(changes, 1))
+        return latest(both, self.key, self._order).drop(_BATCH)
+
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last batch needs any more."""
         end = self.next_batch_id()
@@ -105,6 +109,10 @@ class KeyedTable(BatchFolder):
             self.location.publish(_condensed_name(end), rows.orderBy(self.key).write.parquet)
 
 
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+
+
 def _condensed_span(end: int) -> int:
     """How many batches are condensed once ``end`` batches have been written."""
     span = 1

@@ -57,11 +57,12 @@ def table_join(
     """From the net changes of two tables to those of their join, with ``previous``."""
     left_state = batch.state(f"{name}-left", left, order=POSITION)
     right_state = batch.state(f"{name}-right", right, order=right_order)
-    touched = left_state.save(left).select("key").union(right_state.save(right).select("key"))
-    states = (left_state, right_state)
-    before = joins.table_join(*(live(state.before(touched)) for state in states), joiner)
-    after = joins.table_join(*(state.current(touched) for state in states), joiner)
-    return after.join(_as_previous(before), "key", "full")
+    left, right = left_state.save(left), right_state.save(right)
+    touched = left.select("key").union(right.select("key"))
+    old_left, new_left = left_state.around(touched, left)
+    old_right, new_right = right_state.around(touched, right)
+    previous = _as_previous(joins.table_join(old_left, old_right, joiner))
+    return joins.table_join(new_left, new_right, joiner).join(previous, "key", "full")
 
 
 def children_join(
@@ -80,19 +81,12 @@ def children_join(
     relisted = _relisted_children(batch, f"{name}-parents", parents, expansion)
     pairs = batch.state(f"{name}-pairs", relisted, key=["member", "key"])
     targets = batch.state(f"{name}-referenced", referenced, order=POSITION)
-    relisted = pairs.save(relisted)
-    retargeted = targets.save(referenced).select(F.col("key").alias("member"))
-
-    is_listed = F.col("value").isNotNull()
-    touched = (
-        relisted.withColumn("was_listed", ~is_listed)
-        .unionByName(live(pairs.before(retargeted)).withColumn("was_listed", F.lit(True)))
-        .groupBy(*GROUP_AND_MEMBER)
-        .agg(F.bool_and("was_listed").alias("was_listed"), F.bool_and(is_listed).alias("is_listed"))
-    )
-    children = relisted.select("member").union(retargeted).toDF("key")
-    old = targets.before(children).select("key", "value").toDF("member", "old")
-    new = targets.current(children).select("key", "value").toDF("member", "new")
+    relisted, referenced = pairs.save(relisted), targets.save(referenced)
+    retargeted = referenced.select(F.col("key").alias("member"))
+    touched = _touched_pairs(relisted, live(pairs.before(retargeted)))
+    old, new = targets.around(relisted.select("member").union(retargeted).toDF("key"), referenced)
+    old = old.select(F.col("key").alias("member"), F.col("value").alias("old"))
+    new = new.select(F.col("key").alias("member"), F.col("value").alias("new"))
 
     def joined(listed: str, target: str) -> Column:
         is_joined = F.col(listed) & F.col(target).isNotNull()
@@ -116,8 +110,8 @@ def collected(
     members = batch.state(name, deltas, GROUP_AND_MEMBER)
     saved = members.save(deltas)
     touched = saved.groupBy("key").agg(F.count("*").alias("n_deltas"), *summaries)
-    lists = grouping.collect_members(members.current(saved.select("key")), order)
-    return touched.join(lists, "key", "left")
+    _, current = members.around(saved.select("key"), saved)
+    return touched.join(grouping.collect_members(current, order), "key", "left")
 
 
 def versioned(batch: Batch, name: str, deltas: DataFrame, slices: Slices) -> DataFrame:
@@ -173,9 +167,20 @@ def _relisted_children(
         return pairs.toDF(*GROUP_AND_MEMBER, "value")
 
     state = batch.state(name, parents, order=POSITION)
-    touched = state.save(parents).select("key")
-    before, after = pairs_of(state.before(touched)), pairs_of(state.current(touched))
-    return diff_tables(before, after, GROUP_AND_MEMBER).drop("old")
+    parents = state.save(parents)
+    before, after = state.around(parents.select("key"), parents)
+    return diff_tables(pairs_of(before), pairs_of(after), GROUP_AND_MEMBER).drop("old")
+
+
+def _touched_pairs(relisted: DataFrame, standing: DataFrame) -> DataFrame:
+    """Whether each pair ``was_listed`` and ``is_listed``. A standing pair stays unless relisted."""
+    is_listed = F.col("value").isNotNull()
+    return (
+        relisted.withColumn("was_listed", ~is_listed)
+        .unionByName(standing.withColumn("was_listed", F.lit(True)))
+        .groupBy(*GROUP_AND_MEMBER)
+        .agg(F.bool_and("was_listed").alias("was_listed"), F.bool_and(is_listed).alias("is_listed"))
+    )
 
 
 def _newer_than(earlier: DataFrame, changes: DataFrame) -> DataFrame:

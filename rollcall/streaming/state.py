@@ -30,14 +30,16 @@ class State:
         """The last rows saved by earlier batches, tombstones included."""
         return self.table.rows_before(self.batch_id, self.schema, matching)
 
-    def current(self, matching: DataFrame) -> DataFrame:
-        """The live rows, once this batch has saved its changes."""
-        return live(self.table.rows_before(self.batch_id + 1, self.schema, matching))
-
     def save(self, changes: DataFrame) -> DataFrame:
         """Store at most one change per key, and return the changes as stored."""
         return self.table.merge(changes, self.batch_id)
 
+    def around(self, matching: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The live rows before and after the ``saved`` changes, which ``matching`` must cover."""
+        before = self.before(matching)
+        after = self.table.overlay(before, saved) if self.batch_id else saved
+        return live(before), live(after)
+
     def refresh(self, scope: DataFrame, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only live rows within ``scope``. Returns the changes, with ``op``."""
         differences = diff_tables(live(self.before(scope)), rows, self.table.key)
