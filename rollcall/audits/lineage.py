@@ -96,7 +96,7 @@ def trace_input_records(log: DataFrame, configs: DataFrame) -> DataFrame:
             F.col("topic").alias("label"),
         )
     )
-    return summarise_descendants(cut_lineage(nodes)).select(
+    return summarise_descendants(nodes).select(
         "node.*",
         "n_descendants",
         F.col("weight").alias("n_outputs"),

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.functions.payloads import Payload
 from rollcall.functions.times import SECOND
 from rollcall.plans import archive, bulk_load, user_groups
 from rollcall.plans.index import all_jobs
@@ -62,16 +63,10 @@ def _group_changes(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Follow both input topics and publish the groups as they change."""
     spark, app, step = build_session(), _application(options), _STEPS[options.rule]
-    if options.kafka:
-        lists, users = (
-            kafka.as_topic(kafka.read_kafka(spark, options.kafka, [name], streaming=True), payload)
-            for name, payload in ((options.lists, ID_LIST), (options.users, USER))
-        )
-        forward = partial(send, servers=options.kafka, topic=GROUPS_TOPIC)
-        query = continuous.start_on(lists, users, options.output, app, step, forward)
-    else:
-        query = continuous.start(spark, options.lists, options.users, options.output, app, step)
-    query.awaitTermination()
+    lists = _followed_topic(spark, options, options.lists, ID_LIST)
+    users = _followed_topic(spark, options, options.users, USER)
+    forward = partial(send, servers=options.kafka, topic=GROUPS_TOPIC) if options.kafka else None
+    continuous.start_on(lists, users, options.output, app, step, forward).awaitTermination()
 
 
 def _catch_up(options: Namespace) -> None:
@@ -83,7 +78,7 @@ def _catch_up(options: Namespace) -> None:
 
 def _materialize(options: Namespace) -> None:
     """Follow a topic of groups and keep a table of their current state."""
-    rosters = Topic.read(build_session(), options.topic, ROSTER, streaming=True)
+    rosters = _followed_topic(build_session(), options, options.topic, ROSTER)
     start_materialize(_application(options), rosters, options.output).awaitTermination()
 
 
@@ -105,12 +100,14 @@ def _compact(options: Namespace) -> None:
 
 
 def _report(options: Namespace) -> None:
-    """Run a ready-made job on a data folder, and save or show its result."""
-    result = all_jobs()[options.name](build_session(), options.data)
-    if options.output:
-        ReplacedFolder(result.sparkSession, options.output).replace(result)
+    """Run a ready-made job on a data folder, and write or show its result."""
+    job, spark = all_jobs()[options.name], build_session()
+    if not options.output:
+        job(spark, options.data).show(truncate=60)
+    elif "output_dir" in inspect.signature(job).parameters:
+        job(spark, options.data, output_dir=options.output)
     else:
-        result.show(truncate=60)
+        ReplacedFolder(spark, options.output).replace(job(spark, options.data))
 
 
 def _list(options: Namespace) -> None:
@@ -129,6 +126,14 @@ def _application(options: Namespace) -> Application:
     )
 
 
+def _followed_topic(spark: SparkSession, options: Namespace, topic: str, payload: Payload) -> Topic:
+    if options.kafka:
+        rows = kafka.read_kafka(spark, options.kafka, [topic], streaming=True)
+        return kafka.as_topic(rows, payload)
+    limit = {"maxBytesPerTrigger": options.max_batch_bytes} if options.max_batch_bytes else {}
+    return Topic.read(spark, topic, payload, streaming=True, **limit)
+
+
 def _broker_log(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
         return kafka.as_broker_log(kafka.read_kafka(spark, options.kafka, options.topic))
@@ -154,14 +159,13 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, _inputs, _output, _streaming)
     stream.add_argument("--rule", choices=_STEPS, default="exclusive")
-    stream.add_argument("--kafka", metavar="SERVERS", help="read and publish on Kafka")
 
     catch_up = command("catch-up", _catch_up, _inputs, _output)
     catch_up.add_argument("--rule", choices=_TABLE_RULES, default="exclusive")
     catch_up.add_argument("--up-to", type=int, metavar="SEQ", help="leave later records for later")
 
     materialize = command("materialize", _materialize, _output, _streaming)
-    materialize.add_argument("--topic", required=True, help="folder of the groups topic")
+    materialize.add_argument("--topic", required=True, help="topic of groups")
 
     load = command("import", _import, _output)
     load.add_argument("--files", required=True, help="folder of text files")
@@ -175,7 +179,7 @@ def _parser() -> ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the list command")
     report.add_argument("--data", required=True, help="data folder")
-    report.add_argument("--output", help="folder for the result")
+    report.add_argument("--output", help="folder to write to, instead of showing the first rows")
 
     command("list", _list)
     return parser
@@ -202,6 +206,11 @@ def _streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="folder for checkpoints and state")
     parser.add_argument("--application-id", default="default", help="a new id replays all input")
     parser.add_argument("--until-caught-up", action="store_true", help="stop at the input's end")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--kafka", metavar="SERVERS", help="topics are on Kafka, not in folders")
+    source.add_argument(
+        "--max-batch-bytes", type=int, help="per topic; its files must have been written in order"
+    )
     _interval(parser)
     _strictness(parser)
 

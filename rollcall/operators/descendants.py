@@ -21,10 +21,10 @@ _SUMMARY = ("n_nodes", "weight", "deepest")
 def summarise_descendants(nodes: DataFrame) -> DataFrame:
     """Summarise the descendants of each node that ``is_chosen``.
 
-    ``nodes`` has ``node``, ``parent``, ``is_chosen``, ``weight`` and ``label``, and is read more
-    than once. The result has ``node``, ``n_descendants``, their summed ``weight``, the greatest
-    ``depth`` and the lowest ``label`` there, which is the node's own if it has no descendants.
-    On a loop, each descendant counts once, and no node is its own descendant.
+    ``nodes`` has ``node``, ``parent``, ``is_chosen``, ``weight`` and ``label``. The result has
+    ``node``, ``n_descendants``, their summed ``weight``, the greatest ``depth`` and the lowest
+    ``label`` there, which is the node's own if it has no descendants. On a loop, each descendant
+    counts once, and no node is its own descendant.
     """
     is_chosen = F.col("is_chosen")
     # A chosen node's zone is itself and all that lies below it, down to the next chosen nodes.
@@ -33,23 +33,19 @@ def summarise_descendants(nodes: DataFrame) -> DataFrame:
         F.when(~is_chosen, F.col("parent")).alias("parent"),
         F.lit(1).alias("length"),
         F.when(is_chosen, F.col("node")).alias("label"),
-    )
-    zones = find_roots(links).where(F.col("root").isNotNull())
-    members = zones.join(nodes, "node").select(
-        F.col("root").alias("node"),
-        F.lit(1).alias("n_nodes"),
+        F.when(is_chosen, F.col("parent")).alias("above_zone"),
+        F.col("label").alias("own_label"),
         "weight",
-        F.struct((-F.col("distance")).alias("height"), "label").alias("deepest"),
     )
-    chosen = nodes.where(is_chosen)
-    nesting, n_nested = cut_and_count(
-        chosen.join(zones.withColumnRenamed("node", "parent"), "parent").select(
-            "node", F.col("root").alias("parent"), (F.col("distance") + 1).alias("length")
-        )
-    )
-    summaries = _merged(members)
-    if n_nested:
-        summaries = _with_nested_zones(summaries, nesting)
+    zones = find_roots(links).where(F.col("root").isNotNull())
+    itself = F.struct((-F.col("distance")).alias("height"), F.col("own_label").alias("label"))
+    summaries = _merged(zones.select("root", F.lit(1), "weight", itself).toDF("node", *_SUMMARY))
+    chosen = zones.where(F.col("distance") == 0)
+    nested = chosen.select("node", F.col("above_zone").alias("parent")).dropna(subset="parent")
+    if not nested.isEmpty():
+        above = zones.select(F.col("node").alias("parent"), "root", "distance")
+        nesting = nested.join(above, "parent").select("node", "root", F.col("distance") + 1)
+        summaries = _with_nested_zones(summaries, nesting.toDF("node", "parent", "length"))
     return summaries.join(chosen.select("node", F.col("weight").alias("own")), "node").select(
         "node",
         (F.col("n_nodes") - 1).alias("n_descendants"),
@@ -60,6 +56,7 @@ def summarise_descendants(nodes: DataFrame) -> DataFrame:
 
 
 def _with_nested_zones(summaries: DataFrame, links: DataFrame) -> DataFrame:
+    links = cut_lineage(links)
     loops = _loops(links)
     if loops is None:
         return _summed_up_trees(summaries, links)

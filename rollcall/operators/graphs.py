@@ -12,9 +12,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.lookups import look_up
 from rollcall.session import cut_and_count, cut_lineage
 
 _FEW_OPEN = 1 / 8
+_PATH = ("parent", "length", "label", "distance")
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,13 +24,11 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per node, with ``length``, that of the link to its parent, and a
     ``label``. The result gives each ``node`` the label of its ``root`` and the ``distance`` to it.
-    Both are null if the chain runs into a loop.
+    Both are null if the chain runs into a loop. Further columns are kept.
     """
     # Each path leads from a node to an ancestor and knows that ancestor's own link. Appending the
     # path that starts there doubles the reach.
-    paths = links.select(
-        "node", "parent", "length", "label", F.lit(0).cast("bigint").alias("distance")
-    )
+    paths = links.withColumn("distance", F.lit(0).cast("bigint"))
     is_open = F.col("parent").isNotNull()
     paths, n_open = cut_and_count(paths, is_open)
     finished, reachable, n_at_last_pruning = [], paths.limit(0), n_open
@@ -47,24 +47,22 @@ def find_roots(links: DataFrame) -> DataFrame:
             # The shortest open chain that has an end always reaches it, so only loops are left.
             break
     return reduce(DataFrame.unionByName, finished, paths).select(
-        "node",
+        *links.drop(*_PATH).columns,
         F.when(~is_open, F.col("label")).alias("root"),
         F.when(~is_open, F.col("distance")).alias("distance"),
     )
 
 
 def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
-    fields = ("parent", "length", "label", "distance")
-    onward = known.select(F.col("node").alias("parent"), F.struct(*fields).alias("onward"))
-    found = F.col("onward").isNotNull()
-    further = F.zeroifnull(F.col("length") + F.col("onward.distance"))
-    return paths.join(onward, "parent", "left").select(
-        "node",
-        "onward.parent",
-        "onward.length",
-        F.when(found, F.col("onward.label")).otherwise(F.col("label")).alias("label"),
-        (F.col("distance") + further).alias("distance"),
-    )
+    onward = F.col("onward")
+    extended = {
+        "parent": onward["parent"],
+        "length": onward["length"],
+        "label": F.when(onward.isNull(), F.col("label")).otherwise(onward["label"]),
+        "distance": F.col("distance") + F.zeroifnull(F.col("length") + onward["distance"]),
+    }
+    starts = known.select(F.col("node").alias("parent"), F.struct(*_PATH).alias("onward"))
+    return look_up(paths, starts, ["parent"], "left").withColumns(extended).select(paths.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -160,7 +160,8 @@ def _fan_out(of_targets: DataFrame, of_referrers: DataFrame, slices: Slices) ->
     A target's changes are numbered, so a referring row lives through a range of numbers. Joining
     on blocks of numbers keeps the work in proportion to the result, however hot the target is.
     """
-    lives = Ordering(["key"], POSITION, slices).following(of_referrers, end=F.col("number"))
+    with_changes_ahead = of_referrers.where(F.col("number") < F.col("n_changes"))
+    lives = Ordering(["key"], POSITION, slices).following(with_changes_ahead, end=F.col("number"))
     lives = lives.where(F.col("right").isNotNull()).select(
         "target",
         "key",

@@ -5,7 +5,7 @@ from rollcall.plans.index import all_jobs
 from rollcall.sinks.batches import ReplacedFolder
 from rollcall.streaming.catch_up import GroupStore
 from rollcall.streaming.operators import materialized_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 GROUP = '[{"id":"a","name":"Ann","group":"g"}]'
 
@@ -37,7 +37,7 @@ def test_catching_up(spark, inputs, tmp_path):
 
 
 def test_a_consumer_reads_what_the_stream_publishes(spark, inputs, tmp_path):
-    common = f"--state {tmp_path}/state --until-caught-up"
+    common = f"--state {tmp_path}/state --until-caught-up --max-batch-bytes 1000"
     run(f"stream {inputs} --output {tmp_path} {common} --application-id producer")
     run(f"materialize --topic {tmp_path}/user-groups --output {tmp_path}/view {common}")
     table = materialized_table(spark, f"{tmp_path}/view").read()
@@ -57,3 +57,10 @@ def test_reports_are_listed_and_shown(spark, awkward_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     run(f"report count_records --data {awkward_dir}")
     assert "unconfigured" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["removed_keys", "membership_history"])
+def test_reports_are_written(spark, awkward_dir, tmp_path, name):
+    run(f"report {name} --data {awkward_dir} --output {tmp_path}")
+    written = ReplacedFolder(spark, str(tmp_path)).read()
+    assert_rows(written, rows_of(all_jobs()[name](spark, awkward_dir)))
