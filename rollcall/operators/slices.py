@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType
 MAX_UNSLICED_ROWS = "spark.rollcall.maxUnslicedRows"
 """The setting for how many input rows one task may be left with if they all share a key."""
 
-_DEFAULT_MAX_UNSLICED_ROWS = 200_000
+# Low, because a single record can hold a list of tens of thousands of entries.
+_DEFAULT_MAX_UNSLICED_ROWS = 10_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 16

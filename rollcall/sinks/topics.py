@@ -70,7 +70,8 @@ class PartitionedTopic(BatchFolder):
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append records in ``seq`` order, continuing each partition's offsets."""
-        self._check_partition_count()
+        # Another count would move keys to other partitions and break their order.
+        self.location.pin("partitions", self.partitions)
         partition = partition_of(F.col("msg_key"), F.col("seq"), self.partitions)
         records = rows.select("seq", partition.alias("partition_no"), "ts", "msg_key", "msg_value")
         ordering = Ordering(["partition_no"], ["seq"], Slices.sample(records, "seq"))
@@ -90,12 +91,6 @@ class PartitionedTopic(BatchFolder):
         lengths = dict(self.read().groupBy("partition_no").count().take(self.partitions))
         return [lengths.get(partition, 0) for partition in range(self.partitions)]
 
-    def _check_partition_count(self) -> None:
-        """Another count would move keys to other partitions and break their order."""
-        created_with = self.location.remember("partitions", self.partitions)
-        if created_with != self.partitions:
-            raise ValueError(f"{self.path} has {created_with} partitions, not {self.partitions}")
-
 
 class TopicSet:
     """One topic folder, ``topic=NAME``, for each value of the rows' ``topic`` column."""

@@ -36,6 +36,9 @@ class Topic:
         records = read_parquet(spark, path, RECORD_SCHEMA, recursiveFileLookup=True, **options)
         return cls(records, payload)
 
+    def where(self, condition: Column) -> Topic:
+        return Topic(self.records.where(condition), self.payload)
+
     def unparsed(self) -> Topic:
         """The same records, with any text counting as a value."""
         return Topic(self.records)
@@ -54,8 +57,7 @@ class Topic:
 
     def rejected(self) -> DataFrame:
         """All other records, with the ``reason``."""
-        rejected = self.records.where(F.col("msg_key").isNull() | self._is_malformed())
-        return Topic(rejected, self.payload).with_reason()
+        return self.where(F.col("msg_key").isNull() | self._is_malformed()).with_reason()
 
     def with_reason(self) -> DataFrame:
         """Every record with the ``reason`` to reject it, which is null if there is none."""

@@ -65,15 +65,21 @@ class Location:
             draft.move_to(target)
         return target
 
-    def remember(self, setting: str, value: int) -> int:
-        """Note a number in this folder unless one is noted already, and return the one that is."""
+    def remember(self, setting: str, value: object) -> str:
+        """Note a short value in this folder unless one is noted, and return the one that is."""
         if self.recall(setting) is None:
             (self / f"_{setting}-{value}").make_folder()
         return self.recall(setting)
 
-    def recall(self, setting: str) -> int | None:
+    def recall(self, setting: str) -> str | None:
         prefix = f"_{setting}-"
-        return next((int(name.removeprefix(prefix)) for name in self.names(prefix)), None)
+        return next((name.removeprefix(prefix) for name in self.names(prefix)), None)
+
+    def pin(self, setting: str, value: object) -> None:
+        """Refuse a value other than the one this folder was first used with."""
+        noted = self.remember(setting, value)
+        if noted != str(value):
+            raise ValueError(f"{self.path} was made with {setting} {noted}, not {value}")
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -50,6 +50,9 @@ class Application:
     until_caught_up: bool = False
     strict: bool = False
 
+    def home(self, spark: SparkSession) -> Location:
+        return Location(spark, self.state_dir) / self.application_id
+
     def start(
         self,
         stream: DataFrame,
@@ -58,8 +61,9 @@ class Application:
     ) -> StreamingQuery:
         """Have ``process`` write the new and updated rows of each micro-batch to ``outputs``."""
         spark = stream.sparkSession
-        home = Location(spark, self.state_dir) / self.application_id
-        first_output = home.remember("first-output", max(out.next_batch_id() for out in outputs))
+        home = self.home(spark)
+        next_output = max(output.next_batch_id() for output in outputs)
+        first_output = int(home.remember("first-output", next_output))
 
         def process_once(rows: DataFrame, number: int) -> None:
             rows.persist()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.payloads import encode
-from rollcall.session import cut_lineage, empty_frame
+from rollcall.session import empty_frame
 from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sinks.quarantine import set_aside
@@ -19,6 +20,21 @@ from rollcall.streaming.user_groups import Step, exclusive_step
 from rollcall.users import GROUPS_TOPIC, LISTS_TOPIC, USERS_TOPIC
 
 _CHANGE_SCHEMA = "key string, value string, op string"
+_HIGHEST_SEQ = 2**63 - 1
+
+
+class Position(NamedTuple):
+    """The last ``seq`` read of each topic, if any. One topic may lag behind the other."""
+
+    lists: int | None
+    users: int | None
+
+    @classmethod
+    def parse(cls, text: str) -> Position:
+        return cls(*(int(seq) if seq else None for seq in text.split("_")))
+
+    def __str__(self) -> str:
+        return "_".join("" if seq is None else str(seq) for seq in self)
 
 
 @dataclass(frozen=True)
@@ -38,37 +54,50 @@ class GroupStore:
         """Each group's ``key`` and, as ``value``, the JSON array of its users."""
         return KeyedTable(self.spark, f"{self.path}/{GROUPS_TOPIC}")
 
-    def position(self) -> int | None:
-        """The highest ``seq`` that the table reflects."""
+    def position(self) -> Position:
+        """How far the table reflects the input."""
         last_run = self.table.next_batch_id() - 1
-        return None if last_run < 0 else self._run_folder(last_run).recall("position")
+        if last_run < 0:
+            return Position(None, None)
+        return Position.parse(self._run_folder(last_run).recall("position"))
 
     def catch_up(self, lists: Topic, users: Topic, up_to: int | None = None) -> DataFrame:
         """Apply the records after the saved position, up to a ``seq`` if one is given.
 
         Returns the groups whose content changed, with ``op``. With no new records, nothing changes.
         """
+        Location(self.spark, self.path).pin("rule", self.step.__name__)
         changes = empty_frame(self.spark, _CHANGE_SCHEMA)
-        positions = lists.records.select("seq").union(users.records.select("seq"))
-        (newest,) = positions.where(_between(self.position(), up_to)).agg(F.max("seq")).first()
-        while newest is not None and (self.position() is None or self.position() < newest):
-            changes = changes.unionByName(self._run(lists, users, newest))
-        return changes
-
-    def _run(self, lists: Topic, users: Topic, newest: int) -> DataFrame:
-        run = self.table.next_batch_id()
-        is_new = _between(self.position(), self._run_folder(run).remember("position", newest))
-        lists, users = (Topic(t.records.where(is_new), t.payload) for t in (lists, users))
+        unfinished = self._run_folder(self.table.next_batch_id()).recall("position")
+        if unfinished:
+            changes = self._run(lists, users, Position.parse(unfinished))
+        start = self.position()
+        end = Position(_last_seq(lists, start.lists, up_to), _last_seq(users, start.users, up_to))
+        return changes if end == start else changes.unionByName(self._run(lists, users, end))
+
+    def _run(self, lists: Topic, users: Topic, end: Position) -> DataFrame:
+        run, start = self.table.next_batch_id(), self.position()
+        self._run_folder(run).remember("position", end)
+        lists = lists.where(_between(start.lists, end.lists))
+        users = users.where(_between(start.users, end.users))
         quarantine = BatchFolder(self.spark, f"{self.path}/quarantine")
         set_aside({LISTS_TOPIC: lists, USERS_TOPIC: users}, quarantine, batch_id=run)
-        groups = self.step(Batch(f"{self.path}/state", run, run), lists, users)
-        groups = cut_lineage(groups.select("key", encode(F.col("value")).alias("value")))
+        batch = Batch(f"{self.path}/state", number=run, output_id=run)
+        groups = self.step(batch, lists, users).select("key", encode(F.col("value")).alias("value"))
+        groups = batch.keep("touched-groups", groups)
         return State(self.table, groups.schema, run).refresh(groups.select("key"), groups)
 
     def _run_folder(self, run: int) -> Location:
         return BatchFolder(self.spark, f"{self.path}/runs").batch(run)
 
 
-def _between(after: int | None, up_to: int | None) -> Column:
-    seq, always = F.col("seq"), F.lit(True)
-    return (always if after is None else seq > after) & (always if up_to is None else seq <= up_to)
+def _last_seq(topic: Topic, after: int | None, up_to: int | None) -> int | None:
+    new = topic.where(_between(after, _HIGHEST_SEQ if up_to is None else up_to))
+    (last,) = new.records.agg(F.max("seq")).first()
+    return after if last is None else last
+
+
+def _between(after: int | None, last: int | None) -> Column:
+    """Beyond one position and within another. None lies before all records."""
+    is_within = F.lit(False) if last is None else F.col("seq") <= last
+    return is_within if after is None else is_within & (F.col("seq") > after)

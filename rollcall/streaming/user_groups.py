@@ -104,6 +104,7 @@ def start_on(
     def records_of(batch: Batch, new_lists: Topic, new_users: Topic) -> DataFrame:
         return net_records(step(batch, new_lists, new_users), batch, member_count())
 
+    app.home(lists.records.sparkSession).pin("rule", step.__name__)
     topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC, forward)
 
@@ -127,6 +128,7 @@ def start_uncollapsed(
         deltas = map_members(regroup(joined, group_of), encode)
         return version_records(stages.versioned(batch, "groups", deltas, slices))
 
+    app.home(lists.records.sparkSession).pin("rule", "uncollapsed")
     topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC)
 

@@ -78,7 +78,7 @@ def test_appends_continue_each_partitions_log(spark, many_tasks, tmp_path):
     for rows in logs.values():
         assert [row["log_offset"] for row in rows] == list(range(len(rows)))
         assert rows == sorted(rows, key=lambda row: row["seq"])
-    with pytest.raises(ValueError, match="3 partitions"):
+    with pytest.raises(ValueError, match="partitions 3, not 4"):
         PartitionedTopic(spark, str(tmp_path), partitions=4).append(topic(spark, []).records)
 
 

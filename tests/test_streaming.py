@@ -3,6 +3,7 @@
 import json
 import random
 import zlib
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -236,10 +237,20 @@ def test_scheduled_runs_need_only_the_new_records(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_after_publishing(patch, "members")
         run(10, *moves)
-    assert (store.position(), table()) == (5, {"g1": ["a"], "g2": ["b"], "g3": ["c"]})
+    assert (store.position(), table()) == ((5, 2), {"g1": ["a"], "g2": ["b"], "g3": ["c"]})
 
     assert run(10, *moves, user("c", "C")) == [("g1", "delete"), ("g2", "update"), ("g3", "update")]
     files = set(tmp_path.glob("store/**/*"))
     assert run(10, *moves, user("c", "C")) == []
     assert set(tmp_path.glob("store/**/*")) == files
-    assert (store.position(), table()) == (13, {"g2": ["b", "a"], "g3": ["C"]})
+    assert (store.position(), table()) == ((12, 13), {"g2": ["b", "a"], "g3": ["C"]})
+
+
+def test_a_scheduled_run_picks_up_a_topic_that_lags(deployment):
+    store = GroupStore(deployment.spark, f"{deployment.folder}/store")
+    for changes in ({9: ("g", ["a"])}, {-3: user("a")}):
+        awkward_data.write(application_tables(changes), deployment.folder, part=min(changes))
+        changed = store.catch_up(*deployment.topics())
+    assert_rows(changed, [("g", "insert")], "key", "op")
+    with pytest.raises(ValueError, match="made with rule"):
+        replace(store, step=user_groups.composite_step).catch_up(*deployment.topics())
