@@ -197,6 +197,16 @@ def stream_drop_redelivered(
     return TopicSet(spark, topics_dir).read(LOG_SCHEMA).select(*ADDRESS, "appended_at", "msg_value")
 
 
+def stream_count_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The stored running totals of each topic's records, tombstones and bytes."""
+    app, output_dir = _catching_up(spark, output_dir)
+    log = Catalog(spark, data_dir).broker_log(streaming=True)
+    broker.start_count_records(app, log, output_dir).awaitTermination()
+    return broker.read_record_counts(spark, output_dir)
+
+
 def stream_send_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from rollcall.plans.joined_users_sql import TABLE_JOIN_CHANGES
 from rollcall.plans.member_groups_sql import COLLECT_GROUP_CHANGES
 from rollcall.plans.memberships_sql import LISTS_TO_MEMBERSHIP
 from rollcall.plans.races_sql import TIMED_MENTIONS
+from rollcall.plans.traffic_sql import COUNT_RECORDS
 from rollcall.plans.user_groups_sql import (
     USER_GROUPS,
     USER_GROUPS_CHANGES,
@@ -79,6 +80,8 @@ QUALIFY msg_value IS DISTINCT FROM lag(msg_value) OVER (PARTITION BY msg_key ORD
 
 STREAM_DROP_REDELIVERED = f"SELECT * EXCLUDE n_copies FROM ({DROP_REDELIVERED})"
 
+STREAM_COUNT_RECORDS = f"SELECT * EXCLUDE n_keyless FROM ({COUNT_RECORDS}) WHERE n_records > 0"
+
 STREAM_SEND_RATE = f"""{BROKER}
 SELECT topic, window_start, count(*) AS n_records, count(*) - count(msg_value) AS n_tombstones,
        coalesce(sum(strlen(msg_value)), 0)::BIGINT AS value_bytes

@@ -5,7 +5,7 @@ There are two rules for who is a member:
 **exclusive**
     A user is in one group at most. The last list to name a user claims them, and a removal from
     any list unmaps them. A user who is added to a new group before the old one drops them
-    therefore ends up in neither; :mod:`rollcall.plans.races` finds such cases.
+    therefore ends up in neither; :mod:`rollcall.audits.races` finds such cases.
 
 **composite**
     Memberships are keyed by group and user. A user may be in several groups, and the order

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,20 +18,24 @@ from rollcall.streaming.state import Batch
 
 QUARTER_HOUR = timedelta(minutes=15)
 
-_RATE_SCHEMA = (
-    "topic string, window_start timestamp, "
-    "value struct<n_records: bigint, n_tombstones: bigint, value_bytes: bigint>"
-)
+_COUNTS = "value struct<n_records: bigint, n_tombstones: bigint, value_bytes: bigint>"
 
 
-def read_send_rates(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The counts that :func:`start_send_rate` has stored so far."""
-    rates = _send_rate_table(spark, output_dir).read(StructType.fromDDL(_RATE_SCHEMA))
-    return rates.select("topic", "window_start", "value.*")
+def start_count_records(
+    app: Application, log: DataFrame, output_dir: str, lateness: timedelta = DAY
+) -> StreamingQuery:
+    """Keep a stored table of each topic's records, tombstones and bytes so far.
+
+    A record is remembered, so that it counts once, until the stream is ``lateness`` past it. One
+    that arrives later than that is missed.
+    """
+    counts = _sizes(log, lateness).groupBy("topic").agg(_counts())
+    return _keep_table(app, counts, output_dir)
 
 
-def _send_rate_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/table", key=["topic", "window_start"])
+def read_record_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What :func:`start_count_records` has stored so far."""
+    return _read_table(spark, output_dir, f"topic string, {_COUNTS}")
 
 
 def start_send_rate(
@@ -42,26 +46,19 @@ def start_send_rate(
     slide: timedelta = QUARTER_HOUR,
     lateness: timedelta = DAY,
 ) -> StreamingQuery:
-    """Keep a stored table of each topic's records, tombstones and bytes in sliding windows.
-
-    State is released once the stream is ``lateness`` past it; a record later than that is missed.
-    """
-    table = _send_rate_table(log.sparkSession, output_dir)
-    value_bytes = F.col("value_bytes")
-    counts = F.struct(
-        F.count("*").alias("n_records"),
-        F.count_if(value_bytes.isNull()).alias("n_tombstones"),
-        F.sum(F.zeroifnull(value_bytes)).alias("value_bytes"),
-    )
+    """Like :func:`start_count_records`, but in sliding windows of ``appended_at``."""
     rates = (
-        log.select(*ADDRESS, "appended_at", F.octet_length("msg_value").alias("value_bytes"))
-        .withWatermark("appended_at", duration(lateness))
-        .dropDuplicates([*ADDRESS, "appended_at"])
+        _sizes(log, lateness)
         .groupBy("topic", F.window("appended_at", duration(window), duration(slide)))
-        .agg(counts.alias("value"))
+        .agg(_counts())
         .select("topic", F.col("window.start").alias("window_start"), "value")
     )
-    return app.start(rates, lambda rows, batch: table.merge(rows, batch.output_id), [table])
+    return _keep_table(app, rates, output_dir)
+
+
+def read_send_rates(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What :func:`start_send_rate` has stored so far."""
+    return _read_table(spark, output_dir, f"topic string, window_start timestamp, {_COUNTS}")
 
 
 def start_drop_redelivered(app: Application, log: DataFrame, output_dir: str) -> StreamingQuery:
@@ -84,3 +81,35 @@ def start_drop_redelivered(app: Application, log: DataFrame, output_dir: str) ->
         topics.append(first.orderBy(*ADDRESS), batch.output_id)
 
     return app.start(deliveries.unionByName(records, allowMissingColumns=True), pass_on, [topics])
+
+
+def _sizes(log: DataFrame, lateness: timedelta) -> DataFrame:
+    return (
+        log.select(*ADDRESS, "appended_at", F.octet_length("msg_value").alias("value_bytes"))
+        .withWatermark("appended_at", duration(lateness))
+        .dropDuplicates([*ADDRESS, "appended_at"])
+    )
+
+
+def _counts() -> Column:
+    return F.struct(
+        F.count("*").alias("n_records"),
+        F.count_if(F.col("value_bytes").isNull()).alias("n_tombstones"),
+        F.sum(F.zeroifnull("value_bytes")).alias("value_bytes"),
+    ).alias("value")
+
+
+def _keep_table(app: Application, counts: DataFrame, output_dir: str) -> StreamingQuery:
+    table = _table(counts.sparkSession, output_dir, counts.schema)
+    return app.start(counts, lambda rows, batch: table.merge(rows, batch.output_id), [table])
+
+
+def _read_table(spark: SparkSession, output_dir: str, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    table = _table(spark, output_dir, schema)
+    return table.read(schema).select(*table.key, "value.*")
+
+
+def _table(spark: SparkSession, output_dir: str, schema: StructType) -> KeyedTable:
+    key = [name for name in schema.fieldNames() if name != "value"]
+    return KeyedTable(spark, f"{output_dir}/table", key)

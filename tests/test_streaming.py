@@ -19,7 +19,7 @@ from rollcall.streaming import operators, user_groups
 from rollcall.streaming.application import Application
 from rollcall.streaming.catch_up import GroupStore
 from tests import awkward_data
-from tests.builders import application_tables, records, user
+from tests.builders import application_tables, at, records, user
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.jobs import sql_of
 
@@ -63,6 +63,7 @@ def shuffled(name, rows):
         (streams.stream_collect_groups, in_arrival_order),
         (streams.stream_table_join, in_arrival_order),
         (streams.stream_drop_redelivered, in_arrival_order),
+        (streams.stream_count_records, in_arrival_order),
         (streams.stream_send_rate, in_arrival_order),
         (streams.stream_conflate_changes, shuffled),
         (streams.materialize, shuffled),
@@ -186,6 +187,37 @@ def test_sparks_own_state_survives_a_batch_whose_output_exists(spark, tmp_path,
     assert set(rows_of(published, "seq", "msg_value")) == {(6, "newest")}
 
 
+def test_published_batches_are_forwarded_at_least_once(deployment):
+    deployment.deliver(user("a"), ("g", ["a"]))
+    app, forwarded = Application(f"{deployment.folder}/state", until_caught_up=True), []
+
+    def forward(published):
+        forwarded.append(rows_of(published, "seq", "msg_key"))
+        if len(forwarded) == 1:
+            raise OSError("made-up outage")
+
+    def run():
+        topics, output_dir = deployment.topics(streaming=True), str(deployment.folder)
+        user_groups.start_on(*topics, output_dir, app, forward=forward).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="outage"):
+        run()
+    run()
+    assert forwarded == [[(0, "g")], [(0, "g")]]
+    assert deployment.published() == [("g", ["a"])]
+
+
+def test_a_move_between_partitions_needs_no_shared_order(spark, tmp_path):
+    # Offsets restart in each partition, and the one with the earlier half of the move lags.
+    joins_new_group = [(0, 1, at(30), "g2", '["a"]')]
+    leaves_old_group = [(0, 0, at(10), "g1", '["a"]'), (1, 0, at(20), "g1", "[]")]
+    awkward_data.write({"user_records": records([user("a")])}, tmp_path)
+    for part, lists in enumerate([joins_new_group, leaves_old_group]):
+        data_dir = awkward_data.write({"user_lists": lists}, tmp_path, part)
+        groups = streams.user_groups_unordered_stream(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(groups, [("g2", 1)], "group_id", "n_members")
+
+
 def test_a_new_application_id_replays_all_input(deployment):
     deployment.deliver(user("a"), ("g", ["a"]))
     for application_id in ("first", "first", "second"):

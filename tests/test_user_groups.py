@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import user_groups
 from rollcall.sinks.batches import ReplacedFolder
+from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import MalformedPayloadError, Topic
 from tests import awkward_data, replay
 from tests.builders import application_tables, application_topics, user
@@ -42,6 +43,16 @@ def test_a_thousand_users_each_move_on_to_the_next_group(spark, rule):
     assert table_of(rule, spark, changes) == {f"g{n + 1}": [f"u{n}"] for n in numbers}
 
 
+def test_composite_groups_ignore_the_order_between_keys(spark, awkward_dir):
+    data = Catalog(spark, awkward_dir)
+    topics = [data.topic("user_lists"), data.topic("user_records")]
+    key_by_key = F.hash("msg_key").cast("bigint") * 10_000 + F.col("seq")
+    reordered = [Topic(t.records.withColumn("seq", key_by_key), t.payload) for t in topics]
+    composite, exclusive = user_groups.composite_groups, user_groups.exclusive_groups
+    assert rows_of(composite(*reordered)) == rows_of(composite(*topics))
+    assert rows_of(exclusive(*reordered)) != rows_of(exclusive(*topics))
+
+
 def test_renames_and_deletes_reach_the_group(spark):
     changes = [user("a"), user("b"), ("g", ["a", "b"]), user("a", "A"), ("b", None), ("a", None)]
     published = names(user_groups.exclusive_changes(*application_topics(spark, changes)))
