@@ -62,7 +62,8 @@ def _group_changes(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Follow both input topics and publish the groups as they change."""
-    spark, app, step = build_session(), _application(options), _STEPS[options.rule]
+    spark, app = build_session(), _application(options)
+    step = _STEPS[options.rule or ("unordered" if options.kafka else "exclusive")]
     lists = _followed_topic(spark, options, options.lists, ID_LIST)
     users = _followed_topic(spark, options, options.users, USER)
     forward = partial(send, servers=options.kafka, topic=GROUPS_TOPIC) if options.kafka else None
@@ -158,7 +159,7 @@ def _parser() -> ArgumentParser:
     changes.add_argument("--rule", choices=[*_TABLE_RULES, "conflated"], default="exclusive")
 
     stream = command("stream", _stream, _inputs, _output, _streaming)
-    stream.add_argument("--rule", choices=_STEPS, default="exclusive")
+    stream.add_argument("--rule", choices=_STEPS, help="default: exclusive; on Kafka, unordered")
 
     catch_up = command("catch-up", _catch_up, _inputs, _output)
     catch_up.add_argument("--rule", choices=_TABLE_RULES, default="exclusive")

@@ -46,10 +46,11 @@ def version_records(versions: DataFrame) -> DataFrame:
 
 
 class TopicFolder(BatchFolder):
-    """A topic in which ``seq`` orders each key's records. Every file is sorted that way."""
+    """A topic in which ``seq``, then any ``sub``, orders a key's records. Files are sorted so."""
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        return super().append(rows.sortWithinPartitions("msg_key", "seq"), batch_id)
+        order = [column for column in ("msg_key", *POSITION) if column in rows.columns]
+        return super().append(rows.sortWithinPartitions(order), batch_id)
 
     def read(self, schema: Schema | None = RECORD_SCHEMA) -> DataFrame:
         return super().read(schema)

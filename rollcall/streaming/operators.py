@@ -128,7 +128,7 @@ def start_table_join(
     def records_of(batch: Batch, new_left: Topic, new_right: Topic) -> DataFrame:
         sides = stages.with_history(batch, left=new_left.changes(), right=new_right.changes())
         changes = joins.table_join_changes(*sides, joiner, new_left.key_slices(new_right))
-        return as_records(changes.where("is_new"), encode(F.col("value")), "from_left")
+        return as_records(changes.where("is_new"), encode(F.col("value")), "sub", "from_left")
 
     return start_publishing(app, {"left": left, "right": right}, records_of, output_dir)
 

@@ -41,11 +41,18 @@ def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
     histories = []
     for state, changes in pairs:
         earlier = state.before(touched)
-        new = _newer_than(earlier, changes).select(*changes.columns, F.lit(True).alias("is_new"))
+        new = newer_than(earlier, changes).select(*changes.columns, F.lit(True).alias("is_new"))
         histories.append(new.unionByName(earlier.withColumn("is_new", F.lit(False))))
     return histories
 
 
+def newer_than(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that lie beyond their key's ``earlier`` one, which is added as ``previous``."""
+    is_newer = F.struct(*POSITION) > F.struct("previous.seq", "previous.sub")
+    compared = look_up(changes, _as_previous(earlier), ["key"], "left")
+    return compared.where(F.col("previous").isNull() | is_newer)
+
+
 def table_join(
     batch: Batch,
     name: str,
@@ -141,7 +148,7 @@ def folded(
     """
     members = batch.state(f"{name}-members", changes, order=POSITION)
     changes = members.save(changes)
-    deltas = grouping.regroup(_newer_than(members.before(changes.select("key")), changes), group_of)
+    deltas = grouping.regroup(newer_than(members.before(changes.select("key")), changes), group_of)
     sizes = deltas.select("key", grouping.size_change().cast("bigint").alias("size"))
 
     def entry(aggregate: Column) -> Column:
@@ -183,12 +190,5 @@ def _touched_pairs(relisted: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
-def _newer_than(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that lie beyond their key's ``earlier`` one, which is added as ``previous``."""
-    is_newer = F.struct(*POSITION) > F.struct("previous.seq", "previous.sub")
-    compared = look_up(changes, _as_previous(earlier), ["key"], "left")
-    return compared.where(F.col("previous").isNull() | is_newer)
-
-
 def _as_previous(table: DataFrame) -> DataFrame:
     return table.select("key", F.struct("value", *POSITION).alias("previous"))

@@ -24,7 +24,7 @@ from rollcall.sinks.topics import version_records
 from rollcall.sources.topics import Topic
 from rollcall.streaming import stages
 from rollcall.streaming.application import Application
-from rollcall.streaming.operators import Forward, net_records, start_publishing
+from rollcall.streaming.operators import Forward, changes_topic, net_records, start_publishing
 from rollcall.streaming.state import Batch
 from rollcall.users import (
     GROUPS_TOPIC,
@@ -60,7 +60,8 @@ def unordered_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     """
     changes, slices = lists.changes(), lists.key_slices()
     state = batch.state("lists", changes, order=POSITION)
-    history = changes.unionByName(state.before(changes.select("key")))
+    earlier = state.before(changes.select("key"))
+    history = stages.newer_than(earlier, changes).drop("previous").unionByName(earlier)
     last_list = (F.max_by(column, "seq").alias(column) for column in ("value", *POSITION))
     state.save(history.groupBy("key").agg(*last_list, F.max("ts").alias("ts")))
     outcomes = child_outcomes(with_steady_clock(history, slices), ENTRIES, slices)
@@ -99,12 +100,18 @@ def start_on(
     """Append each changed group, once per commit interval, to ``user-groups`` in ``output_dir``.
 
     A group that loses its last member gets a tombstone. Skipped records go to ``quarantine``.
+    A new application that takes over the topic first deletes the groups that it does not have.
     """
+    spark = lists.records.sparkSession
 
     def records_of(batch: Batch, new_lists: Topic, new_users: Topic) -> DataFrame:
-        return net_records(step(batch, new_lists, new_users), batch, member_count())
+        groups = step(batch, new_lists, new_users)
+        if batch.number == 0 and batch.output_id > 0:
+            inherited = Topic(changes_topic(spark, output_dir, GROUPS_TOPIC).read()).table()
+            groups = groups.join(inherited.select("key"), "key", "full")
+        return net_records(groups, batch, member_count())
 
-    app.home(lists.records.sparkSession).pin("rule", step.__name__)
+    app.home(spark).pin("rule", step.__name__)
     topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC, forward)
 

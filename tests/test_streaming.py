@@ -81,6 +81,9 @@ def test_restarting_after_each_delivery(spark, awkward_tables, awkward_dir, tmp_
 @pytest.mark.parametrize(
     "job",
     [
+        streams.user_groups_stream,
+        streams.user_groups_unordered_stream,
+        streams.user_groups_composite_stream,
         streams.stream_lists_to_membership,
         streams.stream_collect_groups,
         streams.stream_fold_changes,
@@ -218,11 +221,13 @@ def test_a_move_between_partitions_needs_no_shared_order(spark, tmp_path):
     assert_rows(groups, [("g2", 1)], "group_id", "n_members")
 
 
-def test_a_new_application_id_replays_all_input(deployment):
-    deployment.deliver(user("a"), ("g", ["a"]))
-    for application_id in ("first", "first", "second"):
-        deployment.catch_up(application_id=application_id)
-    assert deployment.published() == [("g", ["a"]), ("g", ["a"])]
+def test_a_new_application_id_replays_all_input_and_takes_over_the_topic(deployment):
+    deployment.deliver(user("a"), user("b"), ("g1", ["a"]), ("g2", ["b"]))
+    deployment.catch_up(application_id="first")
+    deployment.catch_up(application_id="first")
+    deployment.deliver(("b", None))
+    deployment.catch_up(application_id="second")
+    assert deployment.published() == [("g1", ["a"]), ("g2", ["b"]), ("g1", ["a"]), ("g2", None)]
 
 
 def test_a_strict_application_stops_at_a_malformed_payload(deployment):
