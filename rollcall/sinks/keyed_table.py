@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rollcall.operators.lookups import look_up
+from rollcall.operators.lookups import sieve
 from rollcall.operators.tables import latest, live
 from rollcall.sinks.batches import BatchFolder
 from rollcall.storage import Location
@@ -78,7 +78,7 @@ class KeyedTable(BatchFolder):
         return [folder.path for folder in folders if folder not in needed]
 
     def _matching(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        """Few text keys become a filter that reaches the files; any others are joined."""
+        """Few text keys become a filter that reaches the files; any others need a scan."""
         first = self.key[0]
         if rows.schema[first].dataType == StringType():
             wanted = [row[first] for row in matching.take(MAX_PUSHED_KEYS + 1)]
@@ -86,7 +86,7 @@ class KeyedTable(BatchFolder):
                 rows = rows.where(F.col(first).isin(wanted))
                 if matching.columns == [first]:
                     return rows
-        return look_up(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        return sieve(rows, matching)
 
     def _folders(self, start: int, end: int) -> list[Location]:
         """The fewest folders that hold the batches from ``start`` to just before ``end``."""

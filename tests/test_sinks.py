@@ -54,6 +54,19 @@ def test_a_keyed_table_keeps_every_past_state_through_condensing(spark, tmp_path
     assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
+@pytest.mark.parametrize("n_wanted", [0, 3, 20_000])
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_a_lookup_finds_exactly_the_wanted_keys(spark, tmp_path, n_wanted, key_type):
+    def keys(numbers):
+        return numbers.select(F.col("id").cast(key_type).alias("key"))
+
+    table = KeyedTable(spark, str(tmp_path))
+    table.merge(keys(spark.range(100_000)).withColumn("value", F.lit("stored")), 0)
+    wanted = keys(spark.range(0, 2 * n_wanted, 2))
+    with_absent_key = wanted.union(keys(spark.range(-1, 0)))
+    assert rows_of(table.rows_before(1, matching=with_absent_key), "key") == rows_of(wanted)
+
+
 def test_a_partitioned_topic_holds_every_record_in_its_keys_partition(spark, medium_dir):
     columns = ("seq", "ts", "msg_key", "msg_value")
     written = write_changelog(spark, medium_dir)
