@@ -70,7 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour with the lowest hash, which shrinks any
     graph by a constant share (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). The first pass goes by the nodes' own order instead, which settles a star
+    around its smallest node at once.
     """
     edges = cut_lineage(edges.select("a", "b"))
     merges = []
@@ -90,7 +91,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
     ends = edges.select(lower_end, F.explode(F.array("a", "b")).alias("node"))
