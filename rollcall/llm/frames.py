@@ -66,6 +66,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose ``text`` ``choose`` keeps, as they were, whatever columns it adds."""
+    return choose(docs.select("text", F.struct("*").alias("whole_row"))).select("whole_row.*")
+
+
 def save_step(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder, and have Spark free the shuffle files that led to it."""
     settings = rows.sparkSession.conf

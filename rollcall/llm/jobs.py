@@ -13,8 +13,23 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import bpe
 from rollcall.llm.decontamination import find_contamination
+from rollcall.llm.html_extraction import extract_articles
+from rollcall.llm.language_id import identify_languages, train_language_model
+from rollcall.llm.near_duplicates import link_near_duplicates
+from rollcall.llm.quality_classifier import score_quality, train_quality_model
 from rollcall.llm.quality_rules import apply_rules
+from rollcall.llm.repeated_spans import remove_repeats
 from rollcall.llm.secret_scan import BASE_RULES, find_secrets
+from rollcall.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from rollcall.llm.training import in_fold
+
+MIN_QUALITY_SCORE = 0.5
+MIN_TOXIC_SCORE = 0.3
+
+# The fold that each model never learns from, and the number of folds.
+_LANGUAGE_HOLD_OUT = (2, 4)
+_QUALITY_HOLD_OUT = (1, 3)
+_TOXICITY_HOLD_OUT = (2, 4)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +54,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article as plain text."""
+    articles = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes and what stays when strings of 100 bytes may occur only once."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _size("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of their decoding."""
     tokenizer = load_tokenizer()
@@ -51,6 +83,38 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its predicted language. The ``held_out`` quarter measures the accuracy."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_HOLD_OUT)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", _flag(held_out), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class and number of links at a Jaccard similarity of 0.8 on 5-grams."""
+    linked = link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "class_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its learned quality. The ``held_out`` third measures the accuracy."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_QUALITY_HOLD_OUT)
+    model = train_quality_model(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    return _decisions(score_quality(docs, model), held_out, MIN_QUALITY_SCORE)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learned from the folder's labelled documents, less the quarter that is held out."""
+    labels = _labels(spark, data_dir, "toxic").where(~in_fold(*_TOXICITY_HOLD_OUT))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its learned toxicity. The ``held_out`` quarter measures the accuracy."""
+    docs, model = read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    return _decisions(score_toxicity(docs, model), in_fold(*_TOXICITY_HOLD_OUT), MIN_TOXIC_SCORE)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition counts and whether the quality rules keep it."""
     return apply_rules(read_table(spark, data_dir, "documents")).select(
@@ -81,6 +145,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _flag(held_out: Column) -> Column:
+    return held_out.eqNullSafe(True).alias("held_out")
+
+
+def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _flag(held_out), "score", predicted)
+
+
 def _size(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rollcall.llm.arrays import mix, offsets_of, portions, ranges, window_hashes
 
@@ -76,6 +77,9 @@ class Texts:
     def lower_ascii(self) -> Texts:
         return Texts(self.data.lower(), self.offsets)
 
+    def lower(self) -> Texts:
+        return Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
+
     def words(self, classes: bytes) -> Words:
         kinds = np.frombuffer(self.data.translate(classes), np.uint8)
         is_edge = np.ones(len(kinds) + 1, bool)
