@@ -26,12 +26,15 @@ _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _PHRASE_LENGTHS = (6, 7, 8, 9, 24)
 _MIN_FRAGMENT_BYTES = 4
 # A telling phrase is this many times as frequent in its class as in the other.
-_MIN_RATIO = 15
+_MIN_RATIO = 10
 
 
 @dataclass(frozen=True)
 class Contrast:
-    """Document counts by fold and label, of the sample and of each of its most telling phrases."""
+    """Counts by fold and label, of a sample's documents and of its most telling phrases.
+
+    A phrase counts once for each different word of a document that begins with it.
+    """
 
     n_docs: np.ndarray
     phrases: list[str]
@@ -77,9 +80,9 @@ def _tells(counts: np.ndarray, n_docs: np.ndarray, label: int) -> np.ndarray:
 
 def _most_telling(worded: DataFrame, n_docs: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
     def stems(word: Column) -> Column:
-        return F.array(*(F.substring(word, 1, length) for length in _PHRASE_LENGTHS))
+        return F.array_distinct(F.array(*(F.substring(word, 1, n) for n in _PHRASE_LENGTHS)))
 
-    phrase = F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("phrase")
+    phrase = F.explode(F.flatten(F.transform("words", stems))).alias("phrase")
     cell = F.col("fold") * 2 + F.col("label")
     ordinary, toxic = (F.count_if(F.col("label") == n) / int(n_docs[:, n].sum() + 1) for n in (0, 1))
     counted = worded.select("fold", "label", phrase).groupBy("phrase").agg(
