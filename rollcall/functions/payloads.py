@@ -14,15 +14,32 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 # JSON tokens (RFC 8259). Every repeated group is possessive, so Java matches a payload of any
 # length without recursion. Unescaped characters are split into two classes because Java has a
 # much faster loop for a class that stays below the surrogates.
 _SPACE = r"[ \t\n\r]*+"
 _COMMON_CHARACTERS = r"[\]-\x{D7FF}#-\[ !]*"
-_RARE_CHARACTER = r'\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}|[\x{E000}-\x{10FFFF}]'
+_UNICODE_ESCAPE = r"\\u(?i:(?!d[89a-f])[0-9a-f]{4}|d[89ab][0-9a-f]{2}(?-i:\\u)d[c-f][0-9a-f]{2})"
+_RARE_CHARACTER = rf'\\["\\/bfnrt]|{_UNICODE_ESCAPE}|[\x{{E000}}-\x{{10FFFF}}]'
 _STRING = f'"(?>{_COMMON_CHARACTERS})(?:"|(?:(?:{_RARE_CHARACTER}){_COMMON_CHARACTERS})++")'
+# Spark's parser reads numbers of up to 1,000 digits.
+_NUMBER = r"-?(?:0|[1-9]\d{0,399}+)(?:\.\d{1,500}+)?+(?:[eE][+-]?\d{1,9}+)?+"
+_INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
+_MAX_PARSED_STRING = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -43,28 +60,40 @@ class Text:
 class Json:
     """Payloads that are exactly one strict JSON value of ``schema``.
 
-    The schema is built from strings, arrays and structs. A struct's fields may be null or
-    missing, but not unknown or repeated. Array entries may be null if the type says so.
+    The schema is built from strings, integers, floating-point numbers, booleans, arrays and structs.
+    A struct's fields may be null or missing, but not unknown or repeated. Array entries may be null
+    if the type says so. An integer has no fraction or exponent and lies in its type's range.
+
+    A text that Spark could not decode faithfully does not fit either: one with half a surrogate
+    pair, or with a single string of over 20 million characters.
     """
 
     schema: StructType | ArrayType
 
     def fits(self, text: Column) -> Column:
         """Whether the text is well formed; null for a tombstone."""
-        return text.rlike(rf"\A{_SPACE}{_pattern(self.schema)}{_SPACE}\z")
+        is_readable = (F.octet_length(text) <= _MAX_PARSED_STRING) | self._parser_accepts(text)
+        return text.rlike(rf"\A{_SPACE}{_pattern(self.schema)}{_SPACE}\z") & is_readable
 
     def decode(self, text: Column) -> Column:
         """The typed value of a text that fits; null for a tombstone."""
         return F.from_json(text, self.schema)
 
     def misfit(self, text: Column) -> Column:
-        """Why a text does not fit: ``not_json``, ``unknown_field`` or ``wrong_shape``."""
+        """Why not: ``not_json``, ``undecodable``, ``unknown_field`` or ``wrong_shape``."""
+        lenient = _pattern(self.schema).replace(_UNICODE_ESCAPE, r"\\u[0-9a-fA-F]{4}")
         return (
-            F.when(~_is_one_json_value(text), "not_json")
+            F.when(text.rlike(rf"\A{_SPACE}{lenient}{_SPACE}\z"), "undecodable")
+            .when(~_is_one_json_value(text), "not_json")
             .when(_has_shape(F.try_parse_json(text), self.schema), "unknown_field")
             .otherwise("wrong_shape")
         )
 
+    def _parser_accepts(self, text: Column) -> Column:
+        outcome = StructType().add("value", self.schema).add("failed", StringType())
+        wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+        return F.from_json(wrapped, outcome, {"columnNameOfCorruptRecord": "failed"})["failed"].isNull()
+
 
 Payload = Text | Json
 TEXT = Text()
@@ -94,7 +123,25 @@ def _pattern(schema: DataType, nullable: bool = False) -> str:
         return rf"\[{_comma_separated(_pattern(schema.elementType, schema.containsNull))}\]"
     if isinstance(schema, StructType):
         return _object_pattern(schema)
-    raise TypeError(f"JSON payloads hold strings, arrays and structs, not {schema.simpleString()}")
+    if isinstance(schema, BooleanType):
+        return "(?:true|false)"
+    if isinstance(schema, DoubleType | FloatType):
+        return _NUMBER
+    if schema in _INTEGER_BITS:
+        limit = 2 ** (_INTEGER_BITS[schema] - 1)
+        return f"(?:{_number_up_to(limit - 1)}|-{_number_up_to(limit)})"
+    raise TypeError(f"JSON payloads cannot hold {schema.simpleString()}")
+
+
+def _number_up_to(limit: int) -> str:
+    """The limit, a number of its length that falls below it at some digit, or a shorter one."""
+    digits = str(limit)
+    lower = (
+        rf"{digits[:n]}[0-{int(digit) - 1}]\d{{{len(digits) - n - 1}}}"
+        for n, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return rf"(?:0|(?!0)(?:\d{{1,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits}))(?!\d)"
 
 
 def _object_pattern(schema: StructType) -> str:
@@ -154,4 +201,8 @@ def _has_shape(value: Column, schema: DataType, nullable: bool = False) -> Colum
             for field in schema
         )
         return reduce(and_, fields, kind.startswith("OBJECT"))
-    return kind == "STRING"
+    if schema in _INTEGER_BITS:
+        return (kind == "BIGINT") & value.try_cast(schema).isNotNull()
+    if isinstance(schema, DoubleType | FloatType):
+        return kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return kind == schema.simpleString().upper()

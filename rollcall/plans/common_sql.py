@@ -6,7 +6,8 @@ broker records. DuckDB evaluates only the parts that a query uses.
 
 # JSON tokens (RFC 8259), as RE2 patterns.
 SPACE = r"[ \t\n\r]*"
-STRING = r'"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+_UNICODE = r"(?i:[0-9a-cef][0-9a-f]{3}|d[0-7][0-9a-f]{2}|d[89ab][0-9a-f]{2}\\ud[c-f][0-9a-f]{2})"
+STRING = rf'"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u{_UNICODE})*"'
 
 _FIELDS = """{"id": "VARCHAR", "name": "VARCHAR", "group": "VARCHAR"}"""
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DateType, StructType
 
 from rollcall.functions.keys import logical_key, schema_id
 from rollcall.functions.payloads import Json, encode
@@ -86,7 +86,33 @@ def test_other_schemas_may_nest(spark):
     rejected = topic(spark, [("k", text) for text in texts], order).rejected()
     assert_rows(rejected, [(1, "unknown_field"), (2, "wrong_shape")], "seq", "reason")
     with pytest.raises(TypeError):
-        Json(ArrayType(IntegerType())).fits(F.col("text"))
+        Json(ArrayType(DateType())).fits(F.col("text"))
+
+
+def test_numbers_and_booleans_round_trip(spark):
+    schema = "struct<n: bigint, small: tinyint, x: double, flags: array<boolean>>"
+    values = [(-(2**63), 127, 5e-324, [True, None]), (2**63 - 1, -128, -1.7976931348623157e308, [])]
+    typed = frame(spark, [(value,) for value in values], f"value {schema}")
+    payload, text = Json(typed.schema["value"].dataType), encode(F.col("value"))
+    assert_rows(typed.select(payload.fits(text) & (payload.decode(text) == typed.value)), [(True,)] * 2)
+
+
+def test_an_integer_fits_only_within_its_range(spark):
+    numbers = [*range(-33_000, 33_000), "1.0", "1e1", "01", "+1", '"1"', "true"]
+    lists = topic(spark, [("k", f"[{n}]") for n in numbers], Json(StructType.fromDDL("array<smallint>")))
+    assert_rows(lists.changes().select(F.col("value")[0]), [(n,) for n in range(-(2**15), 2**15)])
+
+
+def test_what_spark_cannot_decode_is_rejected_and_deletes_nothing(spark):
+    # Made-up payloads: a string beyond the parser's limit, and halves of a surrogate pair.
+    huge = "x" * 20_000_001
+    texts = [r'["?","🦊"]', f'["?","{huge}"]', r'["\ud800"]', r'["\udd8a\ud83e"]']
+    lists = topic(spark, [("g", text) for text in texts], ID_LIST)
+    assert_rows(lists.table(), [(["?", "🦊"],)], "value")
+    assert_rows(lists.rejected(), [(seq, "undecodable") for seq in (1, 2, 3)], "seq", "reason")
+    for payload, shape in ((USER, '{"id":"%s"}'), (ROSTER, '[{"id":"%s"}]')):
+        decoded = topic(spark, [("k", shape % huge), ("k", shape % huge[1:])], payload).decoded()
+        assert_rows(decoded, [(0, "malformed"), (1, "value")], "seq", "status")
 
 
 def test_validation_keeps_every_record_raw_on_one_side(spark, tmp_path):
