@@ -131,7 +131,8 @@ def _blocks(stays: DataFrame, by_range: bool) -> DataFrame:
     compared with the one before.
     """
     first, last = _block(F.col("since")), _block(F.col("until"))
-    stays = explode_range(stays, "block", first, last)
+    # Stays come out of a shuffle by their own position, so the long ones are spread already.
+    stays = explode_range(stays, "block", first, last, deal_out=False)
     spread = stays.repartitionByRange if by_range else stays.repartition
     stay = F.when(_is_ever_listed(), F.struct("rank", "since", "until", "value"))
     own_stamp = F.when(F.col("block") == first, F.col("stamp"))

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 _CHUNK = 2**14
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: Column, last: Column, deal_out: bool = True
+) -> DataFrame:
     """One row per number from ``first`` to ``last``, and none if ``last`` is lower.
 
-    Ranges are cut into chunks, which are dealt out to tasks before they are unrolled. So a long
-    range is neither one array nor one task's work.
+    Ranges are cut into chunks, so a long one is never one array. With ``deal_out`` the chunks are
+    shuffled before they are unrolled, which is needed unless long ranges are spread already.
     """
     chunk_starts = F.when(first <= last, F.sequence(first, last, F.lit(_CHUNK)))
     chunk = F.sequence("_chunk", F.least(F.col("_chunk") + (_CHUNK - 1), last))
-    return (
-        rows.withColumn("_chunk", F.explode(chunk_starts))
-        .repartition("_chunk", *rows.columns)
-        .withColumn(name, F.explode(chunk))
-        .drop("_chunk")
-    )
+    chunks = rows.withColumn("_chunk", F.explode(chunk_starts))
+    if deal_out:
+        chunks = chunks.repartition("_chunk", *rows.columns)
+    return chunks.withColumn(name, F.explode(chunk)).drop("_chunk")
