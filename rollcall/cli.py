@@ -22,6 +22,7 @@ from rollcall.sources.files import read_parquet
 from rollcall.sources.topics import Topic
 from rollcall.streaming import user_groups as continuous
 from rollcall.streaming.application import Application
+from rollcall.streaming.backlog import start_replay
 from rollcall.streaming.catch_up import GroupStore
 from rollcall.streaming.operators import start_materialize
 from rollcall.users import GROUPS_TOPIC, ID_LIST, ROSTER, USER
@@ -66,7 +67,8 @@ def _stream(options: Namespace) -> None:
     step = _STEPS[options.rule or ("unordered" if options.kafka else "exclusive")]
     lists = _followed_topic(spark, options, options.lists, ID_LIST)
     users = _followed_topic(spark, options, options.users, USER)
-    forward = partial(send, servers=options.kafka, topic=GROUPS_TOPIC) if options.kafka else None
+    to_kafka = partial(send, servers=options.kafka, topic=GROUPS_TOPIC, client=_client(options))
+    forward = to_kafka if options.kafka else None
     continuous.start_on(lists, users, options.output, app, step, forward).awaitTermination()
 
 
@@ -100,6 +102,19 @@ def _compact(options: Namespace) -> None:
     archive.compact(_broker_log(spark, options), configs, options.output)
 
 
+def _repartition(options: Namespace) -> None:
+    """Rewrite topics with plain keys and one partition count."""
+    archive.repartition(_broker_log(build_session(), options), options.output, options.partitions)
+
+
+def _replay(options: Namespace) -> None:
+    """Deliver to every consumer the records that it has not read."""
+    spark = build_session()
+    commits = read_parquet(spark, options.commits, broker.COMMIT_SCHEMA)
+    log = _broker_log(spark, options, streaming=True)
+    start_replay(_application(options), log, commits, options.output).awaitTermination()
+
+
 def _report(options: Namespace) -> None:
     """Run a ready-made job on a data folder, and write or show its result."""
     job, spark = all_jobs()[options.name], build_session()
@@ -124,21 +139,32 @@ def _application(options: Namespace) -> Application:
         options.commit_interval,
         options.until_caught_up,
         options.strict,
+        options.max_batch_records,
     )
 
 
 def _followed_topic(spark: SparkSession, options: Namespace, topic: str, payload: Payload) -> Topic:
     if options.kafka:
-        rows = kafka.read_kafka(spark, options.kafka, [topic], streaming=True)
-        return kafka.as_topic(rows, payload)
-    limit = {"maxBytesPerTrigger": options.max_batch_bytes} if options.max_batch_bytes else {}
-    return Topic.read(spark, topic, payload, streaming=True, **limit)
+        return kafka.as_topic(_kafka_rows(spark, options, [topic], streaming=True), payload)
+    return Topic.read(spark, topic, payload, streaming=True)
 
 
-def _broker_log(spark: SparkSession, options: Namespace) -> DataFrame:
+def _broker_log(spark: SparkSession, options: Namespace, streaming: bool = False) -> DataFrame:
     if options.kafka:
-        return kafka.as_broker_log(kafka.read_kafka(spark, options.kafka, options.topic))
-    return broker.read_log(spark, options.log, options.topic)
+        return kafka.as_broker_log(_kafka_rows(spark, options, options.topic, streaming))
+    return broker.read_log(spark, options.log, options.topic, streaming=streaming)
+
+
+def _kafka_rows(
+    spark: SparkSession, options: Namespace, topics: Sequence[str] | None, streaming: bool
+) -> DataFrame:
+    bound = options.max_batch_records if streaming else None
+    settings = kafka.reader_options(options.kafka, topics, _client(options), bound)
+    return kafka.read_kafka(spark, settings, streaming)
+
+
+def _client(options: Namespace) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in options.kafka_option)
 
 
 def _parser() -> ArgumentParser:
@@ -158,14 +184,14 @@ def _parser() -> ArgumentParser:
     changes = command("group-changes", _group_changes, _inputs, _output, _strictness, _interval)
     changes.add_argument("--rule", choices=[*_TABLE_RULES, "conflated"], default="exclusive")
 
-    stream = command("stream", _stream, _inputs, _output, _streaming)
+    stream = command("stream", _stream, _inputs, _output, _streaming, _kafka)
     stream.add_argument("--rule", choices=_STEPS, help="default: exclusive; on Kafka, unordered")
 
     catch_up = command("catch-up", _catch_up, _inputs, _output)
     catch_up.add_argument("--rule", choices=_TABLE_RULES, default="exclusive")
     catch_up.add_argument("--up-to", type=int, metavar="SEQ", help="leave later records for later")
 
-    materialize = command("materialize", _materialize, _output, _streaming)
+    materialize = command("materialize", _materialize, _output, _streaming, _kafka)
     materialize.add_argument("--topic", required=True, help="topic of groups")
 
     load = command("import", _import, _output)
@@ -177,6 +203,12 @@ def _parser() -> ArgumentParser:
     compact = command("compact", _compact, _broker, _output)
     compact.add_argument("--configs", required=True, help="table of topic settings")
 
+    repartition = command("repartition", _repartition, _broker, _output)
+    repartition.add_argument("--partitions", type=int, default=archive.DEFAULT_PARTITION_COUNT)
+
+    replay = command("replay", _replay, _broker, _output, _streaming)
+    replay.add_argument("--commits", required=True, help="table of the consumers' saved positions")
+
     report = command("report", _report)
     report.add_argument("name", choices=all_jobs(), metavar="NAME", help="see the list command")
     report.add_argument("--data", required=True, help="data folder")
@@ -207,20 +239,28 @@ def _streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="folder for checkpoints and state")
     parser.add_argument("--application-id", default="default", help="a new id replays all input")
     parser.add_argument("--until-caught-up", action="store_true", help="stop at the input's end")
-    source = parser.add_mutually_exclusive_group()
-    source.add_argument("--kafka", metavar="SERVERS", help="topics are on Kafka, not in folders")
-    source.add_argument(
-        "--max-batch-bytes", type=int, help="per topic; its files must have been written in order"
-    )
+    parser.add_argument("--max-batch-records", type=int, help="work off a backlog in such batches")
     _interval(parser)
     _strictness(parser)
 
 
+def _kafka(parser: ArgumentParser) -> None:
+    parser.add_argument("--kafka", metavar="SERVERS", help="topics are on Kafka, not in folders")
+    _kafka_client(parser)
+
+
+def _kafka_client(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="a client setting"
+    )
+
+
 def _broker(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="archive of broker records")
     source.add_argument("--kafka", metavar="SERVERS", help="read from Kafka instead")
     parser.add_argument("--topic", action="append", help="a topic to include; all by default")
+    _kafka_client(parser)
 
 
 def _seconds(text: str) -> timedelta:

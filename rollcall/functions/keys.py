@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 _FRAME_MARKER = b"\x00"
 _FRAME_BYTES = 5
+# The constants of 32-bit MurmurHash2, with the seed that Kafka's producers use.
+_MURMUR_SEED = 0x9747B28C
+_MURMUR_FACTOR = 0x5BD1E995
+
+
+def unframed(key_bytes: Column) -> Column:
+    """The bytes of the key without its frame."""
+    return F.substr(key_bytes, F.when(_is_framed(key_bytes), _FRAME_BYTES + 1).otherwise(1))
 
 
 def logical_key(key_bytes: Column) -> Column:
     """The key without its frame, as text; null if it is null or not valid UTF-8."""
-    unframed = F.substr(key_bytes, F.when(_is_framed(key_bytes), _FRAME_BYTES + 1).otherwise(1))
-    return F.try_validate_utf8(unframed.cast("string"))
+    return F.try_validate_utf8(unframed(key_bytes).cast("string"))
 
 
 def schema_id(key_bytes: Column) -> Column:
@@ -29,6 +36,32 @@ def partition_of(key: Column, seq: Column, partitions: int) -> Column:
     return F.pmod(hashed, F.lit(partitions)).cast("int")
 
 
+def producer_partition(key_bytes: Column, partitions: int) -> Column:
+    """Where a Kafka producer with the default partitioner sends a key; null for a null key."""
+    return (murmur2(key_bytes).bitwiseAND(2**31 - 1) % partitions).cast("int")
+
+
+def murmur2(data: Column) -> Column:
+    """The unsigned 32-bit MurmurHash2 of binary data."""
+
+    def scaled(value: Column) -> Column:
+        return (value * _MURMUR_FACTOR).bitwiseAND(2**32 - 1)
+
+    def folded(value: Column, shift: int) -> Column:
+        return value.bitwiseXOR(F.shiftright(value, shift))
+
+    def absorb(state: Column, start: Column) -> Column:
+        digits = (F.hex(F.substring(data, start + n, 1)) for n in (4, 3, 2, 1))
+        word = F.conv(F.concat(*digits), 16, 10).cast("bigint")
+        whole = scaled(state).bitwiseXOR(scaled(folded(scaled(word), 24)))
+        partial = F.when(start < size, scaled(state.bitwiseXOR(word))).otherwise(state)
+        return F.when(start + 4 <= size, whole).otherwise(partial)
+
+    size = F.octet_length(data)
+    starts, seeded = F.sequence(F.lit(0), size, F.lit(4)), size.cast("bigint").bitwiseXOR(_MURMUR_SEED)
+    return F.aggregate(starts, seeded, absorb, lambda state: folded(scaled(folded(state, 13)), 15))
+
+
 def _is_framed(key_bytes: Column) -> Column:
     has_marker = F.substring(key_bytes, 1, 1) == F.lit(_FRAME_MARKER)
     return has_marker & (F.octet_length(key_bytes) >= _FRAME_BYTES)

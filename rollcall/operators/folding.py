@@ -1,63 +1,107 @@
-"""Caller-defined aggregates per group that follow retractions as well as additions."""
+"""Caller-defined aggregates per group that follow retractions as well as additions.
+
+A fold may depend on the order of its steps in any way, so a group's deltas are applied one after
+the other. They are packed into *blocks*, and those into *stretches*, both of bounded size. One pass
+folds a stretch of every group and hands the aggregates on to the next pass. The rows in between are
+then filled in block by block, in parallel. A fold that declares a :class:`Merge` needs no passes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from rollcall.functions.numbers import quotient
 from rollcall.operators.ordering import Ordering, Reach, total
 from rollcall.operators.slices import Slices
 from rollcall.operators.tables import latest
-from rollcall.session import cut_lineage
+from rollcall.session import cut_and_count, cut_lineage
+
+_BLOCK_DELTAS = 64
+_STRETCH_BLOCKS = 512
 
-_FAN_IN = 32
+Step = Callable[[Column, Column], Column]
+"""Takes the running aggregate and a member's value, and returns the next aggregate."""
 
 
 class Merge(Enum):
-    """Merges that Spark can run as its own aggregates, which is much faster."""
+    """Promises about a fold under which Spark's own aggregates can split a busy group."""
 
     SUM = auto()
-    """The aggregate is a struct of numbers, merged by adding field to field."""
+    """The aggregate is a number or a struct of them, to which each member adds a fixed amount."""
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A retractable aggregate, given as column expressions.
+    """A retractable aggregate of any type, given as column expressions.
 
-    ``add`` and ``subtract`` take the aggregate and a member's value. ``merge`` joins the results
-    of two consecutive stretches of deltas that were each folded from ``initial``; it lets a busy
-    group be folded in parallel. It must be associative, with ``initial`` as its neutral value.
-    All three return the type of ``initial``.
+    ``add`` and ``subtract`` return the type of ``initial``. A null result deletes the aggregate:
+    nothing is subtracted from it, and the next addition starts from ``initial`` again.
     """
 
     initial: Column
-    add: Callable[[Column, Column], Column]
-    subtract: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column] | Merge
+    add: Step
+    subtract: Step
+    merge: Merge | None = None
+
+    def __post_init__(self):
+        if not isinstance(self.merge, Merge | None):
+            raise TypeError("merge is a member of Merge; leave it out to fold in order")
+
+    def after(self, aggregate: Column, old: Column, new: Column) -> Column:
+        """The aggregate after one delta: the old value is subtracted, then the new one added."""
+
+        def add(so_far: Column, member: Column) -> Column:
+            added = self.add(F.coalesce(so_far, self.initial), member)
+            return F.when(member.isNull(), so_far).otherwise(added)
+
+        stays = F.when(old.isNull() | aggregate.isNull(), aggregate)
+        return F.aggregate(F.array(new), stays.otherwise(self.subtract(aggregate, old)), add)
+
+    def with_size(self) -> Fold:
+        """The fold into the ``size`` of the group and this ``value``, which ends with the group."""
+
+        def sized(so_far: Column, change: int, old: Column, new: Column) -> Column:
+            value = self.after(so_far["value"], old, new)
+            return F.struct((so_far["size"] + change).alias("size"), value.alias("value"))
+
+        def add(so_far: Column, member: Column) -> Column:
+            return sized(so_far, 1, _null_like(member), member)
 
-    def of_delta(self) -> Column:
-        """One delta, folded by itself: the old value is subtracted, then the new one added."""
-        old, new = F.col("old"), F.col("value")
-        without = F.when(old.isNull(), self.initial).otherwise(self.subtract(self.initial, old))
-        return F.when(new.isNull(), without).otherwise(self.add(without, new))
+        def subtract(so_far: Column, member: Column) -> Column:
+            return F.when(so_far["size"] != 1, sized(so_far, -1, member, _null_like(member)))
+
+        empty = F.struct(F.lit(0).cast("bigint").alias("size"), self.initial.alias("value"))
+        return Fold(empty, add, subtract, self.merge)
 
 
 def fold_changes(deltas: DataFrame, fold: Fold, slices: Slices | None = None) -> DataFrame:
     """Replace each delta's ``value`` by its group's aggregate after that delta."""
-    ordering = Ordering.of_changes(deltas, slices)
-    parts = deltas.withColumn("value", fold.of_delta()).drop("old", "replaces")
-    if fold.merge is not Merge.SUM:
-        numbered = ordering.running(parts, {"_place": total(F.lit(1), Reach.BEFORE)})
-        return _merge_prefixes(numbered, fold).select(parts.columns)
-    fields = _fields(parts)
-    sums = ordering.running(parts, {f"_{name}": total(F.col("value")[name]) for name in fields})
-    aggregate = F.struct(*(F.col(f"_{name}").alias(name) for name in fields))
-    return sums.withColumn("value", _like_value(aggregate, parts)).select(parts.columns)
+    ordering, columns = Ordering.of_changes(deltas, slices), deltas.drop("old", "replaces").columns
+    if fold.merge is Merge.SUM:
+        sums = _Sums(deltas, fold)
+        summed = ordering.running(deltas, {name: total(part) for name, part in sums.effects.items()})
+        return summed.withColumn("value", sums.aggregate()).select(columns)
+
+    blocks = cut_lineage(_blocks(deltas.drop("replaces"), ordering))
+    folded = _folded_stretches(blocks, no_aggregates(deltas, fold), fold)
+    at_starts = F.slice("aggregates", 1, F.size("aggregates") - 1)
+    starts = folded.select("key", "stretch", F.posexplode(at_starts).alias("place", "start"))
+    block = (F.col("stretch") * _STRETCH_BLOCKS + F.col("place")).alias("block")
+    aggregates = _running(F.col("deltas"), F.col("start"), _apply_delta(fold))
+    results = F.zip_with(
+        "deltas",
+        F.slice(aggregates, 2, _BLOCK_DELTAS),
+        lambda delta, aggregate: delta.withField("value", aggregate),
+    )
+    started = blocks.join(starts.select("key", block, "start"), ["key", "block"])
+    return started.select(F.inline(results)).select(columns)
 
 
 def fold_onto(
@@ -66,42 +110,103 @@ def fold_onto(
     """Continue a table of ``aggregates`` with further deltas. Returns ``key`` and ``value``."""
     aggregates = aggregates.select("key", "value")
     if fold.merge is Merge.SUM:
-        parts = deltas.select("key", fold.of_delta().alias("value"))
-        sums = F.struct(*(F.sum(F.col("value")[name]).alias(name) for name in _fields(parts)))
-        merged = _like_value(sums, parts).alias("value")
-        return parts.unionByName(aggregates).groupBy("key").agg(merged)
-    later = latest(fold_changes(deltas, fold, slices)).select("key", F.col("value").alias("later"))
-    merged = fold.merge(F.coalesce("value", fold.initial), F.coalesce("later", fold.initial))
-    return aggregates.join(later, "key", "full").select("key", merged.alias("value"))
+        sums = _Sums(deltas, fold)
+        earlier = aggregates.withColumns(sums.beyond_initial(F.col("value")))
+        parts = (p.select("key", *sums.effects) for p in (deltas.withColumns(sums.effects), earlier))
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in sums.effects)
+        summed = DataFrame.union(*parts).groupBy("key").agg(*totals)
+        return summed.select("key", sums.aggregate().alias("value"))
 
+    blocks = _blocks(deltas.drop("replaces"), Ordering.of_changes(deltas, slices))
+    ends = _folded_stretches(blocks, aggregates, fold).select("key", "value", "stretch")
+    every = ends.unionByName(aggregates.withColumn("stretch", F.lit(-1)))
+    return latest(every, order=["stretch"]).drop("stretch")
 
-def _merge_prefixes(parts: DataFrame, fold: Fold) -> DataFrame:
-    """Merge each part with all parts of its key at a lower ``_place``.
 
-    Parts are merged within small blocks, and the totals of full blocks go through the same step,
-    so the depth is logarithmic in the longest history.
-    """
-    place = F.col("_place")
-    in_block = Window.partitionBy("key", "_block").orderBy(place)
-    parts = parts.withColumn("_block", quotient(place, _FAN_IN))
-    parts = parts.withColumn("value", F.collect_list("value").over(in_block))
-    so_far = F.aggregate("value", fold.initial, lambda earlier, later: fold.merge(earlier, later))
-    parts = cut_lineage(parts.withColumn("value", so_far))
-    full_blocks = parts.where(place % _FAN_IN == _FAN_IN - 1)
-    if full_blocks.isEmpty():
-        return parts
-    totals = full_blocks.select("key", F.col("_block").alias("_place"), "value")
-    earlier = _merge_prefixes(totals, fold).select(
-        "key", (place + 1).alias("_block"), F.col("value").alias("_earlier")
-    )
-    merged = fold.merge(F.coalesce("_earlier", fold.initial), F.col("value"))
-    return parts.join(earlier, ["key", "_block"], "left").withColumn("value", merged)
+def no_aggregates(deltas: DataFrame, fold: Fold) -> DataFrame:
+    """The empty table from which :func:`fold_onto` folds a whole history."""
+    return deltas.select("key", fold.initial.alias("value")).limit(0)
+
+
+def aggregate_columns(rows: DataFrame) -> str:
+    """What to select to report ``value``: its fields if it has any, or else itself."""
+    return "value.*" if isinstance(rows.schema["value"].dataType, StructType) else "value"
+
+
+def _blocks(deltas: DataFrame, ordering: Ordering) -> DataFrame:
+    numbered = ordering.running(deltas, {"_place": total(F.lit(1), Reach.BEFORE)})
+    placed = F.struct("_place", F.struct(*deltas.columns).alias("delta"))
+    in_order = F.sort_array(F.collect_list(placed))["delta"].alias("deltas")
+    block = quotient(F.col("_place"), _BLOCK_DELTAS).alias("block")
+    return numbered.groupBy("key", block).agg(in_order)
+
+
+def _folded_stretches(blocks: DataFrame, aggregates: DataFrame, fold: Fold) -> DataFrame:
+    """For each stretch, the ``aggregates`` around its blocks; the last of them is ``value``."""
+    steps = F.transform("deltas", lambda d: F.struct(d["old"].alias("old"), d["value"].alias("value")))
+    in_order = F.sort_array(F.collect_list(F.struct("block", steps.alias("steps"))))["steps"]
+    stretch = quotient(F.col("block"), _STRETCH_BLOCKS).alias("stretch")
+    stretches = blocks.groupBy("key", stretch).agg(in_order.alias("blocks"))
+    stretches, n_later = cut_and_count(stretches, F.col("stretch") > 0)
+    if n_later:
+        # Sorted, so that each pass reads only its own stretches.
+        stretches = cut_lineage(stretches.orderBy("stretch", F.xxhash64("key")))
+    n_passes = stretches.agg(F.max("stretch")).first()[0] + 1 if n_later else 1
+
+    def apply_block(aggregate: Column, block: Column) -> Column:
+        return F.aggregate(block, aggregate, _apply_delta(fold))
+
+    passes = []
+    for n in range(n_passes):
+        started = stretches.where(F.col("stretch") == n).join(aggregates, "key", "left")
+        running = _running(F.col("blocks"), F.col("value"), apply_block).alias("aggregates")
+        folded = started.select("key", "stretch", running)
+        passes.append(cut_lineage(folded.withColumn("value", F.element_at("aggregates", -1))))
+        aggregates = passes[-1].select("key", "value")
+    return reduce(DataFrame.union, passes)
+
+
+def _apply_delta(fold: Fold) -> Step:
+    return lambda aggregate, delta: fold.after(aggregate, delta["old"], delta["value"])
+
+
+def _running(items: Column, start: Column, apply: Step) -> Column:
+    """``start``, followed by the aggregate after each of the ``items``."""
+
+    def extend(so_far: Column, item: Column) -> Column:
+        return F.concat(so_far, F.array(apply(F.element_at(so_far, -1), item)))
+
+    return F.aggregate(items, F.array(start), extend)
+
+
+def _null_like(value: Column) -> Column:
+    return F.when(F.lit(False), value)
+
+
+class _Sums:
+    """An additive aggregate as one column for each of its numbers, counted from ``initial``."""
+
+    def __init__(self, deltas: DataFrame, fold: Fold):
+        self.initial = fold.initial
+        self.type = deltas.select(fold.initial).schema[0].dataType
+        self.effects = self.beyond_initial(fold.after(fold.initial, F.col("old"), F.col("value")))
+
+    def beyond_initial(self, aggregate: Column) -> dict[str, Column]:
+        pairs = zip(_numbers(aggregate, self.type), _numbers(self.initial, self.type))
+        return {f"_sum_{n}": number - start for n, (number, start) in enumerate(pairs)}
+
+    def aggregate(self) -> Column:
+        names = iter(self.effects)
 
+        def rebuilt(start: Column, kind: DataType) -> Column:
+            if isinstance(kind, StructType):
+                return F.struct(*(rebuilt(start[f.name], f.dataType).alias(f.name) for f in kind))
+            return (start + F.col(next(names))).cast(kind)
 
-def _fields(parts: DataFrame) -> list[str]:
-    return parts.schema["value"].dataType.fieldNames()
+        return rebuilt(self.initial, self.type)
 
 
-def _like_value(aggregate: Column, parts: DataFrame) -> Column:
-    """Sums are wider than their terms; narrow them again so the aggregate keeps its type."""
-    return aggregate.cast(parts.schema["value"].dataType.toNullable())
+def _numbers(value: Column, kind: DataType) -> list[Column]:
+    if isinstance(kind, StructType):
+        return [number for field in kind for number in _numbers(value[field.name], field.dataType)]
+    return [value]

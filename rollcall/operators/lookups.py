@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_key_hash"
-# A bitmap of at most two million words. With a million keys, under 1% of other keys slip through.
-_BITMAP_WORDS = 2**21
-_WORD_BITS = 64
-
 
 def look_up(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join whose hot keys Spark's adaptive skew join can split.
@@ -20,21 +15,8 @@ def look_up(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inne
     result's partitioning. An aggregation by the same key, before or after the join, would share
     its shuffle and silently prevent that. Joining on the key's hash as well keeps them apart.
     """
-    many, one = (side.withColumn(_HASH, F.xxhash64(*on)) for side in (many, one))
-    return many.join(one, [_HASH, *on], how).drop(_HASH)
-
-
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with one of ``wanted`` in all its columns, of which there are fewer.
-
-    A plain semi-join shuffles all rows once ``wanted`` outgrows a broadcast. Here a bitmap of the
-    wanted hashes, whose size has a fixed bound, first drops most rows where they are read.
-    """
-    hashed = F.xxhash64(*wanted.columns)
-    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
-    bit = F.pmod(F.shiftright(hashed, 32), F.lit(_WORD_BITS)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    candidates = rows.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return look_up(candidates, wanted, wanted.columns, "left_semi").select(rows.columns)
+    hashed = "_key_hash"
+    while hashed in map(str.lower, [*many.columns, *one.columns]):
+        hashed = f"_{hashed}"
+    many, one = (side.withColumn(hashed, F.xxhash64(*on)) for side in (many, one))
+    return many.join(one, [hashed, *on], how).drop(hashed)

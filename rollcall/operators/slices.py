@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType
 MAX_UNSLICED_ROWS = "spark.rollcall.maxUnslicedRows"
 """The setting for how many input rows one task may be left with if they all share a key."""
 
-# Low, because a single record can hold a list of tens of thousands of entries.
 _DEFAULT_MAX_UNSLICED_ROWS = 10_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 2**16
@@ -45,14 +44,19 @@ class Slices:
         return _sampled(rows, rows.count(), order, key=())
 
     @classmethod
-    def sample_if_large(cls, rows: DataFrame, *order: str, key: Sequence[str] = ()) -> Slices:
+    def sample_if_large(
+        cls, rows: DataFrame, *order: str, key: Sequence[str] = (), weight: str | None = None
+    ) -> Slices:
         """Like :meth:`sample`, but a small input, such as a micro-batch, stays in one slice.
 
-        The same sample tells whether any value of the ``key`` columns is hot.
+        The same sample tells whether any value of the ``key`` columns is hot. A ``weight`` column
+        says how many rows each will become, so that a few long lists do not pass for small.
         """
-        limit = rows.sparkSession.conf.get(MAX_UNSLICED_ROWS, str(_DEFAULT_MAX_UNSLICED_ROWS))
-        n_rows = rows.count()
-        return _sampled(rows, n_rows, order, key) if n_rows > int(limit) else cls()
+        limit = int(rows.sparkSession.conf.get(MAX_UNSLICED_ROWS, str(_DEFAULT_MAX_UNSLICED_ROWS)))
+        n_rows = size = rows.count()
+        if weight and 0 < n_rows <= limit:
+            (size,) = rows.agg(F.sum(weight)).first()
+        return _sampled(rows, n_rows, order, key) if size > limit else cls()
 
     def for_sampled_key(self) -> Slices:
         """The slices that a window over the sampled key needs: a single one if no key is hot."""

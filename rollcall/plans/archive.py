@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.keys import logical_key, schema_id
+from rollcall.functions.keys import logical_key, producer_partition, schema_id, unframed
 from rollcall.operators.ordering import Ordering, highest
 from rollcall.operators.slices import Slices
 from rollcall.operators.tables import latest
@@ -25,15 +25,19 @@ from rollcall.sources.broker import (
 from rollcall.sources.catalog import Catalog
 
 DEFAULT_DELETE_RETENTION_MS = 86_400_000
+DEFAULT_PARTITION_COUNT = 24
 
 
-def as_changelog(log: DataFrame) -> DataFrame:
+def as_changelog(log: DataFrame, may_repeat: bool = True) -> DataFrame:
     """Raw broker records, as a batch or a stream, with text keys and tombstones marked.
 
-    A stream remembers the address of every record, to pass each on once.
+    If the source ``may_repeat`` a record, as an archive does and a broker does not, each is passed on
+    once. For that a stream has to remember every address.
     """
     columns = ("ts", "key_bytes", "msg_value")
-    if log.isStreaming:
+    if not may_repeat:
+        records = log
+    elif log.isStreaming:
         records = log.select(*ADDRESS, *columns).dropDuplicates(list(ADDRESS))
     else:
         records = broker.distinct_records(log, *columns)
@@ -88,6 +92,41 @@ def compact(log: DataFrame, configs: DataFrame, output_dir: str) -> DataFrame:
     return read_by_topic(written, log.schema)
 
 
+def repartition(log: DataFrame, output_dir: str, partitions: int) -> DataFrame:
+    """Replace the archive in ``output_dir`` by one with plain keys and one partition count.
+
+    A key goes where a producer would now send it, so its history lies in one partition, the same in
+    every topic. Old partitions are merged by the broker's clock, but none is reordered. Returns the
+    new records, each with its ``old_partition``, ``old_offset`` and ``old_key``.
+    """
+    if partitions < 1:
+        raise ValueError(f"a topic has at least one partition, not {partitions}")
+    in_partition = Ordering(PARTITION, ["log_offset"], Slices.sample(log, "log_offset"))
+    records = broker.distinct_records(log, "ts", "appended_at", "key_bytes", "msg_value")
+    timed = in_partition.running_in_two_passes(records, {"time": highest(F.col("appended_at"))})
+    key = unframed(F.col("key_bytes"))
+    target = F.coalesce(producer_partition(F.col("new_key"), partitions), F.pmod("partition_no", partitions))
+    moved = cut_lineage(timed.withColumn("new_key", key).withColumn("new_partition", target))
+
+    new_log, order = ["topic", "new_partition"], ["time", "partition_no", "log_offset"]
+    merged = Ordering(new_log, order, Slices.sample(moved, *order)).numbered(moved, "new_offset")
+    rewritten = merged.select(
+        "topic",
+        F.col("new_partition").alias("partition_no"),
+        F.col("new_offset").alias("log_offset"),
+        "ts",
+        "appended_at",
+        F.col("new_key").alias("key_bytes"),
+        "msg_value",
+        F.col("partition_no").alias("old_partition"),
+        F.col("log_offset").alias("old_offset"),
+        F.col("key_bytes").alias("old_key"),
+    )
+    logs = rewritten.orderBy(*ADDRESS).write.partitionBy(*PARTITION)
+    written = ReplacedFolder(log.sparkSession, output_dir).publish(logs.parquet)
+    return read_by_topic(written, rewritten.schema)
+
+
 def read_changelog(
     spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None, streaming: bool = False
 ) -> DataFrame:
@@ -126,6 +165,26 @@ def compact_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return kept.select(*ADDRESS, "appended_at", "msg_value")
 
 
+def repartition_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partitions: int = DEFAULT_PARTITION_COUNT,
+) -> DataFrame:
+    """Repair partition drift, and tell for each record where it now lies."""
+    output_dir = output_dir or scratch_dir(spark, "archive")
+    return repartition(Catalog(spark, data_dir).broker_log(), output_dir, partitions).select(
+        "topic",
+        F.col("old_partition").alias("partition_no"),
+        F.col("old_offset").alias("log_offset"),
+        "ts",
+        logical_key(F.col("old_key")).alias("msg_key"),
+        "msg_value",
+        F.col("partition_no").alias("new_partition"),
+        F.col("log_offset").alias("new_offset"),
+    )
+
+
 def drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upstream output once, as first appended, with the number of times it was delivered."""
     log = Catalog(spark, data_dir).broker_log()

@@ -48,3 +48,35 @@ FROM (
            max(ts) OVER (PARTITION BY topic, partition_no ORDER BY log_offset) AS ordered_ts
     FROM records)
 """
+
+
+def _scaled(value: str) -> str:
+    return f"(({value}) * {0x5BD1E995} % {2**32})"
+
+
+def _folded(value: str, shift: int) -> str:
+    return f"xor({value}, {value} >> {shift})"
+
+
+REPARTITION_TOPICS = f"""{BROKER},
+worded AS (
+    SELECT *, len(bytes) AS size,
+           [('0x0' || array_to_string(list_reverse(bytes[n + 1 : n + 4]), ''))::BIGINT
+            FOR n IN generate_series(0, size, 4)] AS words
+    FROM (
+        SELECT *, regexp_extract_all(CASE WHEN framed THEN digits[11:] ELSE digits END, '..') AS bytes
+        FROM records)),
+hashed AS (
+    SELECT *, list_reduce(list_prepend(xor({0x9747B28C}, size), words[:-2]), lambda h, w:
+                          xor({_scaled("h")}, {_scaled(_folded(_scaled("w"), 24))})) AS body,
+           CASE WHEN size % 4 = 0 THEN body ELSE {_scaled("xor(body, words[-1])")} END AS state,
+           coalesce({_folded(_scaled(_folded("state", 13)), 15)} % {2**31} % 24,
+                    (partition_no % 24 + 24) % 24)::INT AS new_partition
+    FROM worded)
+SELECT topic, partition_no, log_offset, ts, msg_key, msg_value, new_partition,
+       row_number() OVER (
+           PARTITION BY topic, new_partition ORDER BY time, partition_no, log_offset) - 1 AS new_offset
+FROM (
+    SELECT *, max(appended_at) OVER (PARTITION BY topic, partition_no ORDER BY log_offset) AS time
+    FROM hashed)
+"""

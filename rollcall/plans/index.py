@@ -29,4 +29,4 @@ def all_jobs() -> dict[str, Job]:
 
 def _required_parameters(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]

@@ -13,7 +13,7 @@ from rollcall.operators.folding import Fold, Merge
 from rollcall.operators.group_versions import group_versions
 from rollcall.operators.grouping import member_count
 from rollcall.operators.slices import Slices
-from rollcall.operators.tables import with_previous
+from rollcall.operators.tables import live, with_previous
 from rollcall.plans.joined_users import assigned_users
 from rollcall.session import scratch_dir
 from rollcall.sinks.topics import TopicFolder, as_records
@@ -41,6 +41,32 @@ def count_and_total(name: str, measure: Callable[[Column], Column]) -> Fold:
     return Fold(aggregate(zero, zero), add, subtract, Merge.SUM)
 
 
+def names_and_peak() -> Fold:
+    """The fold into the ``names`` in order of arrival, ``n_members`` and ``peak_members``.
+
+    A leaving user takes out the first equal name, and the last one takes the aggregate along.
+    """
+
+    def aggregate(names: Column, peak: Column) -> Column:
+        size = F.size(names).cast("bigint")
+        peak = F.greatest(peak, size).alias("peak_members")
+        return F.struct(names.alias("names"), size.alias("n_members"), peak)
+
+    def add(so_far: Column, user: Column) -> Column:
+        return aggregate(F.array_append(so_far["names"], user["name"]), so_far["peak_members"])
+
+    def subtract(so_far: Column, user: Column) -> Column:
+        def without(before: Column, place: Column) -> Column:
+            names, size = before["names"], before["n_members"]
+            rest = F.concat(F.slice(names, 1, place - 1), F.slice(names, place + 1, size))
+            return F.when(size > 1, aggregate(rest, before["peak_members"]))
+
+        is_equal = F.transform(so_far["names"], lambda name: name.eqNullSafe(user["name"]))
+        return F.aggregate(F.array(F.array_position(is_equal, True)), so_far, without)
+
+    return Fold(aggregate(F.array().cast("array<string>"), F.lit(0)), add, subtract)
+
+
 def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member record that names a group, unchanged, under that group as its key."""
     members = Catalog(spark, data_dir).topic("member_records")
@@ -91,7 +117,16 @@ def fold_changes(spark: SparkSession, data_dir: str, fold: Fold | None = None) -
     """An aggregate per group after every change; by default, members and total name length."""
     fold = fold or count_and_total("name_chars", lambda user: F.zeroifnull(F.length(user["name"])))
     deltas, slices = _member_deltas(spark, data_dir)
-    return folding.fold_changes(deltas, fold, slices).select("seq", _group_id(), "value.*")
+    folded = folding.fold_changes(deltas, fold, slices)
+    return folded.select("seq", _group_id(), folding.aggregate_columns(folded))
+
+
+def fold_in_order(spark: SparkSession, data_dir: str, fold: Fold | None = None) -> DataFrame:
+    """The aggregate that each group ends with; by default, its names and its peak size."""
+    fold = fold or names_and_peak()
+    deltas, slices = _member_deltas(spark, data_dir)
+    folded = live(folding.fold_onto(folding.no_aggregates(deltas, fold), deltas, fold, slices))
+    return folded.select(_group_id(), folding.aggregate_columns(folded))
 
 
 def publish_pages(members: DataFrame, topic: TopicFolder, page_size: int) -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rollcall.functions.payloads import encode
+from rollcall.functions.payloads import Json, encode
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
+from rollcall.sinks.topics import as_records
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic, stack
 from rollcall.users import USER_TYPE
 
 JSON_TOPICS = ("user_records", "user_lists", "member_records", "group_rosters")
+EVENT_PROPERTIES = Json(StructType().add("k", "long"))
+EVENT_MEASUREMENT = Json(
+    StructType().add("k", "long").add("amount", "double").add("is_error", "boolean")
+)
 
 
 def validate(topics: Mapping[str, Topic], output_dir: str, *, strict: bool = False) -> DataFrame:
@@ -33,6 +39,22 @@ def validate(topics: Mapping[str, Topic], output_dir: str, *, strict: bool = Fal
     return spark.read.schema(records.schema).parquet(written.path).where("outcome = 'quarantine'")
 
 
+def convert(
+    topic: Topic, mapper: Callable[[Column], Column], target: Json, output_dir: str
+) -> tuple[Topic, DataFrame]:
+    """Write ``topic`` with each value mapped to the ``target`` format, and read it back.
+
+    Tombstones pass through. Also returns the ``quarantine`` of the records that could not be
+    decoded. A rerun replaces both.
+    """
+    spark, value = topic.records.sparkSession, F.col("value")
+    further = topic.records.drop("seq", "ts", "msg_key", "msg_value").columns
+    text = encode(F.when(value.isNotNull(), mapper(value).cast(target.schema)))
+    records = as_records(topic.changes(*further), text)
+    rejected = ReplacedFolder(spark, f"{output_dir}/quarantine").replace(topic.rejected())
+    return Topic(ReplacedFolder(spark, f"{output_dir}/topic").replace(records), target), rejected
+
+
 def validate_payloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -72,6 +94,28 @@ def encode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.select("user_id", "taken_on", payload).distinct()
 
 
+def typed_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each event as JSON with an integer, a number and a boolean, and decode it again.
+
+    An event without properties is a tombstone, and one with malformed properties is set aside. JSON
+    has no infinity or NaN, so such an amount is null.
+    """
+
+    def measurement(properties: Column) -> Column:
+        amount = F.when(F.abs("amount") < float("inf"), F.col("amount"))
+        return F.struct(properties["k"], amount, F.col("event_type") == "error")
+
+    events = Catalog(spark, data_dir).events().withColumn("key", F.col("event_id").cast("string"))
+    details = F.col("value").alias("amount"), "event_type"
+    given = Topic(as_records(events, F.col("props"), *details, seq=F.col("event_id")), EVENT_PROPERTIES)
+    output_dir = output_dir or scratch_dir(spark, "measurements")
+    published, rejected = convert(given, measurement, EVENT_MEASUREMENT, output_dir)
+    event_id = F.col("msg_key").cast("bigint").alias("event_id")
+    decoded = published.decoded().select(event_id, "status", "msg_value", "value.*")
+    malformed = rejected.select(event_id, F.lit("malformed").alias("status"))
+    return decoded.unionByName(malformed, allowMissingColumns=True)
+
+
 def _decoded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     records = Catalog(spark, data_dir).topic(name).decoded()
     return records.select("seq", "msg_key", "status", "value")

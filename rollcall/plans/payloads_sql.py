@@ -1,6 +1,7 @@
 """The results of :mod:`rollcall.plans.payloads` in DuckDB SQL."""
 
 from rollcall.plans.common_sql import (
+    SPACE,
     STRING,
     decoded_lists,
     decoded_rosters,
@@ -58,3 +59,21 @@ SELECT source_table, seq, msg_key,
             THEN 'unknown_field' ELSE 'wrong_shape' END AS reason
 FROM candidates
 """
+
+_PROPERTIES = rf'{SPACE}\{{{SPACE}("(k|\\u006[bB])"{SPACE}:{SPACE}(null|-?(0|[1-9]\d*)){SPACE})?\}}{SPACE}'
+
+# Amounts are spelled as Spark spells those between 0.001 and ten million.
+TYPED_PAYLOADS = f"""
+SELECT event_id, status, CASE WHEN status = 'value' THEN to_json(fields)::VARCHAR END AS msg_value,
+       fields.k, fields.amount, fields.is_error
+FROM (
+    SELECT event_id, regexp_extract(props, '{_PROPERTIES}', 3) AS number,
+           CASE WHEN props IS NULL THEN 'tombstone'
+                WHEN NOT regexp_full_match(props, '{_PROPERTIES}') THEN 'malformed'
+                WHEN number IN ('', 'null') OR try_cast(number AS BIGINT) IS NOT NULL THEN 'value'
+                ELSE 'malformed' END AS status,
+           CASE WHEN status = 'value' THEN struct_pack(
+               k := try_cast(number AS BIGINT), amount := CASE WHEN isfinite(value) THEN value END,
+               is_error := event_type = 'error') END AS fields
+    FROM events)
+"""

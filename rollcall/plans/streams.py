@@ -1,17 +1,21 @@
 """The streaming jobs on a data folder, each run until it has caught up.
 
 ``output_dir`` also holds the job's ``state``, so calling a function again with the same folder
-resumes the job. To keep one running, start it from :mod:`rollcall.streaming`.
+resumes the job. Further keyword arguments are settings of its
+:class:`~rollcall.streaming.application.Application`, such as ``max_batch_records``. To keep a job
+running, start it from :mod:`rollcall.streaming`.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.payloads import encode
+from rollcall.functions.payloads import encode, json_array
 from rollcall.operators.flat_map import ENTRIES
-from rollcall.operators.folding import Fold
+from rollcall.operators.folding import Fold, aggregate_columns
 from rollcall.operators.grouping import member_count
 from rollcall.operators.tables import latest
 from rollcall.plans.joined_users import source_table
@@ -22,39 +26,39 @@ from rollcall.sinks.topics import TopicSet
 from rollcall.sources.broker import ADDRESS, LOG_SCHEMA
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import RECORD_SCHEMA
-from rollcall.streaming import broker, operators, user_groups
+from rollcall.streaming import backlog, broker, operators, user_groups
 from rollcall.streaming.application import Application
 from rollcall.streaming.catch_up import GroupStore
 from rollcall.users import GROUPS_TOPIC, group_of, in_group
 
 
 def user_groups_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The groups that the continuous application has published; a user is in one at most."""
-    return _published_groups(spark, data_dir, output_dir, user_groups.exclusive_step)
+    return _published_groups(spark, data_dir, output_dir, user_groups.exclusive_step, settings)
 
 
 def user_groups_unordered_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The same for partitions that share no arrival order, so that producer time decides."""
-    return _published_groups(spark, data_dir, output_dir, user_groups.unordered_step)
+    return _published_groups(spark, data_dir, output_dir, user_groups.unordered_step, settings)
 
 
 def user_groups_composite_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The groups that the race-free application has published; a user may be in several."""
-    return _published_groups(spark, data_dir, output_dir, user_groups.composite_step)
+    return _published_groups(spark, data_dir, output_dir, user_groups.composite_step, settings)
 
 
 def user_groups_changes_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Every member list that the continuous application publishes when it collapses nothing."""
     data = Catalog(spark, data_dir)
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     lists = data.topic("user_lists", streaming=True)
     users = data.topic("user_records", streaming=True)
     user_groups.start_uncollapsed(lists, users, output_dir, app).awaitTermination()
@@ -79,10 +83,12 @@ def user_groups_incremental(
     )
 
 
-def materialize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def materialize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """The stored table of current rosters, as a consumer of their topic keeps it."""
     data = Catalog(spark, data_dir)
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     rosters = data.topic("group_rosters", streaming=True)
     operators.start_materialize(app, rosters, output_dir).awaitTermination()
     table = operators.materialized_table(spark, output_dir).read(rosters.changes().schema)
@@ -96,10 +102,10 @@ def materialize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def stream_lists_to_membership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Every published change of the user-to-group mapping; a null group is a delete."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     lists = Catalog(spark, data_dir).topic("user_lists", streaming=True)
     operators.start_flat_map(app, lists, ENTRIES, F.col("parent"), output_dir).awaitTermination()
     published = _published(spark, output_dir, "sub int")
@@ -109,11 +115,11 @@ def stream_lists_to_membership(
 
 
 def stream_table_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Every published change of the join of users with their assignments."""
     data = Catalog(spark, data_dir)
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     users = data.topic("user_records", streaming=True)
     assignments = data.topic("group_assignments", streaming=True)
     operators.start_table_join(app, users, assignments, in_group, output_dir).awaitTermination()
@@ -126,11 +132,11 @@ def stream_table_join(
 
 
 def stream_foreign_key_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The table of listed users, by group and user, that the published changes leave."""
     data = Catalog(spark, data_dir)
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     users = data.topic("user_records", streaming=True)
     lists = data.topic("user_lists", streaming=True)
     query = operators.start_foreign_key_join(app, users, lists, ENTRIES, in_group, output_dir)
@@ -140,36 +146,41 @@ def stream_foreign_key_join(
 
 
 def stream_collect_groups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The last published record of every group that ever had a member."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     members = Catalog(spark, data_dir).topic("member_records", streaming=True)
     operators.start_collect_groups(app, members, group_of, output_dir).awaitTermination()
-    records = latest(_published(spark, output_dir, "n_members bigint"), ["msg_key"], ["seq"])
-    return group_rows(records, F.col("seq").alias("last_seq"))
+    records = _published(spark, output_dir, "n_members bigint", "last_seq bigint")
+    return group_rows(latest(records, ["msg_key"], ["seq"]), F.col("last_seq"))
 
 
 def stream_fold_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fold: Fold | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fold: Fold | None = None,
+    **settings,
 ) -> DataFrame:
     """The published aggregate of each assigned group; by default, members and total key length."""
     fold = fold or count_and_total("key_chars", lambda member: F.length(member["key"]))
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     assignments = Catalog(spark, data_dir).topic("group_assignments", streaming=True)
     query = operators.start_fold(app, assignments, lambda member: member["value"], fold, output_dir)
     query.awaitTermination()
     table = _live_records(_published(spark, output_dir))
-    aggregate = F.from_json("msg_value", table.select(fold.initial).schema[0].dataType)
+    in_array = table.select(F.array(fold.initial)).schema[0].dataType
+    aggregate = F.from_json(json_array(F.array("msg_value")), in_array)[0]
     groups = table.select(F.col("msg_key").alias("group_id"), aggregate.alias("value"))
-    return groups.select("group_id", "value.*")
+    return groups.select("group_id", aggregate_columns(groups))
 
 
 def stream_conflate_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The last published roster record of each group and one-second commit interval."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     rosters = Catalog(spark, data_dir).topic("group_rosters", streaming=True)
     operators.start_conflate(app, rosters, output_dir).awaitTermination()
     published = _published(spark, output_dir, "window_start timestamp")
@@ -178,48 +189,63 @@ def stream_conflate_changes(
 
 
 def stream_drop_unchanged(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The assignments that were passed on because they change their user's group."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     assignments = Catalog(spark, data_dir).topic("group_assignments", streaming=True)
     operators.start_drop_unchanged(app, assignments, output_dir).awaitTermination()
     return _published(spark, output_dir).drop("partition_no")
 
 
 def stream_drop_redelivered(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The broker records that were passed on as the first delivery of their upstream output."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     log, topics_dir = Catalog(spark, data_dir).broker_log(streaming=True), f"{output_dir}/topics"
     broker.start_drop_redelivered(app, log, topics_dir).awaitTermination()
     return TopicSet(spark, topics_dir).read(LOG_SCHEMA).select(*ADDRESS, "appended_at", "msg_value")
 
 
 def stream_count_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The stored running totals of each topic's records, tombstones and bytes."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     log = Catalog(spark, data_dir).broker_log(streaming=True)
     broker.start_count_records(app, log, output_dir).awaitTermination()
     return broker.read_record_counts(spark, output_dir)
 
 
 def stream_send_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """The stored counts of each topic's traffic, in hour windows that start every quarter hour."""
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     log = Catalog(spark, data_dir).broker_log(streaming=True)
     broker.start_send_rate(app, log, output_dir).awaitTermination()
     return broker.read_send_rates(spark, output_dir)
 
 
-def _catching_up(spark: SparkSession, output_dir: str | None) -> tuple[Application, str]:
+def replay_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
+    """Every record delivered to a consumer that had not read it; by default in four batches."""
+    data = Catalog(spark, data_dir)
+    commits = data.consumer_commits()
+    if "max_batch_records" not in settings:
+        settings["max_batch_records"] = math.ceil(backlog.unread(data.broker_log(), commits).count() / 4)
+    app, output_dir = _catching_up(spark, output_dir, settings)
+    backlog.start_replay(app, data.broker_log(streaming=True), commits, output_dir).awaitTermination()
+    return backlog.read_deliveries(spark, output_dir)
+
+
+def _catching_up(
+    spark: SparkSession, output_dir: str | None, settings: dict
+) -> tuple[Application, str]:
     output_dir = output_dir or scratch_dir(spark, "stream")
-    return Application(f"{output_dir}/state", until_caught_up=True), output_dir
+    return Application(f"{output_dir}/state", until_caught_up=True, **settings), output_dir
 
 
 def _published(
@@ -234,9 +260,13 @@ def _live_records(records: DataFrame) -> DataFrame:
 
 
 def _published_groups(
-    spark: SparkSession, data_dir: str, output_dir: str | None, step: user_groups.Step
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    step: user_groups.Step,
+    settings: dict,
 ) -> DataFrame:
-    app, output_dir = _catching_up(spark, output_dir)
+    app, output_dir = _catching_up(spark, output_dir, settings)
     user_groups.start(spark, *locations(spark, data_dir, output_dir), app, step).awaitTermination()
     records = _published(spark, output_dir, "n_members bigint", name=GROUPS_TOPIC)
     return group_rows(_live_records(records))

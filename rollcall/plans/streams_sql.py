@@ -90,3 +90,17 @@ FROM (
     FROM records)
 GROUP BY topic, window_start
 """
+
+# Cut into quarters along the offsets, as the job does by default.
+REPLAY_BACKLOG = f"""{BROKER},
+positions AS (
+    SELECT * FROM consumer_commits
+    QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, partition_no
+                               ORDER BY committed_at DESC, next_offset DESC NULLS LAST) = 1)
+SELECT consumer_group, topic, partition_no, log_offset, ts, msg_key, msg_value,
+       (row_number() OVER (ORDER BY log_offset, consumer_group, topic, partition_no) - 1)
+       // ((count(*) OVER () + 3) // 4) AS batch_no
+FROM records JOIN (SELECT DISTINCT consumer_group, topic FROM consumer_commits) USING (topic)
+LEFT JOIN positions USING (consumer_group, topic, partition_no)
+WHERE log_offset >= coalesce(next_offset, log_offset)
+"""

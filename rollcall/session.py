@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_steps_to_release: ContextVar[list[Location] | None] = ContextVar("steps", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library's results do not depend on its defaults."""
@@ -34,16 +38,33 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
+def cut_lineage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them back.
 
     A written table outlives any executor, lets each reader prune columns, and gives the
-    optimizer its true size for choosing joins. It is removed when the application ends.
+    optimizer its true size for choosing joins. It is removed at the end of the surrounding
+    :func:`releasing_steps`, or else when the application ends.
     """
-    path = scratch_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    Location(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    step = Location(rows.sparkSession, scratch_dir(rows.sparkSession, "step"))
+    rows.write.parquet(step.path, partitionBy=partition_by)
+    if (steps := _steps_to_release.get()) is None:
+        step.remove_at_exit()
+    else:
+        steps.append(step)
+    return rows.sparkSession.read.schema(rows.schema).parquet(step.path)
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Afterwards, remove what :func:`cut_lineage` has written within, as a stream has to."""
+    steps: list[Location] = []
+    outer = _steps_to_release.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_release.reset(outer)
+        for step in steps:
+            step.remove()
 
 
 def cut_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

@@ -13,6 +13,7 @@ from rollcall.storage import Location
 Schema = StructType | str
 
 _PREFIX = "batch="
+_HIDDEN = "_version-"
 
 
 class BatchFolder:
@@ -49,6 +50,10 @@ class BatchFolder:
         """The rows of all batches. Without a schema, it is taken from the files."""
         return self._read([self.location] if self.location.exists() else [], schema)
 
+    def read_batch(self, batch_id: int, schema: Schema | None = None) -> DataFrame:
+        """The rows of one batch; none if it has not been written."""
+        return self._read([self.batch(batch_id)] if self.batch(batch_id).exists() else [], schema)
+
     def _read(self, folders: list[Location], schema: Schema | None) -> DataFrame:
         if not folders:
             if schema is None:
@@ -61,14 +66,30 @@ class BatchFolder:
 class ReplacedFolder(BatchFolder):
     """An output in which each batch is a whole version and replaces the one before.
 
-    Readers keep seeing the old version until the new one is complete.
+    Any reader of the folder sees one version at most: the others stand under names that begin with
+    an underscore. The old one stays in view until the new one is complete, and two renames then
+    swap them. If a run stops between those, the next use of this class finishes the swap.
     """
 
+    def batch_ids(self) -> list[int]:
+        hidden = (int(name.removeprefix(_HIDDEN)) for name in self.location.names(_HIDDEN))
+        return sorted([*super().batch_ids(), *hidden])
+
+    def publish(self, write: Callable[[str], None], batch_id: int | None = None) -> Location:
+        batch_id = self.next_batch_id() if batch_id is None else batch_id
+        if not self.batch(batch_id).exists():
+            self.location.publish(f"{_HIDDEN}{batch_id}", write)
+        return self.current()
+
     def current(self) -> Location:
-        batch_ids = self.batch_ids()
-        if not batch_ids:
+        newest = self.next_batch_id() - 1
+        if newest < 0:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.batch(max(batch_ids))
+        if not self.batch(newest).exists():
+            for shown in super().batch_ids():
+                self.batch(shown).move_to(self.location / f"{_HIDDEN}{shown}")
+            (self.location / f"{_HIDDEN}{newest}").move_to(self.batch(newest))
+        return self.batch(newest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         return self.append(rows)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.kafka import SEQ_HEADER
+from rollcall.sources.kafka import SEQ_HEADER, client_options
 
 
 def as_kafka_rows(records: DataFrame) -> DataFrame:
     """Topic records in the connector's columns, each key's in one task and in ``seq`` order.
 
     Kafka keeps an order only among the records of one producer, so a key cannot be split here;
-    conflate a hot key first. ``seq`` travels as a header, by which readers can tell repeats.
+    conflate a hot key first. Records without a key have no order to keep and are spread. ``seq``
+    travels as a header, by which readers can tell repeats.
     """
     seq = F.col("seq").cast("string").cast("binary")
     return (
-        records.repartition("msg_key")
+        records.repartition("msg_key", F.when(F.col("msg_key").isNull(), F.col("seq")))
         .sortWithinPartitions("seq")
         .select(
             F.col("msg_key").cast("binary").alias("key"),
@@ -26,7 +29,9 @@ def as_kafka_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def send(records: DataFrame, servers: str, topic: str) -> None:
+def send(
+    records: DataFrame, servers: str, topic: str, client: Mapping[str, str] | None = None
+) -> None:
     """Send records, tombstones included, at least once."""
     writer = as_kafka_rows(records).write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    writer.options(**client_options(servers, client), topic=topic).save()

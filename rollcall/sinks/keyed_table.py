@@ -1,4 +1,4 @@
-"""A stored table that takes upserts and deletes, for clusters without a table format's MERGE."""
+"""An output table that takes upserts and deletes, for clusters without a table format's MERGE."""
 
 from __future__ import annotations
 
@@ -6,15 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rollcall.operators.lookups import sieve
 from rollcall.operators.tables import latest, live
 from rollcall.sinks.batches import BatchFolder
 from rollcall.storage import Location
 
-MAX_PUSHED_KEYS = 256
-
 _BATCH = "batch_id"
 _CONDENSED = "condensed-"
 _FAN_IN = 8
@@ -50,25 +47,12 @@ class KeyedTable(BatchFolder):
         """The live rows."""
         return live(self.rows_before(self.next_batch_id(), schema))
 
-    def rows_before(
-        self, batch_id: int, schema: StructType | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """Each key's last row before a batch, tombstones included.
-
-        ``matching`` holds the first or all key columns and selects the rows that agree with it.
-        """
-        folders = self._folders(0, batch_id)
+    def rows_before(self, batch_id: int, schema: StructType | None = None) -> DataFrame:
+        """Each key's last row before a batch, tombstones included."""
         stored_schema = schema and StructType([*schema, StructField(_BATCH, LongType())])
-        rows = self._read(folders, stored_schema)
-        if folders and matching is not None:
-            rows = self._matching(rows, matching.distinct())
+        rows = self._read(self._folders(0, batch_id), stored_schema)
         return latest(rows, self.key, self._order).drop(_BATCH)
 
-    def overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """What merging ``changes`` makes of some of the table's ``rows``."""
-        both = _of_batch(rows, 0).unionByName(_of_batch(changes, 1))
-        return latest(both, self.key, self._order).drop(_BATCH)
-
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last batch needs any more."""
         end = self.next_batch_id()
@@ -77,17 +61,6 @@ class KeyedTable(BatchFolder):
         folders = [*map(self.batch, self.batch_ids()), *condensed]
         return [folder.path for folder in folders if folder not in needed]
 
-    def _matching(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        """Few text keys become a filter that reaches the files; any others need a scan."""
-        first = self.key[0]
-        if rows.schema[first].dataType == StringType():
-            wanted = [row[first] for row in matching.take(MAX_PUSHED_KEYS + 1)]
-            if len(wanted) <= MAX_PUSHED_KEYS:
-                rows = rows.where(F.col(first).isin(wanted))
-                if matching.columns == [first]:
-                    return rows
-        return sieve(rows, matching)
-
     def _folders(self, start: int, end: int) -> list[Location]:
         """The fewest folders that hold the batches from ``start`` to just before ``end``."""
         folders = []

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.sinks.batches import BatchFolder
 from rollcall.sources.topics import Topic, stack
@@ -15,10 +17,12 @@ def set_aside(
     quarantine: BatchFolder,
     *,
     strict: bool = False,
+    overtaken: Sequence[DataFrame] = (),
     batch_id: int | None = None,
 ) -> DataFrame:
     """Write the topics' rejected records, raw and with the reason, and return them.
 
+    ``overtaken`` gives the key and ``seq`` of further records, which came too late to be applied.
     If ``strict``, a malformed payload raises
     :class:`~rollcall.sources.topics.MalformedPayloadError` before anything is written.
     """
@@ -26,4 +30,9 @@ def set_aside(
         for topic in topics.values():
             topic.require_well_formed()
     rejected = stack({name: topic.rejected() for name, topic in topics.items()})
+    if overtaken:
+        late = reduce(DataFrame.union, overtaken).toDF("msg_key", "seq")
+        records = stack({name: topic.with_reason() for name, topic in topics.items()})
+        records = records.where(F.col("reason").isNull()).join(late, late.columns, "left_semi")
+        rejected = rejected.unionByName(records.withColumn("reason", F.lit("overtaken")))
     return quarantine.append(rejected, batch_id)

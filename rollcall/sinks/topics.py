@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from rollcall.storage import Location
 
 DEFAULT_PARTITIONS = 8
 
-_TOPIC_PREFIX = "topic="
+_END_OFFSETS = "_end-offsets"
 
 
 def as_records(
@@ -76,29 +78,43 @@ class PartitionedTopic(BatchFolder):
         partition = partition_of(F.col("msg_key"), F.col("seq"), self.partitions)
         records = rows.select("seq", partition.alias("partition_no"), "ts", "msg_key", "msg_value")
         ordering = Ordering(["partition_no"], ["seq"], Slices.sample(records, "seq"))
-        offset = F.lit(self._end_offsets())[F.col("partition_no")] + F.col("log_offset")
+        starts = self._end_offsets()
+        offset = F.lit(starts)[F.col("partition_no")] + F.col("log_offset")
         logs = (
             ordering.numbered(records, "log_offset")
             .withColumns({"log_offset": offset, "log": F.col("partition_no")})
             .orderBy("log", "log_offset")
         )
-        written = self.publish(logs.write.partitionBy("log").parquet, batch_id)
-        return self._read([written], self.SCHEMA)
+
+        def write(path: str) -> None:
+            logs.write.partitionBy("log").parquet(path)
+            written = self._read([Location(self.spark, path)], self.SCHEMA)
+            added = dict(written.groupBy("partition_no").count().take(self.partitions))
+            ends = Location(self.spark, path) / _END_OFFSETS
+            for number, start in enumerate(starts):
+                (ends / f"{number}-{start + added.get(number, 0)}").make_folder()
+
+        return self._read([self.publish(write, batch_id)], self.SCHEMA)
 
     def read(self, schema: Schema | None = SCHEMA) -> DataFrame:
         return super().read(schema)
 
     def _end_offsets(self) -> list[int]:
-        lengths = dict(self.read().groupBy("partition_no").count().take(self.partitions))
-        return [lengths.get(partition, 0) for partition in range(self.partitions)]
+        """Each batch notes where it leaves the logs, so an append reads none of the others."""
+        noted = (self.batch(self.next_batch_id() - 1) / _END_OFFSETS).names("")
+        ends = dict(map(int, name.split("-")) for name in noted)
+        if self.batch_ids() and not ends:
+            ends = dict(self.read().groupBy("partition_no").count().take(self.partitions))
+        return [ends.get(partition, 0) for partition in range(self.partitions)]
 
 
 class TopicSet:
-    """One topic folder, ``topic=NAME``, for each value of the rows' ``topic`` column."""
+    """One topic folder, such as ``topic=NAME``, for each combination of the ``levels`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, levels: Sequence[str] = ("topic",)):
         self.spark = spark
         self.location = Location(spark, path)
+        self.levels = levels
         self._completed = BatchFolder(spark, (self.location / "_completed").path)
 
     def next_batch_id(self) -> int:
@@ -109,26 +125,28 @@ class TopicSet:
         batch_id = self.next_batch_id() if batch_id is None else batch_id
         if self._completed.batch(batch_id).exists():
             return
-        draft = self.location.draft()
-        rows.write.partitionBy("topic").parquet(draft.path)
-        for name in draft.names(_TOPIC_PREFIX):
-            target = BatchFolder(self.spark, (self.location / name).path).batch(batch_id)
+        draft, folders = self.location.draft(), [""]
+        rows.write.partitionBy(*self.levels).parquet(draft.path)
+        for level in self.levels:
+            folders = [f"{up}{name}/" for up in folders for name in (draft / up).names(f"{level}=")]
+        for folder in folders:
+            target = BatchFolder(self.spark, (self.location / folder).path).batch(batch_id)
             if not target.exists():
-                (draft / name).move_to(target)
+                (draft / folder).move_to(target)
         draft.move_to(self._completed.batch(batch_id))
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all topics, each with its ``batch``. Filters on either skip folders."""
         schema = f"{schema}, batch bigint"
-        if not self.location.names(_TOPIC_PREFIX):
+        if not self.location.names(f"{self.levels[0]}="):
             return empty_frame(self.spark, schema)
-        return read_by_topic(self.location, schema)
+        return read_by_topic(self.location, schema, self.levels)
 
 
-def read_by_topic(folder: Location, schema: Schema) -> DataFrame:
-    """Read a folder that is partitioned by ``topic``.
+def read_by_topic(folder: Location, schema: Schema, levels: Sequence[str] = ("topic",)) -> DataFrame:
+    """Read a folder that is partitioned by the names in ``levels``.
 
-    Spark files the empty name with the nulls; a topic always has a name, so it is restored.
+    Spark files the empty name with the nulls; these names are never null, so it is restored.
     """
     rows = folder.spark.read.schema(schema).parquet(folder.path)
-    return rows.withColumn("topic", F.coalesce("topic", F.lit("")))
+    return rows.withColumns({level: F.coalesce(level, F.lit("")) for level in levels})

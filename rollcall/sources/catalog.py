@@ -24,6 +24,7 @@ TOPIC_PAYLOADS = {
 SNAPSHOT_SCHEMA = (
     "user_id string, taken_on date, user_data struct<id: string, name: string, group_id: string>"
 )
+EVENT_SCHEMA = "event_id bigint, ts timestamp, event_type string, value double, props string"
 
 
 @dataclass(frozen=True)
@@ -54,3 +55,6 @@ class Catalog:
 
     def import_lines(self) -> DataFrame:
         return read_parquet(self.spark, self.path("import_lines"), LINE_SCHEMA)
+
+    def events(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("events"), EVENT_SCHEMA)

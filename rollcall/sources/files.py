@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.storage import Location
 
+_FILE_BOUNDS = {"maxfilespertrigger", "maxbytespertrigger"}
+
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: str, *, streaming: bool = False, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    *,
+    streaming: bool = False,
+    **options: object,
 ) -> DataFrame:
     """Read a file or a folder. A stream starts with the files that are already there.
 
-    ``options`` go to Spark's reader, such as ``maxBytesPerTrigger`` to bound a micro-batch.
+    ``options`` go to Spark's reader. Those that bound a micro-batch by files are refused: files
+    hold their records in any order, so later batches would bring records that are overtaken.
     """
+    if _FILE_BOUNDS & {name.lower() for name in options}:
+        raise ValueError("bound a stream's batches with the application's max_batch_records")
     if not streaming:
         return spark.read.schema(schema).options(**options).parquet(path)
     if Location(spark, path).is_file():

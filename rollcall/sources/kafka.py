@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +16,41 @@ from rollcall.sources.topics import Topic
 SEQ_HEADER = "seq"
 
 
-def read_kafka(
-    spark: SparkSession, servers: str, topics: Sequence[str] | None = None, streaming: bool = False
-) -> DataFrame:
-    """The chosen topics, or all, from their earliest offset, in the connector's columns."""
+def client_options(servers: str, client: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The connector's options for Kafka client settings, such as ``security.protocol``."""
+    settings = {"bootstrap.servers": servers, **(client or {})}
+    return {f"kafka.{name.removeprefix('kafka.')}": value for name, value in settings.items()}
+
+
+def reader_options(
+    servers: str,
+    topics: Sequence[str] | None = None,
+    client: Mapping[str, str] | None = None,
+    max_batch_records: int | None = None,
+) -> dict[str, str]:
+    """The options that read the chosen topics, or all, from their earliest offset."""
     choice = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
-    reader = (spark.readStream if streaming else spark.read).format("kafka")
-    reader = reader.option("kafka.bootstrap.servers", servers)
-    return reader.options(**choice, startingOffsets="earliest", includeHeaders=True).load()
+    bound = {"maxOffsetsPerTrigger": str(max_batch_records)} if max_batch_records else {}
+    fixed = {"startingOffsets": "earliest", "includeHeaders": "true"}
+    return client_options(servers, client) | choice | bound | fixed
+
+
+def read_kafka(spark: SparkSession, options: Mapping[str, str], streaming: bool = False) -> DataFrame:
+    """The records that :func:`reader_options` select, in the connector's columns."""
+    return (spark.readStream if streaming else spark.read).format("kafka").options(**options).load()
 
 
 def as_topic(rows: DataFrame, payload: Payload = TEXT) -> Topic:
     """The connector's rows of one topic as a :class:`~rollcall.sources.topics.Topic`.
 
     ``seq`` is the decimal number in the header of that name, if the producers set one. Otherwise
-    it is the offset, which orders a key's records but not those of different partitions.
+    it is the offset, which orders a key's records but not those of different partitions. A
+    header that is no number leaves ``seq`` null, which sends the record to the quarantine.
     """
     headers = F.filter("headers", lambda header: header["key"] == SEQ_HEADER)
-    given_seq = F.try_element_at(headers, F.lit(-1))["value"].cast("string").cast("bigint")
+    given_seq = F.try_element_at(headers, F.lit(-1))["value"].cast("string").try_cast("bigint")
     records = rows.select(
-        F.coalesce(given_seq, "offset").alias("seq"),
+        F.when(F.size(headers) > 0, given_seq).otherwise(F.col("offset")).alias("seq"),
         F.col("partition").alias("partition_no"),
         F.col("timestamp").alias("ts"),
         logical_key(F.col("key")).alias("msg_key"),

@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from rollcall.functions.payloads import TEXT, Payload
+from rollcall.functions.payloads import TEXT, Json, Payload
 from rollcall.operators import tables
 from rollcall.operators.slices import Slices
 from rollcall.sources.files import read_parquet
@@ -17,6 +18,7 @@ RECORD_SCHEMA = "seq bigint, partition_no int, ts timestamp, msg_key string, msg
 """``seq`` is the order of arrival, ``ts`` the producer's clock, and a null value a tombstone."""
 
 _VERDICT = "_is_malformed"
+_BYTES_PER_ENTRY = 8
 
 
 class MalformedPayloadError(ValueError):
@@ -52,18 +54,18 @@ class Topic:
         return Topic(self.records.withColumn(_VERDICT, self._is_malformed()), self.payload)
 
     def accepted(self) -> DataFrame:
-        """The records that have a key and are tombstones or well formed, unchanged."""
-        return self.records.where(F.col("msg_key").isNotNull() & ~self._is_malformed())
+        """The records that have a key and a position and are tombstones or well formed."""
+        return self.records.where(~self._is_rejected())
 
     def rejected(self) -> DataFrame:
         """All other records, with the ``reason``."""
-        return self.where(F.col("msg_key").isNull() | self._is_malformed()).with_reason()
+        return self.where(self._is_rejected()).with_reason()
 
     def with_reason(self) -> DataFrame:
         """Every record with the ``reason`` to reject it, which is null if there is none."""
         misfit = F.when(self._is_malformed(), self.payload.misfit(F.col("msg_value")))
-        reason = F.when(F.col("msg_key").isNull(), "null_key").otherwise(misfit)
-        return self.records.withColumn("reason", reason).drop(_VERDICT)
+        reason = F.when(F.col("msg_key").isNull(), "null_key").when(F.isnull("seq"), "no_seq")
+        return self.records.withColumn("reason", reason.otherwise(misfit)).drop(_VERDICT)
 
     def require_well_formed(self) -> None:
         """Raise :class:`MalformedPayloadError` if any payload is malformed."""
@@ -94,13 +96,23 @@ class Topic:
 
     def slices(self, *others: Topic) -> Slices:
         """Slices of the order of this topic and any ``others``, sampled without parsing."""
-        records = (topic.records.select("msg_key", "seq") for topic in (self, *others))
-        return Slices.sample_if_large(reduce(DataFrame.union, records), "seq", key=["msg_key"])
+        records = (t.records.select("msg_key", "seq", t._weight()) for t in (self, *others))
+        records = reduce(DataFrame.union, records)
+        return Slices.sample_if_large(records, "seq", key=["msg_key"], weight="weight")
 
     def key_slices(self, *others: Topic) -> Slices:
         """Slices for an operator that goes by the records' own key; none unless one is hot."""
         return self.slices(*others).for_sampled_key()
 
+    def _weight(self) -> Column:
+        """About how many rows a record becomes: one, and one more for each entry of a list."""
+        is_list = isinstance(self.payload, Json) and isinstance(self.payload.schema, ArrayType)
+        n_bytes = F.zeroifnull(F.octet_length("msg_value")) if is_list else F.lit(0)
+        return (n_bytes / _BYTES_PER_ENTRY + 1).alias("weight")
+
+    def _is_rejected(self) -> Column:
+        return F.col("msg_key").isNull() | F.col("seq").isNull() | self._is_malformed()
+
     def _is_malformed(self) -> Column:
         if _VERDICT in self.records.columns:
             return F.col(_VERDICT)

@@ -36,6 +36,11 @@ class Location:
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def remove(self) -> None:
+        """For a folder that this run has made: remove it now."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """For a folder that this run has made: remove it when the Spark application ends."""
         files, path = self._resolve()

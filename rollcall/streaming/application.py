@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, suppress
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollcall.functions.numbers import quotient
 from rollcall.functions.times import SECOND, duration
+from rollcall.operators.ordering import Ordering
+from rollcall.operators.slices import Slices
+from rollcall.session import cut_and_count, cut_lineage, releasing_steps
 from rollcall.sinks.batches import BatchFolder
-from rollcall.sinks.keyed_table import MAX_PUSHED_KEYS
 from rollcall.sinks.quarantine import set_aside
 from rollcall.sinks.topics import TopicSet
 from rollcall.sources.topics import Topic, stack
 from rollcall.storage import Location
-from rollcall.streaming.state import Batch
+from rollcall.streaming.state import Batch, Workspace, stream_defaults
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Updates are published as they happen, so a batch without input would have nothing to say.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Up to this many keys, Parquet checks each one against its page index, not just their range.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
-}
+Process = Callable[[DataFrame, Batch], None]
 
 
 @dataclass(frozen=True)
@@ -42,6 +39,8 @@ class Application:
 
     :param until_caught_up: stop once the input that is there at the start has been processed.
     :param strict: fail on a malformed payload instead of setting it aside.
+    :param max_batch_records: work off a backlog in batches of at most this many records. They are
+        cut along the records' own order, across all inputs, however the files hold them.
     """
 
     state_dir: str
@@ -49,6 +48,7 @@ class Application:
     commit_interval: timedelta = SECOND
     until_caught_up: bool = False
     strict: bool = False
+    max_batch_records: int | None = None
 
     def home(self, spark: SparkSession) -> Location:
         return Location(spark, self.state_dir) / self.application_id
@@ -56,28 +56,50 @@ class Application:
     def start(
         self,
         stream: DataFrame,
-        process: Callable[[DataFrame, Batch], None],
+        process: Process,
         outputs: Sequence[BatchFolder | TopicSet],
+        order: Sequence[str],
+        prepare: Callable[[DataFrame, Batch], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Have ``process`` write the new and updated rows of each micro-batch to ``outputs``."""
-        spark = stream.sparkSession
-        home = self.home(spark)
+        """Have ``process`` write the new and updated rows of the stream to ``outputs``.
+
+        ``prepare`` may first make other rows of a whole micro-batch. ``order`` names the columns,
+        never null and together unique, along which rows are cut into bounded batches.
+        """
+        home = self.home(stream.sparkSession)
+        workspace = Workspace((home / "tables").path)
+        progress = BatchFolder(stream.sparkSession, (home / "progress").path)
         next_output = max(output.next_batch_id() for output in outputs)
         first_output = int(home.remember("first-output", next_output))
 
-        def process_once(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                # Spark commits its own state only if all rows are read, also in a repeated batch.
-                rows.count()
-                process(rows, Batch((home / "tables").path, number, first_output + number))
-            finally:
-                rows.unpersist()
+        def batch(number: int) -> Batch:
+            return Batch(workspace, number, first_output + number)
+
+        def process_once(rows: DataFrame, number: int, done: Location) -> None:
+            if not done.exists():
+                with releasing_steps():
+                    process(rows, batch(number))
+                done.make_folder()
+                workspace.release_before(number)
 
-        writer = stream.writeStream.foreachBatch(process_once).outputMode("update")
+        def process_arrivals(rows: DataFrame, n: int) -> None:
+            first = int(progress.batch(n - 1).recall("end")) if n else 0
+            with releasing_steps():
+                # Spark commits its own state only if all rows are read, also in a repeated batch.
+                rows, n_rows = cut_and_count(rows)
+                if prepare:
+                    rows, n_rows = cut_and_count(prepare(rows, batch(first)))
+                n_batches = math.ceil(n_rows / (self.max_batch_records or n_rows or 1))
+                end = int(progress.batch(n).remember("end", first + n_batches))
+                for number, part in enumerate(_parts(rows, n_rows, order, end - first), first):
+                    process_once(part, number, done=progress.batch(n) / f"done-{number}")
+
+        writer = stream.writeStream.foreachBatch(process_arrivals).outputMode("update")
         writer = writer.option("checkpointLocation", (home / "checkpoint").path)
-        with _defaults(spark, _STREAM_DEFAULTS):
-            return writer.trigger(**self._trigger()).start()
+        with stream_defaults(stream.sparkSession):
+            query = writer.trigger(**self._trigger()).start()
+        Thread(target=_close_after, args=(query, workspace), daemon=True).start()
+        return query
 
     def start_on_topics(
         self,
@@ -86,19 +108,28 @@ class Application:
         output: BatchFolder,
         quarantine: BatchFolder,
     ) -> StreamingQuery:
-        """Validate each topic's new records, then call ``process`` with the batch and them."""
+        """Validate each topic's new records, then call ``process`` with the batch and them.
+
+        Of two records with the same ``seq``, that of the topic named first comes first.
+        """
 
         def validate_and_process(rows: DataFrame, batch: Batch) -> None:
             source = F.col("source_table")
             new = {
-                name: Topic(rows.where(source == name).drop(source), topic.payload)
+                name: Topic(rows.where(source == name).drop(source, "topic_no"), topic.payload)
                 for name, topic in topics.items()
             }
-            set_aside(new, quarantine, strict=self.strict, batch_id=batch.output_id)
+            if self.strict:
+                for topic in new.values():
+                    topic.require_well_formed()
             process(batch, *new.values())
+            set_aside(new, quarantine, overtaken=batch.overtaken, batch_id=batch.output_id)
 
         records = stack({name: topic.checked().records for name, topic in topics.items()})
-        return self.start(records, validate_and_process, [output, quarantine])
+        topic_no = F.array_position(F.lit(list(topics)), F.col("source_table"))
+        order = ("seq", "topic_no", "partition_no")
+        numbered = records.withColumn("topic_no", topic_no)
+        return self.start(numbered, validate_and_process, [output, quarantine], order)
 
     def _trigger(self) -> dict[str, object]:
         if self.until_caught_up:
@@ -106,14 +137,17 @@ class Application:
         return {"processingTime": duration(self.commit_interval)}
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _parts(rows: DataFrame, n_rows: int, order: Sequence[str], n_parts: int) -> Iterator[DataFrame]:
+    """Consecutive stretches of the order, of equal size. Each reads only its own files."""
+    if n_parts < 2:
+        return iter([rows] * n_parts)
+    numbered = Ordering([], order, Slices.sample(rows, *order)).numbered(rows, "_place")
+    part = quotient(F.col("_place"), math.ceil(n_rows / n_parts))
+    parts = cut_lineage(numbered.withColumn("_part", part).drop("_place"), partition_by="_part")
+    return (parts.where(F.col("_part") == n).drop("_part") for n in range(n_parts))
+
+
+def _close_after(query: StreamingQuery, workspace: Workspace) -> None:
+    """Whoever awaits the query hears of its failure; here it only matters that it has ended."""
+    with suppress(StreamingQueryException, Py4JError), closing(workspace):
+        query.awaitTermination()

@@ -1,4 +1,4 @@
-"""Streaming jobs on all records of a broker, which must arrive in order of ``appended_at``."""
+"""Streaming jobs on all records of a broker."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.functions.times import DAY, HOUR, duration
+from rollcall.functions.times import HOUR, duration
 from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sinks.topics import TopicSet
 from rollcall.sources.broker import ADDRESS, DELIVERY_ORDER, delivery_identity
@@ -21,15 +21,12 @@ QUARTER_HOUR = timedelta(minutes=15)
 _COUNTS = "value struct<n_records: bigint, n_tombstones: bigint, value_bytes: bigint>"
 
 
-def start_count_records(
-    app: Application, log: DataFrame, output_dir: str, lateness: timedelta = DAY
-) -> StreamingQuery:
+def start_count_records(app: Application, log: DataFrame, output_dir: str) -> StreamingQuery:
     """Keep a stored table of each topic's records, tombstones and bytes so far.
 
-    A record is remembered, so that it counts once, until the stream is ``lateness`` past it. One
-    that arrives later than that is missed.
+    Every address is remembered, so a record counts exactly once however late or often it comes.
     """
-    counts = _sizes(log, lateness).groupBy("topic").agg(_counts())
+    counts = _sizes(log).groupBy("topic").agg(_counts())
     return _keep_table(app, counts, output_dir)
 
 
@@ -44,11 +41,10 @@ def start_send_rate(
     output_dir: str,
     window: timedelta = HOUR,
     slide: timedelta = QUARTER_HOUR,
-    lateness: timedelta = DAY,
 ) -> StreamingQuery:
     """Like :func:`start_count_records`, but in sliding windows of ``appended_at``."""
     rates = (
-        _sizes(log, lateness)
+        _sizes(log)
         .groupBy("topic", F.window("appended_at", duration(window), duration(slide)))
         .agg(_counts())
         .select("topic", F.col("window.start").alias("window_start"), "value")
@@ -72,23 +68,23 @@ def start_drop_redelivered(app: Application, log: DataFrame, output_dir: str) ->
     deliveries = records.groupBy("identity").agg(F.count("*").alias("n_ever"))
     delivered = F.struct(*(f"record.{name}" for name in DELIVERY_ORDER))
 
-    def pass_on(rows: DataFrame, batch: Batch) -> None:
+    def first_deliveries(rows: DataFrame, _: Batch) -> DataFrame:
         outputs = rows.groupBy("identity").agg(
             F.min_by("record", F.when(F.col("record").isNotNull(), delivered)).alias("first"),
             (F.count("record") == F.max("n_ever")).alias("is_new"),
         )
-        first = outputs.where("is_new").select("first.*")
-        topics.append(first.orderBy(*ADDRESS), batch.output_id)
+        return outputs.where("is_new").select("first.*")
 
-    return app.start(deliveries.unionByName(records, allowMissingColumns=True), pass_on, [topics])
+    def pass_on(rows: DataFrame, batch: Batch) -> None:
+        topics.append(rows.orderBy(*ADDRESS), batch.output_id)
 
+    both = deliveries.unionByName(records, allowMissingColumns=True)
+    return app.start(both, pass_on, [topics], [*DELIVERY_ORDER, "topic"], prepare=first_deliveries)
 
-def _sizes(log: DataFrame, lateness: timedelta) -> DataFrame:
-    return (
-        log.select(*ADDRESS, "appended_at", F.octet_length("msg_value").alias("value_bytes"))
-        .withWatermark("appended_at", duration(lateness))
-        .dropDuplicates([*ADDRESS, "appended_at"])
-    )
+
+def _sizes(log: DataFrame) -> DataFrame:
+    sizes = log.select(*ADDRESS, "appended_at", F.octet_length("msg_value").alias("value_bytes"))
+    return sizes.dropDuplicates(list(ADDRESS))
 
 
 def _counts() -> Column:
@@ -101,7 +97,11 @@ def _counts() -> Column:
 
 def _keep_table(app: Application, counts: DataFrame, output_dir: str) -> StreamingQuery:
     table = _table(counts.sparkSession, output_dir, counts.schema)
-    return app.start(counts, lambda rows, batch: table.merge(rows, batch.output_id), [table])
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        table.merge(rows, batch.output_id)
+
+    return app.start(counts, merge, [table], table.key)
 
 
 def _read_table(spark: SparkSession, output_dir: str, columns: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,26 +17,19 @@ from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sinks.quarantine import set_aside
 from rollcall.sources.topics import Topic
 from rollcall.storage import Location
-from rollcall.streaming.state import Batch, State
+from rollcall.streaming.state import Batch, Workspace
 from rollcall.streaming.user_groups import Step, exclusive_step
 from rollcall.users import GROUPS_TOPIC, LISTS_TOPIC, USERS_TOPIC
 
 _CHANGE_SCHEMA = "key string, value string, op string"
-_HIGHEST_SEQ = 2**63 - 1
+_POSITION_SCHEMA = "lists map<int, bigint>, users map<int, bigint>"
 
 
 class Position(NamedTuple):
-    """The last ``seq`` read of each topic, if any. One topic may lag behind the other."""
+    """The last ``seq`` read in each partition of each topic. Any of them may lag behind the rest."""
 
-    lists: int | None
-    users: int | None
-
-    @classmethod
-    def parse(cls, text: str) -> Position:
-        return cls(*(int(seq) if seq else None for seq in text.split("_")))
-
-    def __str__(self) -> str:
-        return "_".join("" if seq is None else str(seq) for seq in self)
+    lists: dict[int, int]
+    users: dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -56,10 +51,7 @@ class GroupStore:
 
     def position(self) -> Position:
         """How far the table reflects the input."""
-        last_run = self.table.next_batch_id() - 1
-        if last_run < 0:
-            return Position(None, None)
-        return Position.parse(self._run_folder(last_run).recall("position"))
+        return self._position_after(self.table.next_batch_id() - 1) or Position({}, {})
 
     def catch_up(self, lists: Topic, users: Topic, up_to: int | None = None) -> DataFrame:
         """Apply the records after the saved position, up to a ``seq`` if one is given.
@@ -68,36 +60,51 @@ class GroupStore:
         """
         Location(self.spark, self.path).pin("rule", self.step.__name__)
         changes = empty_frame(self.spark, _CHANGE_SCHEMA)
-        unfinished = self._run_folder(self.table.next_batch_id()).recall("position")
-        if unfinished:
-            changes = self._run(lists, users, Position.parse(unfinished))
-        start = self.position()
-        end = Position(_last_seq(lists, start.lists, up_to), _last_seq(users, start.users, up_to))
-        return changes if end == start else changes.unionByName(self._run(lists, users, end))
-
-    def _run(self, lists: Topic, users: Topic, end: Position) -> DataFrame:
+        with closing(Workspace(f"{self.path}/state")) as workspace:
+            if unfinished := self._position_after(self.table.next_batch_id()):
+                changes = self._run(workspace, lists, users, unfinished)
+            start = self.position()
+            end = Position(_advanced(lists, start.lists, up_to), _advanced(users, start.users, up_to))
+            if end != start:
+                changes = changes.unionByName(self._run(workspace, lists, users, end))
+        return changes
+
+    def _run(self, workspace: Workspace, lists: Topic, users: Topic, end: Position) -> DataFrame:
         run, start = self.table.next_batch_id(), self.position()
-        self._run_folder(run).remember("position", end)
-        lists = lists.where(_between(start.lists, end.lists))
-        users = users.where(_between(start.users, end.users))
-        quarantine = BatchFolder(self.spark, f"{self.path}/quarantine")
-        set_aside({LISTS_TOPIC: lists, USERS_TOPIC: users}, quarantine, batch_id=run)
-        batch = Batch(f"{self.path}/state", number=run, output_id=run)
+        noted = self.spark.range(0, 1, 1, 1).select(*map(_as_map, end)).toDF(*Position._fields)
+        self._positions().append(noted, run)
+        lists = lists.where(_beyond(start.lists) & ~_beyond(end.lists))
+        users = users.where(_beyond(start.users) & ~_beyond(end.users))
+        batch = Batch(workspace, number=run, output_id=run)
         groups = self.step(batch, lists, users).select("key", encode(F.col("value")).alias("value"))
-        groups = batch.keep("touched-groups", groups)
-        return State(self.table, groups.schema, run).refresh(groups.select("key"), groups)
+        changes = batch.state("published", groups).refresh(groups)
+        quarantine = BatchFolder(self.spark, f"{self.path}/quarantine")
+        topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
+        set_aside(topics, quarantine, overtaken=batch.overtaken, batch_id=run)
+        return self.table.merge(changes, run)
+
+    def _positions(self) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.path}/positions")
+
+    def _position_after(self, run: int) -> Position | None:
+        noted = self._positions().read_batch(run, _POSITION_SCHEMA).first()
+        return noted and Position(*noted)
+
 
-    def _run_folder(self, run: int) -> Location:
-        return BatchFolder(self.spark, f"{self.path}/runs").batch(run)
+def _advanced(topic: Topic, position: dict[int, int], up_to: int | None) -> dict[int, int]:
+    new = topic.where(_beyond(position)).records
+    new = new if up_to is None else new.where(F.col("seq") <= up_to)
+    return position | dict(new.groupBy("partition_no").agg(F.max("seq")).collect())
 
 
-def _last_seq(topic: Topic, after: int | None, up_to: int | None) -> int | None:
-    new = topic.where(_between(after, _HIGHEST_SEQ if up_to is None else up_to))
-    (last,) = new.records.agg(F.max("seq")).first()
-    return after if last is None else last
+def _beyond(position: dict[int, int]) -> Column:
+    """After its partition's position, if that has one. The first condition reaches the files."""
+    if not position:
+        return F.lit(True)
+    seq, is_unread = F.col("seq"), ~F.col("partition_no").isin(list(position))
+    after_own = seq > _as_map(position)[F.col("partition_no")]
+    return (is_unread | (seq > min(position.values()))) & (is_unread | after_own)
 
 
-def _between(after: int | None, last: int | None) -> Column:
-    """Beyond one position and within another. None lies before all records."""
-    is_within = F.lit(False) if last is None else F.col("seq") <= last
-    return is_within if after is None else is_within & (F.col("seq") > after)
+def _as_map(position: dict[int, int]) -> Column:
+    return F.from_json(F.lit(json.dumps(position)), "map<string, bigint>").cast("map<int, bigint>")

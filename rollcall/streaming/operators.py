@@ -2,7 +2,8 @@
 
 Each writes its result to ``changes`` or ``table`` under ``output_dir``, and the records it skips
 to ``quarantine``. Unless a job says otherwise, it expects each key's records in ``seq`` order
-across micro-batches, and ignores a record if an earlier micro-batch had the same or a newer one.
+across deliveries. Where only a key's last record counts, an older one that comes later simply has
+no effect. Where every change is published, it goes to the quarantine as ``overtaken``.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import AtomicType
 
 from rollcall.functions.payloads import encode
-from rollcall.operators import joins, thinning
+from rollcall.functions.times import interval_start
+from rollcall.operators import joins
 from rollcall.operators.flat_map import Expansion, retracting_flat_map
 from rollcall.operators.folding import Fold
 from rollcall.operators.grouping import GroupOf, member_count, regroup
 from rollcall.operators.ordering import POSITION
+from rollcall.operators.slices import Slices
 from rollcall.operators.tables import latest, with_previous
 from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.keyed_table import KeyedTable
@@ -64,8 +67,7 @@ def start_publishing(
 
 def net_records(changes: DataFrame, batch: Batch, *details: str | Column) -> DataFrame:
     """A batch's net changes as JSON records, whose ``seq`` is the batch's number."""
-    stamped = changes.withColumn("ts", F.current_timestamp())
-    return as_records(stamped, encode(F.col("value")), *details, seq=F.lit(batch.output_id))
+    return as_records(changes, encode(F.col("value")), *details, seq=F.lit(batch.output_id))
 
 
 def start_materialize(app: Application, topic: Topic, output_dir: str) -> StreamingQuery:
@@ -82,15 +84,25 @@ def start_materialize(app: Application, topic: Topic, output_dir: str) -> Stream
 def start_conflate(app: Application, topic: Topic, output_dir: str) -> StreamingQuery:
     """Publish the last record, unparsed, of each key and commit interval that a batch touches.
 
-    Intervals never close, so a record counts however late, and in whatever order, it comes.
+    Intervals never close, so a record counts however late, and in whatever order, it comes. Of each
+    only the winning ``seq`` is remembered: a record is published if it has that one.
     """
     output = changes_topic(topic.records.sparkSession, output_dir)
-    conflated = thinning.conflate(topic.unparsed().changes(), app.commit_interval)
+    window_start = interval_start(F.col("ts"), app.commit_interval)
+    changes = topic.unparsed().changes().withColumn("window_start", window_start)
+    window = ["key", "window_start"]
+    winners = changes.groupBy(window).agg(F.max("seq").alias("winning_seq"))
+
+    def winning(rows: DataFrame, _: Batch) -> DataFrame:
+        last = F.max_by(F.struct("value", "seq", "ts"), "seq").alias("last")
+        decided = rows.groupBy(window).agg(last, F.max("winning_seq").alias("winning_seq"))
+        return decided.where(F.col("last.seq") == F.col("winning_seq")).select(*window, "last.*")
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         output.append(as_records(rows, F.col("value"), "window_start"), batch.output_id)
 
-    return app.start(conflated, publish, [output])
+    both = winners.unionByName(changes, allowMissingColumns=True)
+    return app.start(both, publish, [output], ["seq", *window], prepare=winning)
 
 
 def start_drop_unchanged(app: Application, topic: Topic, output_dir: str) -> StreamingQuery:
@@ -163,16 +175,13 @@ def start_collect_groups(
 ) -> StreamingQuery:
     """Publish the member list of each group that a batch touches, or a tombstone if it is empty.
 
-    A record's ``seq`` is that of the last input record that touched the group.
+    ``last_seq`` is the highest ``seq`` of the input records that have touched the group.
     """
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
-        (history,) = stages.with_history(batch, records=new.changes())
-        changes = with_previous(history, new.key_slices()).where("is_new")
-        deltas = latest(regroup(changes.drop("is_new"), group_of), GROUP_AND_MEMBER)
-        last_touch = (F.max(column).alias(column) for column in ("seq", "ts"))
-        groups = stages.collected(batch, "members", deltas, POSITION, *last_touch)
-        return as_records(groups, encode(F.col("value")), member_count())
+        deltas = latest(_deltas(batch, new.changes(), group_of, new.key_slices()), GROUP_AND_MEMBER)
+        groups = stages.collected(batch, "members", deltas, POSITION, highest=("seq", "ts"))
+        return net_records(groups, batch, member_count(), F.col("seq").alias("last_seq"))
 
     return start_publishing(app, {"input": topic}, records_of, output_dir)
 
@@ -187,8 +196,11 @@ def start_fold(
 
     def records_of(batch: Batch, new: Topic) -> DataFrame:
         member = F.when(F.col("value").isNotNull(), F.struct("key", "value"))
-        changes = new.latest().withColumn("value", member)
-        aggregates = stages.folded(batch, "fold", changes, group_of, fold)
+        # A sum needs only each member's net change; any other fold may depend on every step.
+        changes, slices = (new.latest(), Slices()) if fold.merge else (new.changes(), new.slices())
+        changes = changes.withColumn("value", member)
+        deltas = _deltas(batch, changes, group_of, slices.for_sampled_key())
+        aggregates = stages.folded(batch, "groups", deltas, fold, slices)
         if isinstance(aggregates.schema["value"].dataType, AtomicType):
             # Spark writes a lone number or text as JSON only by way of a variant.
             aggregates = aggregates.withColumn("value", F.col("value").cast("variant"))
@@ -197,5 +209,10 @@ def start_fold(
     return start_publishing(app, {"input": topic}, records_of, output_dir)
 
 
+def _deltas(batch: Batch, changes: DataFrame, group_of: GroupOf, slices: Slices) -> DataFrame:
+    (history,) = stages.with_history(batch, records=changes)
+    return regroup(with_previous(history, slices).where("is_new").drop("is_new"), group_of)
+
+
 def _quarantine(spark: SparkSession, output_dir: str) -> BatchFolder:
     return BatchFolder(spark, f"{output_dir}/quarantine")

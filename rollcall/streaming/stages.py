@@ -1,8 +1,8 @@
 """Stateful steps that streaming and incremental jobs are put together from.
 
 Each takes the batch and a name for its state. Most work on *net changes*: at most one change per
-key and batch, which is what keeps a burst of updates from multiplying downstream. A change that
-is not newer than its key's saved one has been delivered twice or overtaken, and has no effect.
+key and batch, which is what keeps a burst of updates from multiplying downstream. A net change
+carries the greatest ``ts`` of the input records that caused it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import grouping, joins
 from rollcall.operators.flat_map import Expansion, distinct_children
-from rollcall.operators.folding import Fold, fold_onto
+from rollcall.operators.folding import Fold, fold_onto, no_aggregates
 from rollcall.operators.group_versions import Continuation, group_versions
 from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION
@@ -26,6 +26,8 @@ from rollcall.streaming.state import Batch
 GROUP_AND_MEMBER = ("key", "member")
 
 _CHANGE = ("value", *POSITION, "ts")
+# The parents of one child are stored in up to this many rows, so that it may have very many.
+_PARENT_SHARDS = 1024
 
 
 def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
@@ -34,23 +36,38 @@ def with_history(batch: Batch, **changelogs: DataFrame) -> list[DataFrame]:
     An operator that looks no further back than one change can then run as it does in a batch job.
     ``is_new`` marks the batch's own changes. A key is touched if any of the changelogs has it.
     """
-    states = [batch.state(name, changes, order=POSITION) for name, changes in changelogs.items()]
-    pairs = list(zip(states, changelogs.values()))
-    saved_keys = [state.save(latest(changes)).select("key") for state, changes in pairs]
-    touched = reduce(DataFrame.union, saved_keys)
+    states = [batch.state(name, changes) for name, changes in changelogs.items()]
+    touched = reduce(DataFrame.union, (changes.select("key") for changes in changelogs.values()))
+    earlier = [state.before(touched) for state in states]
     histories = []
-    for state, changes in pairs:
-        earlier = state.before(touched)
-        new = newer_than(earlier, changes).select(*changes.columns, F.lit(True).alias("is_new"))
-        histories.append(new.unionByName(earlier.withColumn("is_new", F.lit(False))))
+    for side, (name, changes) in enumerate(changelogs.items()):
+        new = not_overtaken(batch, name, changes, earlier, side)
+        states[side].save(latest(new))
+        old = earlier[side].withColumn("is_new", F.lit(False))
+        histories.append(new.withColumn("is_new", F.lit(True)).unionByName(old))
     return histories
 
 
-def newer_than(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that lie beyond their key's ``earlier`` one, which is added as ``previous``."""
-    is_newer = F.struct(*POSITION) > F.struct("previous.seq", "previous.sub")
-    compared = look_up(changes, _as_previous(earlier), ["key"], "left")
-    return compared.where(F.col("previous").isNull() | is_newer)
+def not_overtaken(
+    batch: Batch, name: str, changes: DataFrame, earlier: Sequence[DataFrame], side: int = 0
+) -> DataFrame:
+    """The ``changes`` of one side that lie beyond their key's ``earlier`` one on every side.
+
+    The others have been delivered twice or too late. What they would have published can no longer
+    be told, so the batch is given them for its quarantine.
+    """
+    if not batch.number:
+        return changes
+
+    def position(of_side: int) -> Column:
+        return F.struct(*POSITION, F.lit(of_side).alias("side"))
+
+    reached = (rows.select("key", position(n).alias("reached")) for n, rows in enumerate(earlier))
+    reached = reduce(DataFrame.union, reached).groupBy("key").agg(F.max("reached").alias("reached"))
+    compared = batch.keep(f"{name}-compared", look_up(changes, reached, ["key"], "left"))
+    is_newer = F.col("reached").isNull() | (position(side) > F.col("reached"))
+    batch.overtaken.append(compared.where(~is_newer).select("key", "seq"))
+    return compared.where(is_newer).select(changes.columns)
 
 
 def table_join(
@@ -65,11 +82,13 @@ def table_join(
     left_state = batch.state(f"{name}-left", left, order=POSITION)
     right_state = batch.state(f"{name}-right", right, order=right_order)
     left, right = left_state.save(left), right_state.save(right)
-    touched = left.select("key").union(right.select("key"))
+    touched = _last_touch(left.select("key", "ts").union(right.select("key", "ts")))
     old_left, new_left = left_state.around(touched, left)
     old_right, new_right = right_state.around(touched, right)
-    previous = _as_previous(joins.table_join(old_left, old_right, joiner))
-    return joins.table_join(new_left, new_right, joiner).join(previous, "key", "full")
+    old = joins.table_join(old_left, old_right, joiner)
+    previous = old.select("key", F.struct("value", *POSITION).alias("previous"))
+    new = joins.table_join(new_left, new_right, joiner).drop("ts")
+    return touched.join(new, "key", "left").join(previous, "key", "left")
 
 
 def children_join(
@@ -86,12 +105,13 @@ def children_join(
     value and the parent's key.
     """
     relisted = _relisted_children(batch, f"{name}-parents", parents, expansion)
-    pairs = batch.state(f"{name}-pairs", relisted, key=["member", "key"])
+    relisted = batch.keep(f"{name}-relisted", relisted)
     targets = batch.state(f"{name}-referenced", referenced, order=POSITION)
-    relisted, referenced = pairs.save(relisted), targets.save(referenced)
-    retargeted = referenced.select(F.col("key").alias("member"))
-    touched = _touched_pairs(relisted, live(pairs.before(retargeted)))
-    old, new = targets.around(relisted.select("member").union(retargeted).toDF("key"), referenced)
+    referenced = targets.save(referenced)
+    retargeted = referenced.select(F.col("key").alias("member"), "ts")
+    standing = _standing_pairs(batch, f"{name}-pairs", relisted, retargeted)
+    members = relisted.select("member").union(retargeted.select("member"))
+    old, new = targets.around(members.toDF("key"), referenced)
     old = old.select(F.col("key").alias("member"), F.col("value").alias("old"))
     new = new.select(F.col("key").alias("member"), F.col("value").alias("new"))
 
@@ -100,68 +120,74 @@ def children_join(
         return F.when(is_joined, joiner(F.col(target), F.col("key")))
 
     return (
-        look_up(touched, old.join(new, "member", "full"), ["member"])
+        look_up(_touched_pairs(relisted, standing), old.join(new, "member", "full"), ["member"])
         .where(~joined("was_listed", "old").eqNullSafe(joined("is_listed", "new")))
-        .select(*GROUP_AND_MEMBER, joined("is_listed", "new").alias("value"))
+        .select(*GROUP_AND_MEMBER, joined("is_listed", "new").alias("value"), "ts")
     )
 
 
 def collected(
-    batch: Batch, name: str, deltas: DataFrame, order: Sequence[str], *summaries: Column
+    batch: Batch, name: str, deltas: DataFrame, order: Sequence[str], highest: Sequence[str] = ("ts",)
 ) -> DataFrame:
     """From net deltas to the member list of each group they touch; a tombstone if it is empty.
 
-    ``summaries`` are further aggregates over a group's deltas.
+    Of the delta columns in ``highest``, each group gets the greatest value that it has ever had.
     """
-    deltas = deltas.drop("old", "replaces", "leg")
-    members = batch.state(name, deltas, GROUP_AND_MEMBER)
-    saved = members.save(deltas)
-    touched = saved.groupBy("key").agg(F.count("*").alias("n_deltas"), *summaries)
-    _, current = members.around(saved.select("key"), saved)
-    return touched.join(grouping.collect_members(current, order), "key", "left")
+    entry = F.struct(*dict.fromkeys([*order, "member", "value"]))
+    if batch.number:
+        deltas = batch.keep(f"{name}-deltas", deltas)
+    entering = F.when(F.col("value").isNotNull(), entry).alias("entry")
+    entries = deltas.select("key", entering, *highest)
+
+    def lists_of(rows: DataFrame) -> DataFrame:
+        members = F.sort_array(F.collect_list("entry")).alias("members")
+        return rows.groupBy("key").agg(members, *(F.max(c).alias(c) for c in highest))
+
+    groups = batch.state(name, lists_of(entries))
+    earlier = groups.before(deltas)
+    standing = earlier.select("key", F.inline("members"))
+    staying = standing.join(deltas, list(GROUP_AND_MEMBER), "left_anti").select("key", entering)
+    carried = staying.unionByName(earlier.drop("members"), allowMissingColumns=True)
+    lists = groups.save(lists_of(entries.unionByName(carried)))
+    value = F.when(F.size("members") > 0, F.col("members.value")).alias("value")
+    return lists.select("key", value, *highest)
 
 
 def versioned(batch: Batch, name: str, deltas: DataFrame, slices: Slices) -> DataFrame:
     """From all deltas to every version of their groups, continuing those of earlier batches."""
     deltas = batch.keep(f"{name}-deltas", deltas.select(*GROUP_AND_MEMBER, *_CHANGE, "replaces"))
-    touched = deltas.select("key")
-    net_deltas = latest(deltas.drop("replaces"), GROUP_AND_MEMBER)
-    members = batch.state(f"{name}-members", net_deltas, GROUP_AND_MEMBER)
-    members.save(net_deltas)
+    counts = deltas.groupBy("key").agg(F.count("*").alias("n_versions"))
 
-    new_versions = deltas.groupBy("key").agg(F.count("*").alias("value"))
-    counts = batch.state(f"{name}-versions", new_versions)
-    earlier = counts.before(touched)
-    counts.save(earlier.union(new_versions).groupBy("key").agg(F.sum("value").alias("value")))
+    def summary(members: DataFrame, counts: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("member", *_CHANGE)).alias("members")
+        lists = live(latest(members, GROUP_AND_MEMBER)).groupBy("key").agg(listed)
+        totals = counts.groupBy("key").agg(F.sum("n_versions").alias("n_versions"))
+        return totals.join(lists, "key", "left")
 
-    standing = live(members.before(touched))
-    return group_versions(deltas, slices, continuing=Continuation(standing, earlier))
+    groups = batch.state(name, summary(deltas, counts))
+    earlier = groups.before(deltas)
+    standing, so_far = earlier.select("key", F.inline("members")), earlier.drop("members")
+    groups.save(summary(standing.union(deltas.drop("replaces")), so_far.union(counts)))
+    return group_versions(deltas, slices, continuing=Continuation(standing, so_far))
 
 
-def folded(
-    batch: Batch, name: str, changes: DataFrame, group_of: grouping.GroupOf, fold: Fold
-) -> DataFrame:
-    """Apply members' net changes to their groups' aggregates, and return those that change.
+def folded(batch: Batch, name: str, deltas: DataFrame, fold: Fold, slices: Slices) -> DataFrame:
+    """Apply all deltas to their groups' aggregates, and return the aggregates that change.
 
-    Only the changed members are read, so a group's size does not matter. An emptied group gets a
-    tombstone and later starts afresh.
+    No member is read but those that change, so a group's size does not matter. An emptied group
+    gets a tombstone and later starts afresh.
     """
-    members = batch.state(f"{name}-members", changes, order=POSITION)
-    changes = members.save(changes)
-    deltas = grouping.regroup(newer_than(members.before(changes.select("key")), changes), group_of)
-    sizes = deltas.select("key", grouping.size_change().cast("bigint").alias("size"))
+    deltas, fold = batch.keep(f"{name}-deltas", deltas), fold.with_size()
+    groups = batch.state(name, no_aggregates(deltas, fold))
+    before = groups.before(deltas)
+    after = fold_onto(before, deltas, fold, slices)
+    after = groups.save(after.withColumn("value", F.when(F.col("value.size") > 0, F.col("value"))))
+    changed = diff_tables(*(rows.select("key", "value.value") for rows in (before, after)))
+    return changed.drop("old").join(_last_touch(deltas), "key")
 
-    def entry(aggregate: Column) -> Column:
-        return F.struct("size", aggregate.alias("value")).alias("value")
 
-    groups = batch.state(f"{name}-groups", sizes.select("key", entry(fold.initial)))
-    touched = sizes.select("key")
-    before = live(groups.before(touched)).select("key", "value.*")
-    sizes = sizes.union(before.select("key", "size"))
-    sizes = sizes.groupBy("key").agg(F.sum("size").alias("size"))
-    after = fold_onto(before, deltas, fold).join(sizes.where(F.col("size") > 0), "key")
-    changed = groups.refresh(touched, after.select("key", entry(F.col("value"))))
-    return changed.select("key", "value.value")
+def _last_touch(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("key").agg(F.max("ts").alias("ts"))
 
 
 def _relisted_children(
@@ -175,8 +201,35 @@ def _relisted_children(
 
     state = batch.state(name, parents, order=POSITION)
     parents = state.save(parents)
-    before, after = state.around(parents.select("key"), parents)
-    return diff_tables(pairs_of(before), pairs_of(after), GROUP_AND_MEMBER).drop("old")
+    before, after = state.around(parents, parents)
+    relisted = diff_tables(pairs_of(before), pairs_of(after), GROUP_AND_MEMBER).drop("old")
+    return look_up(relisted, parents.select("key", "ts"), ["key"])
+
+
+def _standing_pairs(batch: Batch, name: str, relisted: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the index from children to parents, and return the earlier pairs of ``wanted`` children."""
+    page = ["member", "shard"]
+    shard = F.pmod(F.xxhash64("key"), F.lit(_PARENT_SHARDS)).alias("shard")
+    edits = relisted.groupBy("member", shard).agg(
+        F.collect_list(F.when(F.col("value"), F.col("key"))).alias("added"),
+        F.collect_list("key").alias("relisted"),
+    )
+    edited = edits.select(page)
+    directory = batch.state(f"{name}-shards", _shards_by_member(edited), key=["member"])
+    members = edited.select("member").union(wanted.select("member"))
+    known = directory.before(members).select("member", F.explode("shards").alias("shard"))
+    directory.save(_shards_by_member(known.union(edited)))
+
+    wanted = known.join(wanted, "member")
+    pages = batch.state(name, edits.select(*page, F.col("added").alias("parents")), key=page)
+    earlier = pages.before(edited.union(wanted.select(page)))
+    parents = F.coalesce(F.concat(F.array_except("parents", "relisted"), "added"), "added")
+    pages.save(edits.join(earlier, page, "left").select(*page, parents.alias("parents")))
+    return earlier.join(wanted, page).select(F.explode("parents").alias("key"), "member", "ts")
+
+
+def _shards_by_member(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("member").agg(F.collect_set("shard").alias("shards"))
 
 
 def _touched_pairs(relisted: DataFrame, standing: DataFrame) -> DataFrame:
@@ -184,11 +237,11 @@ def _touched_pairs(relisted: DataFrame, standing: DataFrame) -> DataFrame:
     is_listed = F.col("value").isNotNull()
     return (
         relisted.withColumn("was_listed", ~is_listed)
-        .unionByName(standing.withColumn("was_listed", F.lit(True)))
+        .unionByName(standing.withColumns({"was_listed": F.lit(True), "value": F.lit(True)}))
         .groupBy(*GROUP_AND_MEMBER)
-        .agg(F.bool_and("was_listed").alias("was_listed"), F.bool_and(is_listed).alias("is_listed"))
+        .agg(
+            F.bool_and("was_listed").alias("was_listed"),
+            F.bool_and(is_listed).alias("is_listed"),
+            F.max("ts").alias("ts"),
+        )
     )
-
-
-def _as_previous(table: DataFrame) -> DataFrame:
-    return table.select("key", F.struct("value", *POSITION).alias("previous"))

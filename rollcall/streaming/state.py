@@ -1,59 +1,77 @@
-"""What a job remembers from one batch of input to the next."""
+"""What a job remembers from one batch of input to the next.
+
+Spark's stateful operators cannot retract, and within one query they cannot feed a window or a join.
+So a job runs the batch operators on each micro-batch, and each of its states is a small streaming
+query of its own: an aggregate that keeps the last row per key in Spark's RocksDB state store.
+
+A batch sends that query the keys it touches, along with the rows that the batch before it saved.
+In update mode the query answers with just those keys, as they stood before the batch. That takes
+one keyed read and write for each key, however large the state has grown.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.operators.tables import change_kind, diff_tables, live
+from rollcall.operators.tables import change_kind, diff_tables, latest, live
+from rollcall.session import empty_frame
 from rollcall.sinks.batches import BatchFolder
-from rollcall.sinks.keyed_table import KeyedTable
+from rollcall.sources.files import read_parquet
+from rollcall.storage import Location
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAM_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Updates are published as they happen, so a batch without input would have nothing to say.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
 
-@dataclass(frozen=True)
-class State:
-    """A keyed table as one batch sees it. Nothing in it ever expires.
 
-    A batch that is run again finds the same earlier state and saves nothing twice. ``matching``
-    and ``scope`` are frames of the first or all key columns, and should be cheap to compute.
-    """
-
-    table: KeyedTable
-    schema: StructType
-    batch_id: int
+class Workspace:
+    """One run of a job in its folder: its state queries, and the intermediates it has written."""
 
-    def before(self, matching: DataFrame) -> DataFrame:
-        """The last rows saved by earlier batches, tombstones included."""
-        return self.table.rows_before(self.batch_id, self.schema, matching)
+    def __init__(self, path: str):
+        self.path = path
+        self.queries: dict[str, StreamingQuery] = {}
+        self._written: dict[int, list[Location]] = defaultdict(list)
 
-    def save(self, changes: DataFrame) -> DataFrame:
-        """Store at most one change per key, and return the changes as stored."""
-        return self.table.merge(changes, self.batch_id)
+    def keep(self, name: str, rows: DataFrame, number: int) -> DataFrame:
+        folder = BatchFolder(rows.sparkSession, f"{self.path}/{name}")
+        if not folder.batch(number).exists():
+            self._written[number].append(folder.batch(number))
+        return folder.append(rows, number)
 
-    def around(self, matching: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The live rows before and after the ``saved`` changes, which ``matching`` must cover."""
-        before = self.before(matching)
-        after = self.table.overlay(before, saved) if self.batch_id else saved
-        return live(before), live(after)
+    def release_before(self, number: int) -> None:
+        """Remove what this run wrote for earlier batches, once those cannot be repeated."""
+        for earlier in [n for n in self._written if n < number]:
+            for folder in self._written.pop(earlier):
+                folder.remove()
 
-    def refresh(self, scope: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the only live rows within ``scope``. Returns the changes, with ``op``."""
-        differences = diff_tables(live(self.before(scope)), rows, self.table.key)
-        op = change_kind(F.col("old"), F.col("value"))
-        return self.save(differences.withColumn("op", op).drop("old"))
+    def close(self) -> None:
+        for query in list(self.queries.values()):
+            query.stop()
 
 
 @dataclass(frozen=True)
 class Batch:
     """One step of a job. Steps are numbered from 0; ``output_id`` numbers the step's output."""
 
-    state_dir: str
+    workspace: Workspace
     number: int
     output_id: int
+    #: The ``key`` and ``seq`` of records that came too late to be applied, as stages find them.
+    overtaken: list[DataFrame] = field(default_factory=list)
 
     def state(
         self, name: str, like: DataFrame, key: Sequence[str] = ("key",), order: Sequence[str] = ()
@@ -62,9 +80,106 @@ class Batch:
 
         State is found by its name, so it outlasts changes to the job around it.
         """
-        table = KeyedTable(like.sparkSession, f"{self.state_dir}/{name}", key, order)
-        return State(table, like.schema, self.number)
+        return State(like.sparkSession, self, name, like.schema, key, order)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an intermediate result that the batch reads several times, and read it back."""
-        return BatchFolder(rows.sparkSession, f"{self.state_dir}/{name}").append(rows, self.number)
+        return self.workspace.keep(name, rows, self.number)
+
+
+@dataclass(frozen=True)
+class State:
+    """The last row per ``key``: by the ``order`` columns if there are any, then by batch.
+
+    Nothing in it ever expires. Every batch calls :meth:`before` and :meth:`save` once each, in either
+    order. A batch that is run again gets the same answer and saves nothing twice.
+    """
+
+    spark: SparkSession
+    batch: Batch
+    name: str
+    schema: StructType
+    key: Sequence[str]
+    order: Sequence[str]
+
+    def before(self, keys: DataFrame) -> DataFrame:
+        """The last rows that earlier batches saved for ``keys``, tombstones included."""
+        number, workspace = self.batch.number, self.batch.workspace
+        if not number:
+            return empty_frame(self.spark, self.schema)
+        answers = self._folder("answers")
+        if not answers.batch(number).exists():
+            requests = self.batch.keep(f"{self.name}/requests", self._requests(keys))
+            if self.name not in workspace.queries:
+                workspace.queries[self.name] = self._start_query(requests.schema)
+            while not answers.batch(number).exists():
+                workspace.queries[self.name].processAllAvailable()
+                if not workspace.queries[self.name].isActive:
+                    raise RuntimeError(f"the query of the state {self.name} has been stopped")
+        return answers.read_batch(number, self.schema)
+
+    def save(self, changes: DataFrame) -> DataFrame:
+        """Store at most one change per key, and return the changes as stored."""
+        return self.batch.keep(self.name, changes)
+
+    def around(self, keys: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The live rows before and after the ``saved`` changes, which ``keys`` must cover."""
+        before, after = self.before(keys), saved
+        if self.batch.number:
+            both = _of_batch(before, 0).unionByName(_of_batch(saved, 1))
+            after = latest(both, self.key, [*self.order, "batch_no"]).drop("batch_no")
+        return live(before), live(after)
+
+    def refresh(self, rows: DataFrame) -> DataFrame:
+        """Save those of ``rows`` that alter their key's value, and return them with ``op``."""
+        differences = diff_tables(self.before(rows), rows, self.key)
+        op = change_kind(F.col("old"), F.col("value"))
+        return self.save(differences.withColumn("op", op).drop("old"))
+
+    def _folder(self, part: str = "") -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.batch.workspace.path}/{self.name}/{part}")
+
+    def _requests(self, keys: DataFrame) -> DataFrame:
+        number = self.batch.number
+        saved = _of_batch(self._folder().read_batch(number - 1, self.schema), number - 1)
+        rank, row = F.struct(*self.order, "batch_no"), F.struct(*self.schema.names)
+        writes = saved.select(*self.key, rank.alias("rank"), row.alias("row"))
+        reads = keys.select(*self.key).distinct().withColumn("read_by", F.lit(number).cast("bigint"))
+        return writes.unionByName(reads, allowMissingColumns=True)
+
+    def _start_query(self, request_schema: StructType) -> StreamingQuery:
+        # A batch waits for its answer, so each micro-batch of this query is one batch's request.
+        first = int(self._folder().location.remember("first-request", self.batch.number))
+
+        def answer(touched: DataFrame, n: int) -> None:
+            # Spark commits the state only if all rows are read, also in a repeated micro-batch.
+            if self._folder("answers").batch(first + n).exists():
+                touched.count()
+            found = touched.where((F.col("read_by") == first + n) & F.col("row").isNotNull())
+            self.batch.workspace.keep(f"{self.name}/answers", found.select("row.*"), first + n)
+
+        path = self._folder("requests").path
+        requests = read_parquet(self.spark, path, request_schema, streaming=True, recursiveFileLookup=True)
+        table = requests.groupBy(*self.key).agg(
+            F.max_by("row", "rank").alias("row"), F.max("read_by").alias("read_by")
+        )
+        writer = table.writeStream.foreachBatch(answer).outputMode("update")
+        with stream_defaults(self.spark):
+            return writer.option("checkpointLocation", self._folder("checkpoint").path).start()
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the user has not made. A stream copies them when it starts."""
+    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STREAM_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _of_batch(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(number).cast("bigint"))

@@ -9,6 +9,7 @@ groups converge to the same table.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rollcall.operators.grouping import map_members, member_count, regroup
 from rollcall.operators.joins import table_join_changes
 from rollcall.operators.ordering import POSITION
 from rollcall.operators.tables import latest, with_steady_clock
+from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.topics import version_records
 from rollcall.sources.topics import Topic
 from rollcall.streaming import stages
@@ -60,8 +62,8 @@ def unordered_step(batch: Batch, lists: Topic, users: Topic) -> DataFrame:
     """
     changes, slices = lists.changes(), lists.key_slices()
     state = batch.state("lists", changes, order=POSITION)
-    earlier = state.before(changes.select("key"))
-    history = stages.newer_than(earlier, changes).drop("previous").unionByName(earlier)
+    earlier = state.before(changes)
+    history = stages.not_overtaken(batch, "lists", changes, [earlier]).unionByName(earlier)
     last_list = (F.max_by(column, "seq").alias(column) for column in ("value", *POSITION))
     state.save(history.groupBy("key").agg(*last_list, F.max("ts").alias("ts")))
     outcomes = child_outcomes(with_steady_clock(history, slices), ENTRIES, slices)
@@ -108,7 +110,8 @@ def start_on(
         groups = step(batch, new_lists, new_users)
         if batch.number == 0 and batch.output_id > 0:
             inherited = Topic(changes_topic(spark, output_dir, GROUPS_TOPIC).read()).table()
-            groups = groups.join(inherited.select("key"), "key", "full")
+            gone = inherited.select("key", "ts").join(groups, "key", "left_anti")
+            groups = groups.unionByName(gone, allowMissingColumns=True)
         return net_records(groups, batch, member_count())
 
     app.home(spark).pin("rule", step.__name__)
@@ -122,10 +125,14 @@ def start_uncollapsed(
     """Publish every intermediate member list by the exclusive rule, as for debugging a race.
 
     A record's ``seq`` is its group's version. Intermediate lists do depend on the order across
-    keys, so here each micro-batch must continue both topics in ``seq`` order.
+    keys, so here each delivery must continue both topics in ``seq`` order; a record that does not
+    goes to the quarantine. Versions count from 1, so a new application needs a topic of its own.
     """
 
-    def records_of(batch: Batch, new_lists: Topic, new_users: Topic) -> DataFrame:
+    def records_of(batch: Batch, *new: Topic) -> DataFrame:
+        if batch.number == 0 and batch.output_id > 0:
+            raise ValueError(f"{output_dir} holds the versions of another application")
+        new_users, new_lists = _continuing(batch, new)
         slices = new_users.slices(new_lists)
         (history,) = stages.with_history(batch, lists=new_lists.changes())
         entries = retracting_flat_map(history, ENTRIES, slices.for_sampled_key()).where("is_new")
@@ -136,10 +143,26 @@ def start_uncollapsed(
         return version_records(stages.versioned(batch, "groups", deltas, slices))
 
     app.home(lists.records.sparkSession).pin("rule", "uncollapsed")
-    topics = {LISTS_TOPIC: lists, USERS_TOPIC: users}
+    topics = {USERS_TOPIC: users, LISTS_TOPIC: lists}
     return start_publishing(app, topics, records_of, output_dir, GROUPS_TOPIC)
 
 
+def _continuing(batch: Batch, topics: Sequence[Topic]) -> list[Topic]:
+    """The records beyond all those of earlier batches, in the order that the topics share."""
+    positions = [F.struct("seq", F.lit(n).alias("topic_no")) for n in range(len(topics))]
+    pairs = list(zip(topics, positions))
+    own = reduce(DataFrame.union, (t.accepted().select(at.alias("at")) for t, at in pairs))
+    folder = BatchFolder(own.sparkSession, f"{batch.workspace.path}/reached")
+    earlier = folder.read_batch(batch.number - 1, own.schema)
+    batch.keep("reached", own.union(earlier).agg(F.max("at").alias("at")))
+    (reached,) = earlier.first() or [None]
+    if reached is None:
+        return list(topics)
+    limit = F.struct(*map(F.lit, reached)).cast(earlier.schema["at"].dataType)
+    batch.overtaken.extend(t.records.where(at <= limit).select("msg_key", "seq") for t, at in pairs)
+    return [topic.where(at > limit) for topic, at in pairs]
+
+
 def _groups_from_outcomes(
     batch: Batch,
     users: Topic,

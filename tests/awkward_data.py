@@ -88,6 +88,7 @@ SCHEMAS = {
     "consumer_commits": dict(
         consumer_group=_TEXT, topic=_TEXT, partition_no=_INT, next_offset=_LONG, committed_at=_TIME
     ),
+    "events": dict(event_id=_LONG, ts=_TIME, event_type=_TEXT, value=pa.float64(), props=_TEXT),
     "topic_configs": dict(
         topic=_TEXT,
         app_name=_TEXT,
@@ -124,6 +125,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         "broker_log": _with_copies(rng, _broker_log(rng)),
         "consumer_commits": _with_copies(rng, _commits(rng)),
         "topic_configs": _TOPIC_CONFIGS,
+        "events": _with_copies(rng, _events(rng)),
     }
 
 
@@ -261,6 +263,17 @@ def _commits(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _events(rng: random.Random) -> list[tuple]:
+    numbers = [0, "-0", 7, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, "null", "1.0", "1e2", "01", '"1"']
+    props = [f'{{"k": {number}}}' for number in numbers] + [None, "{ }", '{"k":1,"k":1}', '{"K":1}']
+    amounts = [None, 0.1, -12.25, 3.0, float("nan"), float("-inf")]
+    kinds = [None, "error", "Error"]
+    return [
+        (rng.randrange(40), rng.choice([None, START]), rng.choice(kinds), rng.choice(amounts), text)
+        for text in props * 6 + DAMAGED
+    ]
+
+
 def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
     rows = rows + rng.choices(rows, k=len(rows) // 8)
     return rng.sample(rows, len(rows))

@@ -28,7 +28,6 @@ def journal():
         initial=F.lit(""),
         add=lambda text, value: F.concat(text, F.lit("+"), value),
         subtract=lambda text, value: F.concat(text, F.lit("-"), value),
-        merge=F.concat,
     )
 
 
@@ -76,7 +75,7 @@ def test_a_long_history_comes_out_whole_and_sorted(spark, many_tasks):
     ]
 
 
-def test_any_associative_fold_sees_its_deltas_in_order(spark):
+def test_a_fold_sees_its_deltas_in_order(spark):
     changes, table, texts, expected = busy_changes(1500), {}, {"g": "", "h": ""}, []
     for seq, (key, value) in enumerate(changes):
         steps = [(sign, v) for sign, v in (("-", table.get(key)), ("+", value)) if v]

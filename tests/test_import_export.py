@@ -2,6 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from rollcall.functions.keys import murmur2
 from rollcall.plans import archive, bulk_load, partitions
 from rollcall.sinks.batches import BatchFolder, ReplacedFolder
 from rollcall.sinks.kafka import as_kafka_rows
@@ -95,3 +96,44 @@ def test_kafka_rows_without_headers_are_ordered_by_offset(spark):
     assert_rows(kafka.as_topic(rows).records, [(40, 2, at(0), "k", None)])
     changes = archive.as_changelog(kafka.as_broker_log(rows))
     assert_rows(changes, [("t", 2, 40, at(0), 1, "k", None, True)])
+
+
+def test_a_seq_header_that_is_no_number_is_set_aside(spark):
+    rows = frame(spark, [(b"k", b"v", "t", 2, 40, at(0), [("seq", b"soon")])], KAFKA_SCHEMA)
+    assert kafka.as_topic(rows).changes().isEmpty()
+    assert_rows(kafka.as_topic(rows).rejected(), [("v", "no_seq")], "msg_value", "reason")
+
+
+def test_client_settings_and_the_batch_bound_reach_the_connector():
+    assert kafka.reader_options("host:1", ["a", "b"], {"security.protocol": "SSL"}, 500) == {
+        "kafka.bootstrap.servers": "host:1",
+        "kafka.security.protocol": "SSL",
+        "subscribe": "a,b",
+        "maxOffsetsPerTrigger": "500",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+    }
+
+
+def test_records_without_a_key_are_sent_by_many_tasks(spark, many_tasks):
+    sent = as_kafka_rows(topic(spark, [(None, "x")] * 100).records)
+    assert sent.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_second_export_replaces_the_first_for_any_reader(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        lines = archive.export_topics(spark, awkward_dir, str(tmp_path))
+    assert spark.read.text(str(tmp_path)).count() == lines.count()
+
+
+def test_keys_hash_as_in_a_producer(spark):
+    # The test vectors that Apache Kafka publishes for its partitioner, as signed numbers.
+    known = {
+        b"21": -973932308,
+        b"abc": 479470107,
+        b"foobar": -790332482,
+        b"a-little-bit-long-string": -985981536,
+        b"a-little-bit-longer-string": -1486304829,
+    }
+    keys = frame(spark, [(key,) for key in known], "key binary")
+    assert_rows(keys.select("key", murmur2(keys.key)), [(k, n % 2**32) for k, n in known.items()])

@@ -28,6 +28,7 @@ def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
         "approx_hot_keys",
         "approx_record_sizes",
         "flat_map_udtf",
+        "fold_in_order",
         "topic_volume_forecast",
         "write_changelog",
     }

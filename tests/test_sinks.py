@@ -38,6 +38,24 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert_rows(folder.read(), [(5,)])
 
 
+@pytest.mark.parametrize("n_renames", [1, 2, 3])
+def test_a_plain_reader_never_sees_two_versions(spark, tmp_path, monkeypatch, n_renames):
+    folder, move_to, moves = ReplacedFolder(spark, str(tmp_path)), Location.move_to, []
+    folder.replace(spark.range(1))
+
+    def move_then_fail(source, target):
+        moves.append(move_to(source, target))
+        if len(moves) == n_renames:
+            raise OSError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_then_fail)
+        folder.replace(spark.range(5, 6))
+    assert spark.read.schema("id bigint").parquet(folder.path).count() <= 1
+    assert_rows(folder.read(), [(5,)])
+    assert_rows(spark.read.parquet(folder.path), [(5,)], "id")
+
+
 def test_a_keyed_table_keeps_every_past_state_through_condensing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rollcall.sinks.keyed_table._FAN_IN", 2)
     rng, table, states = random.Random(0), KeyedTable(spark, str(tmp_path)), [{}]
@@ -54,19 +72,6 @@ def test_a_keyed_table_keeps_every_past_state_through_condensing(spark, tmp_path
     assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
 
 
-@pytest.mark.parametrize("n_wanted", [0, 3, 20_000])
-@pytest.mark.parametrize("key_type", ["string", "bigint"])
-def test_a_lookup_finds_exactly_the_wanted_keys(spark, tmp_path, n_wanted, key_type):
-    def keys(numbers):
-        return numbers.select(F.col("id").cast(key_type).alias("key"))
-
-    table = KeyedTable(spark, str(tmp_path))
-    table.merge(keys(spark.range(100_000)).withColumn("value", F.lit("stored")), 0)
-    wanted = keys(spark.range(0, 2 * n_wanted, 2))
-    with_absent_key = wanted.union(keys(spark.range(-1, 0)))
-    assert rows_of(table.rows_before(1, matching=with_absent_key), "key") == rows_of(wanted)
-
-
 def test_a_partitioned_topic_holds_every_record_in_its_keys_partition(spark, medium_dir):
     columns = ("seq", "ts", "msg_key", "msg_value")
     written = write_changelog(spark, medium_dir)
@@ -95,6 +100,14 @@ def test_appends_continue_each_partitions_log(spark, many_tasks, tmp_path):
         PartitionedTopic(spark, str(tmp_path), partitions=4).append(topic(spark, []).records)
 
 
+def test_an_append_does_not_read_the_earlier_records(spark, tmp_path):
+    log = PartitionedTopic(spark, str(tmp_path), partitions=1)
+    log.append(topic(spark, [("a", "x"), ("b", "x")]).records)
+    for file in tmp_path.glob("batch=*/log=*/*.parquet"):
+        file.write_text("deliberately damaged, so that reading it would fail")
+    assert_rows(log.append(topic(spark, {5: ("a", "y")}).records), [(5, 2)], "seq", "log_offset")
+
+
 def test_an_interrupted_append_to_several_topics_is_completed(spark, tmp_path, monkeypatch):
     rows, schema = [(1, ""), (2, "007"), (3, "a/b")], "n int, topic string"
     topics, move_to = TopicSet(spark, str(tmp_path)), Location.move_to

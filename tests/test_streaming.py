@@ -15,7 +15,7 @@ from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.topics import TopicFolder
 from rollcall.sources.catalog import TOPIC_PAYLOADS, Catalog
 from rollcall.storage import Location
-from rollcall.streaming import operators, user_groups
+from rollcall.streaming import backlog, operators, user_groups
 from rollcall.streaming.application import Application
 from rollcall.streaming.catch_up import GroupStore
 from tests import awkward_data
@@ -59,18 +59,18 @@ def shuffled(name, rows):
         (streams.stream_lists_to_membership, with_keys_lagging),
         (streams.stream_drop_unchanged, with_keys_lagging),
         (streams.stream_fold_changes, with_keys_lagging),
+        (streams.stream_collect_groups, with_keys_lagging),
         (streams.user_groups_changes_stream, in_arrival_order),
-        (streams.stream_collect_groups, in_arrival_order),
         (streams.stream_table_join, in_arrival_order),
         (streams.stream_drop_redelivered, in_arrival_order),
-        (streams.stream_count_records, in_arrival_order),
-        (streams.stream_send_rate, in_arrival_order),
+        (streams.stream_count_records, shuffled),
+        (streams.stream_send_rate, shuffled),
         (streams.stream_conflate_changes, shuffled),
         (streams.materialize, shuffled),
     ],
 )
 def test_restarting_after_each_delivery(spark, awkward_tables, awkward_dir, tmp_path, job, deliver):
-    names = [*TOPIC_PAYLOADS, *(["broker_log"] if deliver is in_arrival_order else [])]
+    names = [*TOPIC_PAYLOADS, *([] if deliver is with_keys_lagging else ["broker_log"])]
     parts = {name: deliver(name, awkward_tables[name]) for name in names}
     for n in range(DELIVERIES):
         data_dir = awkward_data.write({name: parts[name][n] for name in names}, tmp_path / "in", n)
@@ -99,6 +99,60 @@ def test_delivering_old_records_again_changes_nothing(
     assert_matches_sql(result, sql_of(job), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.user_groups_stream,
+        streams.stream_lists_to_membership,
+        streams.stream_table_join,
+        streams.stream_conflate_changes,
+        streams.stream_drop_redelivered,
+    ],
+)
+def test_a_backlog_in_shuffled_files_is_worked_off_in_bounded_batches(
+    spark, awkward_tables, awkward_dir, tmp_path, job
+):
+    for n in range(DELIVERIES):
+        files = {name: shuffled(name, rows)[n] for name, rows in awkward_tables.items()}
+        data_dir = awkward_data.write(files, tmp_path / "in", n)
+    n_topics = 2 if job in (streams.user_groups_stream, streams.stream_table_join) else 1
+    limit = n_topics * len(awkward_tables["user_records"]) // 3
+    result = job(spark, data_dir, f"{tmp_path}/out", max_batch_records=limit)
+    assert_matches_sql(result, sql_of(job), awkward_dir)
+    assert len(list(tmp_path.glob("out/state/*/progress/*/done-*"))) >= 3
+
+
+def test_bounding_a_batch_by_files_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="max_batch_records"):
+        Catalog(spark, awkward_dir).topic("user_lists", streaming=True, maxBytesPerTrigger=100)
+
+
+def test_a_record_that_comes_too_late_is_set_aside(spark, tmp_path):
+    for changes in ({5: ("g", ["a"])}, {2: ("g", ["late"]), 3: ("h", ["b"])}):
+        data_dir = awkward_data.write({"user_lists": records(changes)}, tmp_path, min(changes))
+        published = streams.stream_lists_to_membership(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(published, [(3, "b"), (5, "a")], "seq", "user_id")
+    quarantine = BatchFolder(spark, f"{tmp_path}/out/quarantine").read()
+    assert_rows(quarantine, [(2, '["late"]', "overtaken")], "seq", "msg_value", "reason")
+
+
+def test_a_replay_resumes_from_its_positions(spark, tmp_path, monkeypatch):
+    def run(part, *addresses):
+        log = [("t", number, offset, at(offset), at(offset)) for number, offset in addresses]
+        data_dir = awkward_data.write({"broker_log": log}, tmp_path, part)
+        return streams.replay_backlog(spark, data_dir, f"{tmp_path}/out", max_batch_records=2)
+
+    awkward_data.write({"consumer_commits": [("c", "t", 0, 5, at(0))]}, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        fail_after_publishing(patch, "positions")
+        run(0, (0, 4), (0, 9), (0, 5), (0, 5), (0, 7))
+    delivered = run(1, (0, 9), (1, 0), (0, 10))
+    expected = [(0, 5, 0), (0, 7, 0), (0, 9, 1), (0, 10, 2), (1, 0, 2)]
+    assert_rows(delivered, expected, "partition_no", "log_offset", "batch_no")
+    positions = backlog.read_positions(spark, Application(f"{tmp_path}/out/state"))
+    assert_rows(positions, [("c", "t", 0, 11), ("c", "t", 1, 1)])
+
+
 class Deployment:
     """The application's input and output folders."""
 
@@ -228,6 +282,8 @@ def test_a_new_application_id_replays_all_input_and_takes_over_the_topic(deploym
     deployment.deliver(("b", None))
     deployment.catch_up(application_id="second")
     assert deployment.published() == [("g1", ["a"]), ("g2", ["b"]), ("g1", ["a"]), ("g2", None)]
+    published = TopicFolder(deployment.spark, f"{deployment.folder}/user-groups").read()
+    assert_rows(published.where("msg_key = 'g1'"), [(at(2),)] * 2, "ts")
 
 
 def test_a_strict_application_stops_at_a_malformed_payload(deployment):
@@ -241,7 +297,7 @@ def test_a_fold_publishes_changes_and_tombstones_only(spark, tmp_path):
     def toggle(bits, member):
         return bits.bitwiseXOR(F.ascii(member["key"]))
 
-    checksum = Fold(F.lit(0), toggle, toggle, lambda one, other: one.bitwiseXOR(other))
+    checksum = Fold(F.lit(0), toggle, toggle)
     app = Application(f"{tmp_path}/state", until_caught_up=True)
     deliveries = [{0: ("a", "g"), 1: ("b", "h"), 2: ("c", "h")}, {3: ("a", "g"), 4: ("b", None)}]
     for changes in [*deliveries, {5: ("c", "g")}]:
@@ -274,13 +330,13 @@ def test_scheduled_runs_need_only_the_new_records(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_after_publishing(patch, "members")
         run(10, *moves)
-    assert (store.position(), table()) == ((5, 2), {"g1": ["a"], "g2": ["b"], "g3": ["c"]})
+    assert (store.position(), table()) == (({0: 5}, {0: 2}), {"g1": ["a"], "g2": ["b"], "g3": ["c"]})
 
     assert run(10, *moves, user("c", "C")) == [("g1", "delete"), ("g2", "update"), ("g3", "update")]
     files = set(tmp_path.glob("store/**/*"))
     assert run(10, *moves, user("c", "C")) == []
     assert set(tmp_path.glob("store/**/*")) == files
-    assert (store.position(), table()) == ((12, 13), {"g2": ["b", "a"], "g3": ["C"]})
+    assert (store.position(), table()) == (({0: 12}, {0: 13}), {"g2": ["b", "a"], "g3": ["C"]})
 
 
 def test_a_scheduled_run_picks_up_a_topic_that_lags(deployment):
@@ -291,3 +347,13 @@ def test_a_scheduled_run_picks_up_a_topic_that_lags(deployment):
     assert_rows(changed, [("g", "insert")], "key", "op")
     with pytest.raises(ValueError, match="made with rule"):
         replace(store, step=user_groups.composite_step).catch_up(*deployment.topics())
+
+
+def test_a_scheduled_run_picks_up_a_partition_that_lags(deployment):
+    store = GroupStore(deployment.spark, f"{deployment.folder}/store")
+    awkward_data.write({"user_records": records([user("a"), user("b")])}, deployment.folder)
+    for part, record in enumerate([(9, 0, at(9), "g1", '["a"]'), (4, 1, at(4), "g2", '["b"]')]):
+        awkward_data.write({"user_lists": [record]}, deployment.folder, part)
+        changed = store.catch_up(*deployment.topics())
+    assert_rows(changed, [("g2", "insert")], "key", "op")
+    assert store.position().lists == {0: 9, 1: 4}

@@ -10,7 +10,7 @@ from rollcall.sinks.batches import ReplacedFolder
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import MalformedPayloadError, Topic
 from tests import awkward_data, replay
-from tests.builders import application_tables, application_topics, user
+from tests.builders import application_tables, application_topics, topic, user
 from tests.compare import assert_rows, in_order, rows_of
 
 
@@ -91,14 +91,15 @@ def test_the_output_topic_is_that_of_a_replay(spark, many_tasks, tmp_path, job,
     tables = awkward_data.make_tables(seed=2)
     data_dir = awkward_data.write(tables, tmp_path / "in")
     expected = model(tables["user_records"], tables["user_lists"])
+    ReplacedFolder(spark, f"{tmp_path}/user-groups").replace(topic(spark, [("stale", "[]")]).records)
     assert_rows(job(spark, data_dir, str(tmp_path)), expected)
 
-    files = sorted(tmp_path.glob("user-groups/*/*.parquet"))
+    files = sorted(tmp_path.glob("user-groups/batch=*/*.parquet"))
     stored = [(r["msg_key"], r["seq"]) for f in files for r in pq.ParquetFile(f).read().to_pylist()]
     assert len(files) > 1
     assert stored == sorted(stored)
 
-    left_behind = Topic.read(spark, str(files[0].parent)).table()
+    left_behind = Topic.read(spark, f"{tmp_path}/user-groups").table()
     table = table_job(spark, data_dir)
     assert rows_of(left_behind, "key", "value") == rows_of(table, "group_id", "members_json")
 
