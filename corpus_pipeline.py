@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic, duplicate and contaminated ones, redact, encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder, which holds the labels and the benchmark. All but the last return the columns they are given.
+folder, which holds the labels and the benchmark. All but the last return the columns they are
+given.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with ``text`` and, where documents are compared or labelled, ``doc_id``. Unless
-its docstring says otherwise, an operator returns every input row once, with the input's columns
-and its own. An input column that has the name of one of its own is replaced.
+They take a DataFrame with ``text`` and, where documents are compared or labelled, ``doc_id``.
+Unless its docstring says otherwise, an operator returns every input row once, with the input's
+columns and its own. An input column that has the name of one of its own is replaced.
 
 Nothing else in the library depends on this package.
 """

@@ -1,4 +1,4 @@
-"""NumPy helpers for many lists at once, held as flat values and the offsets at which lists begin."""
+"""NumPy helpers for many lists at once, held as flat values and the offsets where lists begin."""
 
 from __future__ import annotations
 

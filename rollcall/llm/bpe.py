@@ -39,7 +39,9 @@ class Tokenizer:
     def __init__(self, definition: Mapping):
         _require_plain_byte_level(definition)
         vocabulary, byte_of = definition["model"]["vocab"], _byte_alphabet()
-        self.added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
+        self.added = {
+            token["content"].encode(): token["id"] for token in definition["added_tokens"]
+        }
         spellings = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
         for token, n in vocabulary.items():
             if byte_of.keys() >= set(token):

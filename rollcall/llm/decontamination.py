@@ -28,8 +28,8 @@ def find_contamination(
     """Mark the words of each document that lie in an occurrence of a benchmark window.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window
-    is ``window`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or the whole
-    of a shorter item. Adds ``n_words``, ``hit_spans`` (ranges of word numbers, from 0, end
+    is ``window`` consecutive words of an item of ``benchmark`` (``item_id``, ``text``), or the
+    whole of a shorter item. Adds ``n_words``, ``hit_spans`` (ranges of word numbers, from 0, end
     exclusive), ``n_hit`` (the words in them), ``item_ids`` (distinct, sorted as strings) and
     ``contaminated``.
 
@@ -109,11 +109,11 @@ class _Shard:
         for width in np.unique(widths[widths > 0]).tolist():
             rows = np.flatnonzero(widths == width)
             counts = words.counts[rows] - width + 1
-            starts, items_at = ranges(words.offsets[rows], counts), np.repeat(id_numbers[rows], counts)
+            starts = ranges(words.offsets[rows], counts)
+            items_at = np.repeat(id_numbers[rows], counts)
             windows = np.lib.stride_tricks.sliding_window_view(word_numbers, width)[starts]
-            _, distinct, pattern = np.unique(
-                windows.view(f"V{windows.itemsize * width}").ravel(), True, True
-            )
+            as_bytes = windows.view(f"V{windows.itemsize * width}").ravel()
+            _, distinct, pattern = np.unique(as_bytes, return_index=True, return_inverse=True)
             named = items_at >= 0
             items_of = _distinct_by_row(pattern[named], items_at[named], len(distinct))
             self.tables.append((WuManber(spellings, hashes, starts[distinct], width), items_of))

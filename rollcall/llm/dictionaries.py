@@ -66,7 +66,9 @@ def contrast_classes(sample: DataFrame, n_folds: int, max_phrases: int) -> Contr
     kept = np.flatnonzero(_tells(*overall, 0) | _tells(*overall, 1))
     phrases = [phrases[n] for n in kept]
     ordinary = worded.where(F.col("label") == 0).select("fold", F.explode("words").alias("word"))
-    return Contrast(n_docs, phrases, counts[kept], _fragments(ordinary.distinct(), phrases, n_folds))
+    return Contrast(
+        n_docs, phrases, counts[kept], _fragments(ordinary.distinct(), phrases, n_folds)
+    )
 
 
 def _tells(counts: np.ndarray, n_docs: np.ndarray, label: int) -> np.ndarray:
@@ -78,22 +80,31 @@ def _tells(counts: np.ndarray, n_docs: np.ndarray, label: int) -> np.ndarray:
     return is_skewed & (evidence > math.log(4 * n_docs.sum() + 1))
 
 
-def _most_telling(worded: DataFrame, n_docs: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
+def _most_telling(
+    worded: DataFrame, n_docs: np.ndarray, limit: int
+) -> tuple[list[str], np.ndarray]:
     def stems(word: Column) -> Column:
         return F.array_distinct(F.array(*(F.substring(word, 1, n) for n in _PHRASE_LENGTHS)))
 
     phrase = F.explode(F.flatten(F.transform("words", stems))).alias("phrase")
     cell = F.col("fold") * 2 + F.col("label")
-    ordinary, toxic = (F.count_if(F.col("label") == n) / int(n_docs[:, n].sum() + 1) for n in (0, 1))
-    counted = worded.select("fold", "label", phrase).groupBy("phrase").agg(
-        F.array(*(F.count_if(cell == n) for n in range(n_docs.size))).alias("counts"),
-        (F.greatest(toxic, ordinary) - _MIN_RATIO * F.least(toxic, ordinary)).alias("lead"),
-        (toxic > ordinary).alias("is_toxic"),
+    cells = F.array(*(F.count_if(cell == n) for n in range(n_docs.size)))
+    sizes = (n_docs.sum(axis=0) + 1).tolist()
+
+    def lead_of(label: int) -> Column:
+        """Occurrences beyond the least ratio. The rarer a class is, the more each one says."""
+        own, other = (F.count_if(F.col("label") == n) for n in (label, 1 - label))
+        excess = own - _MIN_RATIO * sizes[label] / sizes[1 - label] * other
+        return excess * math.log(sum(sizes) / sizes[label])
+
+    top = (
+        worded.select("fold", "label", phrase)
+        .groupBy("phrase")
+        .agg(cells.alias("counts"), F.greatest(lead_of(0), lead_of(1)).alias("lead"))
+        .where(F.col("lead") > 0)
+        .orderBy(F.desc("lead"), "phrase")
+        .take(limit)
     )
-    # The rarer a class is, the more each of its documents says.
-    surprise = (-np.log((n_docs.sum(axis=0) + 1) / (n_docs.sum() + 2)) * n_docs.sum(axis=0)).tolist()
-    weight = F.col("lead") * F.when(F.col("is_toxic"), surprise[1]).otherwise(surprise[0])
-    top = counted.where(F.col("lead") > 0).orderBy(weight.desc(), "phrase").limit(limit).collect()
     counts = np.array([row["counts"] for row in top], np.int64).reshape(-1, *n_docs.shape)
     return [row["phrase"] for row in top], counts
 

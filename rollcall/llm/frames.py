@@ -47,9 +47,8 @@ def per_text(
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    """A name, or a prefix of names, for helper columns that clash with none of the caller's."""
+    while any(column.lower().startswith(name) for column in rows.columns):
         name = f"_{name}"
     return name
 

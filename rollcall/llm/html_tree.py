@@ -18,8 +18,8 @@ from typing import NamedTuple
 # Tags by the part they play in a page.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure".split())
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp "
-    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base body br col embed head hr html input link meta source track".split())
 _UNPARSED = frozenset("script style title textarea noscript noframes template iframe svg".split())

@@ -37,12 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
-    """The 50k byte-level vocabulary in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    """The 50k byte-level vocabulary in ``folder``, by default that of ``TOKENIZER_DIR``."""
     return bpe.Tokenizer.from_file(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its words in ten-word passages of the benchmark, and the items they are from."""
+    """Per document, its words in ten-word passages of the benchmark, and the items behind them."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -56,8 +56,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, its article as plain text."""
-    articles = extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_articles(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +133,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all ``spans`` as kind:start:end, with counts and a digest of the base kinds."""
     kinds = [rule.kind for rule in BASE_RULES]
 
-    def spans(*wanted: str) -> Column:
-        chosen = F.filter("secrets", lambda span: span["kind"].isin(*wanted)) if wanted else "secrets"
-        return F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+
+    def spelled(spans: Column | str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(_size(spans(kind)).alias(f"n_{kind}") for kind in kinds),
-        _list_digest(spans(*kinds)).alias("base_sha256"),
-        F.array_join(spans(), ",").alias("spans"),
+        *(_size(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
+        _list_digest(spelled(of_kind(*kinds))).alias("base_sha256"),
+        F.array_join(spelled("secrets"), ",").alias("spans"),
     )
 
 

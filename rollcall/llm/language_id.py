@@ -41,7 +41,7 @@ _LETTERS_ONLY = bytes(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` (of +1 and -1) and ``trust`` have a row for each language and a column for each bit."""
+    """``code`` (of +1 and -1) and ``trust`` have a row per language and a column per bit."""
 
     languages: list[str]
     code: np.ndarray
@@ -51,10 +51,9 @@ class LanguageModel:
 
     def decode(self, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of bit logits: the nearest language, its chance, and the runner-up's."""
-        losses = sum(
-            np.einsum("tb,lb->tl", np.logaddexp(0, -sign * logits), self.trust * (self.code == sign))
-            for sign in (1, -1)
-        )
+        bit_losses = np.logaddexp(0, np.hstack([-logits, logits]))
+        weights = np.hstack([self.trust * (self.code > 0), self.trust * (self.code < 0)])
+        losses = np.einsum("tb,lb->tl", bit_losses, weights)
         # Two codewords differ in about half their bits.
         odds = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
         chances = np.sort(np.pad(odds / odds.sum(axis=1, keepdims=True), ((0, 0), (1, 0))))
@@ -83,7 +82,9 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 4000) ->
     ratios = _log_ratios(sample, code)
 
     def margins_of(texts: Texts) -> pa.Array:
-        return list_array(np.arange(len(texts) + 1) * code.shape[1], _margins(texts, ratios).ravel())
+        return list_array(
+            np.arange(len(texts) + 1) * code.shape[1], _margins(texts, ratios).ravel()
+        )
 
     trial = _drawn(sample, list(sizes.values()), _CALIBRATION_ROWS // len(languages))
     margins = per_text(margins_of, "array<double>")("text").alias("margins")
@@ -118,7 +119,8 @@ def codewords(n_languages: int) -> np.ndarray:
         splits = np.arange(1, 2 ** (n_languages - 1))
         return 2 * (splits >> np.arange(n_languages)[:, None] & 1) - 1
     chance = np.random.default_rng(0)
-    halves = np.resize([1, -1], n_languages)[:, None].repeat(math.ceil(8 * math.log2(n_languages)), 1)
+    n_bits = math.ceil(8 * math.log2(n_languages))
+    halves = np.resize([1, -1], n_languages)[:, None].repeat(n_bits, axis=1)
     codes = (chance.permuted(halves, axis=0) for _ in range(100))
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
@@ -179,14 +181,19 @@ def _log_ratios(sample: DataFrame, code: np.ndarray) -> np.ndarray:
 
     ratios = (F.log(mean_frequency(bit > 0) / mean_frequency(bit < 0)) for bit in code.T)
     counts = sample.mapInArrow(count_grams, "lang int, slot bigint, count bigint")
-    slots, found = counts.groupBy("slot").agg(F.array(*ratios).cast("array<float>")).toArrow().columns
+    by_slot = counts.groupBy("slot").agg(F.array(*ratios).cast("array<float>"))
+    slots, found = by_slot.toArrow().columns
     weights = np.zeros((_NO_GRAM + 1, code.shape[1]), np.float32)
     weights[slots] = found.combine_chunks().flatten().to_numpy().reshape(-1, code.shape[1])
     return weights
 
 
 def _calibrated(
-    languages: list[str], code: np.ndarray, ratios: np.ndarray, langs: np.ndarray, margins: np.ndarray
+    languages: list[str],
+    code: np.ndarray,
+    ratios: np.ndarray,
+    langs: np.ndarray,
+    margins: np.ndarray,
 ) -> LanguageModel:
     """Scale each bit's margins to logits, and note how often it is right for each language."""
     truth = code[langs] > 0

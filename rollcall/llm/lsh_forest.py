@@ -119,7 +119,7 @@ class Forest:
         return padded, ranges(offsets_of(counts)[:-1], n_shingles), offsets_of(n_shingles)
 
     def _shingle_sets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's size, and as bits its shingles that another text has too. Nothing is hashed."""
+        """Each set's size, and as bits the shingles it shares with another. Nothing is hashed."""
         words = texts.lower().words(_WORDS)
         numbers = words.to_arrow().dictionary_encode().indices.to_numpy() + 1
         numbers, starts, offsets = self._shingles(words, numbers)

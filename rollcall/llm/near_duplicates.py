@@ -45,7 +45,9 @@ def link_near_duplicates(
     """
     name = unused_name(docs, "link")
     linked = _linked_rows(docs, forest, block_size)
-    found = linked.select(F.col("row").alias(f"{name}_row"), F.struct("leader", "n_links").alias(name))
+    found = linked.select(
+        F.col("row").alias(f"{name}_row"), F.struct("leader", "n_links").alias(name)
+    )
     joined = look_up(docs.withColumn(f"{name}_row", _row_key()), found, [f"{name}_row"], "left")
     result = F.struct(
         F.coalesce(F.col(f"{name}.leader.doc_id"), F.col("doc_id")).alias("class_id"),

@@ -82,7 +82,8 @@ def train_quality_model(
     """
     sample = labelled_sample(docs, labels, max_examples)
     n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = sample.groupBy(F.pmod("draw", F.lit(math.ceil(n_bytes / _SHARD_BYTES))))
+    n_shards = math.ceil(n_bytes / _SHARD_BYTES)
+    shards = sample.groupBy(F.pmod("draw", F.lit(n_shards)))
     state = np.zeros((2, _N_SLOTS))
     for _ in range(learner.rounds):
 
@@ -94,8 +95,8 @@ def train_quality_model(
         changes = shards.applyInArrow(learn, "slot bigint, z double, squares double")
         # Decimal sums are the same in any order.
         totals = (F.sum(F.col(c).cast("decimal(28, 14)")).cast("double") for c in ("z", "squares"))
-        slots, *sums = (c.to_numpy() for c in changes.groupBy("slot").agg(*totals).toArrow().columns)
-        state[:, slots] += np.array(sums) / math.ceil(n_bytes / _SHARD_BYTES)
+        slots, *sums = map(np.array, changes.groupBy("slot").agg(*totals).toArrow().columns)
+        state[:, slots] += np.array(sums) / n_shards
     return QualityModel(learner.weights(state))
 
 
@@ -105,7 +106,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts are scored by the bias and their length class. Long texts count in full,
     and repeated rows get the same score.
     """
-    return with_fields(docs, F.struct(per_text(model.scores, "double")(whole_text()).alias("score")))
+    score = per_text(model.scores, "double")(whole_text())
+    return with_fields(docs, F.struct(score.alias("score")))
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

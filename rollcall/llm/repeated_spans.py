@@ -102,7 +102,9 @@ def _mark(start: Column, count: Column, weight: int) -> Column:
     return F.struct(start.alias("start"), count.alias("count"), F.lit(weight).alias("weight"))
 
 
-def _folded_passages(texts: DataFrame, length: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
+def _folded_passages(
+    texts: DataFrame, length: int, anchor_length: int
+) -> tuple[DataFrame, DataFrame]:
     """The earliest of each passage that may hold a repeat, and marks on all its later copies."""
     spans = save_step(_spans_with_shared_anchors(texts, length, anchor_length))
     every = look_up(texts, spans, _PLACE).select("doc", "variant", F.inline(_cut_out(length)))
@@ -127,7 +129,9 @@ def _cut_out(length: int) -> Column:
 
 def _spans_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Only positions are shuffled here. Anchors that a sample shows to be hot are spread out."""
-    sample = _spans(texts.sample(_HOT_SAMPLE_SHARE, seed=0), length, anchor_length, pa.array([], "i8"))
+    sample = _spans(
+        texts.sample(_HOT_SAMPLE_SHARE, seed=0), length, anchor_length, pa.array([], "i8")
+    )
     repeated = sample.groupBy("anchor").count().where(F.col("count") > 1)
     hot = repeated.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"]
 

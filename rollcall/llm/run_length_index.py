@@ -52,7 +52,8 @@ class RunLengthIndex:
         lengths, places = np.zeros((2, self.offsets[-1]), np.int64)
         sizes = np.diff(self.offsets) - 1
         rows = np.argsort(-sizes)
-        ends, place, length = self.offsets[rows + 1] - 1, self.offsets[rows] - 1, np.zeros_like(rows)
+        ends = self.offsets[rows + 1] - 1
+        place, length = self.offsets[rows] - 1, np.zeros_like(rows)
         n_running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
         for step, n in enumerate(n_running.tolist(), 1):
             runs = self._runs_of(rows[:n])

@@ -34,7 +34,9 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         matches = re.finditer(self.pattern, text)
-        return (found.span() for found in matches if len(found[self.group] or "") >= self.min_length)
+        return (
+            found.span() for found in matches if len(found[self.group] or "") >= self.min_length
+        )
 
 
 BASE_RULES = (

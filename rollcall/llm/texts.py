@@ -140,7 +140,8 @@ class Words:
         long = np.flatnonzero(lengths > _LOAD)
         n_further = (lengths[long] - 1) // _LOAD
         word, shift = np.repeat(long, n_further), ranges(1, n_further) * _LOAD
-        further = loads[self.starts[word] + shift] & _MASKS[np.minimum(lengths[word] - shift, _LOAD)]
+        n_left = np.minimum(lengths[word] - shift, _LOAD)
+        further = loads[self.starts[word] + shift] & _MASKS[n_left]
         np.add.at(hashes, word, mix(mix(further) + shift.view(np.uint64)))
         return mix(hashes + lengths.view(np.uint64))
 

@@ -90,7 +90,9 @@ def evidence(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     firsts = np.repeat(words.offsets[:-1], n_windows) + ranges(0, n_windows) * _WINDOW_WORDS
     by_window = list_array(np.append(firsts, len(words.starts)), words.to_arrow().cast(pa.string()))
     joined = pc.binary_join(by_window, WORD_END + WORD_START)
-    windows = list(Texts.of(pc.binary_join_element_wise(WORD_START, joined, WORD_END + _TRAILER, "")))
+    windows = list(
+        Texts.of(pc.binary_join_element_wise(WORD_START, joined, WORD_END + _TRAILER, ""))
+    )
 
     ordinary, toxic = (_compressed_sizes(windows, content) for content in dictionaries)
     passes = ((ordinary - toxic)[:, None] >= _GAIN_THRESHOLDS).astype(np.int64)

@@ -10,15 +10,15 @@ from rollcall.llm.frames import bound_batches, save_step, whole_text
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null for a null id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null for null."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` rows of ``draw``, ``label`` and ``text``, the same on every run.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1, and ``draw`` is a hash of the id. Null labels,
-    null ids and ids with both labels are passed over. A repeated id counts once.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1, and ``draw`` is a hash of the id. Null
+    labels, null ids and ids with both labels are passed over. A repeated id counts once.
     """
     bound_batches(docs.sparkSession)
     label = F.col("label").cast("int")

@@ -56,7 +56,9 @@ class Slot:
         return self.varying < _MIN_VARYING_SHARE * self.total
 
     def is_constant(self, block: Block) -> bool:
-        return self.values[block[1:]] >= max(_MIN_CONSTANT_PAGES, _MIN_CONSTANT_SHARE * self.n_pages)
+        return self.values[block[1:]] >= max(
+            _MIN_CONSTANT_PAGES, _MIN_CONSTANT_SHARE * self.n_pages
+        )
 
 
 class Matching(NamedTuple):
@@ -162,7 +164,8 @@ class Wrapper:
         heaviest = max(node.children, key=self._weight, default=None)
         for child in node.children:
             is_body_text = in_article and child.tag in PROSE and not child.name
-            if is_body_text or child is heaviest and self._weight(child) or not self._is_frame(child):
+            is_main = child is heaviest and self._weight(child) > 0
+            if is_body_text or is_main or not self._is_frame(child):
                 yield from self._content(child, in_article)
 
     def _own_content(self, node: Node) -> Iterator[Block]:

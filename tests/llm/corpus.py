@@ -31,4 +31,6 @@ def stored(data_dir: str, table: str) -> list[dict]:
 
 def prose(seed: int, n_words: int, letters: str = "etaoinshrdlu") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words)
+    )

@@ -59,7 +59,9 @@ def test_decoding_passes_over_unknown_ids_and_replaces_broken_bytes(spark, ours,
 
 @pytest.mark.parametrize("seed", range(8))
 def test_a_guess_passes_verification_exactly_if_it_is_right(seed):
-    chance, spellings, pairs, known = random.Random(seed), [bytes([n]) for n in range(256)], [], [97, 98]
+    chance, spellings, pairs, known = random.Random(seed), [
+        bytes([n]) for n in range(256)
+    ], [], [97, 98]
     while len(pairs) < 14:
         a, b = chance.choices(known, k=2)
         if len(joined := spellings[a] + spellings[b]) < 7 and joined not in spellings:

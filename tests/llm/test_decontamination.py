@@ -48,7 +48,9 @@ def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, max_shar
     items = [(n, babble(size)) for n, size in enumerate([4, 5, 8, 9, 10, 11, 40, 60, 60, 7, 12])]
     items += [(3, "x"), (3, "x"), (None, "çödé 日本語"), (20, None), (21, "..."), (22, items[6][1])]
     texts = [babble(chance.randint(0, 900)) for _ in range(40)] + ODD_TEXTS + [items[7][1]] * 2
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), 10, max_shard_bytes)
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, items), 10, max_shard_bytes
+    )
     for row, (n_words, hit, ids) in zip(records(found), brute_force(texts, items), strict=True):
         assert [n for span in row["hit_spans"] for n in range(span["start"], span["end"])] == hit
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (n_words, len(hit), ids)
@@ -57,7 +59,9 @@ def test_hits_equal_brute_force_however_the_benchmark_is_sharded(spark, max_shar
 
 def test_a_window_is_found_at_the_end_of_a_long_text_but_not_across_documents(spark):
     words = prose(1, 10).split()
-    texts = [" ".join(words[:5]), " ".join(words[5:]), "filler " * 400_000 + "-".join(words).upper()]
+    texts = [
+        " ".join(words[:5]), " ".join(words[5:]), "filler " * 400_000 + "-".join(words).upper()
+    ]
     found = find_contamination(documents(spark, texts), benchmark(spark, [(1, " ".join(words))]))
     assert [row["n_hit"] for row in records(found.drop("text"))] == [0, 0, 10]
 

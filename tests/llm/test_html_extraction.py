@@ -14,7 +14,8 @@ from tests.llm.corpus import frame, prose, records, stored
 
 # Sites that are made up for the test. Only the first tells by its markup where the article is.
 LAYOUTS = {
-    "declared": """<header><h1>Site</h1></header><nav>{menu}</nav><div class=cookie-bar>{legal}</div>
+    "declared": """<header><h1>Site</h1></header><nav>{menu}</nav>
+        <div class=cookie-bar>{legal}</div>
         <main><article><h1>{title}</h1>{body}<div class=ad>{advert}</div><div>Share this</div>
         </article><section id=comments>{comments}</section></main><aside>{advert}</aside>""",
     "meaningless classes": """<div class=qa>{menu}</div><div class=qb><p>{legal}</p></div>
@@ -29,7 +30,9 @@ LAYOUTS = {
 
 def page(layout, n):
     title, paragraphs = prose(n, 5), [prose(100 * n + k, 40) for k in range(1, 2 + n % 4)]
-    comments = [f"<div class=qx><h4>{prose(-n - k, 2)}</h4><p>{prose(n + k / 9, 45)}</div>" for k in (1, 2)]
+    comments = [
+        f"<div class=qx><h4>{prose(-n - k, 2)}</h4><p>{prose(n + k / 9, 45)}</div>" for k in (1, 2)
+    ]
     source = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{text}" for text in paragraphs),
@@ -81,7 +84,9 @@ def test_markup_is_read_forgivingly(source, expected):
     assert articles([source]) == [expected]
 
 
-PARTS = ["<p>", "</p>", "<div>", "</div>", "<article>", "<h1>", "<a href>", "<li>", "<", "x", "y", "&#"]
+PARTS = [
+    "<p>", "</p>", "<div>", "</div>", "<article>", "<h1>", "<a href>", "<li>", "<", "x", "y", "&#"
+]
 
 
 @settings(max_examples=300, deadline=None)
@@ -93,7 +98,9 @@ def test_no_tag_soup_is_fatal(sources):
 def test_a_large_host_is_split_and_odd_pages_are_kept(spark):
     rows = [(f"https://big.example/{n}", *page("bare", n)) for n in range(1, 200)]
     rows += [(f"HTTP://user@Small.example:80/{n}", *page("table", n)) for n in range(1, 4)]
-    rows += [(None, "<p>no host", "no host")] * 2 + [("::", None, ""), ("https://big.example", "", "")]
+    rows += [(None, "<p>no host", "no host")] * 2 + [
+        ("::", None, ""), ("https://big.example", "", "")
+    ]
     rows += [("https://long.example", "<p>word" * 100_000, " ".join(["word"] * 100_000))]
     pages = frame(spark, rows, url=pa.string(), html=pa.string(), expected=pa.string())
     found = records(extract_articles(pages, cohort_size=32), "url")

@@ -17,13 +17,17 @@ def brute_force(texts):
     sets, holders = [], defaultdict(list)
     for n, text in enumerate(texts):
         words = re.findall(r"(?a)\S+", (text or "").lower())
-        sets.append({tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1) if words else 0)})
+        sets.append(
+            {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1) if words else 0)}
+        )
         for shingle in sets[-1]:
             holders[shingle].append(n)
     classes, n_links = list(range(len(texts))), []
     for n, own in enumerate(sets):
         common = Counter(other for shingle in own for other in holders[shingle] if other != n)
-        linked = [k for k, both in common.items() if 5 * both >= 4 * (len(own) + len(sets[k]) - both)]
+        linked = [
+            k for k, both in common.items() if 5 * both >= 4 * (len(own) + len(sets[k]) - both)
+        ]
         merged = {classes[k] for k in [n, *linked]}
         classes = [min(merged) if old in merged else old for old in classes]
         n_links.append(len(linked))
@@ -47,7 +51,9 @@ def test_a_group_that_spans_many_blocks_loses_no_link(spark):
     long = prose(3, 100_000)
     at_threshold = [prose(4, 14), prose(4, 12), prose(5, 14), prose(5, 11)]
     texts = [edited(prose(1, 85), seed % 70) for seed in range(100)] + chain + at_threshold
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two words", long, edited(long, 1), long[:200_000]]
+    texts += [
+        *ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two words", long, edited(long, 1), long[:200_000]
+    ]
     linked = link_near_duplicates(documents(spark, texts).repartition(3), block_size=8)
     assert classes_and_links(linked) == brute_force(texts)
 

@@ -35,7 +35,9 @@ def patchwork(seed, n_texts):
 
     def piece():
         quote = chance.choice(quotes)
-        return chance.choice([quote, quote[:70], quote[chance.randrange(99) :], prose(chance.random(), 9)])
+        return chance.choice(
+            [quote, quote[:70], quote[chance.randrange(99) :], prose(chance.random(), 9)]
+        )
 
     return ["".join(piece() for _ in range(chance.randrange(7))) for _ in range(n_texts)]
 
@@ -46,7 +48,9 @@ def test_matching_statistics_are_those_of_the_sorted_suffixes(texts):
     index = RunLengthIndex(Texts.joined(texts))
     lengths, places = index.matching_statistics()
     suffixes = sorted(
-        (text[n:], first + n) for text, first in zip(texts, index.offsets) for n in range(len(text) + 1)
+        (text[n:], first + n)
+        for text, first in zip(texts, index.offsets)
+        for n in range(len(text) + 1)
     )
     for (before, place), (suffix, position) in zip(suffixes, suffixes[1:]):
         assert lengths[position] == len(os.path.commonprefix([before, suffix]))
@@ -61,7 +65,15 @@ def test_copies_add_hardly_any_runs():
 @pytest.mark.parametrize(("length", "anchor_length", "max_passages"), [(100, 32, 3), (13, 3, 40)])
 def test_removal_equals_brute_force(spark, many_tasks, length, anchor_length, max_passages):
     long = prose(5, 50_000)
-    texts = [*patchwork(1, 150), *ODD_TEXTS, "q" * 99, "q" * 100, "q" * 101, long + long[:999], "y" * 10**6]
+    texts = [
+        *patchwork(1, 150),
+        *ODD_TEXTS,
+        "q" * 99,
+        "q" * 100,
+        "q" * 101,
+        long + long[:999],
+        "y" * 10**6,
+    ]
     docs = documents(spark, texts).repartition(3)
     rows = records(remove_repeats(docs, length, anchor_length, max_passages))
     for row, (runs, kept) in zip(rows, brute_force(texts, length), strict=True):
