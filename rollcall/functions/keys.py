@@ -58,7 +58,8 @@ def murmur2(data: Column) -> Column:
         return F.when(start + 4 <= size, whole).otherwise(partial)
 
     size = F.octet_length(data)
-    starts, seeded = F.sequence(F.lit(0), size, F.lit(4)), size.cast("bigint").bitwiseXOR(_MURMUR_SEED)
+    starts = F.sequence(F.lit(0), size, F.lit(4))
+    seeded = size.cast("bigint").bitwiseXOR(_MURMUR_SEED)
     return F.aggregate(starts, seeded, absorb, lambda state: folded(scaled(folded(state, 13)), 15))
 
 

@@ -60,9 +60,10 @@ class Text:
 class Json:
     """Payloads that are exactly one strict JSON value of ``schema``.
 
-    The schema is built from strings, integers, floating-point numbers, booleans, arrays and structs.
-    A struct's fields may be null or missing, but not unknown or repeated. Array entries may be null
-    if the type says so. An integer has no fraction or exponent and lies in its type's range.
+    The schema is built from strings, integers, floating-point numbers, booleans, arrays and
+    structs. A struct's fields may be null or missing, but not unknown or repeated. Array entries
+    may be null if the type says so. An integer has no fraction or exponent and lies in its type's
+    range.
 
     A text that Spark could not decode faithfully does not fit either: one with half a surrogate
     pair, or with a single string of over 20 million characters.
@@ -92,7 +93,8 @@ class Json:
     def _parser_accepts(self, text: Column) -> Column:
         outcome = StructType().add("value", self.schema).add("failed", StringType())
         wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-        return F.from_json(wrapped, outcome, {"columnNameOfCorruptRecord": "failed"})["failed"].isNull()
+        parsed = F.from_json(wrapped, outcome, {"columnNameOfCorruptRecord": "failed"})
+        return parsed["failed"].isNull()
 
 
 Payload = Text | Json

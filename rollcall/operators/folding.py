@@ -86,7 +86,9 @@ def fold_changes(deltas: DataFrame, fold: Fold, slices: Slices | None = None) ->
     ordering, columns = Ordering.of_changes(deltas, slices), deltas.drop("old", "replaces").columns
     if fold.merge is Merge.SUM:
         sums = _Sums(deltas, fold)
-        summed = ordering.running(deltas, {name: total(part) for name, part in sums.effects.items()})
+        summed = ordering.running(
+            deltas, {name: total(part) for name, part in sums.effects.items()}
+        )
         return summed.withColumn("value", sums.aggregate()).select(columns)
 
     blocks = cut_lineage(_blocks(deltas.drop("replaces"), ordering))
@@ -112,7 +114,9 @@ def fold_onto(
     if fold.merge is Merge.SUM:
         sums = _Sums(deltas, fold)
         earlier = aggregates.withColumns(sums.beyond_initial(F.col("value")))
-        parts = (p.select("key", *sums.effects) for p in (deltas.withColumns(sums.effects), earlier))
+        parts = (
+            p.select("key", *sums.effects) for p in (deltas.withColumns(sums.effects), earlier)
+        )
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in sums.effects)
         summed = DataFrame.union(*parts).groupBy("key").agg(*totals)
         return summed.select("key", sums.aggregate().alias("value"))
@@ -143,7 +147,9 @@ def _blocks(deltas: DataFrame, ordering: Ordering) -> DataFrame:
 
 def _folded_stretches(blocks: DataFrame, aggregates: DataFrame, fold: Fold) -> DataFrame:
     """For each stretch, the ``aggregates`` around its blocks; the last of them is ``value``."""
-    steps = F.transform("deltas", lambda d: F.struct(d["old"].alias("old"), d["value"].alias("value")))
+    steps = F.transform(
+        "deltas", lambda d: F.struct(d["old"].alias("old"), d["value"].alias("value"))
+    )
     in_order = F.sort_array(F.collect_list(F.struct("block", steps.alias("steps"))))["steps"]
     stretch = quotient(F.col("block"), _STRETCH_BLOCKS).alias("stretch")
     stretches = blocks.groupBy("key", stretch).agg(in_order.alias("blocks"))

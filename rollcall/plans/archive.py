@@ -31,8 +31,8 @@ DEFAULT_PARTITION_COUNT = 24
 def as_changelog(log: DataFrame, may_repeat: bool = True) -> DataFrame:
     """Raw broker records, as a batch or a stream, with text keys and tombstones marked.
 
-    If the source ``may_repeat`` a record, as an archive does and a broker does not, each is passed on
-    once. For that a stream has to remember every address.
+    If the source ``may_repeat`` a record, as an archive does and a broker does not, each is passed
+    on once. For that a stream has to remember every address.
     """
     columns = ("ts", "key_bytes", "msg_value")
     if not may_repeat:
@@ -105,7 +105,9 @@ def repartition(log: DataFrame, output_dir: str, partitions: int) -> DataFrame:
     records = broker.distinct_records(log, "ts", "appended_at", "key_bytes", "msg_value")
     timed = in_partition.running_in_two_passes(records, {"time": highest(F.col("appended_at"))})
     key = unframed(F.col("key_bytes"))
-    target = F.coalesce(producer_partition(F.col("new_key"), partitions), F.pmod("partition_no", partitions))
+    target = F.coalesce(
+        producer_partition(F.col("new_key"), partitions), F.pmod("partition_no", partitions)
+    )
     moved = cut_lineage(timed.withColumn("new_key", key).withColumn("new_partition", target))
 
     new_log, order = ["topic", "new_partition"], ["time", "partition_no", "log_offset"]

@@ -64,7 +64,8 @@ worded AS (
            [('0x0' || array_to_string(list_reverse(bytes[n + 1 : n + 4]), ''))::BIGINT
             FOR n IN generate_series(0, size, 4)] AS words
     FROM (
-        SELECT *, regexp_extract_all(CASE WHEN framed THEN digits[11:] ELSE digits END, '..') AS bytes
+        SELECT *,
+               regexp_extract_all(CASE WHEN framed THEN digits[11:] ELSE digits END, '..') AS bytes
         FROM records)),
 hashed AS (
     SELECT *, list_reduce(list_prepend(xor({0x9747B28C}, size), words[:-2]), lambda h, w:
@@ -74,8 +75,8 @@ hashed AS (
                     (partition_no % 24 + 24) % 24)::INT AS new_partition
     FROM worded)
 SELECT topic, partition_no, log_offset, ts, msg_key, msg_value, new_partition,
-       row_number() OVER (
-           PARTITION BY topic, new_partition ORDER BY time, partition_no, log_offset) - 1 AS new_offset
+       row_number() OVER (PARTITION BY topic, new_partition
+                          ORDER BY time, partition_no, log_offset) - 1 AS new_offset
 FROM (
     SELECT *, max(appended_at) OVER (PARTITION BY topic, partition_no ORDER BY log_offset) AS time
     FROM hashed)

@@ -107,7 +107,9 @@ def typed_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     events = Catalog(spark, data_dir).events().withColumn("key", F.col("event_id").cast("string"))
     details = F.col("value").alias("amount"), "event_type"
-    given = Topic(as_records(events, F.col("props"), *details, seq=F.col("event_id")), EVENT_PROPERTIES)
+    given = Topic(
+        as_records(events, F.col("props"), *details, seq=F.col("event_id")), EVENT_PROPERTIES
+    )
     output_dir = output_dir or scratch_dir(spark, "measurements")
     published, rejected = convert(given, measurement, EVENT_MEASUREMENT, output_dir)
     event_id = F.col("msg_key").cast("bigint").alias("event_id")

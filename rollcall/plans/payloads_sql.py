@@ -60,7 +60,8 @@ SELECT source_table, seq, msg_key,
 FROM candidates
 """
 
-_PROPERTIES = rf'{SPACE}\{{{SPACE}("(k|\\u006[bB])"{SPACE}:{SPACE}(null|-?(0|[1-9]\d*)){SPACE})?\}}{SPACE}'
+_FIELD_K = rf'"(k|\\u006[bB])"{SPACE}:{SPACE}(null|-?(0|[1-9]\d*)){SPACE}'
+_PROPERTIES = rf"{SPACE}\{{{SPACE}({_FIELD_K})?\}}{SPACE}"
 
 # Amounts are spelled as Spark spells those between 0.001 and ten million.
 TYPED_PAYLOADS = f"""

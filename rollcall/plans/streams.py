@@ -235,9 +235,11 @@ def replay_backlog(
     data = Catalog(spark, data_dir)
     commits = data.consumer_commits()
     if "max_batch_records" not in settings:
-        settings["max_batch_records"] = math.ceil(backlog.unread(data.broker_log(), commits).count() / 4)
+        n_unread = backlog.unread(data.broker_log(), commits).count()
+        settings["max_batch_records"] = math.ceil(n_unread / 4)
     app, output_dir = _catching_up(spark, output_dir, settings)
-    backlog.start_replay(app, data.broker_log(streaming=True), commits, output_dir).awaitTermination()
+    log = data.broker_log(streaming=True)
+    backlog.start_replay(app, log, commits, output_dir).awaitTermination()
     return backlog.read_deliveries(spark, output_dir)
 
 

@@ -143,7 +143,9 @@ class TopicSet:
         return read_by_topic(self.location, schema, self.levels)
 
 
-def read_by_topic(folder: Location, schema: Schema, levels: Sequence[str] = ("topic",)) -> DataFrame:
+def read_by_topic(
+    folder: Location, schema: Schema, levels: Sequence[str] = ("topic",)
+) -> DataFrame:
     """Read a folder that is partitioned by the names in ``levels``.
 
     Spark files the empty name with the nulls; these names are never null, so it is restored.

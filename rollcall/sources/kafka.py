@@ -35,7 +35,9 @@ def reader_options(
     return client_options(servers, client) | choice | bound | fixed
 
 
-def read_kafka(spark: SparkSession, options: Mapping[str, str], streaming: bool = False) -> DataFrame:
+def read_kafka(
+    spark: SparkSession, options: Mapping[str, str], streaming: bool = False
+) -> DataFrame:
     """The records that :func:`reader_options` select, in the connector's columns."""
     return (spark.readStream if streaming else spark.read).format("kafka").options(**options).load()
 

@@ -1,8 +1,8 @@
 """The jobs on Structured Streaming.
 
-Where Spark's own stateful operators say what is needed, they keep the state. They cannot retract,
-so the retracting jobs run the batch operators on each micro-batch together with the saved rows of
-the keys it touches. Either way all work stays in the JVM, and a hot key is reduced or sliced
+All state lies in Spark's state store. Its operators cannot retract, so the retracting jobs run the
+batch operators on each micro-batch together with the stored rows of the keys it touches; see
+:mod:`rollcall.streaming.state`. All work stays in the JVM, and a hot key is reduced or sliced
 rather than handed to one task.
 
 Every ``start`` function returns the running :class:`~pyspark.sql.streaming.StreamingQuery`.

@@ -42,15 +42,16 @@ def start_replay(
 ) -> StreamingQuery:
     """Append each consumer's :func:`unread` records to its own folder for their topic.
 
-    Batches are cut along the offsets, so each partition keeps its order, and the positions are saved
-    after every batch. A record that turns up behind a position that the job has moved on is a repeat
-    or out of order, and goes to ``quarantine``.
+    Batches are cut along the offsets, so each partition keeps its order, and the positions are
+    saved after every batch. A record that turns up behind a position that the job has moved on is a
+    repeat or out of order, and goes to ``quarantine``.
     """
     spark = log.sparkSession
     deliveries, saved = _deliveries(spark, output_dir), _saved_positions(spark, app)
     quarantine = BatchFolder(spark, f"{output_dir}/quarantine")
     # Written once, so that a restart goes on from the same commits.
-    commits = BatchFolder(spark, (app.home(spark) / "commits").path).append(_last_commits(commits), 0)
+    noted = BatchFolder(spark, (app.home(spark) / "commits").path)
+    commits = noted.append(_last_commits(commits), 0)
     committed = commits.drop("committed_at")
 
     def positions(batch: Batch) -> DataFrame:

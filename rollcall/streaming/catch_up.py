@@ -26,7 +26,7 @@ _POSITION_SCHEMA = "lists map<int, bigint>, users map<int, bigint>"
 
 
 class Position(NamedTuple):
-    """The last ``seq`` read in each partition of each topic. Any of them may lag behind the rest."""
+    """The last ``seq`` read in each partition of each topic. Any of them may lag behind."""
 
     lists: dict[int, int]
     users: dict[int, int]
@@ -64,7 +64,9 @@ class GroupStore:
             if unfinished := self._position_after(self.table.next_batch_id()):
                 changes = self._run(workspace, lists, users, unfinished)
             start = self.position()
-            end = Position(_advanced(lists, start.lists, up_to), _advanced(users, start.users, up_to))
+            end = Position(
+                _advanced(lists, start.lists, up_to), _advanced(users, start.users, up_to)
+            )
             if end != start:
                 changes = changes.unionByName(self._run(workspace, lists, users, end))
         return changes

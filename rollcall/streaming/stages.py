@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators import grouping, joins
+from rollcall.operators import joins
 from rollcall.operators.flat_map import Expansion, distinct_children
 from rollcall.operators.folding import Fold, fold_onto, no_aggregates
 from rollcall.operators.group_versions import Continuation, group_versions
@@ -127,7 +127,11 @@ def children_join(
 
 
 def collected(
-    batch: Batch, name: str, deltas: DataFrame, order: Sequence[str], highest: Sequence[str] = ("ts",)
+    batch: Batch,
+    name: str,
+    deltas: DataFrame,
+    order: Sequence[str],
+    highest: Sequence[str] = ("ts",),
 ) -> DataFrame:
     """From net deltas to the member list of each group they touch; a tombstone if it is empty.
 
@@ -207,7 +211,7 @@ def _relisted_children(
 
 
 def _standing_pairs(batch: Batch, name: str, relisted: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the index from children to parents, and return the earlier pairs of ``wanted`` children."""
+    """Update the index from children to parents; return the earlier pairs of ``wanted`` ones."""
     page = ["member", "shard"]
     shard = F.pmod(F.xxhash64("key"), F.lit(_PARENT_SHARDS)).alias("shard")
     edits = relisted.groupBy("member", shard).agg(

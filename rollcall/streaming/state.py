@@ -91,8 +91,8 @@ class Batch:
 class State:
     """The last row per ``key``: by the ``order`` columns if there are any, then by batch.
 
-    Nothing in it ever expires. Every batch calls :meth:`before` and :meth:`save` once each, in either
-    order. A batch that is run again gets the same answer and saves nothing twice.
+    Nothing in it ever expires. Every batch calls :meth:`before` and :meth:`save` once each, in
+    either order. A batch that is run again gets the same answer and saves nothing twice.
     """
 
     spark: SparkSession
@@ -144,7 +144,9 @@ class State:
         saved = _of_batch(self._folder().read_batch(number - 1, self.schema), number - 1)
         rank, row = F.struct(*self.order, "batch_no"), F.struct(*self.schema.names)
         writes = saved.select(*self.key, rank.alias("rank"), row.alias("row"))
-        reads = keys.select(*self.key).distinct().withColumn("read_by", F.lit(number).cast("bigint"))
+        reads = keys.select(*self.key).distinct().withColumn(
+            "read_by", F.lit(number).cast("bigint")
+        )
         return writes.unionByName(reads, allowMissingColumns=True)
 
     def _start_query(self, request_schema: StructType) -> StreamingQuery:
@@ -159,7 +161,9 @@ class State:
             self.batch.workspace.keep(f"{self.name}/answers", found.select("row.*"), first + n)
 
         path = self._folder("requests").path
-        requests = read_parquet(self.spark, path, request_schema, streaming=True, recursiveFileLookup=True)
+        requests = read_parquet(
+            self.spark, path, request_schema, streaming=True, recursiveFileLookup=True
+        )
         table = requests.groupBy(*self.key).agg(
             F.max_by("row", "rank").alias("row"), F.max("read_by").alias("read_by")
         )

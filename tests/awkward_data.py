@@ -264,7 +264,9 @@ def _commits(rng: random.Random) -> list[tuple]:
 
 
 def _events(rng: random.Random) -> list[tuple]:
-    numbers = [0, "-0", 7, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, "null", "1.0", "1e2", "01", '"1"']
+    numbers = [
+        0, "-0", 7, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, "null", "1.0", "1e2", "01", '"1"'
+    ]
     props = [f'{{"k": {number}}}' for number in numbers] + [None, "{ }", '{"k":1,"k":1}', '{"K":1}']
     amounts = [None, 0.1, -12.25, 3.0, float("nan"), float("-inf")]
     kinds = [None, "error", "Error"]

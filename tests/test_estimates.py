@@ -103,6 +103,10 @@ def test_every_week_of_history_counts(spark):
     times = [("steady", FORECAST_START - n * WEEK) for n in (1, 2, 3, 4)]
     times += [("retired", FORECAST_START - 4 * WEEK)]
     rows = [(topic, 0, offset, time) for offset, (topic, time) in enumerate(times * 80)]
-    log = frame(spark, rows, "topic string, partition_no int, log_offset int, appended_at timestamp")
-    totals = dict(rows_of(forecast_week(log, FORECAST_START).groupBy("topic").sum("forecast_records")))
+    log = frame(
+        spark, rows, "topic string, partition_no int, log_offset int, appended_at timestamp"
+    )
+    totals = dict(
+        rows_of(forecast_week(log, FORECAST_START).groupBy("topic").sum("forecast_records"))
+    )
     assert totals == pytest.approx({"steady": 80, "retired": 20})

@@ -94,12 +94,16 @@ def test_numbers_and_booleans_round_trip(spark):
     values = [(-(2**63), 127, 5e-324, [True, None]), (2**63 - 1, -128, -1.7976931348623157e308, [])]
     typed = frame(spark, [(value,) for value in values], f"value {schema}")
     payload, text = Json(typed.schema["value"].dataType), encode(F.col("value"))
-    assert_rows(typed.select(payload.fits(text) & (payload.decode(text) == typed.value)), [(True,)] * 2)
+    assert_rows(
+        typed.select(payload.fits(text) & (payload.decode(text) == typed.value)), [(True,)] * 2
+    )
 
 
 def test_an_integer_fits_only_within_its_range(spark):
     numbers = [*range(-33_000, 33_000), "1.0", "1e1", "01", "+1", '"1"', "true"]
-    lists = topic(spark, [("k", f"[{n}]") for n in numbers], Json(StructType.fromDDL("array<smallint>")))
+    lists = topic(
+        spark, [("k", f"[{n}]") for n in numbers], Json(StructType.fromDDL("array<smallint>"))
+    )
     assert_rows(lists.changes().select(F.col("value")[0]), [(n,) for n in range(-(2**15), 2**15)])
 
 

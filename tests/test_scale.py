@@ -10,15 +10,19 @@ from rollcall.operators import flat_map, grouping, joins
 from rollcall.operators.flat_map import ENTRIES
 from rollcall.operators.folding import fold_changes
 from rollcall.operators.group_versions import group_versions
+from rollcall.operators.slices import MAX_UNSLICED_ROWS
 from rollcall.operators.tables import to_table, with_previous
 from rollcall.operators.thinning import drop_unchanged
 from rollcall.plans import archive, changelogs, joined_users, memberships, topic_health, user_groups
 from rollcall.plans.member_groups import count_and_total
 from rollcall.session import cut_lineage, scratch_dir
 from rollcall.sources.catalog import Catalog
+from rollcall.users import ID_LIST
+from tests.builders import topic
 
 ROWS = 30_000
 TASKS = 32
+BY_KEY_ALONE = rf"hashpartitioning\(key#\d+L?, {TASKS}\)"
 
 
 @pytest.fixture
@@ -54,14 +58,29 @@ def plan_of(frame, capsys):
 
 
 @pytest.mark.parametrize("name", ORDERED_OPERATORS)
-def test_a_hot_key_is_spread_over_many_tasks(skewed, name):
+def test_a_hot_key_is_spread_over_many_tasks(skewed, capsys, name):
     result = ORDERED_OPERATORS[name](skewed)
+    assert not re.search(BY_KEY_ALONE, plan_of(result, capsys))
     # Counting a hash of all columns keeps the optimizer from pruning any of the work.
     rows = result.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("content"))
     sizes = [row[1] for row in rows.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+def test_without_slicing_a_key_would_go_to_one_task(skewed, configure, capsys):
+    configure(MAX_UNSLICED_ROWS, str(ROWS))
+    plan = plan_of(group_versions(in_own_group(skewed)), capsys)
+    assert re.search(BY_KEY_ALONE, plan)
+    assert plan.count("Exchange") == 4
+
+
+def test_a_few_long_lists_do_not_pass_for_a_small_input(spark, configure):
+    configure(MAX_UNSLICED_ROWS, "1000")
+    short, long = (topic(spark, [("g", ["user-1"] * n)] * 3, ID_LIST) for n in (10, 1000))
+    assert short.slices().index is None
+    assert long.slices().index is not None
+
+
 def test_a_row_that_a_third_of_all_others_refer_to_is_split(skewed, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -242,6 +242,8 @@ def test_sparks_own_state_survives_a_batch_whose_output_exists(spark, tmp_path,
     deliver_and_run({1: ("g", "late")})
     published = operators.changes_topic(spark, f"{tmp_path}/out").read()
     assert set(rows_of(published, "seq", "msg_value")) == {(6, "newest")}
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/state/default/checkpoint")
+    assert state.select("value.*").dtypes == [("max", "bigint")]
 
 
 def test_published_batches_are_forwarded_at_least_once(deployment):
@@ -330,7 +332,9 @@ def test_scheduled_runs_need_only_the_new_records(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_after_publishing(patch, "members")
         run(10, *moves)
-    assert (store.position(), table()) == (({0: 5}, {0: 2}), {"g1": ["a"], "g2": ["b"], "g3": ["c"]})
+    assert (store.position(), table()) == (
+        ({0: 5}, {0: 2}), {"g1": ["a"], "g2": ["b"], "g3": ["c"]}
+    )
 
     assert run(10, *moves, user("c", "C")) == [("g1", "delete"), ("g2", "update"), ("g3", "update")]
     files = set(tmp_path.glob("store/**/*"))

@@ -91,7 +91,9 @@ def test_the_output_topic_is_that_of_a_replay(spark, many_tasks, tmp_path, job,
     tables = awkward_data.make_tables(seed=2)
     data_dir = awkward_data.write(tables, tmp_path / "in")
     expected = model(tables["user_records"], tables["user_lists"])
-    ReplacedFolder(spark, f"{tmp_path}/user-groups").replace(topic(spark, [("stale", "[]")]).records)
+    ReplacedFolder(spark, f"{tmp_path}/user-groups").replace(
+        topic(spark, [("stale", "[]")]).records
+    )
     assert_rows(job(spark, data_dir, str(tmp_path)), expected)
 
     files = sorted(tmp_path.glob("user-groups/batch=*/*.parquet"))

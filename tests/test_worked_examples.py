@@ -79,7 +79,9 @@ EXAMPLES = {
     "ordering_hazards": (RACE, [("a", 3, 2, 2, 2), ("b", 3, 2, 2, 2)]),
     "unsafe_removals": (RACE, [(12, "a", "g1", 1, None)]),
     "race_replay": (RACE, [("a", None, "g2"), ("b", "g1", "g2")]),
-    "lost_memberships": (RACE, [("g2", "a", "removed", "g1", 12), ("g2", "b", "claimed", "g1", 12)]),
+    "lost_memberships": (
+        RACE, [("g2", "a", "removed", "g1", 12), ("g2", "b", "claimed", "g1", 12)]
+    ),
     "reconcile_tables": (
         RACE,
         [
@@ -148,7 +150,9 @@ EXAMPLES = {
     ),
     "live_state_size": (
         NO_RECORDS
-        | {"user_lists": [*records([("a", "é"), ("b", None), (None, "x")]), (3, 1, at(3), "a", "")]},
+        | {
+            "user_lists": [*records([("a", "é"), ("b", None), (None, "x")]), (3, 1, at(3), "a", "")]
+        },
         [("user_lists", 0, 3, 5, 0, 1, 0), ("user_lists", 1, 1, 1, 1, 0, 1)],
     ),
     "partition_drift": (DRIFT, [("t", "k", 2, 2, "2,10", 2)]),
@@ -191,7 +195,8 @@ EXAMPLES = {
             + [logged("out", 0, n, appended=10 * 3_600_000) for n in range(4)],
             "topic_configs": [config("in", kind="input"), config("out", kind="output")],
         },
-        [("app", hour(n), 1, 0, 0.0, False) for n in range(10)] + [("app", hour(10), 0, 4, 0.0, True)],
+        [("app", hour(n), 1, 0, 0.0, False) for n in range(10)]
+        + [("app", hour(10), 0, 4, 0.0, True)],
     ),
 }
 
