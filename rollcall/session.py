@@ -38,7 +38,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def cut_lineage(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them back.
 
     A written table outlives any executor, lets each reader prune columns, and gives the
@@ -46,7 +46,7 @@ def cut_lineage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     :func:`releasing_steps`, or else when the application ends.
     """
     step = Location(rows.sparkSession, scratch_dir(rows.sparkSession, "step"))
-    rows.write.parquet(step.path, partitionBy=partition_by)
+    rows.write.parquet(step.path, **write_options)
     if (steps := _steps_to_release.get()) is None:
         step.remove_at_exit()
     else:

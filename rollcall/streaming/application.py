@@ -143,7 +143,7 @@ def _parts(rows: DataFrame, n_rows: int, order: Sequence[str], n_parts: int) ->
         return iter([rows] * n_parts)
     numbered = Ordering([], order, Slices.sample(rows, *order)).numbered(rows, "_place")
     part = quotient(F.col("_place"), math.ceil(n_rows / n_parts))
-    parts = cut_lineage(numbered.withColumn("_part", part).drop("_place"), partition_by="_part")
+    parts = cut_lineage(numbered.withColumn("_part", part).drop("_place"), partitionBy="_part")
     return (parts.where(F.col("_part") == n).drop("_part") for n in range(n_parts))
 
 
