@@ -24,7 +24,7 @@ WORD_START, WORD_END = " ", "|"
 
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _PHRASE_LENGTHS = (6, 7, 8, 9, 24)
-_MIN_FRAGMENT_BYTES = 4
+_MIN_FRAGMENT_BYTES = 6
 # A telling phrase is this many times as frequent in its class as in the other.
 _MIN_RATIO = 10
 

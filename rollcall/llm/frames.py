@@ -70,12 +70,12 @@ def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Data
     return choose(docs.select("text", F.struct("*").alias("whole_row"))).select("whole_row.*")
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, **write_options: str) -> DataFrame:
     """Write a step to the shared folder, and have Spark free the shuffle files that led to it."""
     settings = rows.sparkSession.conf
     earlier = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return cut_lineage(rows)
+        return cut_lineage(rows, **write_options)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)

@@ -17,20 +17,30 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import list_array, list_sums, offsets_of, ranges
+from rollcall.llm.arrays import list_array, list_sums, offsets_of, starts_run
 from rollcall.llm.dictionaries import WORD_END, WORD_START, contrast_classes
 from rollcall.llm.frames import per_text, save_step, whole_text, with_fields
 from rollcall.llm.texts import WORD_BYTES, Texts, byte_classes
 from rollcall.llm.training import fit_logistic, labelled_sample, sigmoid
 
 _WORDS = byte_classes(WORD_BYTES)
-_WINDOW_WORDS = 12
+# A window holds the words that start within so many bytes. From 64 unmatched bytes on, zstandard
+# would entropy-code them, and a match that leaves fewer could then make a window longer.
+_WINDOW_BYTES = 48
 _GAIN_THRESHOLDS = np.array([1, 2, 4])
 _N_FOLDS = 3
 _PORTION_BYTES = 2**20
 # zstandard stores a block as it is unless compressing saves enough, and seeks no match at its end.
 _TRAILER = "\1" * 24
-_SETTINGS = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 5, "search_log": 4, "window_log": 20}
+# A deep search along hash chains, as the words of one family all begin alike.
+_SETTINGS = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 6,
+    "search_log": 9,
+    "window_log": 14,
+    "hash_log": 17,
+    "chain_log": 18,
+}
 
 
 @dataclass(frozen=True)
@@ -86,8 +96,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def evidence(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     """For each text, the logarithms of its counts of windows over each threshold, and of all."""
     words = texts.lower().words(_WORDS)
-    n_windows = -(-words.counts // _WINDOW_WORDS)
-    firsts = np.repeat(words.offsets[:-1], n_windows) + ranges(0, n_windows) * _WINDOW_WORDS
+    spelled_at = offsets_of(words.ends - words.starts + len(WORD_START + WORD_END))
+    text_start = np.repeat(spelled_at[words.offsets[:-1]], words.counts)
+    window_start = spelled_at[:-1] - (spelled_at[:-1] - text_start) % _WINDOW_BYTES
+    firsts = np.flatnonzero(starts_run(window_start))
     by_window = list_array(np.append(firsts, len(words.starts)), words.to_arrow().cast(pa.string()))
     joined = pc.binary_join(by_window, WORD_END + WORD_START)
     windows = list(
@@ -96,11 +108,12 @@ def evidence(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
 
     ordinary, toxic = (_compressed_sizes(windows, content) for content in dictionaries)
     passes = ((ordinary - toxic)[:, None] >= _GAIN_THRESHOLDS).astype(np.int64)
-    return np.log1p(np.column_stack([list_sums(passes, offsets_of(n_windows)), n_windows]))
+    by_text = np.searchsorted(firsts, words.offsets)
+    return np.log1p(np.column_stack([list_sums(passes, by_text), np.diff(by_text)]))
 
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(**_SETTINGS, hash_log=17, chain_log=16)
+    settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
