@@ -33,13 +33,15 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that announce page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "search share sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that announce an advert, other page furniture, or the article.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related replies reply search share sidebar social subscribe toolbar "
+    "widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MAX_DEPTH = 100
 _MAX_UNNAMED_SIBLINGS = 8
@@ -49,6 +51,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -59,6 +62,11 @@ class Block(NamedTuple):
     #: Its characters outside links.
     weight: int
 
+    @property
+    def value(self) -> tuple[str, int]:
+        """What it has in common with the same block on another page."""
+        return self.text, self.weight
+
 
 @dataclass(eq=False)
 class Node:
@@ -105,7 +113,8 @@ def parse(html: str) -> Node:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+    source = _CAMEL_HUMP.sub("-", source).lower()
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
 class _Builder:
@@ -131,8 +140,9 @@ class _Builder:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = set(re.findall("[a-z]+", names))
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+        is_plain = not is_hidden and words.isdisjoint(_ADVERT_WORDS)
         self.in_link |= tag == "a" and "href" in attributes
-        if tag in _INLINE and (tag in ("img", "wbr") or not is_hidden):
+        if tag in _INLINE and (is_plain or tag in ("img", "wbr")):
             return
         self.end_block()
         if tag in _EMPTY:
@@ -141,7 +151,8 @@ class _Builder:
             self._pop()
 
         in_article = self.n_open["article"] > 0
-        is_page_header = "header" in (tag, *words) and not in_article and not self.n_open["main"]
+        is_content = in_article or self.n_open["main"] or not words.isdisjoint(_ARTICLE_WORDS)
+        is_page_header = "header" in (tag, *words) and not is_content
         is_suspect = tag == "form" or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
         name = re.sub(r"\d+", "", "".join(names.split()[:1]))
         parent = self.stack[-1][1]
@@ -195,4 +206,5 @@ def _is_furniture(node: Node, page_weight: int) -> bool:
     """A form, or a class such as ``has-sidebar``, may also wrap the whole page."""
     if not node.is_suspect or node.holds("main"):
         return False
-    return not (node.holds("h1") and node.holds("p") and 2 * _weight(node) > page_weight)
+    is_central = node.tag == "article" or node.holds("p") and 2 * _weight(node) > page_weight
+    return not (is_central and node.holds("h1"))

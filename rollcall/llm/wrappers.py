@@ -56,9 +56,8 @@ class Slot:
         return self.varying < _MIN_VARYING_SHARE * self.total
 
     def is_constant(self, block: Block) -> bool:
-        return self.values[block[1:]] >= max(
-            _MIN_CONSTANT_PAGES, _MIN_CONSTANT_SHARE * self.n_pages
-        )
+        enough = max(_MIN_CONSTANT_PAGES, _MIN_CONSTANT_SHARE * self.n_pages)
+        return self.values[block.value] >= enough
 
 
 class Matching(NamedTuple):
@@ -80,7 +79,7 @@ def match_trees(slot: Slot, node: Node) -> Matching:
                     best = Matching(size, (*above[n].pairs, (child, slot_child, inner)))
             row.append(best)
         above = row
-    is_known = any(block[1:] in slot.values for block in node.blocks[:1])
+    is_known = any(block.value in slot.values for block in node.blocks[:1])
     return Matching(above[-1].size + 1 + is_known, above[-1].pairs)
 
 
@@ -113,7 +112,7 @@ class Wrapper:
         self.slots[node] = slot
         if counts:
             slot.n_pages += 1
-            slot.values.update({block[1:] for block in node.blocks})
+            slot.values.update({block.value for block in node.blocks})
             slot.holds_records |= node.is_repeated and len(node.children) + bool(node.blocks) > 1
         partners = {child: (partner, inner) for child, partner, inner in matching.pairs}
         place = 0

@@ -76,6 +76,11 @@ def test_copies_and_lines_that_articles_share_are_not_template():
         ('<title>t</title><SCRIPT>"<p>x"</script><!-- <p>y --><p title="a>b">z<style>p{}', "z"),
         ("<p>a<span hidden>b</span></p><form><p>Log in</form></div></p>c", "a c"),
         ("<form><div class=has-sidebar><h1>a</h1><p>b</div></form>", "a b"),
+        ("<div class=cookieBar>x</div><p>a <span class=ad>buy</span> b", "a b"),
+        (
+            "<div><div class=post-header><h1>a</h1></div><div><p>long text</div></div>",
+            "a long text",
+        ),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>nothing else</nav>", ""),
     ],
