@@ -144,9 +144,7 @@ class State:
         saved = _of_batch(self._folder().read_batch(number - 1, self.schema), number - 1)
         rank, row = F.struct(*self.order, "batch_no"), F.struct(*self.schema.names)
         writes = saved.select(*self.key, rank.alias("rank"), row.alias("row"))
-        reads = keys.select(*self.key).distinct().withColumn(
-            "read_by", F.lit(number).cast("bigint")
-        )
+        reads = keys.select(*self.key, F.lit(number).cast("bigint").alias("read_by")).distinct()
         return writes.unionByName(reads, allowMissingColumns=True)
 
     def _start_query(self, request_schema: StructType) -> StreamingQuery:

@@ -47,6 +47,12 @@ def many_tasks(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def few_tasks(configure):
+    """For a handful of records, where each further state store would only cost time."""
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -68,7 +68,7 @@ def test_every_row_equals_a_replay(spark, tmp_path, short_stretches, name):
 
 
 @pytest.mark.parametrize("name", FOLDS)
-def test_a_restarted_stream_equals_a_replay(spark, tmp_path, name):
+def test_a_restarted_stream_equals_a_replay(spark, few_tasks, tmp_path, name):
     make, model = FOLDS[name]
     fold, assignments = make(lambda member: member["key"]), records(moves(60))
     for part, rows in enumerate([assignments[:55], assignments[55:]]):

@@ -110,7 +110,7 @@ def test_delivering_old_records_again_changes_nothing(
     ],
 )
 def test_a_backlog_in_shuffled_files_is_worked_off_in_bounded_batches(
-    spark, awkward_tables, awkward_dir, tmp_path, job
+    spark, few_tasks, awkward_tables, awkward_dir, tmp_path, job
 ):
     for n in range(DELIVERIES):
         files = {name: shuffled(name, rows)[n] for name, rows in awkward_tables.items()}
@@ -127,7 +127,7 @@ def test_bounding_a_batch_by_files_is_refused(spark, awkward_dir):
         Catalog(spark, awkward_dir).topic("user_lists", streaming=True, maxBytesPerTrigger=100)
 
 
-def test_a_record_that_comes_too_late_is_set_aside(spark, tmp_path):
+def test_a_record_that_comes_too_late_is_set_aside(spark, few_tasks, tmp_path):
     for changes in ({5: ("g", ["a"])}, {2: ("g", ["late"]), 3: ("h", ["b"])}):
         data_dir = awkward_data.write({"user_lists": records(changes)}, tmp_path, min(changes))
         published = streams.stream_lists_to_membership(spark, data_dir, f"{tmp_path}/out")
@@ -186,7 +186,7 @@ def member_names(text):
 
 
 @pytest.fixture
-def deployment(spark, tmp_path):
+def deployment(spark, few_tasks, tmp_path):
     return Deployment(spark, tmp_path)
 
 
