@@ -12,9 +12,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from rollcall.llm.frames import bound_batches, save_step, unused_name, whole_text
+from rollcall.llm.frames import bound_batches, save_step, whole_text
 from rollcall.llm.html_tree import parse
 from rollcall.llm.wrappers import Wrapper
 from rollcall.operators.lookups import look_up
@@ -32,25 +32,28 @@ def extract_articles(pages: DataFrame, cohort_size: int = 256) -> DataFrame:
     structure. Repeated rows each get their result, and other columns are kept.
     """
     bound_batches(pages.sparkSession)
-    host, n_cohorts, cohort = (unused_name(pages, name) for name in ("host", "n_cohorts", "cohort"))
-    pages = pages.drop("text").withColumn("html", whole_text("html"))
-    schema = StructType(list(pages.drop("html").schema)).add("text", StringType())
-    hosted = pages.withColumn(host, _host())
+    further = F.struct(pages.colRegex("`(?!(html|text)$).*`")).alias("page")
+    html = whole_text("html").alias("html")
+    draw = F.xxhash64(*(c for c in pages.columns if c.lower() in ("page_id", "url")), html)
+    hosted = pages.select(further, html, _host().alias("host"), draw.alias("draw"))
 
     places = F.sum(F.floor(F.octet_length("html") / _BYTES_PER_PLACE) + 1)
-    sizes = hosted.groupBy(host).agg(F.ceil(places / cohort_size).alias(n_cohorts))
-    hosted = look_up(hosted, save_step(sizes.where(F.col(n_cohorts) > 1)), [host], "left")
-    draw = F.xxhash64(*(c for c in pages.columns if c.lower() in ("page_id", "url", "html")))
-    dealt = F.when(F.col(host) == "", draw).otherwise(F.zeroifnull(F.pmod(draw, n_cohorts)))
+    sizes = hosted.groupBy("host").agg(F.ceil(places / cohort_size).alias("n_cohorts"))
+    sized = look_up(hosted, save_step(sizes.where(F.col("n_cohorts") > 1)), ["host"], "left")
+    is_hostless = F.col("host") == ""
+    cohort = F.when(is_hostless, F.col("draw")).otherwise(F.pmod("draw", "n_cohorts"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trees = [parse(html.as_py()) for html in batch["html"]]
+            # The order of alignment can decide a tie, so it is made the same on every run.
+            batch = batch.sort_by("draw")
+            trees = [parse(source.as_py()) for source in batch["html"]]
             articles = pa.array(map(Wrapper(trees).article, trees), pa.string())
-            yield batch.select(schema.names[:-1]).append_column("text", articles)
+            yield pa.record_batch({"page": batch["page"], "text": articles})
 
-    cohorts = hosted.withColumn(cohort, dealt).drop(n_cohorts).groupBy(host, cohort)
-    return cohorts.applyInArrow(extract, schema)
+    cohorts = sized.withColumn("cohort", cohort).groupBy("host", "cohort")
+    schema = StructType().add("page", hosted.schema["page"].dataType).add("text", "string")
+    return cohorts.applyInArrow(extract, schema).select("page.*", "text")
 
 
 def _host() -> Column:
