@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.llm.frames import bound_batches, save_step, whole_text
+from rollcall.llm.frames import per_text, save_step, whole_text
 from rollcall.llm.html_tree import parse
+from rollcall.llm.texts import Texts
 from rollcall.llm.wrappers import Wrapper
 from rollcall.operators.lookups import look_up
 
@@ -31,7 +33,6 @@ def extract_articles(pages: DataFrame, cohort_size: int = 256) -> DataFrame:
     malformed pages are read whole. A page that has no host, or is alone on it, is judged by its own
     structure. Repeated rows each get their result, and other columns are kept.
     """
-    bound_batches(pages.sparkSession)
     further = F.struct(pages.colRegex("`(?!(html|text)$).*`")).alias("page")
     html = whole_text("html").alias("html")
     draw = F.xxhash64(*(c for c in pages.columns if c.lower() in ("page_id", "url")), html)
@@ -47,15 +48,22 @@ def extract_articles(pages: DataFrame, cohort_size: int = 256) -> DataFrame:
         for batch in batches:
             # The order of alignment can decide a tie, so it is made the same on every run.
             batch = batch.sort_by("draw")
-            trees = [parse(source.as_py()) for source in batch["html"]]
+            unpack = zstandard.ZstdDecompressor().decompress
+            trees = [parse(unpack(packed).decode()) for packed in Texts.of(batch["html"])]
             articles = pa.array(map(Wrapper(trees).article, trees), pa.string())
             yield pa.record_batch({"page": batch["page"], "text": articles})
 
-    cohorts = sized.withColumn("cohort", cohort).groupBy("host", "cohort")
+    dealt = sized.withColumns({"cohort": cohort, "html": per_text(_packed, "binary")("html")})
+    cohorts = dealt.groupBy("host", "cohort")
     schema = StructType().add("page", hosted.schema["page"].dataType).add("text", "string")
     return cohorts.applyInArrow(extract, schema).select("page.*", "text")
 
 
+def _packed(pages: Texts) -> pa.Array:
+    """Pages are nearly all of the shuffle, whose own compression is made for speed, not size."""
+    return pa.array(map(zstandard.ZstdCompressor().compress, pages), pa.binary())
+
+
 def _host() -> Column:
     authority = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1))
