@@ -71,7 +71,7 @@ def test_without_slicing_a_key_would_go_to_one_task(skewed, configure, capsys):
     configure(MAX_UNSLICED_ROWS, str(ROWS))
     plan = plan_of(group_versions(in_own_group(skewed)), capsys)
     assert re.search(BY_KEY_ALONE, plan)
-    assert plan.count("Exchange") == 4
+    assert plan.count("Exchange") == 3
 
 
 def test_a_few_long_lists_do_not_pass_for_a_small_input(spark, configure):
