@@ -110,11 +110,12 @@ class State:
         answers = self._folder("answers")
         if not answers.batch(number).exists():
             requests = self.batch.keep(f"{self.name}/requests", self._requests(keys))
-            if self.name not in workspace.queries:
-                workspace.queries[self.name] = self._start_query(requests.schema)
+            query = workspace.queries.get(self.name)
+            if not (query and query.isActive):
+                query = workspace.queries[self.name] = self._start_query(requests.schema)
             while not answers.batch(number).exists():
-                workspace.queries[self.name].processAllAvailable()
-                if not workspace.queries[self.name].isActive:
+                query.processAllAvailable()
+                if not query.isActive:
                     raise RuntimeError(f"the query of the state {self.name} has been stopped")
         return answers.read_batch(number, self.schema)
 
@@ -150,18 +151,20 @@ class State:
     def _start_query(self, request_schema: StructType) -> StreamingQuery:
         # A batch waits for its answer, so each micro-batch of this query is one batch's request.
         first = int(self._folder().location.remember("first-request", self.batch.number))
+        inbox = self._folder("requests")
 
         def answer(touched: DataFrame, n: int) -> None:
+            if not inbox.batch(first + n).exists():
+                raise FileNotFoundError(f"{inbox.path} has lost request {first + n}")
             # Spark commits the state only if all rows are read, also in a repeated micro-batch.
             if self._folder("answers").batch(first + n).exists():
                 touched.count()
             found = touched.where((F.col("read_by") == first + n) & F.col("row").isNotNull())
             self.batch.workspace.keep(f"{self.name}/answers", found.select("row.*"), first + n)
 
-        path = self._folder("requests").path
-        requests = read_parquet(
-            self.spark, path, request_schema, streaming=True, recursiveFileLookup=True
-        )
+        # An answered request may be removed just while the query is listing the folder.
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        requests = read_parquet(self.spark, inbox.path, request_schema, streaming=True, **options)
         table = requests.groupBy(*self.key).agg(
             F.max_by("row", "rank").alias("row"), F.max("read_by").alias("read_by")
         )

@@ -37,7 +37,7 @@ def test_catching_up(spark, inputs, tmp_path):
 
 
 def test_a_consumer_reads_what_the_stream_publishes(spark, inputs, tmp_path):
-    common = f"--state {tmp_path}/state --until-caught-up --max-batch-bytes 1000"
+    common = f"--state {tmp_path}/state --until-caught-up --max-batch-records 1000"
     run(f"stream {inputs} --output {tmp_path} {common} --application-id producer")
     run(f"materialize --topic {tmp_path}/user-groups --output {tmp_path}/view {common}")
     table = materialized_table(spark, f"{tmp_path}/view").read()
