@@ -64,7 +64,7 @@ def train_language_model(docs: DataFrame, examples_per_language: int = 4000) ->
     """Fit on ``text`` and ``lang``, drawing about ``examples_per_language`` whole, distinct texts.
 
     Rows without a language or a letter are passed over. If none is left, the model knows only
-    ``und``. The n-grams are counted on the executors; the driver gets one weight per slot and bit.
+    ``und``. The n-grams are counted on the executors, and only the weights are collected.
     """
     bound_batches(docs.sparkSession)
     usable = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", _padded_text())
