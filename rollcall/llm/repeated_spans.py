@@ -75,7 +75,7 @@ def remove_repeats(
 
     passages, copies = _folded_passages(texts, length, min(anchor_length, length))
     sizes = passages.groupBy("anchor").count()
-    crowded = save_step(sizes.where(F.col("count") > max_passages).select("anchor"))
+    crowded = _save(sizes.where(F.col("count") > max_passages).select("anchor"))
     matches = _long_matches(look_up(passages, crowded, ["anchor"], "left_anti"), length)
     split = look_up(passages, crowded, ["anchor"], "left_semi").select(texts.columns)
     windows, window_copies = _folded_passages(split, length, length)
@@ -88,10 +88,14 @@ def remove_repeats(
         .agg(F.flatten(F.collect_list("marks")).alias(name))
     )
     keyed = docs.withColumn(f"{name}_key", F.struct(*_identity()))
-    marked = look_up(keyed, save_step(by_document), [f"{name}_key"], "left")
+    marked = look_up(keyed, _save(by_document), [f"{name}_key"], "left")
     return with_fields(marked, _cut(data, F.col(name), length)).drop(name, f"{name}_key")
 
 
+def _save(rows: DataFrame) -> DataFrame:
+    return save_step(rows, compression="zstd")
+
+
 def _identity() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
     return [doc.alias("doc"), F.xxhash64(whole_text()).alias("variant")]
@@ -106,10 +110,11 @@ def _folded_passages(
     texts: DataFrame, length: int, anchor_length: int
 ) -> tuple[DataFrame, DataFrame]:
     """The earliest of each passage that may hold a repeat, and marks on all its later copies."""
-    spans = save_step(_spans_with_shared_anchors(texts, length, anchor_length))
-    every = look_up(texts, spans, _PLACE).select("doc", "variant", F.inline(_cut_out(length)))
-    earliest = every.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    passages = save_step(earliest.select("anchor", "data", "place.*"))
+    spans = _save(_spans_with_shared_anchors(texts, length, anchor_length))
+    # Saved, so that the shuffles of the texts and of the passages are not on disk at once.
+    cut = _save(_cut_out(look_up(texts, spans, _PLACE), length))
+    earliest = cut.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    passages = _save(earliest.select("anchor", "data", "place.*"))
 
     start, n_windows = F.col("start"), F.octet_length("data") - length + 1
     on_every = F.transform("spans", lambda span: _mark(start + span["shift"], span["count"], 1))
@@ -118,13 +123,24 @@ def _folded_passages(
     return passages, marks.union(passages.select("doc", "variant", off_earliest))
 
 
-def _cut_out(length: int) -> Column:
-    def passage(span: Column) -> Column:
-        data = F.substring("data", span["shift"] + 1, span["count"] + length - 1)
-        start = F.col("start") + span["shift"]
-        return F.struct(span["anchor"].alias("anchor"), start.alias("start"), data.alias("data"))
+def _cut_out(texts: DataFrame, length: int) -> DataFrame:
+    """The passages at the texts' ``spans``. Equal ones within a batch are folded at once."""
 
-    return F.transform("spans", passage)
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, rows = Texts.of(batch["data"]), batch["spans"].value_parent_indices().to_numpy()
+            anchors, shifts, counts = (f.to_numpy() for f in batch["spans"].flatten().flatten())
+            doc, variant, start = (batch[name].to_numpy()[rows] for name in _PLACE)
+            found = pa.record_batch([doc, variant, start + shifts, anchors], [*_PLACE, "anchor"])
+
+            begins = source.offsets[rows] + shifts
+            begins, ends, earliest = begins.tolist(), (begins + counts + length - 1).tolist(), {}
+            for n in np.lexsort([start + shifts, variant, doc]).tolist():
+                earliest.setdefault(source.data[begins[n] : ends[n]], n)
+            data = pa.array(list(earliest), pa.binary())
+            yield found.take(list(earliest.values())).append_column("data", data)
+
+    return texts.mapInArrow(cut_passages, f"{_PLACE_SCHEMA}, anchor bigint, data binary")
 
 
 def _spans_with_shared_anchors(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
