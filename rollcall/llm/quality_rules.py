@@ -7,9 +7,9 @@ cost, so that the dear ones see only what the cheap ones let through. Nothing is
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,91 +20,88 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
+Condition = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` is given the text, and may also read the columns of :func:`with_measures`."""
+    """``rejects`` is given a struct of the measures and the ``text``, ``words`` and ``lines``."""
 
     name: str
-    rejects: Callable[[Column], Column]
-
-
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
-
+    rejects: Condition
 
-def _n_lines(text: Column) -> Column:
-    return _count(text, r"\S[^\n]*")
 
+def _many_matches(pattern: str, per_word: float) -> Condition:
+    return lambda doc: F.regexp_count(doc["text"], F.lit(pattern)) > per_word * doc["n_words"]
 
-def _is_shouted(text: Column) -> Column:
-    n_capitals = F.length(text) - F.length(F.regexp_replace(text, f"[{string.ascii_uppercase}]+", ""))
-    return n_capitals > 0.4 * F.col("word_chars")
 
+def _many_lines(is_odd: Condition, share: float) -> Condition:
+    def rejects(doc: Column) -> Column:
+        n_odd = F.size(F.filter(doc["lines"], lambda line: is_odd(F.trim(line))))
+        return (n_odd > 2) & (n_odd > share * F.size(doc["lines"]))
 
-def _has_odd_word_lengths(_: Column) -> Column:
-    return ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))
+    return rejects
 
 
-def _many_words(pattern: str, share: float) -> Callable[[Column], Column]:
-    return lambda text: _count(text, pattern) > share * F.col("n_words")
+def _has_odd_word_lengths(doc: Column) -> Column:
+    return (doc["word_chars"] < 2 * doc["n_words"]) | (doc["word_chars"] > 15 * doc["n_words"])
 
 
-def _many_lines(pattern: str, share: float) -> Callable[[Column], Column]:
-    return lambda text: _count(text, f"(?md){pattern}") > F.greatest(share * _n_lines(text), F.lit(2))
+def _stutters(doc: Column) -> Column:
+    echoes = F.filter(doc["words"], lambda word, n: word == F.get(doc["words"], n - 1))
+    return F.size(echoes) > 0.3 * doc["n_words"]
 
 
 RULES = (
-    Rule("symbols", lambda _: F.col("n_symbols") > 0.1 * F.col("n_words")),
+    Rule("symbols", lambda doc: doc["n_symbols"] > 0.1 * doc["n_words"]),
     Rule("word_length", _has_odd_word_lengths),
-    Rule("repeated_lines", lambda text: F.col("n_dup_lines") > 0.3 * _n_lines(text)),
-    Rule("capitals", _is_shouted),
-    Rule("exclamations", _many_words(r"!+", 0.25)),
-    Rule("words_without_letters", _many_words(r"(?<!\S)[^\s\p{L}]++(?!\S)", 0.3)),
-    Rule("stutter", _many_words(r"(?<!\S)(\S++)(?=\s++\1(?!\S))", 0.3)),
-    Rule("bullet_lines", _many_lines(r"^[ \t]*+[-*•]", 0.9)),
-    Rule("cut_off_lines", _many_lines(r"(?:\.\.\.|…)[ \t\r]*+$", 0.3)),
-    Rule("placeholder", lambda text: text.rlike("(?i)lorem ipsum dolor")),
+    Rule("repeated_lines", lambda doc: doc["n_dup_lines"] > 0.3 * F.size(doc["lines"])),
+    Rule("capitals", _many_matches("[A-Z]{2,}", 0.5)),
+    Rule("exclamations", _many_matches("!+", 0.25)),
+    Rule("words_without_letters", _many_matches(r"\s[^\s\p{L}]++(?!\S)", 0.3)),
+    Rule("stutter", _stutters),
+    Rule("bullet_lines", _many_lines(lambda line: F.substring(line, 1, 1).isin(*"-*•"), 0.9)),
+    Rule("cut_off_lines", _many_lines(lambda line: line.endswith("...") | line.endswith("…"), 0.3)),
+    Rule("placeholder", lambda doc: doc["text"].contains("Lorem ipsum dolor")),
 )
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
-    """Add the columns of :func:`with_measures`, ``rejected_by`` and ``kept``.
+def apply_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000
+) -> DataFrame:
+    """Add measures of ``text``, whose words ASCII white space separates, and the verdict on it.
+
+    The measures are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of
+    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
+    ``n_repeat_words`` (words in an eight-word window that the text holds twice or more) and
+    ``base_failed`` (too short or too repetitive to be judged further). A document is ``kept``
+    unless it is ``rejected_by`` the ``base`` test or a rule; if several rules would, the measured
+    order decides which is named.
 
-    ``rejected_by`` is ``base``, or else the first rule of the cascade that rejects the document; if
-    several would, it depends on the measured order. The sample decides nothing but that order.
     Null and empty texts fail the base test, long ones are judged whole, and repeated rows each get
     their result. A rule that yields null does not reject.
     """
-    cascade = F.when(F.col("base_failed"), "base")
-    for rule in order_rules(docs, rules, sample_rows):
-        cascade = cascade.when(rule.rejects(whole_text()), rule.name)
-    judged = with_fields(with_measures(docs), F.struct(cascade.alias("rejected_by")))
-    return judged.withColumn("kept", F.col("rejected_by").isNull())
-
+    cascade = order_rules(docs, rules, sample_rows)
 
-def with_measures(docs: DataFrame) -> DataFrame:
-    """Add counts over the words of ``text``, which ASCII white space separates.
+    def judged(doc: Column) -> Column:
+        verdict = F.when(doc["base_failed"], "base")
+        for rule in cascade:
+            verdict = verdict.when(rule.rejects(doc), rule.name)
+        return doc.dropFields("text", "words", "lines").withField("rejected_by", verdict)
 
-    They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of ``#*$%&|<>``),
-    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
-    an eight-word window that the text holds twice or more). ``base_failed`` marks texts that are
-    too short or too repetitive to be judged further.
-    """
-    measured = with_fields(docs, _let(whole_text(), _measures))
-    n_words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return measured.withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
+    return with_fields(docs, _let(_measured(), judged)).withColumn("kept", F.isnull("rejected_by"))
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Rule]:
     """The rules by rejections per cost, as measured on about ``sample_rows`` documents."""
     if len(rules) < 2:
         return list(rules)
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = with_measures(docs.select("text").sample(share, seed=0)).where(~F.col("base_failed"))
-    trials = F.array(*(_trial(rule) for rule in rules))
-    tried = with_fields(sample, F.struct(trials.alias("trials")))
+
+    def trials(doc: Column) -> Column:
+        return F.when(~doc["base_failed"], F.array(*(_trial(rule, doc) for rule in rules)))
+
+    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    tried = with_fields(sample, F.struct(_let(_measured(), trials).alias("trials"))).dropna()
     nanos = F.array(*(F.sum(F.col("trials")[n]["nanos"]) for n in range(len(rules))))
     # At most one row for each combination of verdicts that the sample holds.
     outcomes = tried.groupBy("trials.rejects").agg(F.count("*"), nanos).collect()
@@ -117,45 +114,66 @@ def cheapest_order(counts: Mapping[tuple[bool, ...], int], costs: Sequence[float
     """Take again and again the rule that rejects most of the remaining documents for its cost."""
     order, waiting = [], sorted(range(len(costs)), key=costs.__getitem__)
     while waiting:
-        yields = [sum(n for seen, n in counts.items() if seen[rule]) / costs[rule] for rule in waiting]
+        rejected = [sum(n for verdicts, n in counts.items() if verdicts[rule]) for rule in waiting]
+        yields = [n / costs[rule] for n, rule in zip(rejected, waiting)]
         order.append(waiting.pop(yields.index(max(yields))))
-        counts = {seen: n for seen, n in counts.items() if not seen[order[-1]]}
+        counts = {verdicts: n for verdicts, n in counts.items() if not verdicts[order[-1]]}
     return order
 
 
-def _trial(rule: Rule) -> Column:
+def _trial(rule: Rule, doc: Column) -> Column:
     """A rule's verdict, timed on the executor so that the scheduling of jobs does not count."""
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
-    verdict = F.coalesce(rule.rejects(whole_text()), F.lit(False))
+    verdict = F.coalesce(rule.rejects(doc), F.lit(False))
     timed = F.struct(clock.alias("before"), verdict.alias("rejects"), clock.alias("after"))
     return _let(timed, lambda run: run.withField("nanos", run["after"] - run["before"]))
 
 
-def _measures(text: Column) -> Column:
-    def from_words(words: Column) -> Column:
+def _measured() -> Column:
+    def split(text: Column) -> Column:
+        words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+        return F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
+
+    def counted(doc: Column) -> Column:
+        parts = [doc[name].alias(name) for name in ("text", "words", "lines")]
         counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _count(text, "[#*$%&|<>]"),
-            "n_dup_lines": _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-            "n_repeat_words": _repeat_words(words),
+            "n_words": F.size(doc["words"]),
+            "word_chars": F.length(F.concat_ws("", doc["words"])),
+            "n_symbols": F.regexp_count(doc["text"], F.lit("[#*$%&|<>]")),
+            "n_dup_lines": F.size(doc["lines"]) - F.size(F.array_distinct(doc["lines"])),
+            "n_repeat_words": _repeat_words(doc["words"]),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+        return F.struct(*parts, *(n.cast("bigint").alias(name) for name, n in counts.items()))
+
+    def tested(doc: Column) -> Column:
+        is_repetitive = 100 * doc["n_repeat_words"] > MAX_REPEAT_PERCENT * doc["n_words"]
+        return doc.withField("base_failed", (doc["n_words"] < MIN_WORDS) | is_repetitive)
 
-    return _let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), from_words)
+    return _let(_let(_let(whole_text(), split), counted), tested)
 
 
 def _repeat_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, n: F.struct(window.alias("text"), n.alias("n")))
-        starts = _let(F.sort_array(numbered), _starts_of_repeats)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(starts, _words_from))
+    """Most texts have no two windows with one hash. Only the others' windows are spelled out."""
+
+    def window(n: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(words, n, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), n.alias("n"))
+
+    def widened(hashes: Column, width: int) -> Column:
+        following = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda left, right: F.xxhash64(left, right))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = _let(hashes, partial(widened, width=2**power))
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (
+        F.size(F.array_distinct(hashes)) < F.size(words)
+    )
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda n: F.concat_ws(" ", F.slice(words, n, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)
+    covered = _let(_let(F.sort_array(windows), _starts_of_repeats), _words_from)
+    return F.when(may_repeat, covered).otherwise(0)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
@@ -167,8 +185,10 @@ def _starts_of_repeats(ordered: Column) -> Column:
 
 def _words_from(starts: Column) -> Column:
     """How many words the windows at the sorted ``starts`` cover together."""
-    added = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
-    return F.aggregate(added, F.lit(0), lambda total, n: total + n)
+    gaps = F.transform(starts, lambda start, n: start - F.get(starts, n - 1))
+    return F.aggregate(
+        gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW))
+    )
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -32,7 +32,9 @@ def test_measures_equal_brute_force(spark):
     chance = random.Random(1)
     parts = ["a ", "a ", "a\n", "🙂\t", "#\r\n", "\n", " \x1f"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 150))) for _ in range(200)]
-    texts += [*ODD_TEXTS, "a " * 8, "a " * 9, prose(1, 150_000) + " " + prose(1, 30), "b " * 100_000]
+    texts += [
+        *ODD_TEXTS, "a " * 8, "a " * 9, prose(1, 150_000) + " " + prose(1, 30), "b " * 100_000
+    ]
     rows = records(apply_rules(documents(spark, texts)).drop("text"))
     assert [[row[name] for name in MEASURES] for row in rows] == list(map(brute_force, texts))
     assert not any(row["kept"] and row["base_failed"] for row in rows)
@@ -73,22 +75,24 @@ def test_measured_cost_and_selectivity_decide_the_order(spark):
         return F.aggregate(F.sequence(F.lit(1), F.lit(3000)), text, lambda t, _: F.sha2(t, 256))
 
     rules = [
-        Rule("useless", lambda text: F.length(text) < 0),
-        Rule("dear", lambda text: is_even(slowly(text))),
-        Rule("cheap", is_even),
+        Rule("useless", lambda doc: doc["n_words"] < 0),
+        Rule("dear", lambda doc: is_even(slowly(doc["text"]))),
+        Rule("cheap", lambda doc: is_even(doc["text"])),
     ]
     docs = documents(spark, [prose(n, 30) for n in range(200)])
     assert [rule.name for rule in order_rules(docs, rules, 150)] == ["cheap", "dear", "useless"]
 
 
 def test_rules_are_not_evaluated_for_rejected_documents(spark):
-    trap = Rule("trap", lambda text: F.raise_error(text).isNull())
+    trap = Rule("trap", lambda doc: F.raise_error(doc["text"]).isNull())
     assert records(apply_rules(documents(spark, ["short"]), [trap]))[0]["rejected_by"] == "base"
 
 
 def test_the_job_agrees_with_the_labels_without_python_or_a_shuffle(spark, medium_dir):
     verdicts = jobs.rule_verdicts(spark, medium_dir)
-    assert not re.search("Python|Arrow|Exchange", str(verdicts._jdf.queryExecution().executedPlan()))
+    assert not re.search(
+        "Python|Arrow|Exchange", str(verdicts._jdf.queryExecution().executedPlan())
+    )
     rows = {row["doc_id"]: row for row in records(verdicts)}
     judged = [(rows[label["doc_id"]], label["quality"]) for label in stored(medium_dir, "labels")]
     right = [row["kept"] == bool(quality) for row, quality in judged if not row["base_failed"]]
