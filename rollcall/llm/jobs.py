@@ -22,6 +22,7 @@ from rollcall.llm.repeated_spans import remove_repeats
 from rollcall.llm.secret_scan import BASE_RULES, find_secrets
 from rollcall.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from rollcall.llm.training import in_fold
+from rollcall.storage import Location
 
 MIN_QUALITY_SCORE = 0.5
 MIN_TOXIC_SCORE = 0.3
@@ -31,9 +32,17 @@ _LANGUAGE_HOLD_OUT = (2, 4)
 _QUALITY_HOLD_OUT = (1, 3)
 _TOXICITY_HOLD_OUT = (2, 4)
 
+# Large enough to be worth sharing out, and small enough to be a single Parquet row group.
+_LONE_TASK_BYTES = range(2**22, 2**27)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the folder. A lone file that one task would get whole is dealt over all cores."""
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table.path)
+    if table.is_file() and table.n_bytes() in _LONE_TASK_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:

@@ -90,6 +90,21 @@ class Forest:
             linked[row, partners] = common * least.denominator >= either * least.numerator
         return linked
 
+    def central(self, texts: pa.Array, sample: pa.Array) -> np.ndarray:
+        """Which texts lie within half the allowed distance of the centre of a sample.
+
+        The centre is the set of shingles that two of the sample's three texts hold; a shorter
+        sample repeats its first. Jaccard distance is a metric, so any two central texts are linked.
+        """
+        three = sample.take(np.arange(3) % len(sample))
+        sizes, members = self._shingle_sets(Texts.of(pa.concat_arrays([three, texts])))
+        a, b, c = members[:3]
+        centre = a & b | a & c | b & c
+        common = np.bitwise_count(members[3:] & centre).sum(axis=1, dtype=np.int64)
+        either = sizes[3:] + np.bitwise_count(centre).sum(dtype=np.int64) - common
+        least = (1 + Fraction(self.threshold).limit_denominator()) / 2
+        return common * least.denominator >= either * least.numerator
+
     def candidates(self, labels: np.ndarray, possible: np.ndarray) -> np.ndarray:
         """Climb all tries from the leaves, shortening the prefix that a partner has to match.
 

@@ -5,9 +5,11 @@
    alone in all its subtries is finished, and its text is never fetched.
 3. The other nodes are packed into *blocks* of bounded size, each node into one, next to those of
    its fullest subtrie. A large group of near copies thus becomes many blocks.
-4. A *tile* is a block, or two blocks that meet in a subtrie. Every pair lies in one tile, where the
-   tries are climbed and candidates verified. A tile reports one row per linked node, not per link.
-5. Connected components of those rows are the classes.
+4. In such a *crowd*, each text is compared with a common centre. Those within half the allowed
+   distance are a *clique*: the triangle inequality links them all, so their links are just counted.
+5. A *tile* is a block, or two blocks that meet in a subtrie. Every other pair lies in one tile,
+   where the tries are climbed and candidates verified. A tile reports one row per linked node.
+6. Connected components of those rows are the classes.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from rollcall.operators.lookups import look_up
 
 # A longer text takes up the room of several in a block.
 _SHINGLES_PER_PLACE = 1000
+_MEMBER = ("node", "n_rows", "labels", "text", "n_shingles")
 _LINKS = pa.schema({"node": pa.binary(), "root": pa.binary(), "n_links": pa.int64()})
 
 
@@ -87,8 +90,8 @@ def _linked_rows(docs: DataFrame, forest: Forest, block_size: int) -> DataFrame:
             F.count("*").alias("n_rows"), F.min(rank).alias("leader")
         )
     )
-    blocks = _blocks(nodes, texts, forest, block_size)
-    links = save_step(_searched(_tiles(blocks), forest))
+    blocks = _with_cliques(_blocks(nodes, texts, forest, block_size), forest, block_size)
+    links = save_step(_searched(_tiles(blocks), forest).union(_clique_links(blocks)))
 
     components = connected_components(links.selectExpr("node AS a", "root AS b").distinct())
     n_links = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -106,44 +109,104 @@ def _linked_rows(docs: DataFrame, forest: Forest, block_size: int) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame, texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each ``block`` with its ``members`` and the ``subtries`` in which they are not alone."""
-    cut = 8 * (MAX_DEPTH - forest.min_depth)
-    subtries = F.transform("labels", lambda label, tree: F.xxhash64(tree, F.shiftright(label, cut)))
-    leaves = nodes.select("node", "n_shingles", F.explode(subtries).alias("subtrie"))
-    shared = leaves.groupBy("subtrie").count().where(F.col("count") > 1)
+    """Each ``block`` with its ``members`` and the ``subtries`` in which they are not alone.
+
+    If some of those are too full for a block, their smallest node names the block's ``crowd``.
+    """
+    leaves = nodes.select("node", "n_shingles", F.explode(_subtries(forest)).alias("subtrie"))
+    sizes = leaves.groupBy("subtrie").agg(F.count("*").alias("size"), F.min("node").alias("first"))
     housed = save_step(
-        look_up(leaves, shared, ["subtrie"])
+        look_up(leaves, sizes.where(F.col("size") > 1), ["subtrie"])
         .groupBy("node", "n_shingles")
         .agg(
-            F.max(F.struct("count", "subtrie"))["subtrie"].alias("home"),
+            F.max(F.struct("size", "subtrie"))["subtrie"].alias("home"),
+            F.min(F.when(F.col("size") > block_size, F.col("first"))).alias("crowd"),
             F.collect_list("subtrie").alias("subtries"),
         )
     )
+    placed = _placed(housed, block_size).drop("n_shingles")
+    wanted = placed.join(nodes, "node").withColumn("row", F.col("leader.row"))
+    return _packed(look_up(texts, wanted, ["row"]), "crowd")
+
+
+def _subtries(forest: Forest) -> Column:
+    cut = 8 * (MAX_DEPTH - forest.min_depth)
+    return F.transform("labels", lambda label, tree: F.xxhash64(tree, F.shiftright(label, cut)))
+
+
+def _placed(housed: DataFrame, block_size: int) -> DataFrame:
+    """Deal the nodes of each ``home`` into as many blocks as they need."""
     places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     homes = housed.groupBy("home").agg(F.ceil(places / block_size).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks"))
-    placed = look_up(housed, homes, ["home"]).select("node", "subtries", block.alias("block"))
-    wanted = placed.join(nodes, "node").withColumn("row", F.col("leader.row"))
+    return look_up(housed, homes, ["home"]).withColumn("block", block)
+
+
+def _packed(placed: DataFrame, group: str) -> DataFrame:
     return save_step(
-        look_up(texts, wanted, ["row"])
-        .groupBy("block")
-        .agg(
-            F.collect_set(F.struct("node", "n_rows", "labels", "text")).alias("members"),
+        placed.groupBy("block", "home").agg(
+            F.min(group).alias(group),
+            F.collect_set(F.struct(*_MEMBER)).alias("members"),
             F.array_distinct(F.flatten(F.collect_set("subtries"))).alias("subtries"),
         )
     )
 
 
+def _with_cliques(blocks: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """Repack each crowd so that its central nodes fill blocks of their own, with a ``clique``."""
+    crowded = blocks.where(F.col("crowd").isNotNull())
+    others = blocks.where(F.isnull("crowd")).withColumn("clique", F.lit(None).cast("bigint"))
+    if crowded.isEmpty():
+        return others.drop("crowd")
+
+    def central_members(texts: pa.Array, samples: pa.Array) -> pa.Array:
+        flags = [forest.central(own.values, sample.values) for own, sample in zip(texts, samples)]
+        return pa.array(flags, pa.list_(pa.bool_()))
+
+    sample = F.max_by(F.slice("members.text", 1, 3), F.struct(F.size("members"), "block"))
+    samples = save_step(crowded.groupBy("crowd").agg(sample.alias("sample")))
+    is_central = F.arrow_udf(central_members, "array<boolean>")("members.text", "sample")
+    clique = F.when(F.col("is_central"), F.xxhash64("crowd"))
+    housed = save_step(
+        look_up(crowded, samples, ["crowd"])
+        .withColumn("is_central", is_central)
+        .select("home", "crowd", F.inline(F.arrays_zip("members", "is_central")))
+        .select("members.*", clique.alias("clique"), F.coalesce(clique, "home").alias("home"))
+    )
+    placed = _placed(housed, block_size).withColumn("subtries", _subtries(forest))
+    return others.drop("crowd").unionByName(_packed(placed, "clique"))
+
+
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    """What the tiles within a clique would report: each node is linked to all the others."""
+    cliques = blocks.where(F.col("clique").isNotNull())
+    nodes = cliques.select("clique", F.inline("members")).select("clique", "node", "n_rows")
+    totals = nodes.groupBy("clique").agg(F.min("node").alias("root"), F.sum("n_rows").alias("size"))
+    n_links = (F.col("size") - F.col("n_rows")).alias("n_links")
+    return look_up(nodes, totals, ["clique"]).select("node", "root", n_links).where("n_links > 0")
+
+
 def _tiles(blocks: DataFrame) -> DataFrame:
-    """The ``members`` of one block or two; the first ``n_left`` of two are one block's."""
-    entries = blocks.select("block", F.explode("subtries").alias("subtrie"))
-    meetings = entries.join(entries.withColumnRenamed("block", "other"), "subtrie")
-    pairs = meetings.where(F.col("block") < F.col("other")).select("block", "other").distinct()
+    """The ``members`` of one block or two; the first ``n_left`` of two are one block's.
+
+    A *party* is a clique, or a block outside any. A block meets other parties first and only then
+    their blocks, so the pairs within a clique are never even listed.
+    """
+    party = F.coalesce("clique", "block").alias("party")
+    entries = blocks.select("block", party, F.explode("subtries").alias("subtrie"))
+    partners = entries.toDF("other", "other_party", "subtrie")
+    pairs = (
+        look_up(entries, partners.drop("other").distinct(), ["subtrie"])
+        .where(F.col("party") < F.col("other_party"))
+        .join(partners, ["subtrie", "other_party"])
+        .select("block", "other")
+        .distinct()
+    )
     filled = blocks.select("block", "members")
     pairs = look_up(look_up(pairs, filled, ["block"]), filled.toDF("other", "others"), ["other"])
     across = pairs.select(F.concat("members", "others"), F.size("members"))
-    within = filled.where(F.size("members") > 1).select("members", F.lit(0).alias("n_left"))
-    return within.union(across)
+    unsettled = blocks.where(F.isnull("clique") & (F.size("members") > 1))
+    return unsettled.select("members", F.lit(0).alias("n_left")).union(across)
 
 
 def _searched(tiles: DataFrame, forest: Forest) -> DataFrame:
@@ -158,7 +221,7 @@ def _searched(tiles: DataFrame, forest: Forest) -> DataFrame:
 def _links(members: pa.StructArray, n_left: int, forest: Forest) -> pa.RecordBatch:
     """For each linked node, its linked rows and the smallest node that it is connected to."""
     order = pc.sort_indices(members.field("node")).to_numpy()
-    nodes, n_rows, labels, texts = members.take(order).flatten()
+    nodes, n_rows, labels, texts, _ = members.take(order).flatten()
     sides = order >= n_left if n_left else order
     labels = labels.flatten().to_numpy().reshape(len(nodes), -1)
     linked = forest.links(Texts.of(texts), labels, np.less.outer(sides, sides))

@@ -25,6 +25,10 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def n_bytes(self) -> int:
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def names(self, prefix: str) -> list[str]:
         """The entries of this folder that start with ``prefix``; none if it does not exist."""
         files, path = self._resolve()

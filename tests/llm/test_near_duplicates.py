@@ -1,11 +1,13 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rollcall.llm import jobs
+from rollcall.llm import jobs, near_duplicates
 from rollcall.llm.lsh_forest import Forest
 from rollcall.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from rollcall.llm.texts import Texts
@@ -58,6 +60,37 @@ def test_a_group_that_spans_many_blocks_loses_no_link(spark):
     assert classes_and_links(linked) == brute_force(texts)
 
 
+def test_close_copies_are_counted_without_a_single_tile(spark, monkeypatch):
+    n_tiles, search = [], near_duplicates._searched
+
+    def counting(tiles, forest):
+        n_tiles.append(tiles.count())
+        return search(tiles, forest)
+
+    monkeypatch.setattr(near_duplicates, "_searched", counting)
+    base = prose(1, 300)
+    texts = [edited(base, seed % 2900) for seed in range(3000)]
+    assert classes_and_links(link_near_duplicates(documents(spark, texts))) == [(0, 2999)] * 3000
+    assert n_tiles == [0]
+
+
+def test_cliques_keep_their_links_to_looser_copies(spark):
+    texts = []
+    for base in (prose(1, 200), prose(1, 230), prose(2, 200)):
+        for n in range(60):
+            texts.append(reduce(edited, range(10 * n, 10 * n + n % 6), base))
+    linked = link_near_duplicates(documents(spark, texts), block_size=8)
+    assert classes_and_links(linked) == brute_force(texts)
+
+
+@pytest.mark.parametrize("n_samples", [1, 2, 3])
+def test_being_central_takes_half_the_distance_whatever_else_is_in_the_block(n_samples):
+    sample = pa.array([prose(1, 104), prose(1, 120), prose(1, 60)][:n_samples])
+    texts = pa.array([prose(1, size) for size in (93, 94, 104, 115, 116)])
+    alone = [Forest().central(texts[n : n + 1], sample)[0] for n in range(len(texts))]
+    assert Forest().central(texts, sample).tolist() == alone == [False, True, True, True, False]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     a, b, c = (prose(seed, 80) for seed in range(3))
     rows = [(5, a), (None, a), (2, edited(a, 1)), (7, b), (7, b), (7, c), (None, "x"), (8, None)]
