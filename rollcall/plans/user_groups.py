@@ -35,7 +35,7 @@ from rollcall.operators.thinning import drop_unchanged
 from rollcall.plans.joined_users import listed_user_changes, listed_users
 from rollcall.session import scratch_dir
 from rollcall.sinks.batches import ReplacedFolder
-from rollcall.sinks.quarantine import set_aside
+from rollcall.sinks.quarantine import screened, set_aside
 from rollcall.sinks.topics import version_records
 from rollcall.sources.catalog import Catalog
 from rollcall.sources.topics import Topic
@@ -219,5 +219,5 @@ def _validated_inputs(
 ) -> tuple[Topic, Topic]:
     lists, users = Topic.read(spark, lists_path, ID_LIST), Topic.read(spark, users_path, USER)
     quarantine = ReplacedFolder(spark, f"{output_dir}/quarantine")
-    set_aside({LISTS_TOPIC: lists, USERS_TOPIC: users}, quarantine, strict=strict)
-    return lists, users
+    rejected = set_aside({LISTS_TOPIC: lists, USERS_TOPIC: users}, quarantine, strict=strict)
+    return screened([lists, users], rejected)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rollcall.sinks.batches import BatchFolder
 from rollcall.sources.topics import Topic, stack
 
+_MAX_SUSPECTS = 10_000
+
 
 def set_aside(
     topics: Mapping[str, Topic],
@@ -36,3 +38,17 @@ def set_aside(
         records = records.where(F.col("reason").isNull()).join(late, late.columns, "left_semi")
         rejected = rejected.unionByName(records.withColumn("reason", F.lit("overtaken")))
     return quarantine.append(rejected, batch_id)
+
+
+def screened(
+    topics: Sequence[Topic], rejected: DataFrame, max_suspects: int = _MAX_SUSPECTS
+) -> tuple[Topic, ...]:
+    """The ``topics`` from which :func:`set_aside` took ``rejected``, spared a second full check.
+
+    Only payloads that share a ``seq`` with a rejected record are matched again. If there are more
+    than ``max_suspects`` of those, all are. The same records are accepted either way.
+    """
+    suspects = [seq for (seq,) in rejected.select("seq").dropna().take(max_suspects + 1)]
+    if len(suspects) > max_suspects:
+        return tuple(topics)
+    return tuple(topic.trusting_all_but(suspects) for topic in topics)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,6 +54,13 @@ class Topic:
         """The topic with each payload's verdict in a column, so that a cached copy checks once."""
         return Topic(self.records.withColumn(_VERDICT, self._is_malformed()), self.payload)
 
+    def trusting_all_but(self, suspects: Collection[int]) -> Topic:
+        """The topic with every payload taken as well formed, unless its ``seq`` is suspect."""
+        listed = ", ".join(f"{seq:d}L" for seq in suspects)
+        is_suspect = F.expr(f"seq IN ({listed})") if suspects else F.lit(False)
+        verdict = is_suspect & self._is_malformed()
+        return Topic(self.records.withColumn(_VERDICT, verdict), self.payload)
+
     def accepted(self) -> DataFrame:
         """The records that have a key and a position and are tombstones or well formed."""
         return self.records.where(~self._is_rejected())
