@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from rollcall.audits.topic_health import commit_interval_savings
 from rollcall.plans.index import all_jobs
 from rollcall.sources.catalog import TOPIC_PAYLOADS
 from tests import awkward_data
 from tests.awkward_data import START
-from tests.builders import at, records, user
+from tests.builders import at, records, topic, user
 from tests.compare import assert_rows
 
 FRAME = b"\0\0\0\0\x01"
@@ -205,3 +206,10 @@ EXAMPLES = {
 def test_the_job_gives_the_worked_answer(spark, tmp_path, name):
     tables, expected = EXAMPLES[name]
     assert_rows(all_jobs()[name](spark, awkward_data.write(tables, tmp_path)), expected)
+
+
+def test_savings_count_the_last_record_of_each_key_and_interval(spark):
+    by_millisecond = {0: ("a", "xx"), 999: ("a", None), 1000: ("a", "é"), 1001: ("b", "y")}
+    topics = {"t": topic(spark, by_millisecond | {1002: (None, "keyless")})}
+    savings = commit_interval_savings(topics, [timedelta(seconds=n) for n in (1, 2, 1)])
+    assert_rows(savings, [("t", 1.0, 4, 3, 9, 6), ("t", 2.0, 4, 2, 9, 5)])
