@@ -21,6 +21,7 @@ from rollcall.operators.ranges import explode_range
 from rollcall.operators.slices import Slices
 
 _VERSIONS_PER_BLOCK = 32
+_STAYS_PER_PAGE = 64
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ def group_versions(
     once_per: Sequence[str] = (),
     skip_unchanged: bool = False,
     continuing: Continuation | None = None,
+    store: bool = False,
 ) -> DataFrame:
     """The groups' changelog: the whole member list after each delta, or a tombstone if empty.
 
@@ -54,17 +56,28 @@ def group_versions(
         published. The result keeps these columns.
     :param skip_unchanged: leave out versions whose list equals the one before.
     :param continuing: the state to start from; by default, groups start empty.
+    :param store: write the deltas to the shared folder first, so that only hot groups are sliced.
     """
-    ordering = Ordering.of_changes(deltas, slices)
+    slices = Ordering.of_changes(deltas, slices).slices
     stamp = list(dict.fromkeys([*POSITION, "ts", *once_per]))
-    deltas = _marked_for_publishing(deltas, ordering.slices, once_per)
+
+    def blocks_of(rows: DataFrame, slices: Slices) -> DataFrame:
+        numbered = _numbered(_marked_for_publishing(rows, slices, once_per), slices)
+        blocks = _blocks(_stays(numbered, member_order, stamp), slices)
+        return _without_unchanged(blocks, slices) if skip_unchanged else blocks
+
+    if store:
+        ranks = (name.partition(".")[0] for name in member_order)
+        needed = dict.fromkeys(["key", "value", "replaces", *stamp, *ranks])
+        deltas, slices = slices.narrowed(deltas.select(*needed))
+    deltas = deltas.withColumn("is_published", F.lit(True))
     if continuing:
         standing = continuing.members.withColumn("is_published", F.lit(False))
         deltas = deltas.unionByName(standing, allowMissingColumns=True)
-    stays = _stays(_numbered(deltas, ordering), member_order, stamp)
-    blocks = _blocks(stays, by_range=not skip_unchanged)
-    if skip_unchanged:
-        blocks = _without_unchanged(blocks, ordering.slices)
+    if slices.index is None:
+        # For unsliced groups, one shuffle serves all the windows and aggregates up to the blocks.
+        deltas = deltas.repartition("key")
+    blocks = _dealt_out(slices.apply(blocks_of, deltas, ["key"]), slices, stamp)
     if continuing:
         blocks = look_up(blocks, continuing.versions.toDF("key", "earlier"), ["key"], "left")
         so_far = F.col("versions_before") + F.zeroifnull("earlier")
@@ -82,16 +95,17 @@ def group_versions(
 
 def _marked_for_publishing(deltas: DataFrame, slices: Slices, once_per: Sequence[str]) -> DataFrame:
     if not once_per:
-        return deltas.withColumn("is_published", F.lit(True))
+        return deltas
     # The deltas of a single input record are too few to need slicing.
-    rivals = Ordering(["key", *once_per], POSITION, Slices() if "seq" in once_per else slices)
+    slices = Slices() if "seq" in once_per else slices
+    rivals = Ordering(["key", "is_published", *once_per], POSITION, slices)
     followed = rivals.following(deltas, successor=F.col("seq"))
-    return followed.withColumn("is_published", F.col("successor").isNull())
+    return followed.withColumn("is_published", F.col("is_published") & F.isnull("successor"))
 
 
-def _numbered(deltas: DataFrame, ordering: Ordering) -> DataFrame:
+def _numbered(deltas: DataFrame, slices: Slices) -> DataFrame:
     """Give each delta the first ``version`` that shows its effect."""
-    counted = F.col("is_published").cast("int")
+    ordering, counted = Ordering(["key"], POSITION, slices), F.col("is_published").cast("int")
     measures = {"version": total(counted, Reach.BEFORE), "n_versions": total(counted, Reach.WHOLE)}
     return ordering.running(deltas, measures).withColumn("version", F.col("version") + 1)
 
@@ -124,21 +138,21 @@ def _stays(deltas: DataFrame, member_order: Sequence[str], stamp: Sequence[str])
     return stays.where(_is_ever_listed() | F.col("stamp").isNotNull())
 
 
-def _blocks(stays: DataFrame, by_range: bool) -> DataFrame:
+def _blocks(stays: DataFrame, slices: Slices) -> DataFrame:
     """One row per block of versions, with their ``stamps`` and the ``stays`` they may list.
 
     A stay also goes to the block of the version that ends it, so that each version can be
     compared with the one before.
     """
     first, last = _block(F.col("since")), _block(F.col("until"))
-    # Stays come out of a shuffle by their own position, so the long ones are spread already.
+    # Sliced stays come out of a shuffle by their own position, so the long ones are spread already.
     stays = explode_range(stays, "block", first, last, deal_out=False)
-    spread = stays.repartitionByRange if by_range else stays.repartition
+    if slices.index is not None:
+        stays = stays.repartition("key", "block")
     stay = F.when(_is_ever_listed(), F.struct("rank", "since", "until", "value"))
     own_stamp = F.when(F.col("block") == first, F.col("stamp"))
     return (
-        spread("key", "block")
-        .groupBy("key", "block")
+        stays.groupBy("key", "block")
         .agg(
             F.sort_array(F.collect_list(stay)).alias("stays"),
             F.sort_array(F.collect_list(own_stamp)).alias("stamps"),
@@ -163,8 +177,33 @@ def _without_unchanged(blocks: DataFrame, slices: Slices) -> DataFrame:
         {"seq": F.get("stamps", 0)["seq"], "stamps": F.coalesce(changed, "stamps")}
     )
     measures = {"versions_before": total(F.size("stamps"), Reach.BEFORE)}
-    renumbered = Ordering(["key"], ["block"], slices).running(blocks, measures)
-    return renumbered.repartitionByRange("key", "block")
+    return Ordering(["key"], ["block"], slices).running(blocks, measures)
+
+
+def _dealt_out(blocks: DataFrame, slices: Slices, stamp: Sequence[str]) -> DataFrame:
+    """Give each task a range of blocks.
+
+    A block travels in pages, so that it weighs as much as its lists will, and with one array per
+    field, which takes far fewer bytes than an array of structs.
+    """
+    fields = {"stays": ["since", "until", "value"], "stamps": ["version", *stamp]}
+    arrays = {of: [F.col(of)[name].alias(name) for name in names] for of, names in fields.items()}
+    starts = F.sequence(F.lit(1), F.greatest(F.size("stays"), F.lit(1)), F.lit(_STAYS_PER_PAGE))
+    pages = F.transform(starts, lambda start: F.slice("stays", start, _STAYS_PER_PAGE))
+    block = ["key", "block", "versions_before"]
+    in_order = F.sort_array(F.collect_list(F.struct("page", "stays")))
+    return (
+        blocks.select(*block, "stamps", F.posexplode(pages).alias("page", "stays"))
+        .withColumns({of: F.struct(*columns) for of, columns in arrays.items()})
+        .withColumn("stamps", F.when(F.col("page") == 0, F.col("stamps")))
+        .repartitionByRange(*slices.partitioning("key", "block"))
+        .withColumns({of: F.arrays_zip(*columns) for of, columns in arrays.items()})
+        .groupBy(*block)
+        .agg(
+            F.flatten(in_order["stays"]).alias("stays"),
+            F.flatten(F.collect_list("stamps")).alias("stamps"),
+        )
+    )
 
 
 def _members_at(version: Column) -> Column:

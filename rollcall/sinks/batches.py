@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcall.session import empty_frame
+from rollcall.session import compact_codec, empty_frame
 from rollcall.storage import Location
 
 Schema = StructType | str
@@ -43,7 +44,8 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Write ``rows`` as a batch and return what that batch holds."""
-        written = self.publish(rows.write.parquet, batch_id)
+        write = partial(rows.write.parquet, compression=compact_codec(self.spark))
+        written = self.publish(write, batch_id)
         return self.spark.read.schema(rows.schema).parquet(written.path)
 
     def read(self, schema: Schema | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from rollcall.functions.numbers import quotient
 from rollcall.functions.times import SECOND, duration
 from rollcall.operators.ordering import Ordering
 from rollcall.operators.slices import Slices
-from rollcall.session import cut_and_count, cut_lineage, releasing_steps
+from rollcall.session import compact_codec, cut_and_count, cut_lineage, releasing_steps
 from rollcall.sinks.batches import BatchFolder
 from rollcall.sinks.quarantine import set_aside
 from rollcall.sinks.topics import TopicSet
@@ -86,7 +86,7 @@ class Application:
             first = int(progress.batch(n - 1).recall("end")) if n else 0
             with releasing_steps():
                 # Spark commits its own state only if all rows are read, also in a repeated batch.
-                rows, n_rows = cut_and_count(rows)
+                rows, n_rows = cut_and_count(rows, compression=compact_codec(rows.sparkSession))
                 if prepare:
                     rows, n_rows = cut_and_count(prepare(rows, batch(first)))
                 n_batches = math.ceil(n_rows / (self.max_batch_records or n_rows or 1))

@@ -172,6 +172,7 @@ def versioned(batch: Batch, name: str, deltas: DataFrame, slices: Slices) -> Dat
     earlier = groups.before(deltas)
     standing, so_far = earlier.select("key", F.inline("members")), earlier.drop("members")
     groups.save(summary(standing.union(deltas.drop("replaces")), so_far.union(counts)))
+    slices = slices.for_hot_keys(deltas, standing)
     return group_versions(deltas, slices, continuing=Continuation(standing, so_far))
 
 

@@ -135,10 +135,11 @@ def start_uncollapsed(
         new_users, new_lists = _continuing(batch, new)
         slices = new_users.slices(new_lists)
         (history,) = stages.with_history(batch, lists=new_lists.changes())
-        entries = retracting_flat_map(history, ENTRIES, slices.for_sampled_key()).where("is_new")
+        list_slices = slices.for_sampled_key().for_hot_keys(history)
+        entries = retracting_flat_map(history, ENTRIES, list_slices).where("is_new")
         mapping = batch.keep("mapping-changes", as_mapping(entries).drop("parent", "is_new"))
         sides = stages.with_history(batch, users=new_users.changes(), mapping=mapping)
-        joined = table_join_changes(*sides, in_group, slices).where("is_new")
+        joined = table_join_changes(*sides, in_group, slices.for_hot_keys(*sides)).where("is_new")
         deltas = map_members(regroup(joined, group_of), encode)
         return version_records(stages.versioned(batch, "groups", deltas, slices))
 
