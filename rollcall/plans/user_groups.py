@@ -89,9 +89,12 @@ def exclusive_changes(lists: Topic, users: Topic, interval: timedelta | None = N
             changes.withColumn("window_start", interval_start(F.col("ts"), interval))
             for changes in (user_changes, list_changes)
         )
-    mapping = as_mapping(retracting_flat_map(list_changes, ENTRIES, slices.for_sampled_key()))
-    joined = table_join_changes(user_changes, mapping, in_group, slices)
-    return group_versions(map_members(regroup(joined, group_of), encode), slices, once_per=once_per)
+    list_changes, list_slices = slices.for_sampled_key().narrowed(list_changes)
+    mapping = as_mapping(retracting_flat_map(list_changes, ENTRIES, list_slices))
+    sides = slices.stored(user_changes), slices.stored(mapping.drop("parent"))
+    joined = table_join_changes(*sides, in_group, slices.for_hot_keys(*sides))
+    deltas = map_members(regroup(joined, group_of), encode)
+    return group_versions(deltas, slices, once_per=once_per, store=True)
 
 
 def composite_changes(lists: Topic, users: Topic) -> DataFrame:

@@ -1,5 +1,7 @@
 """How much the jobs that publish group versions shuffle and write."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from rollcall.operators.grouping import regroup
 from rollcall.operators.ordering import Ordering
 from rollcall.operators.slices import Slices
 from rollcall.operators.tables import with_previous
-from rollcall.plans import streams
+from rollcall.plans import streams, user_groups
 from tests import awkward_data, replay
 from tests.builders import application_tables, changelog, user
 from tests.compare import assert_rows
@@ -60,3 +62,11 @@ def test_a_list_of_several_pages_keeps_its_order(spark, many_tasks):
     changes = with_previous(changelog(spark, list(zip(members, members))), Slices())
     versions = group_versions(regroup(changes, lambda _: F.lit("g")), Slices())
     assert [row.value for row in versions.collect()] == [members[:n] for n in range(1, 201)]
+
+
+def test_conflation_slices_only_hot_keys(spark, tables, data_dir, sliced_keys):
+    published = user_groups.user_groups_conflated(spark, data_dir, interval=timedelta(days=1))
+    versions = sorted(replay.exclusive_changes(tables["user_records"], tables["user_lists"]))
+    last = {group: (group, *rest) for group, _, *rest in versions}
+    assert_rows(published.drop("window_start"), list(last.values()))
+    assert sliced_keys == {"busy", "g"}
