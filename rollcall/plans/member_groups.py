@@ -99,7 +99,7 @@ def collect_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A group's whole member list after every record that touches it; null once it is empty."""
     deltas, slices = _member_deltas(spark, data_dir)
     deltas = grouping.with_group_time(grouping.map_members(deltas, encode), slices)
-    return group_versions(deltas, slices).select(
+    return group_versions(deltas, slices, store=True).select(
         "seq", _group_id(), member_count(), json_array(F.col("value")).alias("members_json"), "ts"
     )
 

@@ -1,5 +1,6 @@
 """How much the jobs that publish group versions shuffle and write."""
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -70,3 +71,24 @@ def test_conflation_slices_only_hot_keys(spark, tables, data_dir, sliced_keys):
     last = {group: (group, *rest) for group, _, *rest in versions}
     assert_rows(published.drop("window_start"), list(last.values()))
     assert sliced_keys == {"busy", "g"}
+
+
+def test_exclusive_changes_slice_only_hot_keys(spark, tables, data_dir, sliced_keys):
+    published = user_groups.user_groups_changes(spark, data_dir)
+    assert_rows(published, replay.exclusive_changes(tables["user_records"], tables["user_lists"]))
+    assert sliced_keys == {"busy", "g"}
+
+
+def test_stored_steps_read_each_topic_once(spark, data_dir, configure, monkeypatch, capsys):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    stored = Slices.stored
+
+    def explaining(slices, rows):
+        rows.explain()
+        return stored(slices, rows)
+
+    monkeypatch.setattr(Slices, "stored", explaining)
+    user_groups.user_groups_changes(spark, data_dir)
+    plans = capsys.readouterr().out
+    assert (plans.count("user_lists.parquet"), plans.count("user_records.parquet")) == (1, 1)
+    assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plans)
