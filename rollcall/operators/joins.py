@@ -16,7 +16,7 @@ from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import POSITION, Ordering, Reach, nearest, total
 from rollcall.operators.ranges import explode_range
 from rollcall.operators.slices import Slices
-from rollcall.session import cut_lineage
+from rollcall.session import compact_codec, cut_lineage
 
 Joiner = Callable[[Column, Column], Column]
 """Makes the joined value from the left and the right value."""
@@ -127,7 +127,9 @@ def foreign_key_join_changes(
         referring.select(target.alias("target"), "key", "value", *POSITION, "ts"),
     )
     from_left = F.col("from_left")
-    by_target = Ordering.of_changes(merged, slices, ["target"])
+    slices = Ordering.of_changes(merged, slices, ["target"]).slices
+    merged, target_slices = slices.narrowed(merged, "target")
+    by_target = Ordering(["target"], POSITION, target_slices)
     history = {
         "current": nearest(F.when(from_left, F.struct("left", "ts")), Reach.BEFORE),
         "number": total(from_left.cast("int"), Reach.BEFORE),
@@ -139,11 +141,11 @@ def foreign_key_join_changes(
             "left_ts": F.when(~from_left, F.col("current.ts")),
         }
     )
-    steps = cut_lineage(steps.drop("current"))
+    steps = cut_lineage(steps.drop("current"), compression=compact_codec(steps.sparkSession))
     of_targets, of_referrers = steps.where(from_left), steps.where(~from_left)
     passed_on = of_referrers.where(F.col("left").isNotNull())
     passed_on = passed_on.withColumn("ts", F.greatest("ts", "left_ts"))
-    fanned_out = _fan_out(of_targets, of_referrers, by_target.slices)
+    fanned_out = _fan_out(of_targets, of_referrers, slices)
     left, right = F.col("left"), F.col("right")
     return fanned_out.unionByName(passed_on.select(fanned_out.columns)).select(
         "key",
@@ -161,7 +163,8 @@ def _fan_out(of_targets: DataFrame, of_referrers: DataFrame, slices: Slices) ->
     on blocks of numbers keeps the work in proportion to the result, however hot the target is.
     """
     with_changes_ahead = of_referrers.where(F.col("number") < F.col("n_changes"))
-    lives = Ordering(["key"], POSITION, slices).following(with_changes_ahead, end=F.col("number"))
+    by_key = Ordering(["key"], POSITION, slices.for_hot_keys(with_changes_ahead))
+    lives = by_key.following(with_changes_ahead, end=F.col("number"))
     lives = lives.where(F.col("right").isNotNull()).select(
         "target",
         "key",

@@ -36,7 +36,8 @@ def listed_user_changes(
     users: DataFrame, lists: DataFrame, slices: Slices, *, repeat: bool
 ) -> DataFrame:
     """The changelog of :func:`listed_users`. ``repeat`` re-emits the members a list keeps."""
-    pairs = association_changes(lists, ENTRIES, slices.for_sampled_key(), repeat)
+    lists, list_slices = slices.for_sampled_key().narrowed(lists)
+    pairs = association_changes(lists, ENTRIES, list_slices, repeat)
     pairs = pairs.withColumn("value", F.when(F.col("value"), F.col("key.parent")))
     return joins.foreign_key_join_changes(users, pairs, user_of, in_group, slices)
 

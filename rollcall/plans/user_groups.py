@@ -105,16 +105,17 @@ def composite_changes(lists: Topic, users: Topic) -> DataFrame:
     slices = users.slices(lists)
     # The join overwrites the group, so a record that changes only that field changes nothing.
     profiles = users.changes().withColumn("value", F.col("value").dropFields("group"))
-    profiles = drop_unchanged(profiles, slices.for_sampled_key())
+    profiles = drop_unchanged(*slices.for_sampled_key().narrowed(profiles))
     joined = listed_user_changes(profiles, lists.changes(), slices, repeat=False)
     # A pair of group and user cannot be hot unless one of the two is.
-    deltas = regroup(with_previous(joined, slices.for_sampled_key()), group_of)
+    deltas = regroup(with_previous(*slices.for_sampled_key().narrowed(joined)), group_of)
     return group_versions(
         map_members(deltas, encode),
         slices,
         member_order=["member.child"],
         once_per=["seq", "from_left"],
         skip_unchanged=True,
+        store=True,
     )
 
 

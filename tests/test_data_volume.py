@@ -92,3 +92,9 @@ def test_stored_steps_read_each_topic_once(spark, data_dir, configure, monkeypat
     plans = capsys.readouterr().out
     assert (plans.count("user_lists.parquet"), plans.count("user_records.parquet")) == (1, 1)
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plans)
+
+
+def test_composite_changes_slice_only_hot_keys(spark, tables, data_dir, sliced_keys):
+    published = user_groups.user_groups_composite_changes(spark, data_dir)
+    assert_rows(published, replay.composite_changes(tables["user_records"], tables["user_lists"]))
+    assert sliced_keys == {"busy", "g", ("g", "busy")}
