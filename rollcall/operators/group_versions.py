@@ -21,7 +21,8 @@ from rollcall.operators.ranges import explode_range
 from rollcall.operators.slices import Slices
 
 _VERSIONS_PER_BLOCK = 32
-_STAYS_PER_PAGE = 64
+# Tasks get equally many pages, full or not, so this bounds how unequal their shares can be.
+_STAYS_PER_PAGE = 8
 
 
 @dataclass(frozen=True)
